@@ -6,7 +6,7 @@ dropped. ``histories`` maps the names of the delivered tables to their rows.
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ from loanloom.schema import (
     POS_CASH_MONTHS,
     PREVIOUS_APPLICATIONS,
 )
+from loanloom.session import union_all
 
 # The monthly statuses of an outside credit that mean "past due". 0 is on time, C closed, X unknown.
 PAST_DUE_STATUSES = ("1", "2", "3", "4", "5")
@@ -175,8 +176,3 @@ def with_history_flags(rows: DataFrame) -> DataFrame:
             for name, count in HISTORY_FLAGS.items()
         }
     )
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, with null in the columns that a table lacks."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

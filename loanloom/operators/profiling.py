@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.cleaning import fit_medians, observed
-from loanloom.operators.history import union_all
 from loanloom.operators.two_samples import SKETCH_ACCURACY
 from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, LABEL
-from loanloom.session import small_table
+from loanloom.session import small_table, union_all
 
 # 2^16 registers give distinct counts a standard error of 0.4%.
 _SKETCH_REGISTER_BITS = 16

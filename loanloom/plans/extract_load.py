@@ -1,12 +1,18 @@
-"""Convert a CSV extract to Parquet once, so that later jobs read only the columns that they need."""
+"""Convert CSV extracts to Parquet once, so that later jobs read only the columns that they need."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.schema import Table
-from loanloom.sources.extracts import read_extract
+from loanloom.schema import HISTORIES, LABELLED_APPLICATIONS, OPEN_APPLICATIONS, Table
+from loanloom.sources.extracts import read_delivered, read_extract
 from loanloom.sources.storage import overwrite_table
 
 
 def load_extract(spark: SparkSession, csv_path: str, table: Table, parquet_path: str) -> DataFrame:
     """Replace the Parquet table by the extract's declared, typed columns, and return it as stored."""
     return overwrite_table(read_extract(spark, csv_path, table, is_csv=True), parquet_path)
+
+
+def load_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, int]:
+    """Store every delivered application and history extract as typed Parquet. Returns the row counts."""
+    delivered = read_delivered(spark, input_dir, (LABELLED_APPLICATIONS, OPEN_APPLICATIONS, *HISTORIES))
+    return {name: overwrite_table(rows, f"{output_dir}/{name}.parquet").count() for name, rows in delivered.items()}

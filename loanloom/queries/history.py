@@ -28,6 +28,7 @@ from loanloom.schema import (
     REQUESTS,
     Table,
 )
+from loanloom.session import union_all
 from loanloom.sources.extracts import read_delivered, read_table
 
 # Means that differ only by the order of addition should tie when they are ranked.
@@ -103,7 +104,7 @@ def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that the feature build drops, counts twice or cannot tie to an application."""
     applications = [read_table(spark, data_dir, table) for table in (LABELLED_APPLICATIONS, OPEN_APPLICATIONS)]
     histories = read_delivered(spark, data_dir, HISTORIES, keep_extra=True)
-    return profiling.audit_links(histories, history.union_all(applications))
+    return profiling.audit_links(histories, union_all(applications))
 
 
 def approx_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

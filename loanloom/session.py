@@ -5,9 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -82,6 +83,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs at once, so that one's short stages fill another's idle cores."""
     if len(jobs) < 2:

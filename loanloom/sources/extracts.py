@@ -6,13 +6,14 @@ folder. Table and column names match in any case, and columns are picked by name
 
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.values import number, text
 from loanloom.schema import Table
-from loanloom.session import scratch_folder, side_by_side
+from loanloom.session import scratch_folder, side_by_side, union_all
 from loanloom.sources.storage import list_names, overwrite_table
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -62,25 +63,26 @@ def read_extract(
     Columns that the table does not declare are dropped, unless ``keep_extra`` is set.
     """
     is_csv = is_csv or _is_csv(path)
-    raw = _read_csv(spark, path) if is_csv else spark.read.parquet(path)
-    found = {name.lower(): name for name in raw.columns}
-    absent = [name for name in table.columns if name not in found]
-    if absent:
-        raise SourceError(f"{path} lacks the needed column(s) {', '.join(absent)}")
 
-    def typed(name: str, kind: str) -> Column:
-        column = raw[found[name]]
-        return _parse_cell(column, kind, f"{table.name}.{name}") if is_csv else column.cast(kind)
+    def with_declared_types(raw: DataFrame) -> DataFrame:
+        found = {name.lower(): name for name in raw.columns}
+        absent = [name for name in table.columns if name not in found]
+        if absent:
+            raise SourceError(f"{path} lacks the needed column(s) {', '.join(absent)}")
+        declared = {}
+        for name, kind in table.columns.items():
+            column = F.col(found[name])
+            declared[name] = _parse_cell(column, kind, f"{table.name}.{name}") if is_csv else column.cast(kind)
+        if keep_extra:
+            return raw.withColumns(declared)
+        return raw.select([column.alias(name) for name, column in declared.items()])
 
-    declared = {name: typed(name, kind) for name, kind in table.columns.items()}
-    if keep_extra:
-        return raw.withColumns(declared)
-    return raw.select([column.alias(name) for name, column in declared.items()])
+    return union_all(map(with_declared_types, _read_csv(spark, path) if is_csv else [spark.read.parquet(path)]))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV extract at ``path``: header lines, NA for null, and inner quotes doubled."""
-    rows.write.mode("overwrite").csv(
+    """Write a new CSV extract: header lines, NA for null, and inner quotes doubled."""
+    rows.write.csv(
         path,
         header=True,
         escape='"',
@@ -101,15 +103,34 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(_CSV_SUFFIXES)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text. A file whose header differs from the others' fails the read.
+def _read_csv(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The extract with all columns as text, as one table per different header line.
 
-    Spark can split a file among tasks only if no quoted field spans lines. A line with an odd number
-    of quotes shows that one does, and only then is each file read whole.
+    A first scan of the raw lines finds out two things. One is which files share a header, since Spark
+    would apply one file's header to all. The other is whether a quoted field spans lines, which a line
+    with an odd number of quotes shows. Only then does a file have to be read by a single task.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
-    return spark.read.csv(path, header=True, escape='"', multiLine=spans_lines, enforceSchema=False)
+    first_line = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value")), ignorenulls=True)
+    layouts = (
+        spark.read.text(path)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(first_line.alias("header"), F.bool_or(quotes.bitwiseAND(1) == 1).alias("spans_lines"))
+        .groupBy("header")
+        .agg(F.collect_list("file").alias("files"), F.bool_or("spans_lines").alias("spans_lines"))
+        .collect()
+    )
+    if not layouts:
+        raise SourceError(f"{path} is empty; an extract needs at least its header line")
+    return [
+        spark.read.csv(
+            path if len(layouts) == 1 else [unquote(file) for file in layout.files],
+            header=True,
+            escape='"',
+            multiLine=layout.spans_lines,
+        )
+        for layout in layouts
+    ]
 
 
 def _parse_cell(cell: Column, kind: str, name: str) -> Column:

@@ -37,7 +37,14 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
+    """Replace the Parquet table at ``path`` and return it as stored.
+
+    Spark would clear whatever the path holds. So that a mistaken argument costs no data, anything but
+    the files of an earlier write makes this fail.
+    """
+    foreign = [name for name in list_names(rows.sparkSession, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} is not overwritten, because {foreign[0]} is no part of a written table")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

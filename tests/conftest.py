@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from loanloom.queries.inputs import new_training_folder
 from loanloom.session import start_session
 from tests.odd_tables import write_odd_copy
 from tests.support import session_settings
@@ -41,6 +42,11 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_copy(small_dir, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def table_dir(spark: SparkSession, medium_dir: str) -> str:
+    return new_training_folder(spark, medium_dir)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables like large ones: no broadcast joins, and no merging of shuffle partitions."""

@@ -1,15 +1,62 @@
-"""Comparisons shared by the tests."""
+"""Builders and comparisons shared by the tests."""
 
+import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.schema import PREDICTION_LOG, REQUESTS, Table
+from loanloom.session import small_table
+
+NOON = datetime(2026, 1, 15, 12, tzinfo=UTC)
+
+# An applicant made up for the tests.
+APPLICATION = {
+    "AMT_INCOME_TOTAL": 96000.0,
+    "AMT_CREDIT": 310000.5,
+    "AMT_ANNUITY": 17250.0,
+    "DAYS_BIRTH": -15321,
+    "DAYS_EMPLOYED": -812,
+    "DAYS_ID_PUBLISH": -2204,
+    "DAYS_LAST_PHONE_CHANGE": -97,
+    "CNT_CHILDREN": 2,
+    "EXT_SOURCE_1": 0.41,
+    "EXT_SOURCE_2": 0.72,
+    "EXT_SOURCE_3": 0.33,
+    "CODE_GENDER": "M",
+    "FLAG_OWN_CAR": "Y",
+    "FLAG_OWN_REALTY": "N",
+    "NAME_EDUCATION_TYPE": "Some college",
+}
+
+
+def body(**changes) -> str:
+    return json.dumps(APPLICATION | changes)
+
+
+def table_of(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows with the table's schema. Columns that a row leaves out are null."""
+    return small_table(spark, [[row.get(column) for column in table.columns] for row in rows], table.ddl)
+
+
+def requests_of(spark: SparkSession, bodies: Iterable[str | None]) -> DataFrame:
+    return small_table(spark, [(number, NOON, None, text) for number, text in enumerate(bodies)], REQUESTS.ddl)
+
+
+def log_of(spark: SparkSession, bodies: Iterable[str]) -> DataFrame:
+    return small_table(spark, [(number, NOON, text, 0.5) for number, text in enumerate(bodies)], PREDICTION_LOG.ddl)
+
+
+def column_of(rows: DataFrame, name: str) -> list:
+    """One column's values, ordered by the table's first column."""
+    return [row[name] for row in sorted(rows.collect(), key=lambda row: row[0])]
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -19,7 +66,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
