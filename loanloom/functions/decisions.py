@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import name_at, shown
+from loanloom.functions.values import name_at, rounded
 
 APPROVE, REVIEW, REJECT = "APPROVE", "REVIEW", "REJECT"
 
@@ -47,19 +47,11 @@ def risk_score(probability: Column) -> Column:
     return F.floor(LOWEST_SCORE + (1 - probability) * SCORE_RANGE).cast("int")
 
 
-def strongest_positions(impacts: Column, count: int = REASONS_GIVEN) -> Column:
-    """The positions of the largest absolute impacts, largest first; ties go to the lower position."""
-    ranked = F.transform(
-        impacts, lambda impact, position: F.struct(-F.abs(impact), position.alias("position"))
-    )
-    return F.slice(F.sort_array(ranked), 1, count).getField("position")
-
-
-def top_reasons(impacts: Column, feature_names: Sequence[str], count: int = REASONS_GIVEN) -> Column:
-    """The strongest features as ``(feature, impact)``. Impacts keep their sign and are rounded last."""
+def top_reasons(impacts: Column, ranking: Column, feature_names: Sequence[str], count: int = REASONS_GIVEN) -> Column:
+    """The first features of a ranking as ``(feature, impact)``. Impacts keep their sign and are rounded."""
     return F.transform(
-        strongest_positions(impacts, count),
+        F.slice(ranking, 1, count),
         lambda position: F.struct(
-            name_at(feature_names, position).alias("feature"), shown(F.get(impacts, position)).alias("impact")
+            name_at(feature_names, position).alias("feature"), rounded(F.get(impacts, position)).alias("impact")
         ),
     )

@@ -1,6 +1,6 @@
-"""Typed values from JSON text, keeping JSON's difference between 5, "5" and true."""
+"""Typed values from JSON text. Values are parsed as variants, which keep the difference between 5, "5" and true."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "u
 
 
 def let_last_key_win(spark: SparkSession) -> None:
-    """Make the session read a repeated key in a nested object as its last value, not as an error."""
+    """Make the session read a repeated key inside a variant as its last value, not as an error."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -24,25 +24,21 @@ def computed_once(value: Column) -> Column:
 
 
 def json_object(json: Column, keys: Iterable[str]) -> Column:
-    """A struct with a variant for each top-level key, or null unless the text is exactly one object.
+    """A struct with a variant for each top-level key, or null unless the text is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item of
-    a list, and counts only if the second item is the checksum that was put there.
+    Keys match in case, and the last one counts if a key is repeated. Spark's parser ignores whatever
+    follows the first value. So the text is parsed as the first item of a list, and counts only if the
+    second item is the checksum that was put there.
     """
     checksum = F.xxhash64(json)
     wrapped = F.concat(F.lit('{"items":['), json, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]}"))
-    fields = ", ".join(f"`{key}`: variant" for key in (*keys, "checksum"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, unreadable string", _PARSER_OPTIONS)
+    schema = f"items array<struct<{_variants(keys)}, checksum: variant>>, unreadable string"
 
-    def first_item(document: Column) -> Column:
-        ends_cleanly = F.get(document["items"], 1)["checksum"].try_cast("bigint") == checksum
-        return F.when(document["unreadable"].isNull() & ends_cleanly, F.get(document["items"], 0))
+    def first_item(parsed: Column) -> Column:
+        ends_cleanly = F.get(parsed["items"], 1)["checksum"].try_cast("bigint") == checksum
+        return F.when(parsed["unreadable"].isNull() & ends_cleanly, F.get(parsed["items"], 0))
 
-    return F.transform(F.array(parsed), first_item)[0]
-
-
-def is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
+    return _let(F.from_json(wrapped, schema, _PARSER_OPTIONS), first_item)
 
 
 def json_text(value: Column) -> Column:
@@ -59,3 +55,22 @@ def lenient_number(value: Column) -> Column:
     """The value of a JSON number, of a string that holds just one, or of a boolean as 1 or 0."""
     readable = (F.schema_of_variant(value) != "STRING") | value.cast("string").rlike(_JSON_NUMBER)
     return F.when(readable, number(value.try_cast("double")))
+
+
+def json_numbers(value: Column, columns: Sequence[str]) -> Column:
+    """A struct of the numbers that a JSON object holds under the upper-case names; null for any other type."""
+
+    def numbers(members: Column) -> Column:
+        fields = [json_number(members[column.upper()]).alias(column) for column in columns]
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    return _let(value.try_cast(f"struct<{_variants(map(str.upper, columns))}>"), numbers)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _variants(keys: Iterable[str]) -> str:
+    return ", ".join(f"`{key}`: variant" for key in keys)

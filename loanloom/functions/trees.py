@@ -9,7 +9,7 @@ equal rows get equal results however they are batched.
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -50,36 +50,40 @@ class TreeFunctions:
 
         @F.arrow_udf("array<double>")
         def sum_leaves(vectors: pa.Array) -> pa.Array:
-            columns = _to_columns(vectors, width)
+            batch = _Batch(vectors, width)
             total, stages = np.zeros(len(vectors)), []
             for start, stop in zip((0, *tree_counts), tree_counts):
                 for tree in tables.value[start:stop]:
                     for splits, leaf_values in tree:
-                        total += leaf_values.take(_codes(columns, splits))
+                        total += batch.look_up(leaf_values, batch.codes(splits))
                 stages.append(total.copy())
-            return _to_vectors(np.array(stages))
+            return _to_lists(np.column_stack(stages))
 
         return sum_leaves(features)
 
     def explanation(self, features: Column | str) -> Column:
-        """A struct of ``log_odds`` and ``impacts``, which has one Shapley value per feature.
+        """A struct of ``log_odds``, ``impacts`` with one Shapley value per feature, and ``ranking``.
 
         A set of features is worth the expected log-odds when splits on them follow the row and all
         other splits follow the training weight (Lundberg et al. 2020). So the impacts and
-        ``base_value`` sum to the log-odds.
+        ``base_value`` sum to the log-odds. ``ranking`` lists the features' positions by falling
+        absolute impact, ties going to the lower position.
         """
         tables, width = self._impact_tables, len(self._positions)
 
-        @F.arrow_udf("struct<log_odds: double, impacts: array<double>>")
+        @F.arrow_udf("struct<log_odds: double, impacts: array<double>, ranking: array<int>>")
         def explain(vectors: pa.Array) -> pa.Array:
-            columns = _to_columns(vectors, width)
-            total, impacts = np.zeros(len(vectors)), np.zeros(columns.shape)
+            batch = _Batch(vectors, width)
+            total, impacts = np.zeros(len(vectors)), list(np.zeros((width, len(vectors))))
             for splits, leaf_values, feature_impacts in tables.value:
-                codes = _codes(columns, splits)
-                total += leaf_values.take(codes)
+                codes = batch.codes(splits)
+                total += batch.look_up(leaf_values, codes)
                 for position, table in feature_impacts.items():
-                    impacts[position] += table.take(codes)
-            return pa.StructArray.from_arrays([total, _to_vectors(impacts)], ["log_odds", "impacts"])
+                    impacts[position] += batch.look_up(table, codes)
+            by_row = np.column_stack(impacts)
+            ranking = np.argsort(-np.abs(by_row), kind="stable").astype(np.int32)
+            fields = {"log_odds": total, "impacts": _to_lists(by_row), "ranking": _to_lists(ranking)}
+            return pa.StructArray.from_arrays(fields.values(), fields)
 
         return explain(features)
 
@@ -101,21 +105,29 @@ class TreeFunctions:
         )
 
 
-def _to_columns(vectors: pa.Array, width: int) -> np.ndarray:
-    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), width).T)
+class _Batch:
+    """One Arrow batch of feature vectors. Trees share most splits, so each comparison is made once."""
 
+    def __init__(self, vectors: pa.Array, width: int) -> None:
+        columns = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), width).T)
+        self._goes_left = cache(lambda position, threshold: (columns[position] < threshold).view(np.uint8))
+        self._found = np.empty(len(vectors))
 
-def _to_vectors(columns: np.ndarray) -> pa.Array:
-    width, rows = columns.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, columns.T.ravel())
+    def codes(self, splits: Sequence[tuple[int, float]]) -> np.ndarray:
+        codes = np.zeros(len(self._found), np.uint8)
+        for split in reversed(splits):
+            codes += codes
+            codes += self._goes_left(*split)
+        return codes.astype(np.intp)
 
+    def look_up(self, table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The table's entries, in a buffer that the next call reuses. Not checking bounds halves the time."""
+        return table.take(codes, out=self._found, mode="wrap")
 
-def _codes(columns: np.ndarray, splits: Sequence[tuple[int, float]]) -> np.ndarray:
-    codes = np.zeros(columns.shape[1], np.uint8)
-    for position, threshold in reversed(splits):
-        codes += codes
-        codes += (columns[position] < threshold).view(np.uint8)
-    return codes.astype(np.intp)
+
+def _to_lists(matrix: np.ndarray) -> pa.Array:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
 class _Block:

@@ -31,9 +31,10 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return number(F.try_divide(part, whole))
 
 
-def shown(value: Column | str) -> Column:
-    """The value as reports and answers show it."""
-    return F.bround(value, SHOWN_DECIMALS)
+def rounded(value: Column, decimals: int = SHOWN_DECIMALS) -> Column:
+    """The value with few decimals, halves to even and never -0.0. Spark's own rounding detours through text."""
+    scale = 10.0**decimals
+    return F.rint(value * scale) / scale + 0.0
 
 
 def name_at(names: Sequence[str], position: Column | str) -> Column:

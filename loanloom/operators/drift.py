@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import Policy
 from loanloom.functions.kolmogorov import ks_p_value
-from loanloom.functions.values import flag, name_at, number, ratio, shown, utc_month
+from loanloom.functions.values import flag, name_at, number, ratio, rounded, utc_month
 from loanloom.operators.evaluation import decision_rates
 from loanloom.operators.ordering import SLICE, running_totals, slice_in_order, stack
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
@@ -63,7 +63,7 @@ class DriftTest:
         drifted = self._is_testable() & (F.col("status") == DRIFTED)
         flagged = F.sort_array(F.collect_list(F.when(drifted, F.struct("position", "feature"))))
         logged_rows = F.coalesce(F.max("live_rows"), F.lit(0))
-        return self._judge(gaps).agg(
+        return self._with_status(gaps).agg(
             F.coalesce(F.max("train_rows"), F.lit(0)).alias("training_rows"),
             logged_rows.alias("logged_rows"),
             (logged_rows >= self.min_rows).alias("tested"),
@@ -111,7 +111,7 @@ class DriftTest:
             F.sum("n_second").alias("live_rows"),
             F.max(F.greatest(F.abs(gap_at), F.abs(gap_below))).alias("ks"),
         )
-        return self._judge(gaps.where(self._is_testable())).select(period, *REPORT.columns)
+        return self._with_status(gaps.where(self._is_testable())).select(period, *REPORT.columns)
 
     def _samples(self, rows: DataFrame, live: bool, *keep: str) -> DataFrame:
         return stack(rows, [number(column) for column in self.features], F.lit(live).alias("is_second"), *keep)
@@ -121,7 +121,7 @@ class DriftTest:
 
     def _report(self, counts: DataFrame) -> DataFrame:
         gaps = _named_sides(compare(counts, ["position"]))
-        return self._judge(gaps.where(self._is_testable())).select(
+        return self._with_status(gaps.where(self._is_testable())).select(
             *REPORT.columns,
             ratio("n_first_missing", "train_rows").alias("train_missing_share"),
             ratio("n_second_missing", "live_rows").alias("live_missing_share"),
@@ -130,12 +130,12 @@ class DriftTest:
     def _is_testable(self) -> Column:
         return (F.col("live_rows") >= self.min_rows) & (F.least("n_train", "n_live") > 0)
 
-    def _judge(self, gaps: DataFrame) -> DataFrame:
+    def _with_status(self, gaps: DataFrame) -> DataFrame:
         return gaps.withColumn("p_value", ks_p_value("ks", "n_train", "n_live")).withColumns(
             {
                 "feature": self._feature_name(),
                 "status": F.when(F.col("p_value") < self.alpha, DRIFTED).otherwise(STABLE),
-                "p_value": shown("p_value"),
+                "p_value": rounded(F.col("p_value")),
             }
         )
 

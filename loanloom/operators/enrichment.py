@@ -39,7 +39,8 @@ def attach_history(requests: DataFrame, store: DataFrame, hot_applicants: Sequen
     chosen = F.coalesce(stated, stored)
     source = F.when(stated.isNotNull(), "request").when(stored.isNotNull(), "store").otherwise("none")
     attached = look_up(requests, histories, APPLICANT, hot_applicants).withColumns(
-        {"history_source": source, USED_HISTORY: chosen.isNotNull()} | {name: chosen[name] for name in MODEL_HISTORY}
+        {"history_source": source, USED_HISTORY: chosen.isNotNull()}
+        | {name: chosen[name] for name in MODEL_HISTORY}
     )
     return with_history_flags(attached.drop("stored_history"))
 

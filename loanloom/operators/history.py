@@ -5,8 +5,7 @@ each task as a single partial row. Repeated rows count each time, and rows witho
 dropped. ``histories`` maps the names of the delivered tables to their rows.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,8 +53,8 @@ FEATURES = {
         Feature("bureau_credit_sum_debt_mean", "mean", "amt_credit_sum_debt"),
         Feature("bureau_credit_day_overdue_max", "max", "credit_day_overdue"),
         Feature("bureau_credit_sum_overdue_mean", "mean", "amt_credit_sum_overdue"),
-        Feature("bureau_balance_dpd_rate_mean", "mean", DELINQUENCY_RATE),
     ),
+    BUREAU_MONTHS.name: (Feature("bureau_balance_dpd_rate_mean", "mean", DELINQUENCY_RATE),),
     PREVIOUS_APPLICATIONS.name: (
         Feature("prev_app_count", "count", LOAN),
         Feature("prev_app_approved_rate", "mean", "is_approved"),
@@ -100,12 +99,14 @@ def delinquency_rates(month_counts: DataFrame) -> DataFrame:
     return month_counts.select(CREDIT, "n_months", ratio("n_past_due", "n_months").alias(DELINQUENCY_RATE))
 
 
-def credit_details(credits: DataFrame, rates: DataFrame | None) -> DataFrame:
-    """Add ``is_active`` and the credit's delinquency rate, which is null without months or ``rates``."""
-    flagged = credits.withColumn("is_active", flag(F.col("credit_active") == "Active"))
-    if rates is None:
-        return flagged.withColumn(DELINQUENCY_RATE, F.lit(None).cast("double"))
-    return look_up(flagged, rates.select(CREDIT, DELINQUENCY_RATE), CREDIT)
+def with_delinquency(credits: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add each credit's delinquency rate, which is null if it has no months."""
+    return look_up(credits, rates.select(CREDIT, DELINQUENCY_RATE), CREDIT)
+
+
+def credit_details(credits: DataFrame) -> DataFrame:
+    """Add ``is_active`` to credits at other lenders."""
+    return credits.withColumn("is_active", flag(F.col("credit_active") == "Active"))
 
 
 def application_details(applications: DataFrame) -> DataFrame:
@@ -131,41 +132,60 @@ def card_details(cards: DataFrame) -> DataFrame:
     return cards.withColumn("utilization", ratio("amt_balance", "amt_credit_limit_actual"))
 
 
-def detail_rows(histories: Mapping[str, DataFrame], rates: DataFrame | None) -> dict[str, DataFrame]:
-    """By source, its rows that name an applicant, with the derived columns that its features read."""
-    derive: dict[str, Callable[[DataFrame], DataFrame]] = {
-        BUREAU.name: partial(credit_details, rates=rates),
-        PREVIOUS_APPLICATIONS.name: application_details,
-        POS_CASH_MONTHS.name: lambda months: months,
-        PAYMENTS.name: payment_details,
-        CARD_MONTHS.name: card_details,
-    }
-    named = F.col(APPLICANT).isNotNull()
-    return {source: derive[source](histories[source].where(named)) for source in FEATURES if source in histories}
+_DETAILS = {
+    BUREAU.name: credit_details,
+    PREVIOUS_APPLICATIONS.name: application_details,
+    POS_CASH_MONTHS.name: lambda months: months,
+    PAYMENTS.name: payment_details,
+    CARD_MONTHS.name: card_details,
+}
+
 
+def detail_rows(histories: Mapping[str, DataFrame], rates: DataFrame | None) -> dict[str, DataFrame]:
+    """By source, the rows that its features aggregate: each names an applicant and has the derived columns.
 
-def roll_up(histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """By source, one row per applicant with that source's features. All but bureau may be streams."""
+    For bureau months these are the credits with their ``rates``. Only the two ids of a credit take part
+    in that join; its other columns are aggregated where they are read.
+    """
+    details = {
+        source: derive(histories[source].where(F.col(APPLICANT).isNotNull()))
+        for source, derive in _DETAILS.items()
+        if source in histories
+    }
+    if BUREAU.name in details:
+        owners = details[BUREAU.name].select(APPLICANT, CREDIT)
+        if rates is None:
+            rated = owners.withColumn(DELINQUENCY_RATE, F.lit(None).cast("double"))
+        else:
+            rated = with_delinquency(owners, rates)
+        details[BUREAU_MONTHS.name] = rated.where(F.col(DELINQUENCY_RATE).isNotNull())
+    return {source: details[source] for source in FEATURES if source in details}
+
+
+def roll_up(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per applicant found in any source, with the delivered sources' features.
+
+    This is a full outer join of one aggregate per source. Chained joins would shuffle again after each
+    step, whereas the aggregates' union is already partitioned by applicant. A single source other than
+    bureau may be a stream.
+    """
     months = histories.get(BUREAU_MONTHS.name)
     rates = None if months is None else delinquency_rates(count_credit_months(months))
-    return {
-        source: rows.groupBy(APPLICANT).agg(*(feature.aggregate() for feature in FEATURES[source]))
+    parts = [
+        rows.groupBy(APPLICANT).agg(*(feature.aggregate() for feature in FEATURES[source]))
         for source, rows in detail_rows(histories, rates).items()
-    }
+    ]
+    if not parts:
+        raise ValueError(f"a feature store needs at least one of {', '.join(_DETAILS)}")
+    if len(parts) == 1:
+        return parts[0]
+    stacked = union_all(parts)
+    return stacked.groupBy(APPLICANT).agg(*(F.max(name).alias(name) for name in stacked.drop(APPLICANT).columns))
 
 
 def feature_store(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per applicant found in any source, with the delivered sources' features and both flags.
-
-    This is a full outer join of the roll-ups. Chained joins would shuffle again after each step,
-    whereas their union is already partitioned by applicant, and each column has one source.
-    """
-    roll_ups = roll_up(histories)
-    if not roll_ups:
-        raise ValueError(f"a feature store needs at least one of {', '.join(FEATURES)}")
-    names = [feature.name for source in roll_ups for feature in FEATURES[source]]
-    merged = union_all(roll_ups.values()).groupBy(APPLICANT).agg(*(F.max(name).alias(name) for name in names))
-    return with_history_flags(merged)
+    """``roll_up`` with the cold-start flags. Where a source lacks an applicant, even its counts are null."""
+    return with_history_flags(roll_up(histories))
 
 
 def with_history_flags(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A mean is kept as ``<feature>_sum`` and ``<feature>_n``. Counts, sums and maxima are kept as they are.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +12,22 @@ from loanloom.functions.values import flag, number, ratio
 from loanloom.operators.history import DELINQUENCY_RATE, FEATURES, Feature, detail_rows, with_history_flags
 from loanloom.operators.lookup import look_up
 from loanloom.schema import APPLICANT, CREDIT
+from loanloom.session import union_all
 
 _ALL_FEATURES = [feature for features in FEATURES.values() for feature in features]
+_MAXIMA = {feature.name for feature in _ALL_FEATURES if feature.kind == "max"}
 _RATE_MEAN = next(feature.name for feature in _ALL_FEATURES if feature.column == DELINQUENCY_RATE)
 
 
-def delivery_totals(histories: Mapping[str, DataFrame], rates: DataFrame) -> list[DataFrame]:
-    """For each source, the totals of its delivered rows per applicant, at the credits' current rates."""
-    return [
+def delivery_totals(histories: Mapping[str, DataFrame], rates: DataFrame, *corrections: DataFrame) -> DataFrame:
+    """Per applicant, the totals of the delivered rows at the credits' current rates, plus any corrections."""
+    parts = [
         rows.groupBy(APPLICANT).agg(*(total for feature in FEATURES[source] for total in _totals(feature)))
         for source, rows in detail_rows(histories, rates).items()
     ]
+    stacked = union_all([*parts, *corrections])
+    combined = [(F.max if name in _MAXIMA else F.sum)(name).alias(name) for name in stacked.drop(APPLICANT).columns]
+    return stacked.groupBy(APPLICANT).agg(*combined)
 
 
 def add_credit_months(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,15 +58,16 @@ def rate_corrections(known_credits: DataFrame, changed_counts: DataFrame) -> Dat
     )
 
 
-def add_totals(totals: DataFrame, *extra: Column) -> DataFrame:
-    """Each applicant's rows of totals combined into one, followed by the ``extra`` aggregates."""
-    combine: dict[str, Callable[[str], Column]] = {}
-    for name, kind, _ in _ALL_FEATURES:
-        if kind == "mean":
-            combine |= {f"{name}_sum": F.sum, f"{name}_n": F.sum}
-        else:
-            combine[name] = F.max if kind == "max" else F.sum
-    return totals.groupBy(APPLICANT).agg(*(how(name).alias(name) for name, how in combine.items()), *extra)
+def add_totals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of each applicant in ``delivered``, and whether the applicant ``is_new`` to ``stored``."""
+
+    def added(name: str) -> Column:
+        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+        return (F.greatest(new, old) if name in _MAXIMA else F.coalesce(new + old, new, old)).alias(name)
+
+    both = delivered.alias("new").join(stored.alias("old"), APPLICANT, "left")
+    is_new = F.col(f"old.{APPLICANT}").isNull().alias("is_new")
+    return both.select(APPLICANT, *map(added, delivered.drop(APPLICANT).columns), is_new)
 
 
 def features_from_totals(totals: DataFrame, *keep: str) -> DataFrame:

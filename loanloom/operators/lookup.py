@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+_PROBED_SHARE = 0.02
 _SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 100 keys, among them every key that more than 1% of the rows hold. Scans one column."""
-    return rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
+    """At most 100 keys, among them those that over 1% of the rows hold, judged from a sample of one column.
+
+    The choice only steers which task joins a row. It cannot change a result.
+    """
+    return rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).freqItems([key], HOT_SHARE).first()[0]
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:

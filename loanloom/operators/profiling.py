@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.cleaning import fit_medians, observed
 from loanloom.operators.two_samples import SKETCH_ACCURACY
-from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, LABEL
-from loanloom.session import small_table, union_all
+from loanloom.schema import APPLICANT, LABEL
+from loanloom.session import union_all
 
 # 2^16 registers give distinct counts a standard error of 0.4%.
 _SKETCH_REGISTER_BITS = 16
@@ -73,47 +73,37 @@ def estimate_coverage(histories: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def audit_links(histories: Mapping[str, DataFrame], applicants: DataFrame) -> DataFrame:
-    """Per history: its rows, and those with a null link, a link that leads nowhere, or an earlier twin.
+def audit_links(histories: Mapping[str, DataFrame], link: str, targets: DataFrame) -> DataFrame:
+    """Per history: its rows, and those whose ``link`` is null, is not in ``targets``, or that repeat a row.
 
-    Bureau months link to a credit in bureau, the others to one of ``applicants``. Rows are counted per
-    link before the join, so a busy link is one row there.
+    Rows are counted per link before the join, so a busy link is one row there.
     """
-    spark = applicants.sparkSession
-    counted = union_all(_count_by_link(source, rows) for source, rows in histories.items())
-    targets = [_links(applicants, APPLICANT)]
-    if BUREAU.name in histories:
-        targets.append(_links(histories[BUREAU.name], CREDIT))
-    known = union_all(targets).distinct().withColumn("is_known", F.lit(True))
-    every_source = small_table(spark, [(source,) for source in histories], "source_table string")
+    per_link = union_all(
+        rows.groupBy(link).agg(F.count("*").alias("n_rows"), F.lit(source).alias("source_table"))
+        for source, rows in histories.items()
+    )
+    different = [
+        rows.distinct().agg(F.count("*").alias("n_different"), F.lit(source).alias("source_table"))
+        for source, rows in histories.items()
+    ]
+    known = targets.select(link).distinct().withColumn("is_known", F.lit(True))
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
 
-    link = F.col("link")
+    n_rows = rows_where(F.lit(True))
     return (
-        union_all([counted.join(known, ["to_credit", "link"], "left"), every_source])
+        union_all([per_link.join(known, link, "left"), *different])
         .groupBy("source_table")
         .agg(
-            rows_where(F.lit(True)).alias("n_rows"),
-            rows_where(link.isNull()).alias("n_null_link"),
-            rows_where(link.isNotNull() & F.col("is_known").isNull()).alias("n_unmatched"),
-            F.coalesce(F.sum(F.col("n_rows") - F.col("n_different")), F.lit(0)).alias("n_repeats"),
+            n_rows.alias("n_rows"),
+            rows_where(F.col(link).isNull()).alias("n_null_link"),
+            rows_where(F.col(link).isNotNull() & F.col("is_known").isNull()).alias("n_unmatched"),
+            (n_rows - F.sum("n_different")).alias("n_repeats"),
         )
     )
 
 
-def _count_by_link(source: str, rows: DataFrame) -> DataFrame:
-    column = CREDIT if source == BUREAU_MONTHS.name else APPLICANT
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-    counts = copies.groupBy(column).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_different"))
-    return _links(counts, column, F.lit(source).alias("source_table"), "n_rows", "n_different")
-
-
-def _links(rows: DataFrame, column: str, *keep: Column | str) -> DataFrame:
-    return rows.select(F.lit(column == CREDIT).alias("to_credit"), F.col(column).alias("link"), *keep)
-
-
 def _row_per_column(rows: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
     records = [F.struct(F.lit(column.upper()).alias("feature"), *values) for column, values in measures.items()]
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.decisions import strongest_positions
-from loanloom.functions.values import name_at, ratio, shown
+from loanloom.functions.decisions import REASONS_GIVEN
+from loanloom.functions.values import name_at, ratio, rounded
 from loanloom.operators.ordering import with_every_position
 
 
@@ -22,14 +22,14 @@ def list_impacts(explained: DataFrame, feature_names: Sequence[str], *keep: str)
 
 def list_reasons(explained: DataFrame, feature_names: Sequence[str], *keep: str) -> DataFrame:
     """One row per explained row and main reason, ranked from 1, with the decision and rounded impact."""
-    reasons = F.posexplode(strongest_positions(F.col("impacts"))).alias("place", "position")
+    reasons = F.posexplode(F.slice("ranking", 1, REASONS_GIVEN)).alias("place", "position")
     return explained.select(*keep, "decision", "features", "impacts", reasons).select(
         *keep,
         (F.col("place") + 1).alias("reason_rank"),
         "decision",
         name_at(feature_names, "position").alias("feature"),
         F.get("features", "position").alias("feature_value"),
-        shown(F.get("impacts", "position")).alias("impact"),
+        rounded(F.get("impacts", "position")).alias("impact"),
     )
 
 

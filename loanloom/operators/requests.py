@@ -4,15 +4,16 @@ All of it works row by row, so it applies to tables and streams alike.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.json_values import (
     computed_once,
-    is_object,
     json_number,
+    json_numbers,
     json_object,
     json_text,
     lenient_number,
@@ -20,6 +21,8 @@ from loanloom.functions.json_values import (
 )
 from loanloom.schema import CATEGORIES, FIELDS, MODEL_HISTORY, NUMERICS, PROBABILITY, REQUESTS
 
+ColumnFunction = Callable[[Column], Column]
+
 STATED_HISTORY = "credit_history"
 
 # What ``bad_fields`` names when the body is not one JSON object.
@@ -27,7 +30,7 @@ UNREADABLE_BODY = "body"
 
 # The request schema. Every field is required; these must also be whole, or lie in a range or set.
 WHOLE_NUMBERS = ("days_birth", "days_employed", "days_id_publish", "days_last_phone_change", "cnt_children")
-RULES: dict[str, Callable[[Column], Column]] = {
+RULES: dict[str, ColumnFunction] = {
     "amt_income_total": lambda amount: amount > 0,
     "amt_credit": lambda amount: amount > 0,
     "amt_annuity": lambda amount: amount > 0,
@@ -51,13 +54,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     but not cleaned, and ``credit_history`` is null unless the body holds an object under that key.
     """
     document = F.col(_DOCUMENT)
-    stated = document[STATED_HISTORY]
-    history = [json_number(F.variant_get(stated, f"$.{name.upper()}", "variant")).alias(name) for name in MODEL_HISTORY]
-    typed = _with_document(requests, "body", [*(name.upper() for name in FIELDS), STATED_HISTORY]).withColumns(
-        {name: lenient_number(document[name.upper()]) for name in NUMERICS}
-        | {name: json_text(document[name.upper()]) for name in CATEGORIES}
-        | {STATED_HISTORY: F.when(is_object(stated), F.struct(*history))}
-    )
+    history = {STATED_HISTORY: partial(json_numbers, columns=MODEL_HISTORY)}
+    typed = _with_fields(requests, "body", _keys(NUMERICS, lenient_number) | _keys(CATEGORIES, json_text) | history)
     verdicts = F.array(*(F.when(_is_acceptable(name), "").otherwise(name.upper()) for name in FIELDS))
     bad_fields = F.when(document.isNull(), F.lit([UNREADABLE_BODY])).otherwise(F.array_remove(verdicts, ""))
     checked = typed.withColumn("bad_fields", computed_once(bad_fields)).drop(_DOCUMENT)
@@ -95,19 +93,19 @@ def expand_log(
     log: DataFrame, numerics: Sequence[str] = NUMERICS, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """The log with its requests as typed columns, uncleaned. A value of the wrong JSON type is null."""
-    document = F.col(_DOCUMENT)
-    return _with_document(log, "features_json", [name.upper() for name in (*numerics, *categories)]).select(
-        "log_id",
-        "logged_at",
-        *(json_number(document[name.upper()]).alias(name) for name in numerics),
-        *(json_text(document[name.upper()]).alias(name) for name in categories),
-        PROBABILITY,
-    )
+    expanded = _with_fields(log, "features_json", _keys(numerics, json_number) | _keys(categories, json_text))
+    return expanded.select("log_id", "logged_at", *numerics, *categories, PROBABILITY)
+
+
+def _keys(columns: Sequence[str], read: ColumnFunction) -> dict[str, ColumnFunction]:
+    return {column.upper(): read for column in columns}
 
 
-def _with_document(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def _with_fields(rows: DataFrame, column: str, readers: Mapping[str, ColumnFunction]) -> DataFrame:
+    """Add the parsed JSON object, and for each of the keys a column with what its reader makes of it."""
     let_last_key_win(rows.sparkSession)
-    return rows.withColumn(_DOCUMENT, computed_once(json_object(F.col(column), keys)))
+    parsed = rows.withColumn(_DOCUMENT, computed_once(json_object(F.col(column), readers)))
+    return parsed.withColumns({key.lower(): read(F.col(f"{_DOCUMENT}.{key}")) for key, read in readers.items()})
 
 
 def _is_acceptable(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import Policy, logistic, risk_score, top_reasons
 from loanloom.functions.trees import TreeFunctions
-from loanloom.functions.values import shown
+from loanloom.functions.values import rounded
 from loanloom.model import Model
 from loanloom.operators.cleaning import gap_count
 from loanloom.operators.encoding import feature_vector, with_features
@@ -35,15 +35,15 @@ class Scorer:
         return self._decide(self._encode(rows).withColumn("log_odds", self.trees.log_odds("features")))
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Like ``score``, adding ``impacts``: each feature's Shapley value. Positive means riskier."""
+        """Like ``score``, adding the features' Shapley ``impacts`` (positive is riskier) and their ``ranking``."""
         encoded = self._encode(rows)
         explained = encoded.withColumn("_explanation", self.trees.explanation("features"))
         return self._decide(explained.select(*encoded.columns, "_explanation.*"))
 
     def answer(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and what a caller is told. Score and decision use the unrounded probability."""
-        reasons = top_reasons(F.col("impacts"), self.manifest.feature_names).alias("top_reasons")
-        probability = shown(PROBABILITY).alias(PROBABILITY)
+        reasons = top_reasons(F.col("impacts"), F.col("ranking"), self.manifest.feature_names).alias("top_reasons")
+        probability = rounded(F.col(PROBABILITY)).alias(PROBABILITY)
         return self.explain(rows).select(*keep, probability, "risk_score", "decision", reasons, "model_version")
 
     def score_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:

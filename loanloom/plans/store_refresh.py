@@ -1,6 +1,6 @@
 """Keep a feature store current by merging deliveries into it, without reading older history again."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from loanloom.operators.history_totals import (
     rate_corrections,
 )
 from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
-from loanloom.session import pin, small_table, union_all
+from loanloom.session import small_table
 from loanloom.sources.extracts import SourceError, read_delivered
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import exists, list_names, publish, read_parts
@@ -47,11 +47,7 @@ class RefreshedStore:
     def read(self) -> DataFrame:
         """The store's columns and ``refresh_action``: inserted, updated or kept by the latest delivery."""
         latest = max(self._applicants.versions(), default=0)
-        action = (
-            F.when(F.col("first_delivery") == latest, "inserted")
-            .when(F.col("last_delivery") == latest, "updated")
-            .otherwise("kept")
-        )
+        action = F.when(F.col("delivery") < latest, "kept").when(F.col("is_new"), "inserted").otherwise("updated")
         totals = self._applicants.read(latest).withColumn("refresh_action", action)
         return features_from_totals(totals, "refresh_action")
 
@@ -65,13 +61,14 @@ class RefreshedStore:
 
         owners = delivery[BUREAU.name].select(APPLICANT, CREDIT, F.lit(number).alias("delivery")).dropna()
         publish(owners, self._owners_dir, f"delivery-{number}")
-        month_counts = self._merge_months(delivery[BUREAU_MONTHS.name], number)
+        _add_to(self._credit_months, count_credit_months(delivery[BUREAU_MONTHS.name]), add_credit_months, number)
 
-        parts = delivery_totals(delivery, delinquency_rates(month_counts))
+        month_counts, corrections = self._credit_months.read(number), []
         if number:
             known_credits = read_parts(self._spark, self._owners_dir).where(F.col("delivery") < number)
-            parts.append(rate_corrections(known_credits, month_counts.where(F.col("delivery") == number)))
-        return self._merge_totals(union_all(parts), number)
+            corrections.append(rate_corrections(known_credits, month_counts.where(F.col("delivery") == number)))
+        totals = delivery_totals(delivery, delinquency_rates(month_counts), *corrections)
+        return _add_to(self._applicants, totals, add_totals, number)
 
     def _number_for(self, delivery_id: str) -> int:
         if not self.exists() and list_names(self._spark, self._store_dir):
@@ -90,20 +87,13 @@ class RefreshedStore:
         publish(entry, self._deliveries_dir, f"delivery-{upcoming}")
         return upcoming
 
-    def _merge_months(self, months: DataFrame, number: int) -> DataFrame:
-        delivered = count_credit_months(months)
-        stored = self._credit_months.read(number - 1) if number else delivered.where(F.lit(False))
-        self._credit_months.upsert(add_credit_months(delivered, stored).withColumn("delivery", F.lit(number)), number)
-        return self._credit_months.read(number)
 
-    def _merge_totals(self, delivered: DataFrame, number: int) -> bool:
-        totals = delivered.withColumns({"first_delivery": F.lit(number), "last_delivery": F.lit(number)})
-        if number:
-            totals = pin(totals)
-            touched = totals.select(APPLICANT)
-            totals = totals.unionByName(self._applicants.read(number - 1).join(touched, APPLICANT, "left_semi"))
-        span = F.min("first_delivery").alias("first_delivery"), F.max("last_delivery").alias("last_delivery")
-        return self._applicants.upsert(add_totals(totals, *span), number)
+def _add_to(
+    table: KeyedTable, delivered: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame], number: int
+) -> bool:
+    """Upsert the sum of the delivered rows and the table as the delivery before this one left it."""
+    stored = table.read(number - 1) if number else small_table(table.spark, [], delivered.schema.simpleString())
+    return table.upsert(add(delivered, stored).withColumn("delivery", F.lit(number)), number)
 
 
 def refresh_feature_store(spark: SparkSession, delivery_dir: str, store_dir: str, delivery_id: str) -> bool:

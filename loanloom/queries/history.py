@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.values import rounded
 from loanloom.operators import enrichment, history, profiling
 from loanloom.operators.evaluation import feature_separation
 from loanloom.operators.lookup import hot_keys
@@ -42,8 +43,8 @@ def credit_delinquency_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_credits_with_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outside credit with its active flag and past-due rate."""
-    credits = history.credit_details(read_table(spark, data_dir, BUREAU), credit_delinquency_rate(spark, data_dir))
-    return credits.select(CREDIT, APPLICANT, "is_active", history.DELINQUENCY_RATE)
+    credits = history.credit_details(read_table(spark, data_dir, BUREAU)).select(CREDIT, APPLICANT, "is_active")
+    return history.with_delinquency(credits, credit_delinquency_rate(spark, data_dir))
 
 
 def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's record with other lenders, from months to credits to the applicant."""
     months = read_delivered(spark, data_dir, [BUREAU_MONTHS])
-    return history.roll_up({BUREAU.name: read_table(spark, data_dir, BUREAU), **months})[BUREAU.name]
+    return history.roll_up({BUREAU.name: read_table(spark, data_dir, BUREAU), **months})
 
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,9 @@ def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that the feature build drops, counts twice or cannot tie to an application."""
     applications = [read_table(spark, data_dir, table) for table in (LABELLED_APPLICATIONS, OPEN_APPLICATIONS)]
     histories = read_delivered(spark, data_dir, HISTORIES, keep_extra=True)
-    return profiling.audit_links(histories, union_all(applications))
+    months = {BUREAU_MONTHS.name: histories.pop(BUREAU_MONTHS.name)}
+    by_applicant = profiling.audit_links(histories, APPLICANT, union_all(applications))
+    return by_applicant.union(profiling.audit_links(months, CREDIT, histories[BUREAU.name]))
 
 
 def approx_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def history_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates = store.drop(APPLICANT, *HISTORY_FLAGS).columns
     enriched = enrichment.enrich_applicants(_labels(spark, data_dir), store, aggregates)
     names = [*aggregates, *HISTORY_FLAGS]
-    return feature_separation(enriched, {name: F.round(name, _RANKED_DECIMALS).cast("double") for name in names})
+    return feature_separation(enriched, {name: rounded(F.col(name), _RANKED_DECIMALS) for name in names})
 
 
 def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roll_up(spark: SparkSession, data_dir: str, source: Table) -> DataFrame:
-    return history.roll_up({source.name: read_table(spark, data_dir, source)})[source.name]
+    return history.roll_up({source.name: read_table(spark, data_dir, source)})
 
 
 def _store_without_months(spark: SparkSession, data_dir: str) -> DataFrame:

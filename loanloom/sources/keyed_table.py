@@ -31,22 +31,25 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows with unique keys. False means that this version was written before."""
-        if _is_snapshot(version) and any(earlier < version for earlier in self.versions()):
-            stored = self._read_versions(version - 1)
-            changes = self._latest(stored.unionByName(changes.withColumn(_VERSION, F.lit(version))))
+        if _is_snapshot(version) and (parts := self._parts(version - 1)):
+            changes = self._latest(self._read_parts(parts).unionByName(changes.withColumn(_VERSION, F.lit(version))))
         return publish(changes, self.folder, f"{_VERSION}={version}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it was after a version, by default the latest."""
-        return self._latest(self._read_versions(version))
+        parts = self._parts(version)
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        rows = self._read_parts(parts)
+        return self._latest(rows) if len(parts) > 1 else rows.drop(_VERSION)
 
-    def _read_versions(self, last: int | None) -> DataFrame:
+    def _parts(self, last: int | None) -> list[str]:
         versions = [number for number in self.versions() if last is None or number <= last]
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
         first = max(filter(_is_snapshot, versions), default=0)
-        paths = [f"{self.folder}/{_VERSION}={number}" for number in versions if number >= first]
-        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+        return [f"{self.folder}/{_VERSION}={number}" for number in versions if number >= first]
+
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.folder).parquet(*parts)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

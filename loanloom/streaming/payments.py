@@ -13,7 +13,7 @@ def start_payment_features(
     spark: SparkSession, payments_dir: str, output_dir: str, *, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Run the feature store's own roll-up on the stream, and upsert the applicants that each batch touches."""
-    features = roll_up({PAYMENTS.name: arriving_rows(spark, payments_dir, PAYMENTS, pace)})[PAYMENTS.name]
+    features = roll_up({PAYMENTS.name: arriving_rows(spark, payments_dir, PAYMENTS, pace)})
     return start_upserts(features, payment_features(spark, output_dir), output_dir, pace)
 
 

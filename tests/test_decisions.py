@@ -3,8 +3,10 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.functions.decisions import Policy, risk_score, top_reasons
+from loanloom.functions.decisions import Policy, risk_score
 from loanloom.functions.values import utc_date, utc_month
+from loanloom.model import Manifest, Model, Node
+from loanloom.operators.scoring import Scorer
 from loanloom.session import small_table
 from tests.support import session_settings
 
@@ -27,11 +29,20 @@ def test_the_score_is_truncated(spark):
     assert applied(spark, risk_score, [0.0, 0.084, 1.0]) == [850, 803, 300]
 
 
-def test_reasons_are_ranked_before_rounding_and_tie_by_position(spark):
-    impacts = [[0.1, -0.5, 0.5, 0.0, 0.2, -0.3], [0.0, -0.0, 0.0, 0.00001, 0.00002, 0.0]]
-    plain, tiny = applied(spark, lambda values: top_reasons(values, list("abcdef")), impacts)
-    assert plain == [("b", -0.5), ("c", 0.5), ("f", -0.3), ("e", 0.2), ("a", 0.1)]
-    assert tiny == [(name, 0.0) for name in "edabc"]
+@pytest.mark.parametrize(
+    "impacts, expected",
+    [
+        ([0.1, -0.5, 0.5, 0.0, 0.2, -0.3], [("B", -0.5), ("C", 0.5), ("F", -0.3), ("E", 0.2), ("A", 0.1)]),
+        ([0.0, -0.0, 0.0, 0.00001, 0.00002, 0.0], [(name, 0.0) for name in "EDABC"]),
+    ],
+)
+def test_reasons_are_ranked_before_rounding_and_tie_by_position(spark, impacts, expected):
+    def stump(feature: str, impact: float) -> tuple[Node, ...]:
+        leaves = (Node(None, None, None, None, value, 1.0) for value in (impact, -impact))
+        return Node(feature, 1.0, 1, 2, None, 2.0), *leaves
+
+    model = Model(Manifest("v", dict.fromkeys("abcdef", 0.0), {}), tuple(map(stump, "ABCDEF", impacts)))
+    assert Scorer(spark, model).answer(spark.range(1)).first().top_reasons == expected
 
 
 def test_dates_are_utc_in_any_session(spark):

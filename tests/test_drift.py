@@ -39,7 +39,7 @@ def test_each_period_is_reported_as_if_tested_alone(spark):
     test = DriftTest(["z", "a", "gap"])
 
     def draw(count, shift):
-        rows = [(chance.gauss(shift, 1), float(chance.randrange(3)), chance.choice([None, shift])) for _ in range(count)]
+        rows = [(chance.gauss(shift, 1), float(n % 3), chance.choice([None, shift])) for n in range(count)]
         return sample(spark, rows).withColumn("period", F.lit(count))
 
     training, periods = draw(600, 0.0).drop("period"), {29: draw(29, 0.0), 30: draw(30, -0.5), 90: draw(90, 0.5)}

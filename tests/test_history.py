@@ -134,8 +134,9 @@ def test_look_up_scatters_hot_and_null_keys_without_changing_the_join(spark):
 
 
 def test_coverage_estimates_are_within_three_percent(spark, large_dir):
-    ids = " UNION ALL ".join(f"SELECT '{name}' AS source, sk_id_curr FROM {name}" for name, _ in APPLICANT_HISTORIES)
-    counts = f"SELECT coalesce(source, 'all'), count(*), count(DISTINCT sk_id_curr) FROM ({ids}) GROUP BY ROLLUP (source)"
+    sources = [table.name for table in APPLICANT_HISTORIES]
+    ids = " UNION ALL ".join(f"SELECT '{name}' AS source, sk_id_curr AS id FROM {name}" for name in sources)
+    counts = f"SELECT coalesce(source, 'all'), count(*), count(DISTINCT id) FROM ({ids}) GROUP BY ROLLUP (source)"
     exact = sorted(tuple(row.values()) for row in run_sql(counts, large_dir).to_pylist())
     estimated = sorted(approx_history_coverage(spark, large_dir).collect())
     assert estimated == [(source, rows, pytest.approx(applicants, rel=0.03)) for source, rows, applicants in exact]

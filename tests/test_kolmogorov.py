@@ -11,7 +11,8 @@ from tests.support import column_of
 
 
 def p_values(spark, tests):
-    rows = small_table(spark, [(place, *test) for place, test in enumerate(tests)], "place int, ks double, n long, m long")
+    numbered = [(place, *test) for place, test in enumerate(tests)]
+    rows = small_table(spark, numbered, "place int, ks double, n long, m long")
     return column_of(rows.withColumn("p", ks_p_value("ks", "n", "m")), "p")
 
 

@@ -81,7 +81,8 @@ def test_free_text_is_listed_whole_but_refused_as_model_input(spark):
 def test_scoring_fills_with_zeros_or_medians_and_ignores_unseen_levels(spark):
     medians = {"days_employed": -50.0, "absent_number": 7.0, "days_employed_anom": 0.0}
     manifest = Manifest("v", medians, {"code_gender": ("F", "M", "XNA"), "absent_text": ("Unknown", "Y")})
-    rows = small_table(spark, [(1, 365243.0, "Unknown"), (2, None, "M")], "id int, days_employed double, code_gender string")
+    columns = "id int, days_employed double, code_gender string"
+    rows = small_table(spark, [(1, 365243.0, "Unknown"), (2, None, "M")], columns)
     zeros, filled = (with_features(rows, manifest, fill_with_medians=choice) for choice in (False, True))
     assert column_of(zeros, "features") == [[0, 0, 1, 0, 0, 0, 1, 0], [0, 0, 0, 0, 1, 0, 1, 0]]
     assert column_of(filled, "features") == [[-50, 7, 1, 0, 0, 0, 1, 0], [-50, 7, 0, 0, 1, 0, 1, 0]]
@@ -112,7 +113,9 @@ def test_the_split_of_the_applicants_matches_the_class_counts(spark, medium_dir)
     assert sorted(counts.collect()) == sorted(tuple(row.values())[:3] for row in expected)
 
 
-@pytest.mark.parametrize("sizes, expected", [((94, 9), [(21, 2)] * 3 + [(20, 2), (20, 1)]), ((1, 2), [(1, 1), (1, 1), (1, 0)])])
+@pytest.mark.parametrize(
+    "sizes, expected", [((94, 9), [(21, 2)] * 3 + [(20, 2), (20, 1)]), ((1, 2), [(1, 1), (1, 1), (1, 0)])]
+)
 def test_folds_differ_by_at_most_one_row_and_one_defaulter(spark, sizes, expected):
     folds = with_fold(labelled(spark, *sizes), 5).groupBy("fold").agg(F.count("*"), F.sum("target"))
     assert sorted(folds.collect()) == [(fold, *counts) for fold, counts in enumerate(expected, start=1)]

@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanloom.session import scratch_folder, shared_folder, small_table
 from loanloom.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
@@ -12,7 +11,7 @@ from tests.support import session_settings
 def test_a_part_is_published_whole_and_once(spark, tmp_path):
     assert publish(spark.range(3), str(tmp_path), "first")
     assert not publish(spark.range(9), str(tmp_path), "first")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         publish(failing, str(tmp_path), "second")
     assert read_parts(spark, str(tmp_path)).count() == 3

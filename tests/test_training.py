@@ -91,8 +91,9 @@ def test_an_incomplete_or_half_replaced_folder_is_refused(spark, model_dir, tmp_
 
 
 def test_a_saved_vocabulary_fixes_the_features(spark, small_dir, table_dir, tmp_path):
-    saved = save_vocabulary(spark, small_dir, f"{tmp_path}/levels").orderBy("feature_position").collect()
-    metrics = train_model(spark, table_dir, f"{tmp_path}/model", vocabulary_dir=f"{tmp_path}/levels", settings=FEW_TREES)
+    levels_dir = f"{tmp_path}/levels"
+    saved = save_vocabulary(spark, small_dir, levels_dir).orderBy("feature_position").collect()
+    metrics = train_model(spark, table_dir, f"{tmp_path}/model", vocabulary_dir=levels_dir, settings=FEW_TREES)
     assert metrics.feature_names[12:] == [row.feature for row in saved]
 
 
@@ -113,7 +114,9 @@ def test_a_fold_leaks_into_neither_its_medians_nor_its_vocabulary(spark, monkeyp
         assert manifest.medians["amt_credit"] == (ids[len(ids) // 2] + ids[(len(ids) - 1) // 2]) / 2
 
 
-@pytest.mark.parametrize("logged, min_gain, expected", [(5, 0.0, (False, False)), (40, 0.9, (True, False)), (40, 0.0, (True, True))])
+@pytest.mark.parametrize(
+    "logged, min_gain, expected", [(5, 0.0, (False, False)), (40, 0.9, (True, False)), (40, 0.0, (True, True))]
+)
 def test_only_drift_and_a_better_model_replace_the_deployed_one(
     spark, table_dir, model_dir, tmp_path, logged, min_gain, expected
 ):
@@ -153,7 +156,8 @@ def test_the_full_models_are_accurate_on_held_out_rows(spark, large_dir):
     worst, correlation = explained.agg(F.max(unexplained), F.corr("ext_source_2", F.col("impacts")[9])).first()
     assert worst < 1e-9 and correlation < -0.5
 
-    answers = queries.history_request_scoring(spark, large_dir).join(request_history_lookup(spark, large_dir), "request_id")
+    histories = request_history_lookup(spark, large_dir)
+    answers = queries.history_request_scoring(spark, large_dir).join(histories, "request_id")
     late, punctual = (
         answers.where(f"installments_late_rate {condition}").agg(F.avg("probability_of_default")).first()[0]
         for condition in ("> 0.25", "< 0.05")

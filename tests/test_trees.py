@@ -78,7 +78,7 @@ def evaluate(spark, vectors, expression):
 def test_impacts_equal_shapley_values_over_all_subsets(spark, trees, vectors):
     functions = TreeFunctions(spark, Model(MANIFEST, trees))
     assert functions.base_value == pytest.approx(sum(expected_leaf(tree, {}) for tree in trees))
-    for vector, (log_odds, impacts) in zip(vectors, evaluate(spark, vectors, functions.explanation("features"))):
+    for vector, (log_odds, impacts, _) in zip(vectors, evaluate(spark, vectors, functions.explanation("features"))):
         assert impacts == pytest.approx(shapley_values(trees, vector), abs=1e-12)
         assert impacts[-1] == 0
         assert functions.base_value + sum(impacts) == pytest.approx(log_odds)
