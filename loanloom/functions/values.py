@@ -1,6 +1,6 @@
 """Missing values, flags, ratios and calendar dates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def name_at(names: Sequence[str], position: Column | str) -> Column:
     return F.get(F.lit(list(names)), position)
 
 
+def feature_at(columns: Iterable[str], position: Column | str) -> Column:
+    """The feature name of the column at a position counted from 0."""
+    return name_at([column.upper() for column in columns], position)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

@@ -29,7 +29,7 @@ class Calibration(NamedTuple):
 
 
 def fit_calibration(scored: DataFrame) -> Calibration:
-    """Maximize the plain likelihood of the labels. ``scored`` is read once per iteration, so pin it."""
+    """Maximize the plain likelihood of the labels. ``scored`` is read once per iteration, so store it first."""
     if not _classes_overlap(scored):
         return Calibration(None, None)
     regression = GeneralizedLinearRegression(

@@ -7,14 +7,14 @@ side. P-values are not corrected for the number of tests.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import Policy
 from loanloom.functions.kolmogorov import ks_p_value
-from loanloom.functions.values import flag, name_at, number, ratio, rounded, utc_month
+from loanloom.functions.values import feature_at, flag, number, ratio, rounded, utc_month
 from loanloom.operators.evaluation import decision_rates
-from loanloom.operators.ordering import SLICE, running_totals, slice_in_order, stack
+from loanloom.operators.ordering import running_totals, slice_in_order, stack
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
 from loanloom.schema import NUMERICS, PROBABILITY, Table
 
@@ -92,24 +92,23 @@ class DriftTest:
             self._samples(live, True, period), allowMissingColumns=True
         )
         present = flag(F.col("value").isNotNull())
-        counts = count_values(samples, ["position", period]).withColumns(
-            {"train": F.col("n_first") * present, "live": F.col("n_second") * present}
+        # At each value, a period is read off once before the training rows and once, with its own, after them.
+        steps = F.when(F.col("n_first") > 0, F.lit([1])).otherwise(F.lit([0, 2]))
+        live_rows = F.col("n_second") * flag(F.col("step") == 2)
+        counts = (
+            count_values(samples, ["position", period])
+            .withColumn("step", F.explode(steps))
+            .withColumns({"train": F.col("n_first") * present, "live": live_rows * present, "live_rows": live_rows})
+            .drop("n_first", "n_second")
         )
-        sliced = slice_in_order(counts.drop("n_first"), ["position", "value"])
-        # A value's training row has no period, and so sorts before its live rows.
-        along_training = running_totals(sliced, ["position"], ["value", period], ["train"])
-        same_value = Window.partitionBy("position", SLICE).orderBy("value").rangeBetween(0, 0)
-        live_values = along_training.withColumn("train", F.sum("train").over(same_value)).dropna(subset=period)
-        running = running_totals(live_values, ["position", period], ["value"], ["live"])
-
-        gap_at = ratio("train_so_far", "train_total") - ratio("live_so_far", "live_total")
-        train_below, live_below = (F.col(f"{side}_so_far") - F.col(side) for side in ("train", "live"))
-        gap_below = ratio(train_below, "train_total") - ratio(live_below, "live_total")
+        order = ["value", "step"]
+        along_training = running_totals(slice_in_order(counts, ["position", *order]), ["position"], order, ["train"])
+        running = running_totals(along_training.where(F.col("step") != 1), ["position", period], order, ["live"])
         gaps = running.groupBy("position", period).agg(
             F.max("train_total").alias("n_train"),
             F.sum("live").alias("n_live"),
-            F.sum("n_second").alias("live_rows"),
-            F.max(F.greatest(F.abs(gap_at), F.abs(gap_below))).alias("ks"),
+            F.sum("live_rows").alias("live_rows"),
+            F.max(F.abs(ratio("train_so_far", "train_total") - ratio("live_so_far", "live_total"))).alias("ks"),
         )
         return self._with_status(gaps.where(self._is_testable())).select(period, *REPORT.columns)
 
@@ -140,7 +139,7 @@ class DriftTest:
         )
 
     def _feature_name(self) -> Column:
-        return name_at([column.upper() for column in self.features], "position")
+        return feature_at(self.features, "position")
 
 
 def score_drift_by_month(log: DataFrame, policy: Policy = Policy(), min_rows: int = MIN_LOGGED_ROWS) -> DataFrame:

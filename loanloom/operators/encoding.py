@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import flag, name_at
+from loanloom.functions.values import feature_at, flag
 from loanloom.model import MAX_LEVELS, Manifest, ModelError
 from loanloom.operators.cleaning import not_employed, observed
 from loanloom.operators.ordering import stack, with_rank
@@ -21,7 +21,7 @@ def vocabulary(
     cleaned: DataFrame, categories: Sequence[str] = CATEGORIES, first_position: int = len(MODEL_NUMERICS)
 ) -> DataFrame:
     """One row per category and level, however many there are, with its feature name and position."""
-    category = name_at([column.upper() for column in categories], "position")
+    category = feature_at(categories, "position")
     return with_rank(stack(cleaned, categories).distinct(), ["position", "value"]).select(
         category.alias("category"),
         F.col("value").alias("category_level"),

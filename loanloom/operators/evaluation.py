@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import APPROVE, REJECT, Policy
-from loanloom.functions.values import flag, name_at, number, ratio
+from loanloom.functions.values import feature_at, flag, number, ratio
 from loanloom.operators.ordering import stack, with_every_position, with_rank
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
 from loanloom.schema import APPLICANT, CATEGORIES, LABEL, PROBABILITY
@@ -33,7 +33,7 @@ def feature_separation(rows: DataFrame, features: Mapping[str, Column]) -> DataF
     """Each named value used as a score on its own, without its nulls. Below 0.5, higher is safer."""
     samples = with_every_position(stack(rows, list(features.values()), _is_defaulter()), len(features))
     return compare(count_values(samples, ["position"]), ["position"]).select(
-        name_at([name.upper() for name in features], "position").alias("feature"), *_sizes("n_values"), *_quality()
+        feature_at(features, "position").alias("feature"), *_sizes("n_values"), *_quality()
     )
 
 
@@ -47,7 +47,7 @@ def segment_performance(
     rates = decision_rates(F.col("value"), F.col("n_first") + F.col("n_second"), policy)
     n_applicants, n_defaults = _sizes()
     return compare(count_values(samples, groups), groups, *rates).select(
-        name_at([column.upper() for column in categories], "position").alias("category"),
+        feature_at(categories, "position").alias("category"),
         "category_level",
         n_applicants,
         ratio(n_defaults, n_applicants).alias("default_rate"),

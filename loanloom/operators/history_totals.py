@@ -19,15 +19,12 @@ _MAXIMA = {feature.name for feature in _ALL_FEATURES if feature.kind == "max"}
 _RATE_MEAN = next(feature.name for feature in _ALL_FEATURES if feature.column == DELINQUENCY_RATE)
 
 
-def delivery_totals(histories: Mapping[str, DataFrame], rates: DataFrame, *corrections: DataFrame) -> DataFrame:
-    """Per applicant, the totals of the delivered rows at the credits' current rates, plus any corrections."""
-    parts = [
+def delivery_totals(histories: Mapping[str, DataFrame], rates: DataFrame) -> DataFrame:
+    """Per applicant and source, the totals of the delivered rows, at the credits' current rates."""
+    return union_all(
         rows.groupBy(APPLICANT).agg(*(total for feature in FEATURES[source] for total in _totals(feature)))
         for source, rows in detail_rows(histories, rates).items()
-    ]
-    stacked = union_all([*parts, *corrections])
-    combined = [(F.max if name in _MAXIMA else F.sum)(name).alias(name) for name in stacked.drop(APPLICANT).columns]
-    return stacked.groupBy(APPLICANT).agg(*combined)
+    )
 
 
 def add_credit_months(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -59,15 +56,18 @@ def rate_corrections(known_credits: DataFrame, changed_counts: DataFrame) -> Dat
 
 
 def add_totals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of each applicant in ``delivered``, and whether the applicant ``is_new`` to ``stored``."""
-
-    def added(name: str) -> Column:
-        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
-        return (F.greatest(new, old) if name in _MAXIMA else F.coalesce(new + old, new, old)).alias(name)
-
-    both = delivered.alias("new").join(stored.alias("old"), APPLICANT, "left")
-    is_new = F.col(f"old.{APPLICANT}").isNull().alias("is_new")
-    return both.select(APPLICANT, *map(added, delivered.drop(APPLICANT).columns), is_new)
+    """One row per applicant in ``delivered``: the new totals, and whether the applicant ``is_new``."""
+    # Partitioned like the delivered totals, the stored ones join them without a further shuffle.
+    earlier = stored.select(*delivered.columns, F.lit(True).alias("is_stored")).repartition(APPLICANT)
+    combined = [(F.max if name in _MAXIMA else F.sum)(name).alias(name) for name in delivered.drop(APPLICANT).columns]
+    is_delivered = F.col("is_stored").isNull()
+    return (
+        union_all([delivered, earlier])
+        .groupBy(APPLICANT)
+        .agg(*combined, F.bool_and(is_delivered).alias("is_new"), F.bool_or(is_delivered).alias("is_touched"))
+        .where("is_touched")
+        .drop("is_touched")
+    )
 
 
 def features_from_totals(totals: DataFrame, *keep: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import name_at, ratio, utc_date
+from loanloom.functions.values import feature_at, ratio, utc_date
 from loanloom.model import Manifest
 from loanloom.operators.ordering import stack
 from loanloom.operators.requests import expand_log
@@ -49,7 +49,7 @@ def unseen_levels(log: DataFrame, manifest: Manifest) -> DataFrame:
     for column, known in manifest.levels.items():
         value = F.coalesce(F.col(column), F.lit(UNKNOWN_LEVEL))
         unseen.append(F.when(~value.isin(list(known)), value))
-    category = name_at([column.upper() for column in manifest.levels], "position")
+    category = feature_at(manifest.levels, "position")
     return (
         stack(expand_log(log, (), list(manifest.levels)), unseen, "logged_at")
         .dropna(subset="value")

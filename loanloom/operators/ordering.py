@@ -2,7 +2,7 @@
 
 A window over "all scores" or "all values of one feature" would sort them in a single task, and
 Spark's exact median holds all of a column's values in one buffer. The two tools here avoid both:
-running totals over range partitions, and selection by narrowing histograms.
+running totals over the slices of a distributed sort, and selection by narrowing histograms.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from loanloom.session import pin, small_table
 
+# A slice has at most 2^15 rows.
 SLICE = "_slice"
+SLICE_BITS = 15
 
 # The first histogram is logarithmic, since it knows nothing of the range. Doubles have exponents from
 # -1074 to 1023, so it has fewer than 140,000 buckets per group.
@@ -34,12 +36,14 @@ def with_every_position(stacked: DataFrame, count: int) -> DataFrame:
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows' range partitions in ``SLICE``: about equally large, and rising with ``order``.
+    """Sort the rows across the cluster and cut them into slices of bounded size, numbered in ``SLICE``.
 
-    Spark picks range borders from a random sample, so the result is pinned to give every later reader
-    the same slices. Rows that tie on ``order`` share a slice; aggregate or break large ties first.
+    Spark picks the borders of a sort from a random sample, so the result is pinned to give every later
+    reader the same slices. Rows that tie on ``order`` meet in one task; aggregate or break large ties first.
     """
-    return pin(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    # The ids rise with the partition and within it, so their high bits name runs of neighbouring rows.
+    run = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    return pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(SLICE, run))
 
 
 def running_totals(
@@ -48,7 +52,7 @@ def running_totals(
     """Add ``<count>_so_far``, up to and including the row, and ``<count>_total`` within each group.
 
     ``sliced`` comes from ``slice_in_order``. Each slice is summed on its own and then offset by the
-    slices before it, of which a group has at most one per shuffle partition.
+    totals of the slices before it.
     """
     whole = Window.partitionBy(*groups)
     earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

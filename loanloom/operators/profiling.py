@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.cleaning import fit_medians, observed
-from loanloom.operators.two_samples import SKETCH_ACCURACY
 from loanloom.schema import APPLICANT, LABEL
 from loanloom.session import union_all
 
-# 2^16 registers give distinct counts a standard error of 0.4%.
-_SKETCH_REGISTER_BITS = 16
-
 
 def build_summary(applications: DataFrame, store: DataFrame) -> DataFrame:
     """One row: the labelled applicants and their default rate, and the store's applicants and features."""
@@ -29,48 +25,19 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: values, gaps, minimum, exact median, mean and maximum. Reads ``rows`` a few times."""
     medians = fit_medians(rows, columns)
 
-    def measures(column: str) -> list[Column]:
+    def profile(column: str) -> Column:
         value = observed(column)
-        return [
+        return F.struct(
+            F.lit(column.upper()).alias("feature"),
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_missing"),
             F.min(value).alias("min_value"),
             F.lit(medians[column]).cast("double").alias("median_value"),
             F.avg(value).alias("mean_value"),
             F.max(value).alias("max_value"),
-        ]
-
-    return _row_per_column(rows, {column: measures(column) for column in columns})
-
-
-def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: its values and their median to a rank error of 0.0001, in one bounded pass."""
-
-    def measures(value: Column) -> list[Column]:
-        estimate = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
-        return [F.count(value).alias("n_values"), estimate.alias("median_estimate")]
-
-    return _row_per_column(rows, {column: measures(observed(column)) for column in columns})
-
-
-def estimate_coverage(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and estimated distinct applicants per source, and for ``all`` together, from one scan of each."""
-    sketches = union_all(
-        rows.agg(
-            F.lit([source, "all"]).alias("counts_towards"),
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg(APPLICANT, _SKETCH_REGISTER_BITS).alias("sketch"),
-        )
-        for source, rows in histories.items()
-    )
-    return (
-        sketches.withColumn("source_table", F.explode("counts_towards"))
-        .groupBy("source_table")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("applicants_estimate"),
         )
-    )
+
+    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def audit_links(histories: Mapping[str, DataFrame], link: str, targets: DataFrame) -> DataFrame:
@@ -102,8 +69,3 @@ def audit_links(histories: Mapping[str, DataFrame], link: str, targets: DataFram
             (n_rows - F.sum("n_different")).alias("n_repeats"),
         )
     )
-
-
-def _row_per_column(rows: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
-    records = [F.struct(F.lit(column.upper()).alias("feature"), *values) for column, values in measures.items()]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -10,14 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.values import flag
 from loanloom.operators.ordering import running_totals, slice_in_order
+from loanloom.operators.sketches import quantile_points, values_behind
 
 _COUNTS = ("n_first", "n_second")
 
-# A sketched distribution function errs by at most 1 / accuracy + 1 / (2 * quantiles) = 0.00035.
-SKETCH_ACCURACY = 10_000
-_QUANTILES = 2_000
-
 
 def count_values(samples: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per group and value with ``n_first`` and ``n_second``. Ties shrink before any shuffle."""
@@ -47,32 +45,19 @@ def compare(counts: DataFrame, groups: Sequence[str], *extra: Column) -> DataFra
 
 
 def compare_sketches(samples: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Like ``compare``, in one pass and bounded memory: exact sizes, ``auc`` and ``ks`` within 0.0007.
-
-    Each sample is stood in for by evenly spaced quantiles. The error is one of rank, so neither ties
-    nor outliers enlarge it.
-    """
-    shares = ",".join(str((index + 0.5) / _QUANTILES) for index in range(_QUANTILES))
-    quantiles = F.percentile_approx("value", F.split(F.lit(shares), ",").cast("array<double>"), SKETCH_ACCURACY)
-    sketches = samples.groupBy(*groups, "is_second").agg(F.count("value").alias("size"), quantiles.alias("grid"))
-    is_second = F.col("is_second")
+    """Like ``compare``, in one pass and bounded memory: exact sizes, ``auc`` and ``ks`` within 0.0007."""
+    is_second, weight = F.col("is_second"), F.col("weight")
     counts = (
-        sketches.select(*groups, "is_second", "size", F.explode("grid").alias("value"))
+        quantile_points(samples, [*groups, "is_second"])
         .groupBy(*groups, "value")
-        .agg(
-            F.count_if(~is_second).alias("n_first"),
-            F.count_if(is_second).alias("n_second"),
-            F.max(F.when(~is_second, F.col("size"))).alias("n_first_exact"),
-            F.max(F.when(is_second, F.col("size"))).alias("n_second_exact"),
-        )
+        .agg(F.sum(weight * flag(~is_second)).alias("n_first"), F.sum(weight * flag(is_second)).alias("n_second"))
     )
-    grid = Window.partitionBy(*groups)
+    points = Window.partitionBy(*groups)
     running = counts.withColumns(
-        {f"{count}_so_far": F.sum(count).over(grid.orderBy("value")) for count in _COUNTS}
-        | {f"{count}_total": F.sum(count).over(grid) for count in _COUNTS}
+        {f"{count}_so_far": F.sum(count).over(points.orderBy("value")) for count in _COUNTS}
+        | {f"{count}_total": F.sum(count).over(points) for count in _COUNTS}
     )
-    sizes = [F.coalesce(F.max(f"{count}_exact"), F.lit(0)).alias(count) for count in _COUNTS]
-    return running.groupBy(*groups).agg(*sizes, *_measures())
+    return running.groupBy(*groups).agg(*(values_behind(count).alias(count) for count in _COUNTS), *_measures())
 
 
 def _measures() -> list[Column]:

@@ -6,17 +6,17 @@ from loanloom.operators.calibration import fit_calibration
 from loanloom.operators.cleaning import fill_categories
 from loanloom.operators.scoring import Scorer
 from loanloom.schema import APPLICANT, LABEL, LABELLED_APPLICATIONS, PROBABILITY
-from loanloom.session import pin, small_table
+from loanloom.session import small_table
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import materialize, overwrite_table
 
 
 def calibrate_model(spark: SparkSession, input_dir: str, model_dir: str, calibration_dir: str) -> DataFrame:
     """Save intercept and slope with the model's version, and return each applicant's two probabilities."""
     scorer = Scorer(spark, load_model(spark, model_dir))
     applications = fill_categories(read_table(spark, input_dir, LABELLED_APPLICATIONS))
-    scored = pin(scorer.score(applications).select(APPLICANT, LABEL, "log_odds", PROBABILITY))
+    scored = materialize(scorer.score(applications).select(APPLICANT, LABEL, "log_odds", PROBABILITY))
     calibration = fit_calibration(scored)
     record = [(scorer.manifest.version, *calibration)]
     overwrite_table(small_table(spark, record, "model_version string, intercept double, slope double"), calibration_dir)

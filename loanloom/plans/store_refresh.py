@@ -14,7 +14,7 @@ from loanloom.operators.history_totals import (
     rate_corrections,
 )
 from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
-from loanloom.session import small_table
+from loanloom.session import small_table, union_all
 from loanloom.sources.extracts import SourceError, read_delivered
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import exists, list_names, publish, read_parts
@@ -63,11 +63,12 @@ class RefreshedStore:
         publish(owners, self._owners_dir, f"delivery-{number}")
         _add_to(self._credit_months, count_credit_months(delivery[BUREAU_MONTHS.name]), add_credit_months, number)
 
-        month_counts, corrections = self._credit_months.read(number), []
+        month_counts = self._credit_months.read(number)
+        totals = delivery_totals(delivery, delinquency_rates(month_counts))
         if number:
             known_credits = read_parts(self._spark, self._owners_dir).where(F.col("delivery") < number)
-            corrections.append(rate_corrections(known_credits, month_counts.where(F.col("delivery") == number)))
-        totals = delivery_totals(delivery, delinquency_rates(month_counts), *corrections)
+            changed_counts = month_counts.where(F.col("delivery") == number)
+            totals = union_all([totals, rate_corrections(known_credits, changed_counts)])
         return _add_to(self._applicants, totals, add_totals, number)
 
     def _number_for(self, delivery_id: str) -> int:

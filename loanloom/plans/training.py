@@ -15,10 +15,10 @@ from loanloom.operators.splitting import with_split
 from loanloom.operators.training import fit_manifest, train_and_validate
 from loanloom.plans.feature_store import read_feature_store
 from loanloom.schema import APPLICANT, HISTORY_FLAGS, LABEL, LABELLED_APPLICATIONS, MODEL_HISTORY, PROBABILITY
-from loanloom.session import scratch_folder, small_table
+from loanloom.session import small_table
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_training_run, save_model
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import materialize
 from loanloom.sources.training_folder import load_feature_list, load_levels, read_training_table
 
 logger = logging.getLogger(__name__)
@@ -44,8 +44,7 @@ def train_model(
     cleaned = read_training_table(spark, table_dir).withColumnRenamed(features.label, LABEL)
     medians = features.medians
     if store_dir:
-        enriched = enrich_applicants(cleaned, read_feature_store(spark, store_dir))
-        cleaned = overwrite_table(enriched, scratch_folder(spark, "enriched"))
+        cleaned = materialize(enrich_applicants(cleaned, read_feature_store(spark, store_dir)))
         medians = medians | fit_medians(cleaned, [*MODEL_HISTORY, *HISTORY_FLAGS])
     manifest = fit_manifest(cleaned, medians, trained_on.isoformat(), features.categories)
     if vocabulary_dir:

@@ -8,6 +8,7 @@ from loanloom.operators import enrichment, history, profiling
 from loanloom.operators.evaluation import feature_separation
 from loanloom.operators.lookup import hot_keys
 from loanloom.operators.requests import check_requests, valid_requests
+from loanloom.operators.sketches import estimate_coverage
 from loanloom.plans.feature_store import read_feature_store
 from loanloom.queries.inputs import new_store_folder
 from loanloom.schema import (
@@ -112,7 +113,7 @@ def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applicants each history covers and how large the store will be, estimated in one scan."""
-    return profiling.estimate_coverage(read_delivered(spark, data_dir, APPLICANT_HISTORIES))
+    return estimate_coverage(read_delivered(spark, data_dir, APPLICANT_HISTORIES))
 
 
 def history_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.cleaning import clean_applications
 from loanloom.operators.encoding import MODEL_NUMERICS, assemble, fit_levels
-from loanloom.operators.profiling import estimate_medians
+from loanloom.operators.sketches import estimate_medians
 from loanloom.operators.splitting import class_weights, with_split
 from loanloom.plans.training_table import save_medians, save_vocabulary
 from loanloom.queries.inputs import new_training_folder

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.values import number, text
 from loanloom.schema import Table
-from loanloom.session import scratch_folder, side_by_side, union_all
-from loanloom.sources.storage import list_names, overwrite_table
+from loanloom.session import side_by_side, union_all
+from loanloom.sources.storage import list_names, materialize
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _SUFFIXES = (".parquet", *_CSV_SUFFIXES)
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, folder: str, table: Table, *, reused: bool =
     """
     path = table_path(spark, folder, table)
     rows = read_extract(spark, path, table)
-    return overwrite_table(rows, scratch_folder(spark, table.name)) if reused and _is_csv(path) else rows
+    return materialize(rows) if reused and _is_csv(path) else rows
 
 
 def read_delivered(

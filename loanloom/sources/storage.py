@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.session import scratch_folder
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +51,11 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows as a scratch Parquet table, for a fit that makes several passes over a few of their columns."""
+    return overwrite_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def publish(rows: DataFrame, table: str, part: str) -> bool:
     """Add the folder ``part`` to a table, at most once. False means that it was already there.
 

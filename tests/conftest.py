@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from loanloom.operators import ordering
 from loanloom.queries.inputs import new_training_folder
 from loanloom.session import start_session
 from tests.odd_tables import write_odd_copy
@@ -48,8 +49,9 @@ def table_dir(spark: SparkSession, medium_dir: str) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like large ones: no broadcast joins, and no merging of shuffle partitions."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan small tables like large ones: no broadcast joins, no merging of partitions, and many slices."""
+    monkeypatch.setattr(ordering, "SLICE_BITS", 4)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

@@ -46,7 +46,7 @@ def test_running_totals_span_slices_and_restart_with_each_group(spark):
     rows = [(group, place, n) for group in sizes for place, n in enumerate(counts[group])]
     chance.shuffle(rows)
     sliced = slice_in_order(small_table(spark, rows, "name string, place int, n int"), ["name", "place"])
-    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 800
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] == 16
     found = running_totals(sliced, ["name"], ["place"], ["n"]).select("name", "place", "n_so_far", "n_total")
     assert sorted(found.collect()) == sorted(
         (group, place, total, sum(counts[group]))
