@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.frames import pin
 from loanloom.functions.decisions import APPROVE, REJECT, Policy
 from loanloom.functions.values import feature_at, flag, number, ratio
 from loanloom.operators.ordering import stack, with_every_position, with_rank
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
 from loanloom.schema import APPLICANT, CATEGORIES, LABEL, PROBABILITY
-from loanloom.session import pin
 
 
 def separation(rows: DataFrame, score: str = PROBABILITY, groups: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.functions.values import flag, number, ratio
 from loanloom.operators.lookup import look_up
 from loanloom.schema import (
@@ -25,7 +26,6 @@ from loanloom.schema import (
     POS_CASH_MONTHS,
     PREVIOUS_APPLICATIONS,
 )
-from loanloom.session import union_all
 
 # The monthly statuses of an outside credit that mean "past due". 0 is on time, C closed, X unknown.
 PAST_DUE_STATUSES = ("1", "2", "3", "4", "5")

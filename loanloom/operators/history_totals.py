@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.functions.values import flag, number, ratio
 from loanloom.operators.history import DELINQUENCY_RATE, FEATURES, Feature, detail_rows, with_history_flags
 from loanloom.operators.lookup import look_up
 from loanloom.schema import APPLICANT, CREDIT
-from loanloom.session import union_all
 
 _ALL_FEATURES = [feature for features in FEATURES.values() for feature in features]
 _MAXIMA = {feature.name for feature in _ALL_FEATURES if feature.kind == "max"}

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loanloom.session import pin, small_table
+from loanloom.frames import pin, small_table
 
 # A slice has at most 2^15 rows.
 SLICE = "_slice"

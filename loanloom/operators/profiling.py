@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.operators.cleaning import fit_medians, observed
 from loanloom.schema import APPLICANT, LABEL
-from loanloom.session import union_all
 
 
 def build_summary(applications: DataFrame, store: DataFrame) -> DataFrame:

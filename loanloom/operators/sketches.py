@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.functions.values import feature_at
 from loanloom.operators.cleaning import observed
 from loanloom.operators.ordering import stack, with_every_position
 from loanloom.schema import APPLICANT
-from loanloom.session import union_all
 
 _SHARDS = 64
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.operators.calibration import fit_calibration
 from loanloom.operators.cleaning import fill_categories
 from loanloom.operators.scoring import Scorer
 from loanloom.schema import APPLICANT, LABEL, LABELLED_APPLICATIONS, PROBABILITY
-from loanloom.session import small_table
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model
 from loanloom.sources.storage import materialize, overwrite_table

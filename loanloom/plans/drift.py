@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from loanloom.frames import small_table
 from loanloom.operators.drift import DRIFTED, REPORT, DriftTest
 from loanloom.operators.requests import expand_log
 from loanloom.schema import NOT_EMPLOYED_FLAG
-from loanloom.session import small_table
 from loanloom.sources.prediction_log import read_log
 from loanloom.sources.storage import overwrite_table
 from loanloom.sources.training_folder import load_feature_list, read_training_table

@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.operators.boosting import Boosting
 from loanloom.operators.splitting import VALIDATION, with_split
 from loanloom.operators.training import evaluate
 from loanloom.plans.drift import check_drift
 from loanloom.plans.training import train_model
 from loanloom.schema import Table
-from loanloom.session import small_table
 from loanloom.sources.model_store import load_model, load_training_run, save_model
 from loanloom.sources.storage import overwrite_table
 from loanloom.sources.training_folder import read_training_table

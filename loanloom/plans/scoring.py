@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.frames import cached, small_table
 from loanloom.functions.decisions import Policy
 from loanloom.operators.cleaning import fill_categories, gap_count
 from loanloom.operators.enrichment import USED_HISTORY, attach_history
@@ -22,7 +23,6 @@ from loanloom.operators.requests import (
 from loanloom.operators.scoring import Scorer
 from loanloom.plans.feature_store import read_feature_store
 from loanloom.schema import APPLICANT, OPEN_APPLICATIONS, PROBABILITY, REQUESTS
-from loanloom.session import cached, small_table
 from loanloom.sources.extracts import read_extract, read_table
 from loanloom.sources.model_store import load_model
 from loanloom.sources.prediction_log import append_to_log

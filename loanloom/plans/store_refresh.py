@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table, union_all
 from loanloom.operators.history import count_credit_months, delinquency_rates
 from loanloom.operators.history_totals import (
     add_credit_months,
@@ -14,7 +15,6 @@ from loanloom.operators.history_totals import (
     rate_corrections,
 )
 from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
-from loanloom.session import small_table, union_all
 from loanloom.sources.extracts import SourceError, read_delivered
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import exists, list_names, publish, read_parts

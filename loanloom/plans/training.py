@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.model import Metrics
 from loanloom.operators.boosting import Boosting
 from loanloom.operators.cleaning import fill_categories, fit_medians
@@ -15,7 +16,6 @@ from loanloom.operators.splitting import with_split
 from loanloom.operators.training import fit_manifest, train_and_validate
 from loanloom.plans.feature_store import read_feature_store
 from loanloom.schema import APPLICANT, HISTORY_FLAGS, LABEL, LABELLED_APPLICATIONS, MODEL_HISTORY, PROBABILITY
-from loanloom.session import small_table
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_training_run, save_model
 from loanloom.sources.storage import materialize

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.functions.values import rounded
 from loanloom.operators import enrichment, history, profiling
 from loanloom.operators.evaluation import feature_separation
@@ -30,7 +31,6 @@ from loanloom.schema import (
     REQUESTS,
     Table,
 )
-from loanloom.session import union_all
 from loanloom.sources.extracts import read_delivered, read_table
 
 # Means that differ only by the order of addition should tie when they are ranked.

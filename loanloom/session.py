@@ -1,21 +1,16 @@
-"""The Spark session, its shared scratch folder, and helpers for small tables and side-by-side jobs."""
+"""The Spark session, its shared scratch folder, and jobs that run side by side."""
 
 import atexit
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -26,7 +21,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three cut the fixed cost of each query and stream batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _SHARED_FOLDER_LOCK = threading.Lock()
 
@@ -61,33 +59,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
-    """Fitted values as a table. Sent as Arrow, so that reading it starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, with null in the columns that a table lacks."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs at once, so that one's short stages fill another's idle cores."""
     if len(jobs) < 2:

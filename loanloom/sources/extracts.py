@@ -6,14 +6,15 @@ folder. Table and column names match in any case, and columns are picked by name
 
 from collections.abc import Iterable
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
 from loanloom.functions.values import number, text
 from loanloom.schema import Table
-from loanloom.session import side_by_side, union_all
+from loanloom.session import side_by_side
+from loanloom.sources.csv_text import read_csv
 from loanloom.sources.storage import list_names, materialize
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -77,19 +78,10 @@ def read_extract(
             return raw.withColumns(declared)
         return raw.select([column.alias(name) for name, column in declared.items()])
 
-    return union_all(map(with_declared_types, _read_csv(spark, path) if is_csv else [spark.read.parquet(path)]))
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new CSV extract: header lines, NA for null, and inner quotes doubled."""
-    rows.write.csv(
-        path,
-        header=True,
-        escape='"',
-        nullValue="NA",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    parts = read_csv(spark, path) if is_csv else [spark.read.parquet(path)]
+    if not parts:
+        raise SourceError(f"{path} is empty; an extract needs at least its header line")
+    return union_all(map(with_declared_types, parts))
 
 
 def _locate(folder: str, entries: Iterable[str], table: Table) -> str | None:
@@ -103,36 +95,6 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(_CSV_SUFFIXES)
 
 
-def _read_csv(spark: SparkSession, path: str) -> list[DataFrame]:
-    """The extract with all columns as text, as one table per different header line.
-
-    A first scan of the raw lines finds out two things. One is which files share a header, since Spark
-    would apply one file's header to all. The other is whether a quoted field spans lines, which a line
-    with an odd number of quotes shows. Only then does a file have to be read by a single task.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    first_line = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value")), ignorenulls=True)
-    layouts = (
-        spark.read.text(path)
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(first_line.alias("header"), F.bool_or(quotes.bitwiseAND(1) == 1).alias("spans_lines"))
-        .groupBy("header")
-        .agg(F.collect_list("file").alias("files"), F.bool_or("spans_lines").alias("spans_lines"))
-        .collect()
-    )
-    if not layouts:
-        raise SourceError(f"{path} is empty; an extract needs at least its header line")
-    return [
-        spark.read.csv(
-            path if len(layouts) == 1 else [unquote(file) for file in layout.files],
-            header=True,
-            escape='"',
-            multiLine=layout.spans_lines,
-        )
-        for layout in layouts
-    ]
-
-
 def _parse_cell(cell: Column, kind: str, name: str) -> Column:
     """A cell as its declared type. Markers become null, and any other unreadable text fails the job."""
     if kind == "string":

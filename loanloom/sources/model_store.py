@@ -9,9 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.model import Manifest, Metrics, Model, ModelError, collect_trees
 from loanloom.schema import Table
-from loanloom.session import small_table
 from loanloom.sources.storage import exists, overwrite_table
 
 MANIFEST = Table(

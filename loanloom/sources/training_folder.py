@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.model import MAX_LEVELS, ModelError
-from loanloom.session import small_table
 from loanloom.sources.storage import overwrite_table
 
 _MANIFEST_COLUMNS = "position int, feature string, role string, median_value double"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.frames import pin
 from loanloom.operators.drift import REPORT
 from loanloom.operators.requests import expand_log
 from loanloom.plans.drift import drift_test_for
 from loanloom.schema import PREDICTION_LOG
-from loanloom.session import pin
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import overwrite_table
 from loanloom.sources.training_folder import read_training_table

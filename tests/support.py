@@ -11,8 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.schema import PREDICTION_LOG, REQUESTS, Table
-from loanloom.session import small_table
 
 NOON = datetime(2026, 1, 15, 12, tzinfo=UTC)
 

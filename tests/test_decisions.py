@@ -3,11 +3,11 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.functions.decisions import Policy, risk_score
 from loanloom.functions.values import utc_date, utc_month
 from loanloom.model import Manifest, Model, Node
 from loanloom.operators.scoring import Scorer
-from loanloom.session import small_table
 from tests.support import session_settings
 
 

@@ -3,12 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.operators.drift import REPORT, DriftTest
 from loanloom.plans.drift import check_drift
 from loanloom.queries.monitoring import approx_drift_ks, drift_report, drift_summary
 from loanloom.queries.sql import load_sql
 from loanloom.schema import NUMERICS
-from loanloom.session import small_table
 from loanloom.sources.prediction_log import append_to_log
 from tests.support import assert_same_rows, body, log_of, run_sql
 

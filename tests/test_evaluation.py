@@ -4,11 +4,11 @@ import random
 import numpy as np
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.operators.calibration import fit_calibration
 from loanloom.operators.evaluation import estimate_separation, gains_table, separation, threshold_sweep
 from loanloom.plans.calibration import calibrate_model
 from loanloom.queries.evaluation import approx_model_backtest, model_backtest
-from loanloom.session import small_table
 
 
 def scored(spark, repaid, defaulted, score="probability_of_default"):

@@ -1,18 +1,22 @@
 """The extracts written here, with their deliberate damage, are made up for the tests."""
 
+import csv
 import gzip
+import io
 import math
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.plans.extract_load import load_extract, load_extracts
 from loanloom.queries.history import feature_store_build
 from loanloom.queries.preparation import training_table_build
 from loanloom.queries.sql import load_sql
 from loanloom.schema import HISTORIES, LABELLED_APPLICATIONS, MISSING_MARKERS, Table
-from loanloom.session import small_table
-from loanloom.sources.extracts import SourceError, read_table, write_csv
-from tests.support import assert_same_rows, run_sql, session_settings
+from loanloom.sources import csv_text
+from loanloom.sources.csv_text import write_csv
+from loanloom.sources.extracts import SourceError, read_table
+from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
 
 LOANS = Table("loans", {"id": "bigint", "amount": "double", "status": "string"})
 
@@ -68,6 +72,33 @@ def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_pa
         assert sorted(rows.collect()) == [(n, 1, 'a,"b"') for n in range(5_000)]
 
 
+@pytest.fixture
+def tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(csv_text, "WHOLE_FILE_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        yield
+
+
+@pytest.mark.usefixtures("tiny_blocks", "as_if_large")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_fields_is_split_as_well(spark, tmp_path, line_end):
+    texts = ["plain", '"\n"', "a,b\r\n\n1,2,c", ' é "\\', "\n"] * 60 + ["longer than a block\n" * 200]
+    rows = [(number, 1.5, text) for number, text in enumerate(texts * 2)]
+    content = io.StringIO()
+    writer = csv.writer(content, lineterminator=line_end)
+    writer.writerows([("a note", "id", "amount", "status"), *((row[2], *row) for row in rows), ()])
+    assert sorted(read_text(spark, tmp_path, content.getvalue())) == rows
+    assert "FileScan csv" not in physical_plan(read_table(spark, str(tmp_path), LOANS))
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_stray_quotes_never_swallow_records(spark, tmp_path):
+    content = "id,amount,status\n" + '1,1,a 5" screen\n' * 200
+    assert read_text(spark, tmp_path, content) == [(1, 1, 'a 5" screen')] * 200
+    with pytest.raises(Exception, match="quote outside"):
+        read_text(spark, tmp_path, content + '2,2,"two\nlines"\n')
+
+
 def test_awkward_values_survive_writing_and_loading(spark, tmp_path):
     texts = [" padded ", 'say "hi"', '"', "a,b", "one\ntwo", "one\r\ntwo", "\r", "back\\", '\\"', "#1", "確認 é", " "]
     amounts = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 365243.0, 1e21] * 2

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.operators.enrichment import attach_history, enrich_applicants
 from loanloom.operators.history import feature_store
 from loanloom.operators.lookup import hot_keys, look_up
@@ -19,7 +20,6 @@ from loanloom.schema import (
     PREVIOUS_APPLICATIONS,
     REQUESTS,
 )
-from loanloom.session import small_table
 from tests.support import NOON, assert_same_rows, body, run_sql, table_of
 
 

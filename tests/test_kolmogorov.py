@@ -5,8 +5,8 @@ from itertools import accumulate, combinations
 import numpy as np
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.functions.kolmogorov import ks_p_value
-from loanloom.session import small_table
 from tests.support import column_of
 
 

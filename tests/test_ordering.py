@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.operators.ordering import SLICE, exact_medians, running_totals, slice_in_order, values_at_ranks, with_rank
-from loanloom.session import small_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.model import MAX_LEVELS, Manifest, ModelError
 from loanloom.operators.cleaning import clean_applications
 from loanloom.operators.encoding import fit_levels, vocabulary, with_features
@@ -11,7 +12,6 @@ from loanloom.plans.training_table import build_training_table
 from loanloom.queries.preparation import approx_training_medians, stratified_split
 from loanloom.queries.sql import load_sql
 from loanloom.schema import CATEGORIES, LABELLED_APPLICATIONS, NUMERICS
-from loanloom.session import small_table
 from loanloom.sources.training_folder import load_feature_list
 from tests.support import column_of, run_sql, table_of
 

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from loanloom.session import scratch_folder, shared_folder, small_table
+from loanloom.frames import small_table
+from loanloom.session import scratch_folder, shared_folder
 from loanloom.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
 from loanloom.sources.storage import overwrite_table, publish, read_parts
 from tests.support import session_settings

@@ -1,11 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.frames import small_table
 from loanloom.plans.feature_store import read_feature_store
 from loanloom.plans.store_refresh import RefreshedStore, refresh_feature_store
 from loanloom.queries.sql import load_sql
 from loanloom.schema import BUREAU, BUREAU_MONTHS, HISTORIES
-from loanloom.session import small_table
 from loanloom.sources.extracts import read_delivered
 from loanloom.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, run_sql, table_of

@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.functions.trees import TreeFunctions
 from loanloom.model import Manifest, Model, ModelError, Node
-from loanloom.session import small_table
 from tests.support import column_of, session_settings
 
 MANIFEST = Manifest("test", dict.fromkeys("abcdefghi", 0.0), {})
