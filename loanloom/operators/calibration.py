@@ -1,5 +1,6 @@
 """Class weights inflate a model's probabilities. A logistic fit on its log-odds undoes that (Platt 1999)."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import logistic
-from loanloom.model import ModelError
+from loanloom.model import Model, ModelError, Node
 from loanloom.schema import LABEL
 
 _MAX_ITERATIONS = 100
@@ -27,6 +28,16 @@ class Calibration(NamedTuple):
         calibrated = logistic(intercept + slope * F.col("log_odds"))
         return {"calibrated_probability": calibrated, "intercept": intercept, "slope": slope}
 
+    def apply_to(self, model: Model) -> Model:
+        """A model that gives the calibrated probability: its leaves are scaled, and one more adds the intercept."""
+
+        def scaled(node: Node) -> Node:
+            return node if node.leaf_value is None else node._replace(leaf_value=node.leaf_value * self.slope)
+
+        offset = (Node(None, None, None, None, self.intercept, 1.0),)
+        manifest = replace(model.manifest, version=f"{model.manifest.version}+calibrated")
+        return Model(manifest, (offset, *(tuple(map(scaled, tree)) for tree in model.trees)))
+
 
 def fit_calibration(scored: DataFrame) -> Calibration:
     """Maximize the plain likelihood of the labels. ``scored`` is read once per iteration, so store it first."""

@@ -8,16 +8,24 @@ from loanloom.operators.cleaning import fill_categories
 from loanloom.operators.scoring import Scorer
 from loanloom.schema import APPLICANT, LABEL, LABELLED_APPLICATIONS, PROBABILITY
 from loanloom.sources.extracts import read_table
-from loanloom.sources.model_store import load_model
-from loanloom.sources.storage import materialize, overwrite_table
+from loanloom.sources.model_store import load_model, save_model
+from loanloom.sources.storage import materialize, overwrite_table, spread
+
+_RECORD_COLUMNS = "model_version string, intercept double, slope double"
 
 
 def calibrate_model(spark: SparkSession, input_dir: str, model_dir: str, calibration_dir: str) -> DataFrame:
-    """Save intercept and slope with the model's version, and return each applicant's two probabilities."""
-    scorer = Scorer(spark, load_model(spark, model_dir))
-    applications = fill_categories(read_table(spark, input_dir, LABELLED_APPLICATIONS))
-    scored = materialize(scorer.score(applications).select(APPLICANT, LABEL, "log_odds", PROBABILITY))
+    """Calibrate a model's probabilities on the labelled applicants. Returns each one's two probabilities.
+
+    The output folder gets the table ``calibration``, with intercept, slope and the model's version. If
+    a best fit exists, it also gets the calibrated model, and so can serve as any job's ``model_dir``.
+    """
+    model = load_model(spark, model_dir)
+    applications = fill_categories(spread(read_table(spark, input_dir, LABELLED_APPLICATIONS)))
+    scored = materialize(Scorer(spark, model).score(applications).select(APPLICANT, LABEL, "log_odds", PROBABILITY))
     calibration = fit_calibration(scored)
-    record = [(scorer.manifest.version, *calibration)]
-    overwrite_table(small_table(spark, record, "model_version string, intercept double, slope double"), calibration_dir)
+    record = small_table(spark, [(model.manifest.version, *calibration)], _RECORD_COLUMNS)
+    overwrite_table(record, f"{calibration_dir}/calibration.parquet")
+    if calibration.slope is not None:
+        save_model(spark, calibration.apply_to(model), None, calibration_dir)
     return scored.withColumns(calibration.columns()).drop(LABEL, "log_odds")

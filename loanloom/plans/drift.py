@@ -10,7 +10,7 @@ from loanloom.operators.drift import DRIFTED, REPORT, DriftTest
 from loanloom.operators.requests import expand_log
 from loanloom.schema import NOT_EMPLOYED_FLAG
 from loanloom.sources.prediction_log import read_log
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import overwrite_table, spread
 from loanloom.sources.training_folder import load_feature_list, read_training_table
 
 logger = logging.getLogger(__name__)
@@ -32,13 +32,13 @@ def drift_test_for(spark: SparkSession, table_dir: str, alpha: float = DriftTest
 def check_drift(
     spark: SparkSession, table_dir: str, log_dir: str, report_dir: str, *, alpha: float = DriftTest.alpha
 ) -> DriftVerdict:
-    """Replace the drift report, which has one row per feature. A log that is too short gives an empty one."""
+    """Test each numeric feature of the log for drift, replacing the report. A short log gives an empty one."""
     test = drift_test_for(spark, table_dir, alpha)
     training, log = read_training_table(spark, table_dir), read_log(spark, log_dir)
     logged_rows = log.count()
     tested = logged_rows >= test.min_rows
     if tested:
-        report = test.report(training, expand_log(log, test.features, ())).select(*REPORT.columns)
+        report = test.report(training, expand_log(spread(log), test.features, ())).select(*REPORT.columns)
     else:
         logger.warning("nothing tested: %s has %d rows, and a test needs %d", log_dir, logged_rows, test.min_rows)
         report = small_table(spark, [], REPORT.ddl)

@@ -24,7 +24,7 @@ class StoreReport(NamedTuple):
 def build_feature_store(
     spark: SparkSession, input_dir: str, store_dir: str, sources: Sequence[Table] = HISTORIES
 ) -> StoreReport:
-    """Replace the store. A source that was not delivered is reported, and its features are left out."""
+    """Roll the histories up into the feature store, replacing it. An absent source is reported and left out."""
     histories = read_delivered(spark, input_dir, sources)
     absent = [source.name for source in sources if source.name not in histories]
     if absent:

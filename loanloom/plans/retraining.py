@@ -46,7 +46,7 @@ def retrain_if_drifted(
     min_gain: float = 0.0,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Run the drift check and act on it. Returns the stored one-row record of what was done.
+    """Retrain if the log has drifted. Returns the stored one-row record of what was done.
 
     Both models are measured on the candidate's validation rows. The candidate replaces the model in
     ``model_dir``, or goes to ``promote_to``, if its AUC is higher by more than ``min_gain``. The drift

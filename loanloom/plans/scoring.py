@@ -26,7 +26,7 @@ from loanloom.schema import APPLICANT, OPEN_APPLICATIONS, PROBABILITY, REQUESTS
 from loanloom.sources.extracts import read_extract, read_table
 from loanloom.sources.model_store import load_model
 from loanloom.sources.prediction_log import append_to_log
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import overwrite_table, spread
 from loanloom.sources.training_folder import load_medians
 
 # The tables in the output folder of a job on requests.
@@ -47,7 +47,7 @@ def checked_once(requests: DataFrame, store: DataFrame | None = None) -> Iterato
 
     With ``store`` they carry their credit history.
     """
-    checked = check_requests(requests).withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+    checked = check_requests(spread(requests)).withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
     if store is not None:
         checked = attach_history(checked, store, hot_keys(requests, APPLICANT))
     with cached(checked.drop(STATED_HISTORY)) as kept:
@@ -69,7 +69,7 @@ def store_for(spark: SparkSession, scorer: Scorer, store_dir: str | None) -> Dat
 
 
 def validate_requests(spark: SparkSession, requests_dir: str, output_dir: str) -> DataFrame:
-    """Replace the tables ``valid`` and ``refused``, and return each request's verdict as stored there."""
+    """Sort raw requests into the tables ``valid`` and ``refused``. Returns each one's verdict as stored."""
     with checked_once(read_extract(spark, requests_dir, REQUESTS)) as checked:
         valid = overwrite_table(valid_requests(checked), f"{output_dir}/{VALID}")
         refused = overwrite_table(refused_requests(checked), f"{output_dir}/{REFUSED}")
@@ -95,10 +95,11 @@ def score_requests(
     policy: Policy = Policy(),
     fill_with_medians: bool = False,
 ) -> DataFrame:
-    """Replace the tables ``answers`` and ``refused``, append to the log, and return the stored answers.
+    """Validate, score, decide on, explain and log raw requests. Returns the stored answers.
 
-    The log is written first, so no answer goes out unlogged. It lies in the output folder unless
-    ``log_dir`` is given. A run that is retried under the same ``run_id`` is logged once.
+    The tables ``answers`` and ``refused`` are replaced. The log is appended to first, so no answer goes
+    out unlogged. It lies in the output folder unless ``log_dir`` is given. A run that is retried under
+    the same ``run_id`` is logged once.
     """
     scorer = Scorer(spark, load_model(spark, model_dir), policy, fill_with_medians=fill_with_medians)
     requests = read_extract(spark, requests_dir, REQUESTS)
@@ -119,7 +120,7 @@ def score_applicants(
     fill_with_medians: bool = False,
     medians_dir: str | None = None,
 ) -> DataFrame:
-    """Replace the scores of all unlabelled applicants, none dropped, and return them as stored.
+    """Score and decide on all unlabelled applicants, none dropped. Replaces the scores and returns them.
 
     Gaps become 0, or the model's own medians, or those that ``save_medians`` wrote to ``medians_dir``.
     ``n_filled`` counts them.
@@ -130,6 +131,6 @@ def score_applicants(
         medians = {column: saved.get(column, median) for column, median in model.manifest.medians.items()}
         model = replace(model, manifest=replace(model.manifest, medians=medians))
     scorer = Scorer(spark, model, policy, fill_with_medians=fill_with_medians or bool(medians_dir))
-    scored = scorer.score(fill_categories(read_table(spark, input_dir, OPEN_APPLICATIONS)))
+    scored = scorer.score(fill_categories(spread(read_table(spark, input_dir, OPEN_APPLICATIONS))))
     columns = APPLICANT, gap_count().alias("n_filled"), PROBABILITY, "risk_score", "decision", "model_version"
     return overwrite_table(scored.select(*columns), scores_dir)

@@ -56,7 +56,7 @@ def train_model(
 
 
 def describe_model(spark: SparkSession, model_dir: str) -> DataFrame:
-    """One row with the version and quality of a saved model. Fails if any part of it is missing."""
+    """Report the version and quality of a saved model as one row. Fails if any part of it is missing."""
     model, metrics = load_training_run(spark, model_dir)
     row = model.manifest.version, metrics.auc, metrics.ks_statistic, metrics.trained_on.isoformat(), metrics.n_train
     columns = "model_version string, auc double, ks_statistic double, trained_on string, n_train bigint"

@@ -23,7 +23,7 @@ class TableReport(NamedTuple):
 
 
 def build_training_table(spark: SparkSession, input_dir: str, table_dir: str) -> TableReport:
-    """Replace the cleaned training table and its feature manifest."""
+    """Clean the labelled applications into the training table and its feature manifest, replacing both."""
     applications = read_table(spark, input_dir, LABELLED_APPLICATIONS, reused=True)
     medians = fit_medians(applications.withColumn(NOT_EMPLOYED_FLAG, not_employed()), MODEL_NUMERICS)
     cleaned = clean_applications(applications, {column: medians[column] for column in NUMERICS})
@@ -34,12 +34,12 @@ def build_training_table(spark: SparkSession, input_dir: str, table_dir: str) ->
 
 
 def save_medians(spark: SparkSession, input_dir: str, medians_dir: str) -> DataFrame:
-    """Replace the table of fill medians, which ``score_applicants`` can use, and return it as stored."""
+    """Fit and save the medians that fill missing numbers. ``score_applicants`` can load the returned table."""
     profile = profile_columns(read_table(spark, input_dir, LABELLED_APPLICATIONS, reused=True), NUMERICS)
     return overwrite_table(profile.select("feature", "n_values", "n_missing", "median_value"), medians_dir)
 
 
 def save_vocabulary(spark: SparkSession, input_dir: str, vocabulary_dir: str) -> DataFrame:
-    """Replace the table of category levels, which ``train_model`` can use, and return it as stored."""
+    """Fit and save the levels of each category. ``train_model`` can load the returned table."""
     applications = fill_categories(read_table(spark, input_dir, LABELLED_APPLICATIONS))
     return overwrite_table(vocabulary(applications), vocabulary_dir)

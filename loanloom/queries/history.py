@@ -8,10 +8,9 @@ from loanloom.functions.values import rounded
 from loanloom.operators import enrichment, history, profiling
 from loanloom.operators.evaluation import feature_separation
 from loanloom.operators.lookup import hot_keys
-from loanloom.operators.requests import check_requests, valid_requests
 from loanloom.operators.sketches import estimate_coverage
 from loanloom.plans.feature_store import read_feature_store
-from loanloom.queries.inputs import new_store_folder
+from loanloom.queries.inputs import accepted_requests, new_store_folder
 from loanloom.schema import (
     APPLICANT,
     APPLICANT_HISTORIES,
@@ -137,10 +136,8 @@ def history_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's credit history: as stated by the caller, else as stored, else none."""
-    requests = read_table(spark, data_dir, REQUESTS)
-    attached = enrichment.attach_history(
-        valid_requests(check_requests(requests)), _store_without_months(spark, data_dir), hot_keys(requests, APPLICANT)
-    )
+    store, hot = _store_without_months(spark, data_dir), hot_keys(read_table(spark, data_dir, REQUESTS), APPLICANT)
+    attached = enrichment.attach_history(accepted_requests(spark, data_dir), store, hot)
     return attached.select("request_id", *enrichment.REQUEST_HISTORY)
 
 

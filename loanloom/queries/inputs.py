@@ -13,6 +13,7 @@ from loanloom.schema import APPLICANT_HISTORIES, LABELLED_APPLICATIONS, OPEN_APP
 from loanloom.session import scratch_folder
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model
+from loanloom.sources.storage import spread
 
 
 def deployed_scorer(spark: SparkSession, data_dir: str) -> Scorer:
@@ -21,17 +22,22 @@ def deployed_scorer(spark: SparkSession, data_dir: str) -> Scorer:
 
 def labelled_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants whose outcome is known, with missing categories as ``Unknown``."""
-    return fill_categories(read_table(spark, data_dir, LABELLED_APPLICATIONS))
+    return fill_categories(spread(read_table(spark, data_dir, LABELLED_APPLICATIONS)))
 
 
 def open_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants still to be scored, with missing categories as ``Unknown``."""
-    return fill_categories(read_table(spark, data_dir, OPEN_APPLICATIONS))
+    return fill_categories(spread(read_table(spark, data_dir, OPEN_APPLICATIONS)))
+
+
+def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All requests, with their typed fields and failing ones."""
+    return check_requests(spread(read_table(spark, data_dir, REQUESTS)))
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that pass validation, typed."""
-    return valid_requests(check_requests(read_table(spark, data_dir, REQUESTS)))
+    return valid_requests(checked_requests(spark, data_dir))
 
 
 def new_training_folder(spark: SparkSession, data_dir: str) -> str:

@@ -8,19 +8,20 @@ from loanloom.functions.values import utc_month
 from loanloom.operators import drift, monitoring
 from loanloom.operators.cleaning import clean_applications, observed
 from loanloom.operators.drift import DriftTest
-from loanloom.operators.requests import check_requests, expand_log
+from loanloom.operators.requests import expand_log
 from loanloom.plans.drift import check_drift
-from loanloom.queries.inputs import deployed_scorer, new_training_folder
-from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS, PREDICTION_LOG, PROBABILITY, REQUESTS
+from loanloom.queries.inputs import checked_requests, deployed_scorer, new_training_folder
+from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS, PREDICTION_LOG, PROBABILITY
 from loanloom.session import scratch_folder
 from loanloom.sources.extracts import read_table, table_path
 from loanloom.sources.model_store import load_manifest
 from loanloom.sources.prediction_log import read_log
+from loanloom.sources.storage import spread
 
 
 def log_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests as typed columns."""
-    return expand_log(_log(spark, data_dir))
+    return expand_log(spread(_log(spark, data_dir)))
 
 
 def logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +33,17 @@ def logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisions move when the logged requests are put to the deployed model."""
-    return monitoring.replay_log(_log(spark, data_dir), deployed_scorer(spark, data_dir))
+    return monitoring.replay_log(spread(_log(spark, data_dir)), deployed_scorer(spark, data_dir))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged category values that the deployed model does not know."""
-    return monitoring.unseen_levels(_log(spark, data_dir), load_manifest(spark, data_dir))
+    return monitoring.unseen_levels(spread(_log(spark, data_dir)), load_manifest(spark, data_dir))
 
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's refused requests by failing field, to spot a caller that broke."""
-    return monitoring.errors_by_day(check_requests(read_table(spark, data_dir, REQUESTS)))
+    return monitoring.errors_by_day(checked_requests(spark, data_dir))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expand_log(_log(spark, data_dir), NUMERICS, ())
+    return expand_log(spread(_log(spark, data_dir)), NUMERICS, ())
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators import reasons
 from loanloom.operators.encoding import with_features
+from loanloom.plans.calibration import calibrate_model
 from loanloom.plans.scoring import score_applicants, score_requests, validate_requests
 from loanloom.queries.inputs import accepted_requests, deployed_scorer, labelled_applicants, open_applicants
 from loanloom.schema import APPLICANT, REQUESTS
@@ -29,6 +30,13 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(spark, table_path(spark, data_dir, REQUESTS), data_dir, scratch_folder(spark, "scoring"))
 
 
+def calibrated_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate the deployed model and answer all requests with it, so that the bands mean default rates."""
+    model_dir = scratch_folder(spark, "calibration")
+    calibrate_model(spark, data_dir, data_dir, model_dir)
+    return score_requests(spark, table_path(spark, data_dir, REQUESTS), model_dir, scratch_folder(spark, "scoring"))
+
+
 def applicant_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every unlabelled applicant, with gaps as zeros, and return the stored scores."""
     return score_applicants(spark, data_dir, data_dir, scratch_folder(spark, "scores")).drop("n_filled")

@@ -45,19 +45,21 @@ METRICS = Table(
 )
 
 
-def save_model(spark: SparkSession, model: Model, metrics: Metrics, model_dir: str) -> None:
-    """Replace the model and the metrics record in a folder."""
+def save_model(spark: SparkSession, model: Model, metrics: Metrics | None, model_dir: str) -> None:
+    """Replace the model in a folder, and the metrics record if the model comes from a training run."""
     save_id = uuid.uuid4().hex
+
+    def save(table: Table, rows: list) -> None:
+        stamped = small_table(spark, rows, table.ddl).withColumn("save_id", F.lit(save_id))
+        overwrite_table(stamped.coalesce(1), _path(model_dir, table))
+
     manifest = model.manifest
     numerics = [(column.upper(), median) for column, median in manifest.medians.items()]
     categories = [(column.upper(), list(levels)) for column, levels in manifest.levels.items()]
-    for table, rows in (
-        (TREES, [(tree_id, list(tree)) for tree_id, tree in enumerate(model.trees)]),
-        (MANIFEST, [(manifest.version, numerics, categories)]),
-        (METRICS, [metrics]),
-    ):
-        stamped = small_table(spark, rows, table.ddl).withColumn("save_id", F.lit(save_id))
-        overwrite_table(stamped.coalesce(1), _path(model_dir, table))
+    save(TREES, [(tree_id, list(tree)) for tree_id, tree in enumerate(model.trees)])
+    save(MANIFEST, [(manifest.version, numerics, categories)])
+    if metrics:
+        save(METRICS, [metrics])
 
 
 def has_trained_model(spark: SparkSession, model_dir: str) -> bool:

@@ -2,11 +2,16 @@
 
 import hashlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.session import scratch_folder
 
+# The sizes per task between which ``spread`` pays for its shuffle.
+_SMALLEST_TASK_BYTES = 2**18
+_LARGEST_TASK_BYTES = 2**23
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,6 +43,23 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out by its first column, a unique id, if its files are too few to keep all cores busy.
+
+    Spark cannot split a Parquet row group, and parsing or scoring a row costs far more than moving it.
+    A table with many or large files is returned as it is.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) >= cores:
+        return rows
+    locations = [_hadoop_path(spark, unquote(file)) for file in files]
+    size = sum(_file_system(spark, location).getFileStatus(location).getLen() for location in locations)
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    worthwhile = len(files) < tasks and size < cores * _LARGEST_TASK_BYTES
+    return rows.repartition(tasks, rows.columns[0]) if files and worthwhile else rows
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 

@@ -17,7 +17,7 @@ from loanloom.streaming.runner import Pace, arriving_rows, start_upserts
 def start_drift_monitor(
     spark: SparkSession, table_dir: str, log_dir: str, output_dir: str, *, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Replace the report after each batch by one on all log rows seen so far.
+    """Follow the log, and after each batch replace the drift report by one on all rows so far.
 
     Both sides are kept as counts per distinct value, so a batch parses only its own log rows and never
     reads the training table again.

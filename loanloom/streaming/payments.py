@@ -12,7 +12,7 @@ from loanloom.streaming.runner import Pace, arriving_rows, start_upserts
 def start_payment_features(
     spark: SparkSession, payments_dir: str, output_dir: str, *, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Run the feature store's own roll-up on the stream, and upsert the applicants that each batch touches."""
+    """Keep each applicant's repayment features current. Each batch upserts the applicants that it touches."""
     features = roll_up({PAYMENTS.name: arriving_rows(spark, payments_dir, PAYMENTS, pace)})
     return start_upserts(features, payment_features(spark, output_dir), output_dir, pace)
 

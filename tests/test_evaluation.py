@@ -9,6 +9,9 @@ from loanloom.operators.calibration import fit_calibration
 from loanloom.operators.evaluation import estimate_separation, gains_table, separation, threshold_sweep
 from loanloom.plans.calibration import calibrate_model
 from loanloom.queries.evaluation import approx_model_backtest, model_backtest
+from loanloom.queries.inputs import deployed_scorer, labelled_applicants
+from loanloom.queries.scoring import batch_scoring, calibrated_request_scoring
+from tests.support import assert_same_rows
 
 
 def scored(spark, repaid, defaulted, score="probability_of_default"):
@@ -75,8 +78,20 @@ def test_calibration_solves_the_likelihood_equations(spark, medium_dir, tmp_path
     log_odds = np.log(rows.probability_of_default / (1 - rows.probability_of_default))
     assert len(rows) == 2_000
     assert (residuals.mean(), (residuals * log_odds).mean()) == pytest.approx((0, 0), abs=1e-10)
-    saved = spark.read.parquet(f"{tmp_path}/fit").collect()
+    saved = spark.read.parquet(f"{tmp_path}/fit/calibration.parquet").collect()
     assert saved == [("2025-12-31", rows.intercept[0], rows.slope[0])]
+    rescored = deployed_scorer(spark, f"{tmp_path}/fit").score(labelled_applicants(spark, medium_dir))
+    served = rescored.selectExpr("sk_id_curr", "probability_of_default AS calibrated_probability")
+    assert_same_rows(served, calibrated.select("sk_id_curr", "calibrated_probability"))
+
+
+def test_calibrated_answers_are_lower_but_keep_their_order_and_reasons(spark, medium_dir):
+    raw, calibrated = (sorted(ask(spark, medium_dir).collect()) for ask in (batch_scoring, calibrated_request_scoring))
+    pairs = sorted((old.probability_of_default, new.probability_of_default) for old, new in zip(raw, calibrated))
+    assert all(new < old for old, new in pairs) and [new for _, new in pairs] == sorted(new for _, new in pairs)
+    for old, new in zip(raw, calibrated, strict=True):
+        assert [reason.feature for reason in old.top_reasons] == [reason.feature for reason in new.top_reasons]
+        assert new.model_version == "2025-12-31+calibrated"
 
 
 def test_calibration_converges_when_the_classes_barely_overlap(spark):

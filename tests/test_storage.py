@@ -5,7 +5,7 @@ import pytest
 from loanloom.frames import small_table
 from loanloom.session import scratch_folder, shared_folder
 from loanloom.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
-from loanloom.sources.storage import overwrite_table, publish, read_parts
+from loanloom.sources.storage import overwrite_table, publish, read_parts, spread
 from tests.support import session_settings
 
 
@@ -30,6 +30,17 @@ def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     assert (tmp_path / "bureau.csv").read_text() == "precious"
 
 
+def test_only_a_table_with_too_few_files_is_spread(spark, small_dir, tmp_path):
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS noise")
+    single = overwrite_table(rows.coalesce(1), f"{tmp_path}/single file")
+    many = overwrite_table(rows, f"{tmp_path}/many")
+    tiny = spark.read.parquet(f"{small_dir}/scoring_requests.parquet")
+    assert spread(many) is many and spread(tiny) is tiny and spread(rows) is rows
+    busy_tasks = spread(single).selectExpr("spark_partition_id()").distinct().count()
+    assert busy_tasks >= min(4, spark.sparkContext.defaultParallelism)
+    assert spread(single).exceptAll(rows).isEmpty() and spread(single).count() == rows.count()
+
+
 def test_upserts_keep_the_latest_row_of_each_key_across_a_snapshot(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for version in range(SNAPSHOT_EVERY + 2):
