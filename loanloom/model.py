@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from loanloom.schema import MODEL_HISTORY
+
 # A model is shipped to every executor, so loading or fitting a larger one fails.
 MAX_NODES = 65_536
 MAX_DEPTH = 8
@@ -30,6 +32,10 @@ class Manifest:
         one_hot = [f"{column.upper()}_{level}" for column, levels in self.levels.items() for level in levels]
         return [column.upper() for column in self.medians] + one_hot
 
+    @property
+    def reads_history(self) -> bool:
+        return any(column in self.medians for column in MODEL_HISTORY)
+
 
 class Node(NamedTuple):
     """A split or, if ``leaf_value`` is set, a leaf.

@@ -9,6 +9,8 @@ HOT_SHARE = 0.01
 _PROBED_SHARE = 0.02
 _SALT = "_salt"
 
+MAX_BROADCAST_KEYS = 100_000
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """At most 100 keys, among them those that over 1% of the rows hold, judged from a sample of one column.
@@ -18,6 +20,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).freqItems([key], HOT_SHARE).first()[0]
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """If ``rows`` are few, only the part of ``table`` that they name; otherwise all of it.
+
+    A small batch then costs a scan of the table, not a shuffle of it.
+    """
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:
     """Left-join ``table``, whose keys are unique, to ``rows``. A null key matches nothing.
 

@@ -51,8 +51,8 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<count>_so_far``, up to and including the row, and ``<count>_total`` within each group.
 
-    ``sliced`` comes from ``slice_in_order``. Each slice is summed on its own and then offset by the
-    totals of the slices before it.
+    ``sliced`` has a ``SLICE`` that rises with the order, as from ``slice_in_order``, and no null in its
+    group columns. Each slice is summed on its own and then offset by the totals of the slices before it.
     """
     whole = Window.partitionBy(*groups)
     earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from loanloom.functions.values import rounded
 from loanloom.model import Model
 from loanloom.operators.cleaning import gap_count
 from loanloom.operators.encoding import feature_vector, with_features
-from loanloom.schema import MODEL_HISTORY, PROBABILITY
+from loanloom.schema import PROBABILITY
 
 
 class Scorer:
@@ -27,8 +27,7 @@ class Scorer:
         self.manifest = model.manifest
         self.policy = policy
         self.trees = TreeFunctions(spark, model)
-        self.reads_history = any(name in model.manifest.medians for name in MODEL_HISTORY)
-        self._fill_with_medians = fill_with_medians or self.reads_history
+        self._fill_with_medians = fill_with_medians or model.manifest.reads_history
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, ``log_odds``, the unrounded probability, score, decision and model version."""

@@ -6,6 +6,7 @@ from loanloom.frames import small_table
 from loanloom.operators.calibration import fit_calibration
 from loanloom.operators.cleaning import fill_categories
 from loanloom.operators.scoring import Scorer
+from loanloom.plans.feature_store import with_history_for
 from loanloom.schema import APPLICANT, LABEL, LABELLED_APPLICATIONS, PROBABILITY
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model, save_model
@@ -14,7 +15,9 @@ from loanloom.sources.storage import materialize, overwrite_table, spread
 _RECORD_COLUMNS = "model_version string, intercept double, slope double"
 
 
-def calibrate_model(spark: SparkSession, input_dir: str, model_dir: str, calibration_dir: str) -> DataFrame:
+def calibrate_model(
+    spark: SparkSession, input_dir: str, model_dir: str, calibration_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Calibrate a model's probabilities on the labelled applicants. Returns each one's two probabilities.
 
     The output folder gets the table ``calibration``, with intercept, slope and the model's version. If
@@ -22,6 +25,7 @@ def calibrate_model(spark: SparkSession, input_dir: str, model_dir: str, calibra
     """
     model = load_model(spark, model_dir)
     applications = fill_categories(spread(read_table(spark, input_dir, LABELLED_APPLICATIONS)))
+    applications = with_history_for(model.manifest, applications, store_dir)
     scored = materialize(Scorer(spark, model).score(applications).select(APPLICANT, LABEL, "log_odds", PROBABILITY))
     calibration = fit_calibration(scored)
     record = small_table(spark, [(model.manifest.version, *calibration)], _RECORD_COLUMNS)

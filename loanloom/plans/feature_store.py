@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.model import Manifest, ModelError
+from loanloom.operators.enrichment import enrich_applicants
 from loanloom.operators.history import feature_store
 from loanloom.plans.store_refresh import RefreshedStore
 from loanloom.schema import HISTORIES, Table
@@ -39,3 +41,12 @@ def read_feature_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The store in a folder, whether it was built whole or delivery by delivery."""
     refreshed = RefreshedStore(spark, store_dir)
     return refreshed.read().drop("refresh_action") if refreshed.exists() else spark.read.parquet(store_dir)
+
+
+def with_history_for(manifest: Manifest, applicants: DataFrame, store_dir: str | None) -> DataFrame:
+    """The applicants with their stored history if the model reads it, and otherwise as they are."""
+    if not manifest.reads_history:
+        return applicants
+    if store_dir is None:
+        raise ModelError(f"model {manifest.version} reads credit history, so it needs a store_dir")
+    return enrich_applicants(applicants, read_feature_store(applicants.sparkSession, store_dir))

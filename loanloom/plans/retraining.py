@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import small_table
+from loanloom.model import ModelError
 from loanloom.operators.boosting import Boosting
 from loanloom.operators.splitting import VALIDATION, with_split
 from loanloom.operators.training import evaluate
 from loanloom.plans.drift import check_drift
+from loanloom.plans.feature_store import with_history_for
 from loanloom.plans.training import train_model
 from loanloom.schema import Table
 from loanloom.sources.model_store import load_model, load_training_run, save_model
@@ -42,6 +44,7 @@ def retrain_if_drifted(
     model_dir: str,
     output_dir: str,
     *,
+    store_dir: str | None = None,
     promote_to: str | None = None,
     min_gain: float = 0.0,
     settings: Boosting = Boosting(),
@@ -50,9 +53,12 @@ def retrain_if_drifted(
 
     Both models are measured on the candidate's validation rows. The candidate replaces the model in
     ``model_dir``, or goes to ``promote_to``, if its AUC is higher by more than ``min_gain``. The drift
-    report and the candidate stay in the output folder either way.
+    report and the candidate stay in the output folder either way. With ``store_dir`` the candidate reads
+    credit history.
     """
     deployed = load_model(spark, model_dir)
+    if deployed.manifest.reads_history and store_dir is None:
+        raise ModelError(f"the model in {model_dir} reads credit history, so retraining it needs a store_dir")
     verdict = check_drift(spark, table_dir, log_dir, f"{output_dir}/drift_report")
     record = {
         "flagged_features": verdict.flagged_features,
@@ -62,10 +68,13 @@ def retrain_if_drifted(
         "serving_version": deployed.manifest.version,
     }
     if verdict.flagged_features:
-        train_model(spark, table_dir, f"{output_dir}/candidate", settings=settings)
+        train_model(spark, table_dir, f"{output_dir}/candidate", store_dir=store_dir, settings=settings)
         candidate, metrics = load_training_run(spark, f"{output_dir}/candidate")
         split = with_split(read_training_table(spark, table_dir), seed=metrics.split_seed)
-        old, new = (evaluate(model, split.where(split.split_name == VALIDATION)) for model in (deployed, candidate))
+        held_out = split.where(split.split_name == VALIDATION)
+        old, new = (
+            evaluate(model, with_history_for(model.manifest, held_out, store_dir)) for model in (deployed, candidate)
+        )
         record |= {
             "n_val": metrics.n_val,
             "deployed_auc": old.auc,

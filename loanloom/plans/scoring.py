@@ -12,7 +12,7 @@ from loanloom.frames import cached, small_table
 from loanloom.functions.decisions import Policy
 from loanloom.operators.cleaning import fill_categories, gap_count
 from loanloom.operators.enrichment import USED_HISTORY, attach_history
-from loanloom.operators.lookup import hot_keys
+from loanloom.operators.lookup import hot_keys, narrowed_to
 from loanloom.operators.requests import (
     STATED_HISTORY,
     check_requests,
@@ -21,7 +21,7 @@ from loanloom.operators.requests import (
     valid_requests,
 )
 from loanloom.operators.scoring import Scorer
-from loanloom.plans.feature_store import read_feature_store
+from loanloom.plans.feature_store import read_feature_store, with_history_for
 from loanloom.schema import APPLICANT, OPEN_APPLICATIONS, PROBABILITY, REQUESTS
 from loanloom.sources.extracts import read_extract, read_table
 from loanloom.sources.model_store import load_model
@@ -49,7 +49,7 @@ def checked_once(requests: DataFrame, store: DataFrame | None = None) -> Iterato
     """
     checked = check_requests(spread(requests)).withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
     if store is not None:
-        checked = attach_history(checked, store, hot_keys(requests, APPLICANT))
+        checked = attach_history(checked, narrowed_to(store, requests, APPLICANT), hot_keys(requests, APPLICANT))
     with cached(checked.drop(STATED_HISTORY)) as kept:
         yield kept
 
@@ -57,13 +57,13 @@ def checked_once(requests: DataFrame, store: DataFrame | None = None) -> Iterato
 def answer_requests(checked: DataFrame, scorer: Scorer) -> Outcome:
     """Answer and log the valid requests. Invalid ones are neither scored nor logged."""
     valid = valid_requests(checked)
-    answers = scorer.answer(valid, "request_id", *([USED_HISTORY] if scorer.reads_history else []))
+    answers = scorer.answer(valid, "request_id", *([USED_HISTORY] if scorer.manifest.reads_history else []))
     return Outcome(answers, refused_requests(checked), log_entries(scorer.score(valid)))
 
 
 def store_for(spark: SparkSession, scorer: Scorer, store_dir: str | None) -> DataFrame | None:
     """The store that a model needs, if any. Without ``store_dir``, only stated histories count."""
-    if not scorer.reads_history:
+    if not scorer.manifest.reads_history:
         return None
     return read_feature_store(spark, store_dir) if store_dir else small_table(spark, [], f"{APPLICANT} bigint")
 
@@ -116,6 +116,7 @@ def score_applicants(
     model_dir: str,
     scores_dir: str,
     *,
+    store_dir: str | None = None,
     policy: Policy = Policy(),
     fill_with_medians: bool = False,
     medians_dir: str | None = None,
@@ -131,6 +132,7 @@ def score_applicants(
         medians = {column: saved.get(column, median) for column, median in model.manifest.medians.items()}
         model = replace(model, manifest=replace(model.manifest, medians=medians))
     scorer = Scorer(spark, model, policy, fill_with_medians=fill_with_medians or bool(medians_dir))
-    scored = scorer.score(fill_categories(spread(read_table(spark, input_dir, OPEN_APPLICATIONS))))
+    applications = fill_categories(spread(read_table(spark, input_dir, OPEN_APPLICATIONS)))
+    scored = scorer.score(with_history_for(model.manifest, applications, store_dir))
     columns = APPLICANT, gap_count().alias("n_filled"), PROBABILITY, "risk_score", "decision", "model_version"
     return overwrite_table(scored.select(*columns), scores_dir)

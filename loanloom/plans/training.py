@@ -14,7 +14,7 @@ from loanloom.operators.enrichment import enrich_applicants
 from loanloom.operators.scoring import Scorer
 from loanloom.operators.splitting import with_split
 from loanloom.operators.training import fit_manifest, train_and_validate
-from loanloom.plans.feature_store import read_feature_store
+from loanloom.plans.feature_store import read_feature_store, with_history_for
 from loanloom.schema import APPLICANT, HISTORY_FLAGS, LABEL, LABELLED_APPLICATIONS, MODEL_HISTORY, PROBABILITY
 from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_training_run, save_model
@@ -63,10 +63,10 @@ def describe_model(spark: SparkSession, model_dir: str) -> DataFrame:
     return small_table(spark, [row], columns)
 
 
-def audit_predictions(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+def audit_predictions(spark: SparkSession, input_dir: str, model_dir: str, store_dir: str | None = None) -> DataFrame:
     """The applicants that a saved model was trained and validated on, with their split and probability."""
     model, metrics = load_training_run(spark, model_dir)
     applications = fill_categories(read_table(spark, input_dir, LABELLED_APPLICATIONS, reused=True))
     split = with_split(applications, seed=metrics.split_seed)
-    scored = Scorer(spark, model, fill_with_medians=True).score(split)
+    scored = Scorer(spark, model, fill_with_medians=True).score(with_history_for(model.manifest, split, store_dir))
     return scored.select(APPLICANT, LABEL, "split_name", PROBABILITY)

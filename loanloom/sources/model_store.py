@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.frames import small_table
 from loanloom.model import Manifest, Metrics, Model, ModelError, collect_trees
 from loanloom.schema import Table
-from loanloom.sources.storage import exists, overwrite_table
+from loanloom.sources.storage import exists
 
 MANIFEST = Table(
     "model_manifest",
@@ -51,7 +51,7 @@ def save_model(spark: SparkSession, model: Model, metrics: Metrics | None, model
 
     def save(table: Table, rows: list) -> None:
         stamped = small_table(spark, rows, table.ddl).withColumn("save_id", F.lit(save_id))
-        overwrite_table(stamped.coalesce(1), _path(model_dir, table))
+        stamped.coalesce(1).write.mode("overwrite").parquet(_path(model_dir, table))
 
     manifest = model.manifest
     numerics = [(column.upper(), median) for column, median in manifest.medians.items()]

@@ -44,7 +44,7 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table out by its first column, a unique id, if its files are too few to keep all cores busy.
+    """Deal a table's rows out evenly if its files are too few to keep all cores busy.
 
     Spark cannot split a Parquet row group, and parsing or scoring a row costs far more than moving it.
     A table with many or large files is returned as it is.
@@ -57,18 +57,20 @@ def spread(rows: DataFrame) -> DataFrame:
     size = sum(_file_system(spark, location).getFileStatus(location).getLen() for location in locations)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     worthwhile = len(files) < tasks and size < cores * _LARGEST_TASK_BYTES
-    return rows.repartition(tasks, rows.columns[0]) if files and worthwhile else rows
+    return rows.repartition(tasks) if files and worthwhile else rows
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 
-    Spark would clear whatever the path holds. So that a mistaken argument costs no data, anything but
-    the files of an earlier write makes this fail.
+    Spark would first clear whatever the path holds. So that a mistaken argument costs no data, this
+    fails if the path holds anything but an earlier write, or files that ``rows`` are read from.
     """
-    foreign = [name for name in list_names(rows.sparkSession, path) if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{path} is not overwritten, because {foreign[0]} is no part of a written table")
+    present = list_names(rows.sparkSession, path)
+    inputs = {file.rpartition("/")[2] for file in rows.inputFiles()} if present else set()
+    for name in present:
+        if name in inputs or not name.startswith(("part-", "_", ".")):
+            raise FileExistsError(f"{path} is not overwritten, because {name} is an input or no earlier output")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -84,7 +84,7 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Keep each UTC date's totals per outcome current. A late request corrects its own date."""
     scorer = Scorer(spark, load_model(spark, model_dir), policy)
-    if scorer.reads_history:
+    if scorer.manifest.reads_history:
         raise ValueError("daily totals need a model that reads no credit history")
     totals = outcomes_by_day(check_requests(arriving_rows(spark, requests_dir, REQUESTS, pace)), scorer)
     return start_upserts(totals, daily_totals(spark, output_dir), output_dir, pace)

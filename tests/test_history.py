@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.frames import small_table
 from loanloom.operators.enrichment import attach_history, enrich_applicants
 from loanloom.operators.history import feature_store
-from loanloom.operators.lookup import hot_keys, look_up
+from loanloom.operators.lookup import MAX_BROADCAST_KEYS, hot_keys, look_up, narrowed_to
 from loanloom.operators.requests import check_requests
 from loanloom.plans.feature_store import build_feature_store, read_feature_store
 from loanloom.queries.history import approx_history_coverage
@@ -133,6 +133,12 @@ def test_look_up_scatters_hot_and_null_keys_without_changing_the_join(spark):
     assert crowded.groupBy("key", "task").count().agg(F.max("count")).first()[0] <= 1_500
 
 
+def test_keys_are_broadcast_only_while_they_are_few(spark):
+    table, few = spark.range(50), small_table(spark, [(3,), (3,), (None,), (99,)], "id bigint")
+    assert narrowed_to(table, few, "id").collect() == [(3,)]
+    assert narrowed_to(table, spark.range(MAX_BROADCAST_KEYS + 1), "id") is table
+
+
 def test_coverage_estimates_are_within_three_percent(spark, large_dir):
     sources = [table.name for table in APPLICANT_HISTORIES]
     ids = " UNION ALL ".join(f"SELECT '{name}' AS source, sk_id_curr AS id FROM {name}" for name in sources)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,53 @@ def test_every_failing_field_is_named(checked, case):
     assert (checked[case].bad_fields, checked[case].is_valid) == (expected, not expected)
 
 
+def as_number(value) -> float:
+    """A request's value as a number, or NaN, by Python's own JSON parser."""
+    if isinstance(value, str) and value == value.strip() and value not in ("true", "false"):
+        try:
+            value = json.loads(value)
+        except ValueError:
+            return math.nan
+    return float(value) if isinstance(value, int | float) else math.nan
+
+
+def failing_fields(text: str) -> list[str]:
+    try:
+        sent = json.loads(text)
+    except ValueError:
+        return ["body"]
+    if not isinstance(sent, dict):
+        return ["body"]
+
+    def passes(name: str) -> bool:
+        value = sent.get(name)
+        if name == "NAME_EDUCATION_TYPE":
+            return isinstance(value, str)
+        if name.startswith(("CODE", "FLAG")):
+            return value in (("M", "F", "Unknown") if name == "CODE_GENDER" else ("Y", "N"))
+        number = as_number(value)
+        if name.startswith(("AMT", "EXT")):
+            return 0 < number < math.inf if name.startswith("AMT") else 0 <= number <= 1
+        return number.is_integer() and {"DAYS_BIRTH": number < 0, "CNT_CHILDREN": number >= 0}.get(name, True)
+
+    return [name for name in APPLICATION if not passes(name)]
+
+
+def test_randomly_damaged_bodies_get_the_verdict_of_a_plain_parser(spark):
+    chance = random.Random(9)
+    pieces = [*'{}[]",:\\ \t\n\f\0-+.0eE/#\'xé', "null", "true", "1e999", '"5"', "\\u00", '{"a":[]}']
+    originals = [body(), body(AMT_CREDIT="12.5", CNT_CHILDREN=True, note=["a", {"b": 1}], credit_history={"X": 1})]
+    texts = []
+    for _ in range(20_000):
+        text = chance.choice(originals)
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randint(0, len(text))
+            text = text[:place] + chance.choice(["", chance.choice(pieces)]) + text[place + chance.randrange(4) :]
+        texts.append(text)
+    found = column_of(check_requests(requests_of(spark, texts)), "bad_fields")
+    assert [(text, bad) for text, bad in zip(texts, found, strict=True) if bad != failing_fields(text)] == []
+
+
 def test_lenient_numbers_are_converted(checked):
     assert (checked["numbers as strings"].amt_credit, checked["numbers as strings"].days_birth) == (1500, -9000)
     assert (checked["booleans as numbers"].cnt_children, checked["booleans as numbers"].ext_source_1) == (1, 0)

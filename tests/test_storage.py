@@ -23,6 +23,9 @@ def test_a_part_is_published_whole_and_once(spark, tmp_path):
 def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     for size in (5, 2):
         assert overwrite_table(spark.range(size), f"{tmp_path}/table").count() == size
+    with pytest.raises(FileExistsError, match="input"):
+        overwrite_table(spark.read.parquet(f"{tmp_path}/table"), f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 2
     (tmp_path / "bureau.csv").write_text("precious")
     for mistaken in (tmp_path, tmp_path / "bureau.csv"):
         with pytest.raises(FileExistsError, match="bureau.csv"):

@@ -13,10 +13,12 @@ from loanloom.operators.evaluation import separation
 from loanloom.operators.scoring import Scorer
 from loanloom.operators.splitting import with_split
 from loanloom.plans.retraining import retrain_if_drifted
+from loanloom.plans.scoring import score_applicants
 from loanloom.plans.training import audit_predictions, describe_model, train_model
 from loanloom.plans.training_table import save_vocabulary
 from loanloom.queries import training as queries
 from loanloom.queries.history import request_history_lookup
+from loanloom.queries.inputs import new_store_folder
 from loanloom.queries.sql import load_sql
 from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS
 from loanloom.sources.model_store import load_manifest, load_model, load_training_run, save_model
@@ -90,6 +92,26 @@ def test_an_incomplete_or_half_replaced_folder_is_refused(spark, model_dir, tmp_
         describe_model(spark, f"{tmp_path}/mixed")
 
 
+def test_a_model_delivered_as_single_files_can_be_replaced(spark, small_dir, model_dir, tmp_path):
+    for name in ("model_manifest.parquet", "model_trees.parquet"):
+        shutil.copyfile(f"{small_dir}/{name}", tmp_path / name)
+    run = load_training_run(spark, model_dir)
+    save_model(spark, *run, str(tmp_path))
+    assert load_training_run(spark, str(tmp_path)) == run
+
+
+def test_a_history_model_is_applied_to_applicants_only_with_a_store(spark, medium_dir, table_dir, tmp_path):
+    store_dir, folder = new_store_folder(spark, medium_dir), f"{tmp_path}/model"
+    metrics = train_model(spark, table_dir, folder, store_dir=store_dir, settings=FEW_TREES)
+    audited = audit_predictions(spark, medium_dir, folder, store_dir).where("split_name = 'validation'")
+    assert round(separation(audited).first().auc, 4) == metrics.auc
+    assert score_applicants(spark, medium_dir, folder, f"{tmp_path}/scores", store_dir=store_dir).count() == 500
+    with pytest.raises(ModelError, match="store_dir"):
+        score_applicants(spark, medium_dir, folder, f"{tmp_path}/scores")
+    with pytest.raises(ModelError, match="store_dir"):
+        retrain_if_drifted(spark, table_dir, f"{medium_dir}/prediction_log.parquet", folder, f"{tmp_path}/out")
+
+
 def test_a_saved_vocabulary_fixes_the_features(spark, small_dir, table_dir, tmp_path):
     levels_dir = f"{tmp_path}/levels"
     saved = save_vocabulary(spark, small_dir, levels_dir).orderBy("feature_position").collect()
