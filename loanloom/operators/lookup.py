@@ -13,7 +13,7 @@ MAX_BROADCAST_KEYS = 100_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 100 keys, among them those that over 1% of the rows hold, judged from a sample of one column.
+    """At most 100 keys, among them those that over 1% of the rows hold, going by a sample of one column.
 
     The choice only steers which task joins a row. It cannot change a result.
     """

@@ -15,6 +15,7 @@ from loanloom.operators.history_totals import (
     rate_corrections,
 )
 from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
+from loanloom.session import preferring
 from loanloom.sources.extracts import SourceError, read_delivered
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import exists, list_names, publish, read_parts
@@ -69,7 +70,9 @@ class RefreshedStore:
             known_credits = read_parts(self._spark, self._owners_dir).where(F.col("delivery") < number)
             changed_counts = month_counts.where(F.col("delivery") == number)
             totals = union_all([totals, rate_corrections(known_credits, changed_counts)])
-        return _add_to(self._applicants, totals, add_totals, number)
+        # Whole-stage code for rows as wide as the totals runs far slower than code per operator.
+        with preferring(self._spark, "spark.sql.codegen.maxFields", str(len(totals.columns) - 1)):
+            return _add_to(self._applicants, totals, add_totals, number)
 
     def _number_for(self, delivery_id: str) -> int:
         if not self.exists() and list_names(self._spark, self._store_dir):

@@ -1,4 +1,4 @@
-"""The deployed model and its policy, judged on all labelled applicants."""
+"""The deployed model and its policy, measured on all labelled applicants."""
 
 from pyspark.sql import DataFrame, SparkSession
 

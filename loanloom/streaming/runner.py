@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.schema import Table
+from loanloom.session import preferring
 from loanloom.sources.keyed_table import KeyedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -70,14 +71,8 @@ def start_upserts(
         if after_batch:
             after_batch()
 
-    settings = totals.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    with preferring(totals.sparkSession, _STATE_STORE_SETTING, _DISK_STATE_STORE):
         return _start(totals, upsert, "update", output_dir, pace)
-    settings.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        return _start(totals, upsert, "update", output_dir, pace)
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
 
 
 def _start(

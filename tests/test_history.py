@@ -10,8 +10,8 @@ from loanloom.operators.lookup import MAX_BROADCAST_KEYS, hot_keys, look_up, nar
 from loanloom.operators.requests import check_requests
 from loanloom.plans.feature_store import build_feature_store, read_feature_store
 from loanloom.queries.history import approx_history_coverage
+from loanloom.queries.sql import load_sql
 from loanloom.schema import (
-    APPLICANT_HISTORIES,
     BUREAU,
     BUREAU_MONTHS,
     CARD_MONTHS,
@@ -140,9 +140,6 @@ def test_keys_are_broadcast_only_while_they_are_few(spark):
 
 
 def test_coverage_estimates_are_within_three_percent(spark, large_dir):
-    sources = [table.name for table in APPLICANT_HISTORIES]
-    ids = " UNION ALL ".join(f"SELECT '{name}' AS source, sk_id_curr AS id FROM {name}" for name in sources)
-    counts = f"SELECT coalesce(source, 'all'), count(*), count(DISTINCT id) FROM ({ids}) GROUP BY ROLLUP (source)"
-    exact = sorted(tuple(row.values()) for row in run_sql(counts, large_dir).to_pylist())
+    exact = sorted(tuple(row.values()) for row in run_sql(load_sql("history_coverage"), large_dir).to_pylist())
     estimated = sorted(approx_history_coverage(spark, large_dir).collect())
     assert estimated == [(source, rows, pytest.approx(applicants, rel=0.03)) for source, rows, applicants in exact]

@@ -44,8 +44,8 @@ def test_only_exact_markers_become_unknown(spark):
 
 
 def test_the_build_writes_its_manifest_and_reports(spark, small_dir, tmp_path):
-    expected = run_sql("SELECT count(*) AS n, avg(target) AS rate FROM application_train", small_dir).to_pylist()[0]
-    assert build_training_table(spark, small_dir, str(tmp_path)) == (expected["n"], expected["rate"])
+    expected = tuple(run_sql(load_sql("build_summary"), small_dir).to_pylist()[0].values())
+    assert build_training_table(spark, small_dir, str(tmp_path)) == expected[:2]
     medians, categories, label = load_feature_list(spark, str(tmp_path))
     assert (tuple(medians), categories, label) == ((*NUMERICS, "days_employed_anom"), CATEGORIES, "target")
 

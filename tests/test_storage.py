@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from loanloom.frames import small_table
-from loanloom.session import scratch_folder, shared_folder
+from loanloom.session import preferring, scratch_folder, shared_folder
 from loanloom.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
 from loanloom.sources.storage import overwrite_table, publish, read_parts, spread
 from tests.support import session_settings
@@ -57,6 +57,13 @@ def test_upserts_keep_the_latest_row_of_each_key_across_a_snapshot(spark, tmp_pa
     assert dict(table.read(1).collect()) == {0: 1, 1: 1, None: 1}
 
 
+def test_a_preferred_setting_is_temporary_and_yields_to_the_session(spark):
+    setting = "spark.sql.codegen.maxFields"
+    with preferring(spark, setting, "7"), preferring(spark, setting, "8"):
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
     shared_folder(spark)
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}

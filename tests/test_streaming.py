@@ -89,6 +89,7 @@ def test_payment_features(spark, odd_dir, run_stream):
     output_dir = run_stream(f"{odd_dir}/installments_payments.parquet", start)
     features = payments.payment_features(spark, output_dir)
     assert features.versions() == [0, 1, 2]
+    assert "RocksDB" in Path(f"{output_dir}/checkpoint/offsets/0").read_text()
     assert_same_rows(features.read(), run_sql(load_sql("installment_features"), odd_dir))
 
 
