@@ -34,5 +34,5 @@ def turn(group_size: Column, *member: Column | str) -> Column:
     Comparing a group with its members turn by turn, and leaving out what is settled, is exact. Yet in a large
     group of near copies nearly everything is settled early, so the work stays linear.
     """
-    place = F.pmod(F.xxhash64(*member), group_size) + 1
+    place = F.floor(F.shiftrightunsigned(F.xxhash64(*member), 11) / 2**53 * group_size) + 1
     return F.greatest(F.ceil(F.log(float(TURN_GROWTH), place)), F.lit(1)).cast("int")

@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.staging import with_fields, workspace
+from loanloom.llm.staging import heaviest, with_fields, workspace
 from loanloom.llm.texts import (
     Spans,
     TextBlock,
@@ -28,7 +28,6 @@ UNDETERMINED = "und"
 
 # The length under which whole words are listed beside the n-grams.
 _WHOLE_WORD = 0
-_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -57,11 +56,7 @@ def fit_language_profiles(labelled: DataFrame, longest_gram: int = 4, max_entrie
         counts = stage(features.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")))
         totals = stage(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
         share = F.col("n") / F.col("total")
-        rated = counts.join(totals, ["lang", "length"]).withColumn("band", F.floor(-F.log2(share) * _BANDS_PER_DOUBLING))
-        # A share of 64-bit counts falls into one of 1,024 bands, so this window is small.
-        bands = rated.groupBy("band").count().withColumn("so_far", F.sum("count").over(Window.orderBy("band")))
-        last_band = bands.where(F.col("so_far") <= max_entries).agg(F.max("band")).first()[0]
-        kept = rated.where(F.col("band") <= F.lit(last_band))
+        kept = heaviest(counts.join(totals, ["lang", "length"]), share, max_entries)
         entries = kept.select("lang", "length", "feature", F.log(share).alias("log_frequency")).toArrow()
     return LanguageProfiles(entries, longest_gram)
 

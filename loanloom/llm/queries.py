@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from loanloom.llm.bpe import BytePairCodec
 from loanloom.llm.chat import format_conversations, loss_texts, read_chatml, unescape_chatml
 from loanloom.llm.decontamination import find_benchmark_passages
+from loanloom.llm.kneser_ney import fit_kneser_ney
 from loanloom.llm.language_id import fit_language_profiles, identify_language
+from loanloom.llm.line_dedup import deduplicate_lines
+from loanloom.llm.near_duplicates import near_duplicate_groups
+from loanloom.llm.perplexity_filter import filter_by_perplexity
+from loanloom.llm.quality_rules import apply_quality_rules
+from loanloom.llm.staging import sieve
+from loanloom.llm.substring_dedup import remove_repeated_substrings
 from loanloom.llm.url_filter import ALLOW, BLOCK, judge_pages
 from loanloom.sources.storage import spread
 
@@ -43,6 +50,19 @@ def _digest(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents that are labelled as good and not toxic."""
+    documents = read_documents(spark, data_dir)
+    approved = read(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    model = fit_kneser_ney(sieve(documents, approved).join(approved, "doc_id", "left_semi"))
+    return filter_by_perplexity(documents, model).select("doc_id", "lang", "perplexity", "perplexity_limit", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that belong to benchmark passages, their items, and where they lie."""
     found = find_benchmark_passages(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -68,6 +88,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by profiles that never saw the quarter marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -76,6 +107,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble earlier ones, and the numbers of those lines."""
+    cleaned = deduplicate_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_lines", "text")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule of its own or by one of an alias."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -98,3 +135,10 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "rewrites_history",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the base rules and resembles its group."""
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_quality_rules(read_documents(spark, data_dir))
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "distance")

@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.session import preferring, scratch_folder
@@ -14,6 +14,9 @@ Stage = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_SIEVE_SLOTS = 2**21
+_BANDS_PER_DOUBLING = 16
+
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
@@ -60,12 +63,33 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return keep(chosen.union(documents.where(F.col("doc_id").isNull())))
 
 
+def sieve(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``wanted``, and some others, so that an exact join shuffles less text.
+
+    What is broadcast are the ids' hash slots, of which there are at most 2^21.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_SIEVE_SLOTS))
+    name = unused_name(documents)
+    return documents.join(F.broadcast(wanted.select(slot.alias(name)).distinct()), slot == F.col(name), "left_semi")
+
+
+def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the greatest weights, which are counts or their shares. Close weights stay together.
+
+    Such weights fall into at most 1,024 logarithmic bands, and only the bands are sorted.
+    """
+    band = F.floor(-F.log2(weight) * _BANDS_PER_DOUBLING)
+    bands = rows.groupBy(band.alias("band")).count()
+    fitting = bands.withColumn("so_far", F.sum("count").over(Window.orderBy("band"))).where(F.col("so_far") <= limit)
+    return rows.where(band <= F.lit(fitting.agg(F.max("band")).first()[0]))
+
+
 def attach(documents: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
     """Left-join findings with unique keys. They replace columns of the same name, in any letter case."""
     return documents.drop(*(name for name in findings.columns if name != key)).join(findings, key, "left")
 
 
-def with_fields(rows: DataFrame, struct, *names: str) -> DataFrame:
+def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct expression, which is evaluated once. They replace columns of the same name."""
     holder = unused_name(rows)
     return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
