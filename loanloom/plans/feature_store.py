@@ -10,9 +10,9 @@ from loanloom.model import Manifest, ModelError
 from loanloom.operators.enrichment import enrich_applicants
 from loanloom.operators.history import feature_store
 from loanloom.plans.store_refresh import RefreshedStore
-from loanloom.schema import HISTORIES, Table
-from loanloom.sources.extracts import read_delivered
-from loanloom.sources.storage import overwrite_table
+from loanloom.schema import BUREAU, HISTORIES, Table
+from loanloom.sources.extracts import SourceError, read_delivered
+from loanloom.sources.storage import list_names, overwrite_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def build_feature_store(
     spark: SparkSession, input_dir: str, store_dir: str, sources: Sequence[Table] = HISTORIES
 ) -> StoreReport:
     """Roll the histories up into the feature store, replacing it. An absent source is reported and left out."""
-    histories = read_delivered(spark, input_dir, sources)
+    histories = read_delivered(spark, input_dir, sources, reused=[BUREAU])
     absent = [source.name for source in sources if source.name not in histories]
     if absent:
         logger.warning("not delivered to %s, and skipped: %s", input_dir, ", ".join(absent))
@@ -39,6 +39,8 @@ def build_feature_store(
 
 def read_feature_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The store in a folder, whether it was built whole or delivery by delivery."""
+    if not list_names(spark, store_dir):
+        raise SourceError(f"{store_dir} holds no feature store; build one first")
     refreshed = RefreshedStore(spark, store_dir)
     return refreshed.read().drop("refresh_action") if refreshed.exists() else spark.read.parquet(store_dir)
 

@@ -1,44 +1,51 @@
-"""CSV files as tables of text: UTF-8, a header line, and quotes doubled inside quoted fields (RFC 4180)."""
+"""CSV files as tables of text: UTF-8, a header line, and quotes doubled inside quoted fields (RFC 4180).
+
+Spark's parser reads every file, strictly. A row with too many or too few cells, text after a closing quote, and
+a quote that is never closed are errors that name the file. A file's size plays no role. Inside a quoted field,
+the parser reads the file's own line end as a line feed.
+"""
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators.ordering import SLICE, running_totals
-
-# Up to this size, a file with line breaks in its fields is cheapest to read in one task.
-WHOLE_FILE_BYTES = 2**30
+from loanloom.frames import cached
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\n][^,\n]*+)?+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+)?+'
 _ENDS_INSIDE_A_FIELD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
-_ONE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
+
+_STRICT = {
+    "header": True,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+
+class SourceError(ValueError):
+    """An input table is absent, ambiguous or damaged, or lacks a needed column."""
 
 
 def read_csv(spark: SparkSession, path: str) -> list[DataFrame]:
     """The files at a path as one table per different header line, since Spark applies one header to all.
 
-    A first scan of the raw lines finds each file's header and whether any field spans lines. If none
-    does, Spark can split the files among tasks as they are.
+    Files are split among tasks unless a field spans lines, which takes a scan of the raw lines to rule out.
     """
-    line, block = F.col("value"), F.col("_metadata.file_block_start")
-    lines = spark.read.text(path)
-    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.first(F.when(block == 0, F.xxhash64(line)), ignorenulls=True).alias("header"),
-        F.bool_or(line.contains('"') & line.rlike(_ENDS_INSIDE_A_FIELD)).alias("spans_lines"),
-        F.bool_or(block > WHOLE_FILE_BYTES).alias("is_large"),
-    )
-    traits = F.collect_list("file"), F.bool_or("spans_lines"), F.bool_or("is_large")
-    layouts = files.groupBy("header").agg(*traits).collect()
-    tables = []
-    for _, addresses, spans_lines, is_large in layouts:
-        paths = [path] if len(layouts) == 1 else [unquote(address) for address in addresses]
-        table = spark.read.csv(paths, header=True, escape='"', multiLine=spans_lines)
-        if spans_lines and is_large:
-            cells = F.from_csv("record", table.schema.toDDL(), {"escape": '"'})
-            table = _read_records(spark, paths).select(F.inline(F.array(cells)))
-        tables.append(table)
+    with cached(_survey(spark, path)) as files:
+        unclosed = F.min(F.when(F.col("ends_inside"), F.col("file")))
+        layouts = files.groupBy("header").agg(F.bool_or("spans_lines"), unclosed).collect()
+        tables = []
+        for header, spans_lines, damaged in layouts:
+            if damaged:
+                raise SourceError(f"a quote is never closed in {unquote(damaged)}")
+            paths = [path]
+            if len(layouts) > 1:
+                paths = [unquote(row.file) for row in files.where(F.col("header") == header).select("file").collect()]
+            tables.append(spark.read.options(**_STRICT).csv(paths, multiLine=spans_lines))
     return tables
 
 
@@ -49,28 +56,33 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each ``record`` after the header, put together from lines that many tasks have read.
+def _survey(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file`` that is not blank: its ``header``'s hash, and whether it ``spans_lines`` or ``ends_inside`` a field.
 
-    A line starts a record if an even number of quotes comes before it in its file.
+    Read from outside or inside a quoted field, a line ends always Inside, always Outside, Swapped, or unchanged.
     """
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")).bitwiseAND(1)
-    marked = running_totals(lines, ["file"], ["place"], ["quotes"]).withColumn("starts", starts_record)
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "place", "value"))).getField("value")
-    records = (
-        running_totals(marked, ["file"], ["place"], ["starts"])
-        .where(F.col("starts_so_far") > 1)
-        .groupBy("file", "starts_so_far")
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
+    line = F.col("value")
+    opens, stays_open = (text.rlike(_ENDS_INSIDE_A_FIELD) for text in (line, F.concat(F.lit('"'), line)))
+    move = F.when(opens, F.when(stays_open, "I").otherwise("S")).when(~stays_open, "O")
+    lines = (
+        spark.read.text(path)
+        .where(F.trim(line) != "")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.xxhash64(line).alias("header"),
+            F.when(line.contains('"'), move).alias("moves"),
+        )
+        .withColumn("spans_lines", F.col("moves").isin("I", "S").eqNullSafe(True))
     )
-    record = F.col("record")
-    complaint = F.raise_error(F.concat(F.lit("a quote outside a quoted field hides where records end in "), "file"))
-    verified = F.when(record.rlike(_ONE_RECORD), record).otherwise(complaint)
-    return records.where(record != "").select(verified.alias("record"))
+    files = lines.groupBy("file", "block").agg(*_summary("place")).groupBy("file").agg(*_summary("block"))
+    return files.withColumn("ends_inside", F.col("moves").isin("S", "I", "OS"))
+
+
+def _summary(order: str) -> list[Column]:
+    """The first header, and the net effect of the moves: only the last sure one and the swaps after it count."""
+    moves = F.sort_array(F.collect_list(F.when(F.col("moves") != "", F.struct(order, "moves")))).getField("moves")
+    net = F.replace(F.regexp_replace(F.array_join(moves, ""), r"\A.*(?=[IO])", ""), F.lit("SS"))
+    header, spans_lines = F.min_by("header", order), F.bool_or("spans_lines")
+    return [header.alias("header"), spans_lines.alias("spans_lines"), net.alias("moves")]

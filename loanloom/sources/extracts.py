@@ -4,7 +4,7 @@ A table is the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv
 folder. Table and column names match in any case, and columns are picked by name, never by place.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +14,13 @@ from loanloom.frames import union_all
 from loanloom.functions.values import number, text
 from loanloom.schema import Table
 from loanloom.session import side_by_side
-from loanloom.sources.csv_text import read_csv
+from loanloom.sources.csv_text import SourceError, read_csv
 from loanloom.sources.storage import list_names, materialize
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _SUFFIXES = (".parquet", *_CSV_SUFFIXES)
 
 
-class SourceError(ValueError):
-    """An input table is absent or ambiguous, or lacks a needed column."""
-
-
 def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     """Where the folder holds the table."""
     path = _locate(folder, list_names(spark, folder), table)
@@ -38,18 +34,21 @@ def read_table(spark: SparkSession, folder: str, table: Table, *, reused: bool =
 
     Set ``reused`` before making several passes: a CSV extract is then parsed only once.
     """
-    path = table_path(spark, folder, table)
-    rows = read_extract(spark, path, table)
-    return materialize(rows) if reused and _is_csv(path) else rows
+    return read_extract(spark, table_path(spark, folder, table), table, reused=reused)
 
 
 def read_delivered(
-    spark: SparkSession, folder: str, tables: Iterable[Table], *, keep_extra: bool = False
+    spark: SparkSession,
+    folder: str,
+    tables: Iterable[Table],
+    *,
+    keep_extra: bool = False,
+    reused: Collection[Table] = (),
 ) -> dict[str, DataFrame]:
     """Those of the tables that the folder holds, by name. One that is there but unreadable fails."""
     entries = list_names(spark, folder)
     readers = {
-        table.name: partial(read_extract, spark, path, table, keep_extra=keep_extra)
+        table.name: partial(read_extract, spark, path, table, keep_extra=keep_extra, reused=table in reused)
         for table in tables
         if (path := _locate(folder, entries, table))
     }
@@ -57,7 +56,13 @@ def read_delivered(
 
 
 def read_extract(
-    spark: SparkSession, path: str, table: Table, *, is_csv: bool = False, keep_extra: bool = False
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    *,
+    is_csv: bool = False,
+    keep_extra: bool = False,
+    reused: bool = False,
 ) -> DataFrame:
     """One table from a file or folder: CSV if ``is_csv`` is set or the name says so, otherwise Parquet.
 
@@ -81,7 +86,8 @@ def read_extract(
     parts = read_csv(spark, path) if is_csv else [spark.read.parquet(path)]
     if not parts:
         raise SourceError(f"{path} is empty; an extract needs at least its header line")
-    return union_all(map(with_declared_types, parts))
+    rows = union_all(map(with_declared_types, parts))
+    return materialize(rows) if reused and is_csv else rows
 
 
 def _locate(folder: str, entries: Iterable[str], table: Table) -> str | None:

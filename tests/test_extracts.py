@@ -8,12 +8,12 @@ import math
 import pytest
 
 from loanloom.frames import small_table
+from loanloom.plans import feature_store
 from loanloom.plans.extract_load import load_extract, load_extracts
 from loanloom.queries.history import feature_store_build
 from loanloom.queries.preparation import training_table_build
 from loanloom.queries.sql import load_sql
 from loanloom.schema import HISTORIES, LABELLED_APPLICATIONS, MISSING_MARKERS, Table
-from loanloom.sources import csv_text
 from loanloom.sources.csv_text import write_csv
 from loanloom.sources.extracts import SourceError, read_table
 from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
@@ -50,8 +50,8 @@ def test_an_unreadable_number_fails_instead_of_becoming_null(spark, tmp_path, li
 def test_each_file_of_an_extract_may_order_its_columns_differently(spark, tmp_path):
     folder = tmp_path / "loans.csv"
     folder.mkdir()
-    (folder / "a.csv").write_text("id,amount,status\n1,10,x\n")
-    (folder / "b c.csv").write_text("amount,note,id,status\n20,,2,y\n")
+    (folder / "a.csv").write_text("\nid,amount,status\n1,10,x\n")
+    (folder / "b c.csv").write_text("\namount,note,id,status\n20,,2,y\n")
     (folder / "d.csv").write_text("id,amount,status\n3,30,z\n")
     (folder / "empty.csv").write_text("")
     assert sorted(read_table(spark, str(tmp_path), LOANS).collect()) == [(1, 10, "x"), (2, 20, "y"), (3, 30, "z")]
@@ -72,31 +72,61 @@ def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_pa
         assert sorted(rows.collect()) == [(n, 1, 'a,"b"') for n in range(5_000)]
 
 
-@pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr(csv_text, "WHOLE_FILE_BYTES", 0)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+@pytest.fixture(params=["1000", "128m"])
+def any_block_size(spark, request):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
-@pytest.mark.usefixtures("tiny_blocks", "as_if_large")
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_with_line_breaks_in_fields_is_split_as_well(spark, tmp_path, line_end):
+def test_line_breaks_in_fields_are_kept(spark, tmp_path, line_end):
     texts = ["plain", '"\n"', "a,b\r\n\n1,2,c", ' é "\\', "\n"] * 60 + ["longer than a block\n" * 200]
     rows = [(number, 1.5, text) for number, text in enumerate(texts * 2)]
     content = io.StringIO()
     writer = csv.writer(content, lineterminator=line_end)
     writer.writerows([("a note", "id", "amount", "status"), *((row[2], *row) for row in rows), ()])
-    assert sorted(read_text(spark, tmp_path, content.getvalue())) == rows
-    assert "FileScan csv" not in physical_plan(read_table(spark, str(tmp_path), LOANS))
-
-
-@pytest.mark.usefixtures("tiny_blocks")
-def test_stray_quotes_never_swallow_records(spark, tmp_path):
-    content = "id,amount,status\n" + '1,1,a 5" screen\n' * 200
-    assert read_text(spark, tmp_path, content) == [(1, 1, 'a 5" screen')] * 200
-    with pytest.raises(Exception, match="quote outside"):
-        read_text(spark, tmp_path, content + '2,2,"two\nlines"\n')
+    expected = [(number, amount, text.replace(line_end, "\n")) for number, amount, text in rows]
+    assert sorted(read_text(spark, tmp_path, content.getvalue())) == expected
+
+
+def with_notes(notes: dict[int, str], name: str = "note", line_end: str = "\n") -> str:
+    return line_end.join([f"id,amount,status,{name}", *(f"{n},1,x,{notes.get(n, 'plain')}" for n in range(400)), ""])
+
+
+@pytest.mark.usefixtures("any_block_size")
+@pytest.mark.parametrize(
+    "content",
+    [
+        with_notes(dict.fromkeys(range(400), 'a 5" screen')),
+        with_notes({10: 'a 5" screen', 200: '"two\nlines"'}),
+        with_notes({10: 'a 5" screen', 200: '"two\nlines"'}, name='size in "'),
+        with_notes({200: '"two\rlines"'}, line_end="\r"),
+        "\ufeff" + with_notes({200: '"two\n"'}),
+        "\n\n" + with_notes({200: '"\n\n"'}),
+    ],
+    ids=["stray quotes", "stray quote and two lines", "quote in header", "CR", "byte order mark", "blank start"],
+)
+def test_odd_text_in_an_unread_column_costs_no_row(spark, tmp_path, content):
+    assert sorted(read_text(spark, tmp_path, content)) == [(n, 1, "x") for n in range(400)]
+
+
+@pytest.mark.usefixtures("any_block_size")
+@pytest.mark.parametrize(
+    "content",
+    [
+        with_notes({10: '"cut off'}),
+        with_notes({10: '"two\nlines"', 399: '"'}),
+        with_notes({10: '"cut off', 200: '"whole"'}),
+        with_notes({10: "one,too many"}),
+        with_notes({10: "one,too many", 200: '"two\nlines"'}),
+        "id,amount,status\n1,1,000,x\n",
+    ],
+    ids=["never closed", "open at the end", "closed by another field", "long row", "long row and two lines", "1,000"],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, content):
+    with pytest.raises(Exception, match="Loans.csv"):
+        read_text(spark, tmp_path, content)
 
 
 def test_awkward_values_survive_writing_and_loading(spark, tmp_path):
@@ -124,6 +154,14 @@ def test_both_builds_give_the_same_tables_from_csv(spark, odd_dir, csv_dir):
     assert_same_rows(training_table_build(spark, csv_dir), run_sql(load_sql("training_table"), odd_dir))
 
 
+def test_each_extract_is_parsed_once_for_the_store(spark, csv_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(feature_store, "overwrite_table", lambda rows, _: plans.append(physical_plan(rows)) or rows)
+    feature_store.build_feature_store(spark, csv_dir, str(tmp_path))
+    parsed = [line for line in plans[0].splitlines() if "FileScan csv" in line]
+    assert len(parsed) == len(HISTORIES) - 1 and not any("CREDIT_ACTIVE" in line for line in parsed)
+
+
 def test_loaded_extracts_can_stand_in_for_the_csv(spark, odd_dir, csv_dir, tmp_path):
     counts = load_extracts(spark, csv_dir, str(tmp_path))
     assert len(counts) == 7 and counts["application_train"] == 200
