@@ -1,5 +1,7 @@
 """Fit the correction that makes a saved model's probabilities match observed default rates."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import small_table
@@ -12,6 +14,8 @@ from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model, save_model
 from loanloom.sources.storage import materialize, overwrite_table, spread
 
+logger = logging.getLogger(__name__)
+
 _RECORD_COLUMNS = "model_version string, intercept double, slope double"
 
 
@@ -20,8 +24,9 @@ def calibrate_model(
 ) -> DataFrame:
     """Calibrate a model's probabilities on the labelled applicants. Returns each one's two probabilities.
 
-    The output folder gets the table ``calibration``, with intercept, slope and the model's version. If
-    a best fit exists, it also gets the calibrated model, and so can serve as any job's ``model_dir``.
+    The output folder gets the table ``calibration``, with intercept, slope and the model's version. It
+    also gets the calibrated model, and so can serve as any job's ``model_dir``. If no best fit exists, as
+    with one class, it gets the model as it is, under its own version.
     """
     model = load_model(spark, model_dir)
     applications = fill_categories(spread(read_table(spark, input_dir, LABELLED_APPLICATIONS)))
@@ -30,6 +35,7 @@ def calibrate_model(
     calibration = fit_calibration(scored)
     record = small_table(spark, [(model.manifest.version, *calibration)], _RECORD_COLUMNS)
     overwrite_table(record, f"{calibration_dir}/calibration.parquet")
-    if calibration.slope is not None:
-        save_model(spark, calibration.apply_to(model), None, calibration_dir)
+    if calibration.slope is None:
+        logger.warning("no calibration exists for model %s, so it stays as it is", model.manifest.version)
+    save_model(spark, model if calibration.slope is None else calibration.apply_to(model), None, calibration_dir)
     return scored.withColumns(calibration.columns()).drop(LABEL, "log_odds")

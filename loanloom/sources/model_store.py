@@ -1,7 +1,9 @@
 """A model folder: the Parquet tables ``model_manifest``, ``model_trees`` and ``model_metrics``.
 
 Scoring needs only the first two, so trees exported from another trainer can be served as well.
-Tables saved here carry the id of their save, which exposes a folder that was only half replaced.
+A model saved here goes to a numbered folder below ``saves``, which appears whole or not at all, and the
+highest number is served. Each such folder is a model folder itself, so an earlier model can still be loaded.
+The tables carry the id of their save, which exposes a folder that was pieced together.
 """
 
 import uuid
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from loanloom.frames import small_table
 from loanloom.model import Manifest, Metrics, Model, ModelError, collect_trees
 from loanloom.schema import Table
-from loanloom.sources.storage import exists
+from loanloom.sources.storage import exists, list_names, publishing
+
+_SAVES = "saves"
 
 MANIFEST = Table(
     "model_manifest",
@@ -46,37 +50,37 @@ METRICS = Table(
 
 
 def save_model(spark: SparkSession, model: Model, metrics: Metrics | None, model_dir: str) -> None:
-    """Replace the model in a folder, and the metrics record if the model comes from a training run."""
-    save_id = uuid.uuid4().hex
-
-    def save(table: Table, rows: list) -> None:
-        stamped = small_table(spark, rows, table.ddl).withColumn("save_id", F.lit(save_id))
-        stamped.coalesce(1).write.mode("overwrite").parquet(_path(model_dir, table))
-
-    manifest = model.manifest
+    """Make this the folder's model, with a metrics record if it comes from a training run."""
+    manifest, save_id = model.manifest, uuid.uuid4().hex
     numerics = [(column.upper(), median) for column, median in manifest.medians.items()]
     categories = [(column.upper(), list(levels)) for column, levels in manifest.levels.items()]
-    save(TREES, [(tree_id, list(tree)) for tree_id, tree in enumerate(model.trees)])
-    save(MANIFEST, [(manifest.version, numerics, categories)])
-    if metrics:
-        save(METRICS, [metrics])
+    contents = [
+        (TREES, [(tree_id, list(tree)) for tree_id, tree in enumerate(model.trees)]),
+        (MANIFEST, [(manifest.version, numerics, categories)]),
+        *([(METRICS, [metrics])] if metrics else []),
+    ]
+    with publishing(spark, f"{model_dir}/{_SAVES}", str(_latest_save(spark, model_dir) + 1)) as draft:
+        for table, rows in contents:
+            stamped = small_table(spark, rows, table.ddl).withColumn("save_id", F.lit(save_id))
+            stamped.coalesce(1).write.parquet(_path(draft, table))
 
 
 def has_trained_model(spark: SparkSession, model_dir: str) -> bool:
-    """Whether a training run has been saved to the folder."""
-    return exists(spark, _path(model_dir, METRICS))
+    """Whether the folder's model comes from a training run."""
+    return exists(spark, _path(_served(spark, model_dir), METRICS))
 
 
 def load_manifest(spark: SparkSession, model_dir: str) -> Manifest:
-    return _to_manifest(_only_row(spark, model_dir, MANIFEST))
+    return _to_manifest(_only_row(spark, _served(spark, model_dir), MANIFEST))
 
 
 def load_model(spark: SparkSession, model_dir: str) -> Model:
-    return _load_model(spark, model_dir)[0]
+    return _load_model(spark, _served(spark, model_dir))[0]
 
 
 def load_training_run(spark: SparkSession, model_dir: str) -> tuple[Model, Metrics]:
     """The model together with the record of the run that fitted it."""
+    model_dir = _served(spark, model_dir)
     model, save_id = _load_model(spark, model_dir)
     record = _only_row(spark, model_dir, METRICS)
     if record.save_id != save_id:
@@ -86,10 +90,19 @@ def load_training_run(spark: SparkSession, model_dir: str) -> tuple[Model, Metri
 
 def read_metrics(spark: SparkSession, model_dir: str) -> DataFrame:
     """The metrics record as it is now. The result stays readable when the model is replaced."""
-    record = _only_row(spark, model_dir, METRICS)
+    record = _only_row(spark, _served(spark, model_dir), METRICS)
     return small_table(spark, [[record[name] for name in METRICS.columns]], METRICS.ddl)
 
 
+def _latest_save(spark: SparkSession, model_dir: str) -> int:
+    return max((int(name) for name in list_names(spark, f"{model_dir}/{_SAVES}") if name.isdigit()), default=0)
+
+
+def _served(spark: SparkSession, model_dir: str) -> str:
+    number = _latest_save(spark, model_dir)
+    return f"{model_dir}/{_SAVES}/{number}" if number else model_dir
+
+
 def _load_model(spark: SparkSession, model_dir: str) -> tuple[Model, str | None]:
     stored = _only_row(spark, model_dir, MANIFEST)
     manifest = _to_manifest(stored)

@@ -1,12 +1,20 @@
 """Folders and Parquet tables on any file system that Spark is configured for."""
 
 import hashlib
+import itertools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.session import scratch_folder
+from loanloom.session import preferring, scratch_folder, shared_folder
+
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # The sizes per task between which ``spread`` pays for its shuffle.
 _SMALLEST_TASK_BYTES = 2**18
@@ -60,40 +68,98 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if files and worthwhile else rows
 
 
+@contextmanager
+def _own_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """The path of a new folder. Whatever is still there when the block ends is removed."""
+    made = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield made
+    finally:
+        location = _hadoop_path(spark, made)
+        _file_system(spark, location).delete(location, True)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    location = _hadoop_path(spark, target)
+    files = _file_system(spark, location)
+    if not (files.mkdirs(location.getParent()) and files.rename(_hadoop_path(spark, source), location)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 
-    Spark would first clear whatever the path holds. So that a mistaken argument costs no data, this
-    fails if the path holds anything but an earlier write, or files that ``rows`` are read from.
+    The new table is written beside the earlier one, and swapped in only when it is whole. The earlier one is
+    kept in the folder ``_replaced`` next to it. So that a mistaken argument does no harm, this fails if the path
+    holds anything but an earlier write, or files that ``rows`` are read from.
     """
-    present = list_names(rows.sparkSession, path)
-    inputs = {file.rpartition("/")[2] for file in rows.inputFiles()} if present else set()
+    spark = rows.sparkSession
+    present = list_names(spark, path)
+    if not present:
+        return _write(rows, path)
+    inputs = {file.rpartition("/")[2] for file in rows.inputFiles()}
     for name in present:
         if name in inputs or not name.startswith(("part-", "_", ".")):
             raise FileExistsError(f"{path} is not overwritten, because {name} is an input or no earlier output")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    location = _hadoop_path(spark, path)
+    parent = _file_system(spark, location).makeQualified(location).getParent().toString()
+    earlier = f"{parent}/_replaced/{location.getName()}-{uuid.uuid4().hex}"
+    with _own_folder(spark, parent, "_draft") as draft:
+        rows.write.parquet(draft)
+        _rename(spark, path, earlier)
+        try:
+            _rename(spark, draft, path)
+        except BaseException:
+            _rename(spark, earlier, path)
+            raise
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _write(rows: DataFrame, unused_path: str) -> DataFrame:
+    rows.write.mode("append").parquet(unused_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(unused_path)
+
+
+def _write_step(rows: DataFrame, unused_path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with preferring(spark, _FREE_SHUFFLE_FILES, "true"), preferring(spark, _ALWAYS_SPLIT_HOT_KEYS, "true"):
+        return _write(rows, unused_path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """The rows as a scratch Parquet table, for a fit that makes several passes over a few of their columns."""
-    return overwrite_table(rows, scratch_folder(rows.sparkSession, "table"))
+    """The rows as a table in the shared folder, where they outlive any executor. Their shuffle files are freed.
+
+    Spark splits a join's hot keys only if neither side is an aggregate. So an aggregate is worth storing before
+    it is joined back to its rows.
+    """
+    return _write_step(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a function like ``materialize``, whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with _own_folder(spark, shared_folder(spark), "work") as folder:
+        yield lambda rows: _write_step(rows, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, part: str) -> Iterator[str]:
+    """Gives a hidden folder to write to, which readers skip. It becomes ``part`` if the block ends well."""
+    with _own_folder(spark, folder, "_draft") as draft:
+        yield draft
+        _rename(spark, draft, f"{folder}/{part}")
 
 
 def publish(rows: DataFrame, table: str, part: str) -> bool:
     """Add the folder ``part`` to a table, at most once. False means that it was already there.
 
-    The rows are written under a hidden name, which readers skip, and then renamed. So a job that
-    stops halfway shows nothing, and a job that is repeated changes nothing.
+    A job that stops halfway shows nothing, and a job that is repeated changes nothing.
     """
-    spark = rows.sparkSession
-    if exists(spark, f"{table}/{part}"):
+    if exists(rows.sparkSession, f"{table}/{part}"):
         return False
-    draft = f"{table}/_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft)
-    target = _hadoop_path(spark, f"{table}/{part}")
-    if not _file_system(spark, target).rename(_hadoop_path(spark, draft), target):
-        raise OSError(f"could not rename {draft} to {part}")
+    with publishing(rows.sparkSession, table, part) as draft:
+        rows.write.parquet(draft)
     return True
 
 

@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from loanloom.frames import small_table
 from loanloom.session import preferring, scratch_folder, shared_folder
+from loanloom.sources import storage
 from loanloom.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
-from loanloom.sources.storage import overwrite_table, publish, read_parts, spread
+from loanloom.sources.storage import overwrite_table, publish, read_parts, spread, workspace
 from tests.support import session_settings
 
 
@@ -33,6 +35,31 @@ def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     assert (tmp_path / "bureau.csv").read_text() == "precious"
 
 
+def test_a_failed_write_or_swap_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
+    path, rename = f"{tmp_path}/table", storage._rename
+    overwrite_table(spark.range(3), path)
+    with pytest.raises(Exception, match="bad cell"):
+        overwrite_table(spark.range(100).selectExpr("if(id < 99, id, raise_error('bad cell')) AS id"), path)
+
+    def fail_for_the_draft(session, source, target):
+        if "_draft" in source:
+            raise OSError("power cut")
+        rename(session, source, target)
+
+    monkeypatch.setattr(storage, "_rename", fail_for_the_draft)
+    with pytest.raises(OSError, match="power cut"):
+        overwrite_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3 and not list(tmp_path.glob("_draft*"))
+
+
+def test_a_workspace_removes_only_its_own_tables(spark):
+    kept = storage.materialize(spark.range(2))
+    before = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+    with workspace(spark) as stage:
+        assert stage(kept.union(kept)).count() == 4
+    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) == before and kept.count() == 2
+
+
 def test_only_a_table_with_too_few_files_is_spread(spark, small_dir, tmp_path):
     rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS noise")
     single = overwrite_table(rows.coalesce(1), f"{tmp_path}/single file")
