@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import unused_name
+
 HOT_SHARE = 0.01
 _PROBED_SHARE = 0.02
 _SALT = "_salt"
 
 MAX_BROADCAST_KEYS = 100_000
+SIEVE_SLOTS = 2**21
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -30,6 +33,17 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key)), key, "left_semi")
 
 
+def sieve(table: DataFrame, rows: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """The part of ``table`` whose keys ``rows`` may name, found without a shuffle of it; with ``left_anti``, the rest.
+
+    What is broadcast are the keys' hash slots, so at most ``SIEVE_SLOTS`` numbers. No named key is missed, and
+    another passes only if it shares a slot with one.
+    """
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys)), F.lit(SIEVE_SLOTS))
+    name = unused_name(table)
+    return table.join(F.broadcast(rows.select(slot.alias(name)).distinct()), slot == F.col(name), how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:
     """Left-join ``table``, whose keys are unique, to ``rows``. A null key matches nothing.
 

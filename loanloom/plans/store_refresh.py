@@ -14,7 +14,8 @@ from loanloom.operators.history_totals import (
     features_from_totals,
     rate_corrections,
 )
-from loanloom.schema import APPLICANT, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
+from loanloom.operators.lookup import sieve
+from loanloom.schema import APPLICANT, APPLICANT_HISTORIES, BUREAU, BUREAU_MONTHS, CREDIT, HISTORIES
 from loanloom.session import preferring
 from loanloom.sources.extracts import SourceError, read_delivered
 from loanloom.sources.keyed_table import KeyedTable
@@ -31,7 +32,8 @@ class RefreshedStore:
     - ``credit_months``: the month counts of each credit;
     - ``applicants``: the totals of each applicant. Readers see only this one.
 
-    So a merge that was stopped is invisible, and running it again writes just the missing steps.
+    So a merge that was stopped is invisible, and running it again writes just the missing steps. Stored
+    rows are sieved by the delivered keys where they are read, so a merge shuffles about what was delivered.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
@@ -62,17 +64,20 @@ class RefreshedStore:
 
         owners = delivery[BUREAU.name].select(APPLICANT, CREDIT, F.lit(number).alias("delivery")).dropna()
         publish(owners, self._owners_dir, f"delivery-{number}")
-        _add_to(self._credit_months, count_credit_months(delivery[BUREAU_MONTHS.name]), add_credit_months, number)
+        months = delivery[BUREAU_MONTHS.name]
+        _add_to(self._credit_months, count_credit_months(months), months, add_credit_months, number)
 
-        month_counts = self._credit_months.read(number)
-        totals = delivery_totals(delivery, delinquency_rates(month_counts))
+        totals = delivery_totals(delivery, delinquency_rates(self._credit_months.read(number, around=owners)))
+        touched = union_all(delivery[table.name].select(APPLICANT) for table in APPLICANT_HISTORIES)
         if number:
-            known_credits = read_parts(self._spark, self._owners_dir).where(F.col("delivery") < number)
-            changed_counts = month_counts.where(F.col("delivery") == number)
+            earlier = read_parts(self._spark, self._owners_dir, owners.schema.toDDL()).where(F.col("delivery") < number)
+            known_credits = sieve(earlier, months, CREDIT)
+            changed_counts = self._credit_months.written_by(number).where(F.col("delivery") == number)
             totals = union_all([totals, rate_corrections(known_credits, changed_counts)])
+            touched = touched.union(known_credits.select(APPLICANT))
         # Whole-stage code for rows as wide as the totals runs far slower than code per operator.
         with preferring(self._spark, "spark.sql.codegen.maxFields", str(len(totals.columns) - 1)):
-            return _add_to(self._applicants, totals, add_totals, number)
+            return _add_to(self._applicants, totals, touched, add_totals, number)
 
     def _number_for(self, delivery_id: str) -> int:
         if not self.exists() and list_names(self._spark, self._store_dir):
@@ -93,16 +98,21 @@ class RefreshedStore:
 
 
 def _add_to(
-    table: KeyedTable, delivered: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame], number: int
+    table: KeyedTable,
+    delivered: DataFrame,
+    touched: DataFrame,
+    add: Callable[[DataFrame, DataFrame], DataFrame],
+    number: int,
 ) -> bool:
-    """Upsert the sum of the delivered rows and the table as the delivery before this one left it."""
-    stored = table.read(number - 1) if number else small_table(table.spark, [], delivered.schema.simpleString())
+    """Upsert the sum of the delivered rows and what the delivery before this one left for the ``touched`` keys."""
+    nothing = small_table(table.spark, [], delivered.schema.simpleString())
+    stored = table.read(number - 1, around=touched) if number else nothing
     return table.upsert(add(delivered, stored).withColumn("delivery", F.lit(number)), number)
 
 
 def refresh_feature_store(spark: SparkSession, delivery_dir: str, store_dir: str, delivery_id: str) -> bool:
     """Merge the history extracts in a folder into the store. False means that they were merged before."""
-    histories = read_delivered(spark, delivery_dir, HISTORIES)
+    histories = read_delivered(spark, delivery_dir, HISTORIES, reused=HISTORIES)
     if not histories:
         raise SourceError(f"{delivery_dir} holds no history extract")
     return RefreshedStore(spark, store_dir).merge(histories, delivery_id)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanloom.frames import union_all
+from loanloom.operators.lookup import sieve
 from loanloom.sources.storage import list_names, publish
 
 SNAPSHOT_EVERY = 16
@@ -32,17 +34,43 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows with unique keys. False means that this version was written before."""
         if _is_snapshot(version) and (parts := self._parts(version - 1)):
-            changes = self._latest(self._read_parts(parts).unionByName(changes.withColumn(_VERSION, F.lit(version))))
+            changes = self._merged(parts, changes.withColumn(_VERSION, F.lit(version)))
         return publish(changes, self.folder, f"{_VERSION}={version}")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it was after a version, by default the latest."""
+    def add(self, counts: DataFrame, version: int) -> bool:
+        """Upsert the sums of ``counts`` and the rows that the version before has for their keys."""
+        if self._parts(version - 1):
+            counts = counts.unionByName(self.read(version - 1, around=counts))
+        sums = (F.sum(name).alias(name) for name in counts.columns if name not in self.keys)
+        return self.upsert(counts.groupBy(*self.keys).agg(*sums), version)
+
+    def read(self, version: int | None = None, *, around: DataFrame | None = None) -> DataFrame:
+        """The table as it was after a version, by default the latest.
+
+        With ``around``, only the keys of those rows and a few others are read. The rest reach no shuffle.
+        """
         parts = self._parts(version)
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        rows = self._read_parts(parts)
+        if around is None:
+            return self._merged(parts)
+        rows = sieve(self._read_parts(parts), around, *self.keys)
         return self._latest(rows) if len(parts) > 1 else rows.drop(_VERSION)
 
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote: its changes, and in a whole version all others too."""
+        return self.spark.read.parquet(f"{self.folder}/{_VERSION}={version}")
+
+    def _merged(self, parts: Sequence[str], *unwritten: DataFrame) -> DataFrame:
+        """Of the first part, which holds the whole table, only the keys that changed since are shuffled."""
+        whole = self._read_parts(parts[:1])
+        changes = [*unwritten, self._read_parts(parts[1:])] if parts[1:] else unwritten
+        if not changes:
+            return whole.drop(_VERSION)
+        changed = union_all(changes)
+        touched, untouched = (sieve(whole, changed, *self.keys, how=how) for how in ("left_semi", "left_anti"))
+        return untouched.drop(_VERSION).unionByName(self._latest(touched.unionByName(changed)))
+
     def _parts(self, last: int | None) -> list[str]:
         versions = [number for number in self.versions() if last is None or number <= last]
         first = max(filter(_is_snapshot, versions), default=0)

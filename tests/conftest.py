@@ -1,19 +1,26 @@
 import os
 from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.operators import ordering
 from loanloom.queries.inputs import new_training_folder
 from loanloom.session import start_session
+from loanloom.streaming.runner import Pace
 from tests.odd_tables import write_odd_copy
 from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.retainedStages": "100000"}
+    session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -55,3 +62,37 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def run_stream(tmp_path, monkeypatch):
+    """Feed a table to a stream in three waves. The second fails after its batch is written, and is replayed."""
+    inbox, output_dir = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox.mkdir()
+    attach = DataStreamWriter.foreachBatch
+
+    def attach_then_fail(writer, handle):
+        def handle_then_fail(batch, number):
+            handle(batch, number)
+            raise RuntimeError("power cut")
+
+        return attach(writer, handle_then_fail)
+
+    def deliver(table_file: str, wave: int) -> Path:
+        table = pq.read_table(table_file)
+        pq.write_table(table.take(list(range(wave, table.num_rows, 3))), inbox / f"{wave}.parquet")
+        return inbox / f"{wave}.parquet"
+
+    def run(table_file: str, start) -> str:
+        start = partial(start, str(inbox), output_dir=output_dir, pace=Pace(max_files=1))
+        deliver(table_file, 0)
+        start().awaitTermination()
+        deliver(table_file, 1)
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+            patched.setattr(DataStreamWriter, "foreachBatch", attach_then_fail)
+            start().awaitTermination()
+        os.utime(deliver(table_file, 2), (1e9, 1e9))
+        start().awaitTermination()
+        return output_dir
+
+    return run

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from loanloom.queries.sql import load_sql
 from loanloom.schema import BUREAU, BUREAU_MONTHS, HISTORIES
 from loanloom.sources.extracts import read_delivered
 from loanloom.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, run_sql, table_of
+from tests.support import assert_same_rows, run_sql, shuffled_rows, table_of
 
 AFTER_BOTH = [(1, 0.25, "updated"), (2, 0.0, "kept"), (3, 1.0, "updated"), (4, 1.0, "inserted")]
 
@@ -73,6 +75,17 @@ def test_three_deliveries_add_up_to_a_whole_build(spark, odd_dir, tmp_path):
     assert_same_rows(read_feature_store(spark, str(tmp_path)), run_sql(load_sql("feature_store"), odd_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_untouched_applicants_and_credits_reach_no_shuffle(spark, tmp_path):
+    shuffled = []
+    for others in (range(0), range(100, 5_100)):
+        store = RefreshedStore(spark, f"{tmp_path}/{len(others)}")
+        store.merge(delivery(spark, [(n, n) for n in others], [(n, "1") for n in others]), "older")
+        store.merge(first(spark), "january")
+        shuffled.append(shuffled_rows(spark, partial(store.merge, second(spark), "february")))
+    assert 0 < shuffled[0] == shuffled[1]
+
+
 def test_a_store_without_totals_cannot_be_refreshed(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/store")
     with pytest.raises(ValueError, match="no totals"):
