@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from loanloom.llm.staging import with_fields
+from loanloom.llm.documents import with_fields
 from loanloom.llm.texts import batch_function, whole_text
 
 Turn = tuple[str, str]
@@ -94,7 +94,7 @@ def format_conversations(
 
     def format_batch(batch: pa.ListArray) -> pa.Array:
         pairs = ([(turn["role"], turn["text"]) for turn in conversation] for conversation in batch.to_pylist())
-        return pa.array([_format(conversation, template, trained, context_turns) for conversation in pairs], result_type)
+        return pa.array([_format(own, template, trained, context_turns) for own in pairs], result_type)
 
     formatted = batch_function(spark, _RESULT, lambda: format_batch)(F.sort_array("turns"))
     return with_fields(conversations, formatted, "formatted", "turn_spans", "rewrites_history").drop("turns")
@@ -109,7 +109,8 @@ class _Span(NamedTuple):
 
 def _format(turns: list[Turn], template: Template, loss_roles: Collection[str], context_turns: int) -> dict:
     whole = template(turns)
-    spans = _appended_spans(turns, template, whole, context_turns) or _appended_spans(turns, template, whole, len(turns))
+    spans = _appended_spans(turns, template, whole, context_turns)
+    spans = spans or _appended_spans(turns, template, whole, len(turns))
     located = zip(turns, spans or _rewritten_spans(turns, template, whole), strict=True)
     return {
         "formatted": whole,

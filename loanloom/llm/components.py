@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.staging import Stage, workspace
+from loanloom.sources.storage import Stage, workspace
 
 
 def connected_components(edges: DataFrame, store: Stage) -> DataFrame:

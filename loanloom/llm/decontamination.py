@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.llm.documents import with_fields
 from loanloom.llm.expressions import lower_ascii
-from loanloom.llm.staging import keep, with_fields
 from loanloom.llm.texts import Spans, TextBlock, batch_function, merge_spans, offsets_of, struct_of, whole_text
+from loanloom.sources.storage import materialize
 
 # After lower-casing, a word is a run of ASCII letters, digits and anything outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,7 +51,7 @@ def find_benchmark_passages(
     scanned = documents.withColumns({"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)})
     for part in range(parts):
         share = windows.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part)
-        scanned = _scan(keep(scanned) if part else scanned, share)
+        scanned = _scan(materialize(scanned) if part else scanned, share)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return scanned.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 

@@ -1,50 +1,14 @@
-"""Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
-
-import itertools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+"""DataFrame helpers that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.session import preferring, scratch_folder
-
-Stage = Callable[[DataFrame], DataFrame]
-
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from loanloom.frames import unused_name
+from loanloom.sources.storage import materialize
 
-_SIEVE_SLOTS = 2**21
 _BANDS_PER_DOUBLING = 16
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    with preferring(spark, _FREE_SHUFFLE_FILES, "true"), preferring(spark, _ALWAYS_SPLIT_HOT_KEYS, "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def keep(rows: DataFrame) -> DataFrame:
-    """Store rows that a lazy result reads, and free the shuffle files that made them.
-
-    Spark splits a join's hot keys only if neither side is an aggregate. So aggregates are stored
-    before they are joined back to their rows.
-    """
-    return _store(rows, scratch_folder(rows.sparkSession, "corpus"))
-
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stage]:
-    """Gives a function like ``keep``, whose tables go to a new folder that is removed when the block ends."""
-    folder, numbers = scratch_folder(spark, "work"), itertools.count()
-    try:
-        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
-    finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far larger than its shuffle suggests."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,17 +24,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         return documents
     greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
     chosen = named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
-    return keep(chosen.union(documents.where(F.col("doc_id").isNull())))
-
-
-def sieve(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``wanted``, and some others, so that an exact join shuffles less text.
-
-    What is broadcast are the ids' hash slots, of which there are at most 2^21.
-    """
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_SIEVE_SLOTS))
-    name = unused_name(documents)
-    return documents.join(F.broadcast(wanted.select(slot.alias(name)).distinct()), slot == F.col(name), "left_semi")
+    return materialize(chosen.union(documents.where(F.col("doc_id").isNull())))
 
 
 def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
@@ -93,8 +47,3 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct expression, which is evaluated once. They replace columns of the same name."""
     holder = unused_name(rows)
     return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    return "_" * (1 + max(map(len, rows.columns)))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
 from loanloom.llm.count_shards import ID_BITS, ID_MASK, dealt, pack, shard_rows, split_by, summed, unpack
-from loanloom.llm.staging import Stage, heaviest, keep, task_count, workspace
+from loanloom.llm.documents import heaviest, task_count
 from loanloom.llm.texts import Spans, TextBlock, bound_batches, mix, offsets_of, run_starts, whole_text
+from loanloom.sources.storage import Stage, materialize, workspace
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,6 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 _UNKNOWN, _BORDER = 0, 1
 
 _MAX_SHARD_WORDS = 2**20
+_BLOCKS = "shard long, block binary"
 _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
 
 # For counts of 0, 1, 2 and more, where too few n-grams were seen to estimate the discounts.
@@ -63,16 +65,16 @@ def fit_kneser_ney(trusted: DataFrame, max_words: int = 500_000) -> KneserNeyMod
         vocabulary, layout = spark.sparkContext.broadcast(fitted), _Vocabulary(*fitted)
 
         def blocks(rows: DataFrame, step: Callable) -> DataFrame:
-            return rows.mapInArrow(lambda batches: step(batches, _Vocabulary(*vocabulary.value)), "shard long, block binary")
+            return rows.mapInArrow(lambda batches: step(batches, _Vocabulary(*vocabulary.value)), _BLOCKS)
 
         def totals(rows: DataFrame) -> DataFrame:
-            return dealt(rows, layout.n_shards).mapInArrow(_sum_shards, "shard long, block binary, seen array<long>")
+            return dealt(rows, layout.n_shards).mapInArrow(_sum_shards, f"{_BLOCKS}, seen array<long>")
 
-        trigrams = keep(totals(blocks(texts, _count_trigrams)))
+        trigrams = materialize(totals(blocks(texts, _count_trigrams)))
         bigrams = stage(totals(blocks(trigrams, _count_continuations)))
-        copied = keep(blocks(bigrams, _copy_to_parts))
+        kinds = {_BIGRAMS: materialize(blocks(bigrams, _copy_to_parts)), _TRIGRAMS: trigrams}
         return KneserNeyModel(
-            counts=copied.withColumn("kind", F.lit(_BIGRAMS)).union(trigrams.select("shard", "block", F.lit(_TRIGRAMS))),
+            counts=union_all(rows.select("shard", "block", F.lit(kind).alias("kind")) for kind, rows in kinds.items()),
             n_shards=layout.n_shards,
             vocabulary=vocabulary,
             unigrams=spark.sparkContext.broadcast(_unigram_probabilities(bigrams, len(layout.counts))),
@@ -96,11 +98,11 @@ def perplexities(texts: DataFrame, model: KneserNeyModel, waves: int = 3) -> Dat
         sums = []
         for wave in range(waves):
             ask = partial(_ask, vocabulary=vocabulary, wave=wave, waves=waves)
-            questions = texts.mapInArrow(ask, "shard long, block binary, keys binary").withColumn("kind", F.lit(_QUESTIONS))
+            questions = texts.mapInArrow(ask, f"{_BLOCKS}, keys binary").withColumn("kind", F.lit(_QUESTIONS))
             both = union_all([questions, model.counts.where(F.col("shard") % waves == wave)])
             answers = dealt(both, model.n_shards, "kind").mapInArrow(score, "key long, log double, n double")
             sums.append(stage(answers.groupBy("key").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))))
-        return keep(union_all(sums).groupBy("key").agg(F.exp(-F.sum("log") / F.sum("n")).alias("perplexity")))
+        return materialize(union_all(sums).groupBy("key").agg(F.exp(-F.sum("log") / F.sum("n")).alias("perplexity")))
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Spans]:
@@ -119,7 +121,8 @@ def _fit_vocabulary(stage: Stage, texts: DataFrame, max_words: int) -> tuple[tup
     counted = stage(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_different, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     known = heaviest(counted.where("n > 1"), F.col("n"), max_words).toArrow()
-    words, counts = (column.to_numpy() for column in known.sort_by([("n", "descending"), ("word", "ascending")]).columns)
+    known = known.sort_by([("n", "descending"), ("word", "ascending")])
+    words, counts = known["word"].to_numpy(), known["n"].to_numpy()
     counts = np.maximum(np.concatenate([[n_words - counts.sum(), texts.count()], counts]), 1)
     shard_words = min(_MAX_SHARD_WORDS, math.ceil(counts.sum() / task_count(texts.sparkSession)))
     return (words, counts, shard_words), n_different - len(words)
@@ -275,5 +278,5 @@ def _score_shards(batches: Batches, unigrams: Broadcast, discounts: dict, n_unkn
             for level, order in orders.items():
                 probabilities = order.interpolate(keys[level], probabilities)
             logs = np.log(probabilities) - (words == _UNKNOWN) * math.log(1 + n_unknown)
-            sums = [np.frombuffer(row["keys"], np.int64), np.bincount(places, logs * counts), np.bincount(places, counts)]
-            yield pa.record_batch(sums, ["key", "log", "n"])
+            sums = [np.bincount(places, logs * counts), np.bincount(places, counts)]
+            yield pa.record_batch([np.frombuffer(row["keys"], np.int64), *sums], ["key", "log", "n"])

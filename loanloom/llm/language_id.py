@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.staging import heaviest, with_fields, workspace
+from loanloom.llm.documents import heaviest, with_fields
 from loanloom.llm.texts import (
     Spans,
     TextBlock,
@@ -23,6 +23,7 @@ from loanloom.llm.texts import (
     struct_of,
     whole_text,
 )
+from loanloom.sources.storage import workspace
 
 UNDETERMINED = "und"
 
@@ -121,7 +122,8 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Ite
     for batch in batches:
         for length in range(longest_gram + 1):
             rows, features = _features(batch["word"], length)
-            keys = {"lang": batch["lang"].take(rows), "length": np.full(len(rows), length, np.int32), "feature": features}
+            lengths = np.full(len(rows), length, np.int32)
+            keys = {"lang": batch["lang"].take(rows), "length": lengths, "feature": features}
             groups = pa.table(keys | {"n": batch["n"].take(rows)}).group_by(list(keys), use_threads=False)
             yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 

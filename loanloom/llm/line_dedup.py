@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
+from loanloom.llm.documents import attach, one_row_per_id
 from loanloom.llm.expressions import prefix_length, reach, turn
-from loanloom.llm.staging import Stage, attach, keep, one_row_per_id, sieve, workspace
 from loanloom.llm.texts import whole_text
+from loanloom.operators.lookup import sieve
+from loanloom.sources.storage import Stage, materialize, workspace
 
 _LINE = ["doc_id", "line_no"]
 
@@ -37,7 +39,8 @@ def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     with workspace(documents.sparkSession) as stage:
         originals, copies = _originals_and_copies(stage, _lines(texts), percent)
         removed = copies.union(_later_matches(stage, _promising_entries(stage, originals, percent), texts, percent))
-        findings = keep(removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
+        numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+        findings = materialize(removed.groupBy("doc_id").agg(numbers))
 
     lines, removed_lines = F.split("text", "\n"), F.col("removed_lines")
 
@@ -118,13 +121,17 @@ def _originals_and_copies(store: Stage, lines: DataFrame, percent: int) -> tuple
     """The profile of the first line with each word set, and the places of the other lines."""
     with workspace(lines.sparkSession) as stage:
         profiles = stage(_profiles(lines, percent)).where("size > 0")
-        counted = profiles.groupBy("digest", "check").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("n"))
+        counted = profiles.groupBy("digest", "check").agg(*_first_and_count())
         marked = profiles.join(stage(counted.where("n > 1").drop("n")), ["digest", "check"], "left")
         is_copy = F.col("first").isNotNull() & (F.col("first") != F.struct(*_LINE))
         marked = store(marked.select(*_LINE, "size", *_PARITIES, "prefix", is_copy.alias("is_copy")))
     return marked.where(~F.col("is_copy")), marked.where("is_copy").select(*_LINE)
 
 
+def _first_and_count() -> list[Column]:
+    return [F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("n")]
+
+
 def _place(side: str) -> Column:
     return F.struct(*(F.col(f"{side}.{name}") for name in _LINE))
 
@@ -158,10 +165,10 @@ def _promising_entries(stage: Stage, profiles: DataFrame, percent: int) -> DataF
 
 def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The lines that have an earlier match. A token's first line acts first, and a matched line stops looking."""
-    lists = stage(entries.groupBy("token").agg(F.count("*").alias("n"), F.min(F.struct(*_LINE)).alias("first")))
+    lists = stage(entries.groupBy("token").agg(*_first_and_count()))
     own_turn = F.when(F.col("first") == F.struct(*_LINE), 0).otherwise(turn(F.col("n"), *_LINE))
     acting = stage(entries.join(lists, "token").withColumn("turn", own_turn).drop("n", "first"))
-    lines = stage(_lines(sieve(texts, entries)).join(entries, _LINE, "left_semi"))
+    lines = stage(_lines(sieve(texts, entries, "doc_id")).join(entries, _LINE, "left_semi"))
 
     matched = entries.select(*_LINE).where(F.lit(False))
     for number in range(1 + (acting.agg(F.max("turn")).first()[0] or 0)):

@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import connected_components
+from loanloom.llm.documents import one_row_per_id
 from loanloom.llm.expressions import prefix_length, reach, turn
 from loanloom.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, shingle_sets, sketch
-from loanloom.llm.staging import Stage, keep, one_row_per_id, sieve, workspace
 from loanloom.llm.texts import TextBlock, batch_function, lists_of, offsets_of, struct_of, whole_text
+from loanloom.operators.lookup import sieve
+from loanloom.sources.storage import Stage, materialize, workspace
 
 # A pair is checked in full unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
+_SKETCH = "struct<size: bigint, digest: binary, registers: binary>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,7 +87,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _groups(documents: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
     spark, texts = documents.sparkSession, documents.select("doc_id", whole_text().alias("text"))
-    sketches = batch_function(spark, "struct<size: bigint, digest: binary, registers: binary>", lambda: similarity.sketches)
+    sketches = batch_function(spark, _SKETCH, lambda: similarity.sketches)
     with workspace(spark) as stage:
         sketched = stage(texts.select("doc_id", sketches("text").alias("sketch")).select("doc_id", "sketch.*"))
         comparable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
@@ -91,7 +95,7 @@ def _groups(documents: DataFrame, similarity: Similarity, crowd: int) -> DataFra
         originals = stage(copies.agg(F.min("doc_id").alias("doc_id")))
 
         banded = _shared_buckets(stage, _bands(originals))
-        candidates = stage(sieve(texts, banded).join(banded, "doc_id", "left_semi"))
+        candidates = stage(sieve(texts, banded, "doc_id").join(banded, "doc_id", "left_semi"))
         members, crowded = banded.where(F.col("n_members") <= crowd), banded.where(F.col("n_members") > crowd)
         if not crowded.isEmpty():
             rarest = _rarest_shingles(stage, candidates.join(crowded, "doc_id", "left_semi"), similarity)
@@ -100,7 +104,7 @@ def _groups(documents: DataFrame, similarity: Similarity, crowd: int) -> DataFra
 
         classes = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
         component = F.when(comparable, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
-        return keep(
+        return materialize(
             sketched.join(classes, "digest", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
@@ -166,7 +170,8 @@ def _open_pairs(stage: Stage, members: DataFrame, number: int) -> DataFrame:
     fits = (F.col("own.size") <= F.col("reach")) & (F.col("size") <= F.col("own.reach"))
     others = acting.join(stage(parts), "bucket").where(fits & (F.col("own.component") != F.col("component")))
     met = others.select("bucket", "component", "own").join(members, ["bucket", "component"]).where(fits)
-    return met.select(F.least("own.doc_id", "doc_id"), F.greatest("own.doc_id", "doc_id")).toDF("one", "other").distinct()
+    ends = "own.doc_id", "doc_id"
+    return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
 def _where_pair(pairs: DataFrame, facts: DataFrame, test: Callable[[pa.StructArray], pa.Array]) -> DataFrame:

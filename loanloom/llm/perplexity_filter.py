@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.frames import unused_name
+from loanloom.llm.documents import attach, one_row_per_id
 from loanloom.llm.kneser_ney import KneserNeyModel, perplexities
-from loanloom.llm.staging import attach, keep, one_row_per_id, unused_name
+from loanloom.sources.storage import materialize
 
 # Limits lie on a grid of log perplexities, so a language has a bounded number of steps however many documents.
 _STEPS_PER_NAT = 1000
@@ -32,7 +34,7 @@ def filter_by_perplexity(documents: DataFrame, model: KneserNeyModel, keep_perce
     language = Window.partitionBy(key)
     enough = 100 * F.sum("count").over(language.orderBy("step")) >= keep_percent * F.sum("count").over(language)
     limit = F.exp(F.min("step") / _STEPS_PER_NAT).alias("perplexity_limit")
-    limits = keep(steps.withColumn("enough", enough).where("enough").groupBy(key).agg(limit))
+    limits = materialize(steps.withColumn("enough", enough).where("enough").groupBy(key).agg(limit))
 
     within = step <= F.round(F.log("perplexity_limit") * _STEPS_PER_NAT)
     return attach(scored, limits, key).withColumn("kept", F.coalesce(within, F.lit(False))).drop(key)

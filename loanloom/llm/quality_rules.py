@@ -9,10 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import unused_name
 from loanloom.functions.chi_square import chi_square_quantile
+from loanloom.llm.documents import attach, with_fields
 from loanloom.llm.robust_covariance import fit_robust_estimates, squared_distance
-from loanloom.llm.staging import attach, unused_name, with_fields, workspace
 from loanloom.llm.texts import Spans, TextBlock, batch_function, offsets_of, struct_of, whole_text, window_hashes
+from loanloom.sources.storage import workspace
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -41,7 +43,8 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     - ``n_repeat_words``: words in five consecutive words that the text has more than once, the first time included.
     """
     result = f"struct<{', '.join(f'{name}: bigint' for name in STATISTICS)}>"
-    return with_fields(documents, batch_function(documents.sparkSession, result, lambda: _measure)(whole_text()), *STATISTICS)
+    measure = batch_function(documents.sparkSession, result, lambda: _measure)
+    return with_fields(documents, measure(whole_text()), *STATISTICS)
 
 
 def apply_quality_rules(
@@ -70,7 +73,8 @@ def apply_quality_rules(
 
     squared = F.when(passed, squared_distance(_point(), F.col("distance"), len(spreads)))
     judged = attach(measured, estimates, group).withColumn("distance", F.sqrt(squared)).drop(group)
-    return judged.withColumn("kept", passed & (F.col("distance") <= chi_square_quantile(confidence, len(spreads)) ** 0.5))
+    limit = chi_square_quantile(confidence, len(spreads)) ** 0.5
+    return judged.withColumn("kept", passed & (F.col("distance") <= limit))
 
 
 def _point() -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.chi_square import chi_square_quantile, chi_square_tail
-from loanloom.llm.staging import keep, workspace
 from loanloom.llm.texts import batch_function
+from loanloom.sources.storage import materialize, workspace
 
 _SHELLS_PER_DOUBLING = 64
 _REWEIGHTED_SHARE = 0.975
@@ -56,13 +56,14 @@ def fit_robust_estimates(
         for _ in range(max_steps):
             placed = _in_shells(points, estimates, dimensions).withColumn("before", F.col("estimate.log_determinant"))
             shells = _summed(placed, ["group", "start", "before"], dimensions)
-            estimates = stage(shells.withColumn("estimate", _solved(shells, _ESTIMATE, solver.concentrated)).drop("shells"))
+            solved = _solved(shells, _ESTIMATE, solver.concentrated)
+            estimates = stage(shells.withColumn("estimate", solved).drop("shells"))
             if estimates.where(F.abs(F.col("before") - F.col("estimate.log_determinant")) > _SMALLEST_GAIN).isEmpty():
                 break
         best = F.min_by("estimate", F.struct("estimate.log_determinant", "start")).alias("estimate")
         placed = _in_shells(points, stage(estimates.groupBy("group").agg(best)), dimensions)
         shells = _summed(placed, ["group"], dimensions)
-        return keep(shells.select("group", _solved(shells, _ESTIMATE, solver.reweighted).alias("estimate")))
+        return materialize(shells.select("group", _solved(shells, _ESTIMATE, solver.reweighted).alias("estimate")))
 
 
 def _in_shells(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
 from loanloom.llm.collection_bwt import repeated_starts
-from loanloom.llm.staging import Stage, attach, keep, one_row_per_id, sieve, task_count, with_fields, workspace
+from loanloom.llm.documents import attach, one_row_per_id, task_count, with_fields
 from loanloom.llm.texts import (
     TextBlock,
     batch_function,
@@ -30,6 +30,8 @@ from loanloom.llm.texts import (
     struct_of,
     whole_text,
 )
+from loanloom.operators.lookup import sieve
+from loanloom.sources.storage import Stage, materialize, workspace
 
 ANCHOR_BYTES = 32
 
@@ -65,7 +67,8 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 100, shard_pi
             anchored = open_windows.withColumn("anchor", F.xxhash64("piece"))
             findings.append(stage(_compare(_sharded(stage, anchored, shard_pieces), window)))
         repeats = union_all(findings).where(F.col("piece").isNull())
-        spans = keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed_spans")))
+        listed = F.collect_list(F.struct("start", "end")).alias("removed_spans")
+        spans = materialize(repeats.groupBy("doc_id").agg(listed))
 
     result = "struct<removed_spans: array<struct<start: bigint, end: bigint>>, kept_bytes: binary>"
     cut = batch_function(spark, result, lambda: _cut)(F.struct(text, F.coalesce("removed_spans", F.array())))
@@ -103,7 +106,7 @@ def _shared_pieces(store: Stage, texts: DataFrame, window: int, shard_pieces: in
         located = stage(texts.mapInArrow(locate, "anchor bigint, doc_id bigint, start int, end int"))
         by_document = _sharded(stage, located, shard_pieces).groupBy("doc_id")
         wanted = store(by_document.agg(F.collect_list(F.struct("shard", "is_split", "start", "end")).alias("wanted")))
-    joined = sieve(texts, wanted).join(wanted, "doc_id")
+    joined = sieve(texts, wanted, "doc_id").join(wanted, "doc_id")
     return joined.mapInArrow(fetch, "shard bigint, is_split boolean, doc_id bigint, start int, piece binary")
 
 

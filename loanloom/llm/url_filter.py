@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import connected_components
+from loanloom.llm.documents import attach
 from loanloom.llm.expressions import lower_ascii
-from loanloom.llm.staging import attach, keep, workspace
+from loanloom.sources.storage import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,7 +27,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``alias_rule`` to pages with a ``url`` and ``html``.
 
     ``rules`` has ``host``, ``path`` and a ``verdict`` of allow or block. A rule fits its host and all subdomains if
-    the url's path starts with its own. The longest wins, and allow wins a tie. A page that a rule fits gets its verdict.
+    the url's path starts with its own. A page gets the verdict of the longest that fits, and allow wins a tie.
 
     Addresses are aliases if a chain of canonical links, refresh tags or ``redirects`` (``url``, ``target``) joins
     them, in either direction, crawled or not. So are spellings that differ only in scheme, user, default port,
@@ -50,7 +51,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         grouped = stage(grouped.select("url", "own", F.coalesce("component", "node").alias("component")))
         # "allow" sorts before "block", so the minimum gives it precedence.
         decided = stage(grouped.where(F.col("own").isNotNull()).groupBy("component").agg(F.min("own").alias("shared")))
-        findings = keep(
+        findings = materialize(
             grouped.join(decided, "component").select(
                 "url",
                 F.col("own.rule"),
@@ -90,7 +91,8 @@ def _declared_targets(html: Column) -> Column:
 def _resolved(target: Column, base: Column) -> Column:
     """A link as an absolute url. Null for one without a host, such as ``mailto:``."""
     origin = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
-    folder = F.when(target.startswith("/"), "").otherwise(F.concat(F.regexp_extract(_path(base), "^(.*)/", 1), F.lit("/")))
+    own_folder = F.concat(F.regexp_extract(_path(base), "^(.*)/", 1), F.lit("/"))
+    folder = F.when(target.startswith("/"), "").otherwise(own_folder)
     path, rest = (F.regexp_extract(F.concat(folder, target), r"(?s)^/([^?#]*)(.*)", part) for part in (1, 2))
 
     def walk(so_far: Column, step: Column) -> Column:
@@ -116,7 +118,8 @@ def _with_best_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.transform(counts, lambda count: F.array_join(F.slice(F.split("host", r"\."), -count, count), "."))
     parsed = addresses.select("url", _host(F.col("url")).alias("host"), _path(F.col("url")).alias("path"))
     asked = parsed.select("url", "path", F.explode(domains).alias("suffix"))
-    fitting = asked.join(known, (F.col("suffix") == F.col("domain")) & F.col("path").startswith(F.col("prefix")), "left")
+    fits = (F.col("suffix") == F.col("domain")) & F.col("path").startswith(F.col("prefix"))
+    fitting = asked.join(known, fits, "left")
     name = F.concat("domain", "prefix")
     ranked = F.when(name.isNotNull(), F.struct(-F.length(name), F.struct("verdict", name.alias("rule")).alias("own")))
     return fitting.groupBy("url").agg(F.min(ranked)["own"].alias("own"))

@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "\n\n", "x", "x", "12 34", "É é 😀 漢字\x00", "a\r\nb\x1c\x85c\n"]
 
 
-def documents_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
+def documents_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
     texts = list(texts)
     rows = zip(range(len(texts)) if ids is None else ids, texts, strict=True)
     return small_table(spark, [(number, text, "en", "web", len(text or "")) for number, text in rows], DOCUMENTS)

@@ -30,6 +30,10 @@ def digests_of(turns) -> dict[int, tuple]:
     return {conv_id: row[1:5] for conv_id, row in by_id(chat_round_trip(turns), "conv_id").items()}
 
 
+def texts_in(conversation) -> list[str]:
+    return [conversation.formatted[span.text_start : span.text_end] for span in conversation.turn_spans]
+
+
 def test_stored_conversations_come_back(spark, medium_dir):
     rows = [tuple(row.values()) for row in stored_rows(medium_dir, "conversations")]
     assert digests_of(read(spark, medium_dir, "conversations")) == expected_digests(rows)
@@ -41,8 +45,9 @@ def test_control_strings_nulls_ties_and_long_conversations_come_back(spark):
     def text() -> str:
         return "".join(draw.choices(parts, k=draw.randint(0, 6)))
 
+    numbers = [None, *range(8)]
     rows = [
-        *((n % 60, draw.choice([None, *range(8)]), draw.choice(["assistant", None, text()]), text()) for n in range(600)),
+        *((n % 60, draw.choice(numbers), draw.choice(["assistant", None, text()]), text()) for n in range(600)),
         *((100, turn, ("user", "assistant")[turn % 2], text()) for turn in range(3000)),
         *[(101, 0, "assistant", "é" * 500_000), (101, 1, "assistant", None), (102, None, None, None)] * 2,
         (None, 0, "user", "alone"),
@@ -57,8 +62,9 @@ def test_an_unknown_template_is_located_from_outside(spark):
     rows = [(1, turn, role, text) for turn, (_, _, role, text) in enumerate(TALK * 3)]
     found = format_conversations(small_table(spark, rows, TURNS), numbered, context_turns=1).first()
     assert not found.rewrites_history
-    assert [found.formatted[span.text_start : span.text_end] for span in found.turn_spans] == [row[3].upper() for row in rows]
-    assert [found.formatted[span.start : span.end] for span in found.turn_spans[::10]] == ["BEGIN\n0. user: HI;", "10. user: MORE;"]
+    assert texts_in(found) == [row[3].upper() for row in rows]
+    whole_turns = [found.formatted[span.start : span.end] for span in found.turn_spans]
+    assert whole_turns[::10] == ["BEGIN\n0. user: HI;", "10. user: MORE;"]
 
 
 def test_a_template_that_drops_old_reasoning_is_detected(spark):
@@ -68,7 +74,8 @@ def test_a_template_that_drops_old_reasoning_is_detected(spark):
 
     found = format_conversations(small_table(spark, TALK, TURNS), forgetful).first()
     assert found.rewrites_history
-    assert [found.formatted[span.text_start : span.text_end] for span in found.turn_spans if span.loss] == ["one", "(so)two"]
+    assert texts_in(found) == ["hi", "one", "more", "(so)two"]
+    assert [span.loss for span in found.turn_spans] == [False, True, False, True]
 
 
 def test_an_empty_table_has_no_conversations(spark):

@@ -62,7 +62,8 @@ def test_short_items_and_odd_texts_equal_brute_force_in_any_number_of_parts(spar
 
 def test_spans_of_questions_and_answers_point_into_the_original(spark):
     text = "Né 😀?  WHAT is...\nthis? Well: forty-two."
-    benchmark = small_table(spark, [("q1", "what is this", "Forty two")], "item_id string, question string, answer string")
+    columns = "item_id string, question string, answer string"
+    benchmark = small_table(spark, [("q1", "what is this", "Forty two")], columns)
     found = find_benchmark_passages(documents_of(spark, [text], [None]), benchmark, ("question", "answer")).first()
     assert [text[span.start : span.end] for span in found.hit_spans] == ["WHAT is...\nthis", "forty-two"]
 

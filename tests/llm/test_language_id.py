@@ -55,7 +55,8 @@ def test_scores_equal_the_plain_backoff(spark, labelled):
 def test_held_out_documents_are_identified(spark, medium_dir):
     found, documents = by_id(predicted_languages(spark, medium_dir)), stored_rows(medium_dir, "documents")
     assert all(row.held_out == (zlib.crc32(str(number).encode()) % 4 == 2) for number, row in found.items())
-    assert fmean(found[row["doc_id"]].lang_pred == row["lang"] for row in documents if found[row["doc_id"]].held_out) > 0.96
+    held_out = [row for row in documents if found[row["doc_id"]].held_out]
+    assert fmean(found[row["doc_id"]].lang_pred == row["lang"] for row in held_out) > 0.96
 
 
 def test_odd_texts_ties_and_repeated_rows(spark, labelled):
@@ -63,7 +64,8 @@ def test_odd_texts_ties_and_repeated_rows(spark, labelled):
     texts = [None, "", "12 !́", "漢字", "ghg " * 200_000, "h" * 300_000, "h" * 300_000]
     found = identify_language(documents_of(spark, texts, [None] * len(texts)), profiles).collect()
     assert 0 < profiles.entries.num_rows <= 200
-    assert [(row.lang_pred, round(row.score, 2)) for row in found] == [*[("und", 0)] * 3, ("aa", 0.33), *[("bb", 1)] * 3]
+    expected = [*[("und", 0)] * 3, ("aa", 0.33), *[("bb", 1)] * 3]
+    assert [(row.lang_pred, round(row.score, 2)) for row in found] == expected
 
 
 def test_either_table_may_be_empty(spark):

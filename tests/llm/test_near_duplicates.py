@@ -11,13 +11,14 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, smallest_r
 
 def brute_force(texts: dict[int, str | None]) -> set[tuple]:
     words = {number: (text or "").encode().lower().split() for number, text in texts.items()}
-    sets = {number: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} - {()} for number, own in words.items()}
+    sets = {n: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} - {()} for n, own in words.items()}
     links = (
         (one, other)
         for one, other in combinations(sets, 2)
-        if not sets[one].isdisjoint(sets[other]) and 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other])
+        if (shared := sets[one] & sets[other]) and 4 * len(shared) >= 3 * len(sets[one] | sets[other])
     )
-    return {(number, len(sets[number]), least, number == least) for number, least in smallest_reachable(sets, links).items()}
+    components = smallest_reachable(sets, links)
+    return {(number, len(sets[number]), least, number == least) for number, least in components.items()}
 
 
 def random_sets(seed: int, shared: int, own: int) -> list[np.ndarray]:

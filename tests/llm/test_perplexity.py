@@ -46,7 +46,8 @@ class PlainModel:
         return (count - discounts[min(count, 3)] + taken * lower) / total
 
     def perplexity(self, text: str | None) -> float | None:
-        logs = [math.log(self.probability(gram) / (1 + (gram[2] == "?") * self.n_unknown)) for gram in self.trigrams(text)]
+        shares = (self.probability(gram) / (1 + (gram[2] == "?") * self.n_unknown) for gram in self.trigrams(text))
+        logs = list(map(math.log, shares))
         return math.exp(-sum(logs) / len(logs)) if logs else None
 
 
@@ -66,7 +67,7 @@ def test_perplexities_and_limits_equal_the_textbook_model(spark, as_if_large):
     documents = documents_of(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 3 > 0, "en"))
     model = fit_kneser_ney(documents_of(spark, trusted))
     found = by_id(filter_by_perplexity(with_clashes(documents, "perplexity", "step", "kept"), model))
-    assert [found[number].perplexity for number in range(len(texts))] == pytest.approx(list(map(plain.perplexity, texts)))
+    assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(list(map(plain.perplexity, texts)))
     for lang in ("en", None):
         scored = [row for row in found.values() if row.lang == lang and row.perplexity]
         quantile = sorted(row.perplexity for row in scored)[math.ceil(0.9 * len(scored)) - 1]
@@ -86,5 +87,6 @@ def test_the_report_rejects_mostly_junk(spark, medium_dir):
 def test_without_trusted_text_all_tie_and_odd_ids_are_judged(spark):
     model = fit_kneser_ney(documents_of(spark, []))
     found = filter_by_perplexity(documents_of(spark, ["a", "b c", "d", "d"], [1, 1, None, None]), model).collect()
-    assert sorted((row.text, round(row.perplexity), row.kept) for row in found) == [("b c", 2, True), *[("d", 2, True)] * 2]
+    verdicts = sorted((row.text, round(row.perplexity), row.kept) for row in found)
+    assert verdicts == [("b c", 2, True), ("d", 2, True), ("d", 2, True)]
     assert filter_by_perplexity(documents_of(spark, []), model).collect() == []

@@ -1,13 +1,14 @@
 import corpus_pipeline
 from loanloom.frames import small_table
-from loanloom.llm.staging import keep
+from loanloom.sources.storage import materialize
 from tests.llm.corpora import by_id, documents_of, prose, with_clashes
 
 QUESTION = prose(99, 12)
 
 
 def folder_with_benchmark(spark, path) -> str:
-    small_table(spark, [(1, " ".join(QUESTION))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = small_table(spark, [(1, " ".join(QUESTION))], "item_id long, text string")
+    items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -25,7 +26,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     docs, folder = with_clashes(documents_of(spark, texts), "score", "kept"), folder_with_benchmark(spark, tmp_path)
     docs, columns, left = docs.union(docs.where("doc_id = 0")), docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = keep(stage(spark, docs, folder))
+        docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == columns
         left.append(sorted(row.doc_id for row in docs.collect()))
     assert left == [[0, 0, 1, 4, 5, 6], [0, 1, 5, 6], [0, 1, 6], [0, 1]]

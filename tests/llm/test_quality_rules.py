@@ -36,10 +36,11 @@ def test_the_report_counts_exactly_and_tells_junk_from_prose(spark, medium_dir):
 def test_odd_rows_and_what_is_normal_in_one_source_only(spark):
     plain, tables = ([separator.join(prose(seed, 80)) for seed in range(40)] for separator in (" ", " | "))
     others = [tables[0], " ".join(prose(1, 200_000)), "a " * 10, "a b c d e\n \n \na b c d e\n" + plain[0], *ODD_TEXTS]
+    tiny_group = {"source": F.lit("tiny"), "lang": F.lit(None)}
     documents = (
         documents_of(spark, [*plain, *others])
         .union(documents_of(spark, [*tables, plain[0]], [None] * 41).withColumn("source", F.lit(None)))
-        .union(documents_of(spark, [plain[0], plain[0], tables[0]]).withColumns({"source": F.lit("tiny"), "lang": F.lit(None)}))
+        .union(documents_of(spark, [plain[0], plain[0], tables[0]]).withColumns(tiny_group))
     )
     found = apply_quality_rules(with_clashes(documents, "distance", "group", "point", "n_words")).collect()
     assert len(found) == documents.count()

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -38,7 +39,7 @@ def test_the_columns_equal_those_of_sorted_suffixes(strings, cap):
     index = build_index(block, cap)
     assert index.starts.tolist() == [block.offsets[row] + at for _, row, at in suffixes]
     assert index.transform.tolist() == [strings[row][at - 1] if at else END for _, row, at in suffixes]
-    assert index.common.tolist() == [min(cap, len(os.path.commonprefix(above[n : n + 2]))) for n in range(len(suffixes))]
+    assert index.common.tolist() == [min(cap, len(os.path.commonprefix(pair))) for pair in pairwise(above)]
 
 
 def test_the_report_equals_brute_force(spark, small_dir):

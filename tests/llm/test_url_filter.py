@@ -6,8 +6,8 @@ from urllib.parse import urlsplit
 from loanloom.frames import small_table
 from loanloom.llm.components import connected_components
 from loanloom.llm.queries import URL_RULES, page_verdicts
-from loanloom.llm.staging import keep
 from loanloom.llm.url_filter import judge_pages
+from loanloom.sources.storage import materialize
 from tests.llm.corpora import by_id, smallest_reachable, stored_rows, with_clashes
 
 
@@ -68,7 +68,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         "http://spam.net/2": (canonical("http://good.org/fr/"), "block", None),
     }
     chain = [(f"http://short.test/{hop}", f"http://short.test/{hop + 1}") for hop in range(6)]
-    redirects = [*chain, ("http://short.test/6", "http://b.test"), (None, "http://spam.net/1"), ("http://c.test/", None)]
+    halves = [(None, "http://spam.net/1"), ("http://c.test/", None)]
+    redirects = [*chain, ("http://short.test/6", "http://b.test"), *halves]
     found = judged(spark, [(url, html) for url, (html, *_) in pages.items()], redirects=redirects)
     assert {row.url: (row.verdict, row.alias_rule) for row in found} == {url: own[1:] for url, own in pages.items()}
 
@@ -86,6 +87,7 @@ def test_components_of_paths_hubs_and_random_edges(spark, as_if_large):
         *((300, spoke) for spoke in range(200, 400)),
         *((draw.randrange(400, 800), draw.randrange(400, 800)) for _ in range(250)),
     ]
-    found = connected_components(small_table(spark, [*edges, *edges[:9], (1, None)], "a int, b int"), keep).collect()
+    table = small_table(spark, [*edges, *edges[:9], (1, None)], "a int, b int")
+    found = connected_components(table, materialize).collect()
     expected = smallest_reachable(range(800), edges).items()
     assert sorted(map(tuple, found)) == [(node, least) for node, least in expected if node != least]
