@@ -11,7 +11,7 @@ from loanloom.llm.language_id import UNDETERMINED, fit_language_profiles, identi
 from loanloom.llm.line_dedup import deduplicate_lines
 from loanloom.llm.near_duplicates import drop_near_duplicates
 from loanloom.llm.queries import default_codec, read, read_documents
-from loanloom.llm.staging import keep, workspace
+from loanloom.sources.storage import materialize, workspace
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -75,4 +75,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
