@@ -96,8 +96,8 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, Spans]:
 
 
 def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the words or their n-grams, with a blank at each end of a word: the word's place, and a hash."""
-    blank, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
+    """For the words or their n-grams, the word's place and a hash. Beyond single letters, a blank marks each end."""
+    blank, nothing = pa.scalar(" " if length > 1 else "", words.type), pa.scalar("", words.type)
     block = TextBlock(pc.binary_join_element_wise(blank, words, blank, nothing))
     if length == _WHOLE_WORD:
         return np.arange(len(block)), block.hashes(block.offsets[:-1], block.offsets[1:]).view(np.int64)

@@ -17,7 +17,8 @@ TRAINING = {lang: " ".join(prose(seed, 400, letters)) for seed, (lang, letters)
 
 
 def features(word: str, length: int) -> list[str]:
-    return [f" {word} "[at : at + length] for at in range(len(word) + 3 - length)] if length else [word]
+    padded = f" {word} " if length > 1 else word
+    return [padded[at : at + length] for at in range(len(padded) + 1 - length)] if length else [word]
 
 
 COUNTS = {
