@@ -1,6 +1,8 @@
 """Remove lines that resemble an earlier line, by an exact set-similarity join (Xiao et al. 2008) in the JVM."""
 
+import json
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +13,18 @@ from loanloom.llm.documents import attach, one_row_per_id
 from loanloom.llm.expressions import prefix_length, reach, turn
 from loanloom.llm.texts import whole_text
 from loanloom.operators.lookup import sieve
+from loanloom.session import preferring
 from loanloom.sources.storage import Stage, materialize, workspace
 
 _LINE = ["doc_id", "line_no"]
 
 # Words are counted in 2^20 hash slots, so the table of their rarities has a fixed size of 1 MB.
-_PAGE_SLOTS = 2**6
-_PAGES = 2**14
+_SLOT_BITS = 20
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 # Each word flips one of 256 bits. Two lines differ in at least as many words as bits (Sandes et al. 2020).
 _PARITIES = [f"parity_{quarter}" for quarter in range(4)]
+_QUARTER_BORDERS = [-(2**62), 0, 2**62]
 
 
 def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -63,69 +67,83 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _pieces(line: Column | str) -> Column:
-    """A line's words, with repeats and empty strings."""
-    return F.split(F.lower(line), r"\s")
+def _pieces(line: str) -> Column:
+    """A line's words, with repeats and empty strings. Splitting at a plain blank needs no regular expression."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.lower(line))
+    return F.split(spaced, " ")
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_PAGES * _PAGE_SLOTS - 1).cast("int")
+def _token_sets(lines: DataFrame) -> DataFrame:
+    """Per line: the ``size`` and 128-bit digest of its word set, its parities, and a 32-bit token for each word.
+
+    Words that share a token only let more pairs through to the exact check.
+    """
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
+
+    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    hashed = lines.select(*_LINE, F.sort_array(F.concat(hashes, F.lit(_QUARTER_BORDERS))).alias("hashes"))
+    # Sorted in among the hashes, the borders cut them into quarters, so that each is visited once.
+    borders = [F.lit(0), *(F.array_position("hashes", border) for border in _QUARTER_BORDERS), F.size("hashes") + 1]
+    bordered = hashed.withColumns(
+        {
+            "tokens": F.transform("hashes", lambda word: F.shiftright(word, 32).cast("int")),
+            "borders": F.array(*borders).cast("array<int>"),
+        }
+    )
+    places = (F.col("borders")[number] for number in range(len(borders)))
+    quarters = [F.slice("tokens", low + 1, high - low - 1) for low, high in pairwise(places)]
+    parities = (F.aggregate(quarter, F.lit(0).cast("long"), flip) for quarter in quarters)
+    return bordered.select(
+        *_LINE,
+        F.xxhash64("hashes").alias("digest"),
+        F.xxhash64(F.lit(1), "hashes").alias("check"),
+        (F.size("hashes") - len(_QUARTER_BORDERS)).alias("size"),
+        *(parity.alias(name) for parity, name in zip(parities, _PARITIES, strict=True)),
+        F.concat(*quarters).alias("tokens"),
+    )
 
 
-def _commonness(lines: DataFrame) -> bytes:
-    """A byte per hash slot that grows with the logarithm of its words' count over all lines.
+def _commonness(sets: DataFrame) -> Column:
+    """A constant array with a byte per hash slot, eight to a number, that grows with the log of the slot's count.
 
     Any fixed order of the words gives the same matches, so words that share a slot only cost some time.
     """
-    words = lines.select(F.explode_outer(_pieces("line")).alias("word"))
-    slots = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    entry = F.struct(F.col("slot") % _PAGE_SLOTS, F.char(F.floor(2 * F.log2("count"))))
-    pages = slots.groupBy(F.floor(F.col("slot") / _PAGE_SLOTS).alias("page")).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("levels")
-    )
-    places = F.sequence(F.lit(0), F.lit(_PAGE_SLOTS - 1))
-    spelled = F.array_join(F.transform(places, lambda place: F.col("levels")[place]), "", "\0")
-    found = dict(pages.select("page", spelled).collect())
-    return "".join(found.get(page, "\0" * _PAGE_SLOTS) for page in range(_PAGES)).encode()
+    token = F.col("token")
+    slot = (_cell(token) * 8 + token.bitwiseAND(7)).alias("slot")
+    slots = sets.select(F.explode("tokens").alias("token")).groupBy(slot)
+    byte = F.expr("shiftleft(floor(2 * log2(count)), 56 - 8 * (slot & 7))")
+    with preferring(sets.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS)):
+        cells = dict(slots.count().groupBy(F.shiftright("slot", 3)).agg(F.bit_or(byte)).collect())
+    return F.from_json(F.lit(json.dumps([cells.get(cell, 0) for cell in range(2**_SLOT_BITS // 8)])), "array<bigint>")
 
 
-def _profiles(lines: DataFrame, percent: int) -> DataFrame:
-    """Per line with a word: a 128-bit digest of its set, its size, its parities and its rarest tokens."""
-    commonness = F.lit(_commonness(lines))
+def _cell(token: Column) -> Column:
+    return F.shiftrightunsigned(token, 32 - (_SLOT_BITS - 3))
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(commonness, _slot(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    def parity(quarter: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-            return F.when(token.bitwiseAND(192) == 64 * quarter, bits.bitwiseXOR(bit)).otherwise(bits)
+def _prefix(commonness: Column, percent: int) -> Column:
+    """The rarest of a line's tokens. Each is sorted by a number whose top byte is that of its slot."""
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip).alias(_PARITIES[quarter])
+    def ranked(token: Column) -> Column:
+        return F.call_function("shiftleft", commonness[_cell(token)], F.shiftleft(token, 3)) + token
 
-    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    tokens = F.sort_array(F.transform(hashes, ranked))
-    rarest = F.slice("tokens", 1, prefix_length(F.size("tokens"), percent))
-    return lines.select(*_LINE, tokens.alias("tokens")).select(
-        *_LINE,
-        F.xxhash64("tokens").alias("digest"),
-        F.xxhash64(F.lit(1), "tokens").alias("check"),
-        F.size("tokens").alias("size"),
-        *map(parity, range(len(_PARITIES))),
-        F.transform(rarest, lambda token: F.hash(token)).alias("prefix"),
-    )
+    rarest = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_length(F.col("size"), percent))
+    return F.transform(rarest, lambda rank: F.hash(rank))
 
 
 def _originals_and_copies(store: Stage, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The profile of the first line with each word set, and the places of the other lines."""
+    """The size, parities and prefix of the first line with each word set, and the places of the other lines."""
     with workspace(lines.sparkSession) as stage:
-        profiles = stage(_profiles(lines, percent)).where("size > 0")
-        counted = profiles.groupBy("digest", "check").agg(*_first_and_count())
-        marked = profiles.join(stage(counted.where("n > 1").drop("n")), ["digest", "check"], "left")
-        is_copy = F.col("first").isNotNull() & (F.col("first") != F.struct(*_LINE))
-        marked = store(marked.select(*_LINE, "size", *_PARITIES, "prefix", is_copy.alias("is_copy")))
-    return marked.where(~F.col("is_copy")), marked.where("is_copy").select(*_LINE)
+        sets = stage(_token_sets(lines)).where("size > 0")
+        repeated = stage(sets.groupBy("digest", "check").agg(*_first_and_count()).where("n > 1"))
+        members = sieve(sets, repeated, "digest").join(repeated, ["digest", "check"])
+        copies = store(members.where(F.col("first") != F.struct(*_LINE)).select(*_LINE))
+        profiles = sets.select(*_LINE, "size", *_PARITIES, _prefix(_commonness(sets), percent).alias("prefix"))
+        # An anti-join would be planned before the projection, and shuffle every token.
+        marked = profiles.join(copies.withColumn("is_copy", F.lit(True)), _LINE, "left")
+        return store(marked.where(F.col("is_copy").isNull()).drop("is_copy")), copies
 
 
 def _first_and_count() -> list[Column]:
@@ -159,8 +177,13 @@ def _promising_entries(stage: Stage, profiles: DataFrame, percent: int) -> DataF
     entries = entries.withColumn("reach", reach(F.col("size"), F.col("position"), percent)).drop("position")
     early, late = entries.where("reach >= size"), entries.where("reach < size")
     partners = _may_match(percent) & (_place("one") != _place("other"))
-    sides = ((early, early), (early, late), (late, early))
-    return stage(union_all(a.alias("one").join(b.alias("other"), partners, "left_semi") for a, b in sides).distinct())
+
+    def with_partner(some: DataFrame, among: DataFrame) -> DataFrame:
+        return some.alias("one").join(among.alias("other"), partners, "left_semi")
+
+    # These few are needed twice, and a shuffle lets Spark compute them once.
+    late = with_partner(late, early).repartition(*_LINE)
+    return stage(union_all([with_partner(early, early), late, with_partner(early, late)]).distinct())
 
 
 def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -175,15 +198,15 @@ def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent:
         looking = entries.join(matched, _LINE, "left_anti").alias("one")
         partners = acting.where(F.col("turn") == number).alias("other")
         pairs = looking.join(partners, _may_match(percent) & (_place("other") < _place("one")))
-        pairs = pairs.select(*(f"{side}.{name}" for side in ("one", "other") for name in _LINE))
         matched = matched.union(stage(_verified(pairs, lines, percent)))
     return matched
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The first lines of those pairs whose words, as strings, are similar enough."""
-    earlier = [f"earlier_{name}" for name in _LINE]
-    joined = pairs.toDF(*_LINE, *earlier).distinct().join(lines.toDF(*earlier, "earlier"), earlier).join(lines, _LINE)
-    words, earlier_words = (F.array_remove(_pieces(line), "") for line in ("line", "earlier"))
-    shared, either = (F.size(both(words, earlier_words)).cast("long") for both in (F.array_intersect, F.array_union))
-    return joined.where(100 * shared >= percent * either).select(*_LINE).distinct()
+    """The lines ``one`` whose words, as strings, are similar enough to those of an ``other``."""
+    earlier, both_sizes = [f"earlier_{name}" for name in _LINE], F.col("one.size").cast("long") + F.col("other.size")
+    places = pairs.select(*(f"{side}.{name}" for side in ("one", "other") for name in _LINE), both_sizes)
+    places = places.toDF(*_LINE, *earlier, "both_sizes").distinct()
+    joined = places.join(lines.toDF(*earlier, "earlier"), earlier).join(lines, _LINE)
+    shared = F.size(F.array_remove(F.array_intersect(_pieces("line"), _pieces("earlier")), "")).cast("long")
+    return joined.where((100 + percent) * shared >= percent * F.col("both_sizes")).select(*_LINE).distinct()
