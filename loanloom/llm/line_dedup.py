@@ -52,7 +52,8 @@ def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed_lines)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return attach(documents, findings).withColumns(
+    # The findings grow with the corpus, so they never pass through a broadcast, however well they compress.
+    return attach(documents, findings.hint("merge")).withColumns(
         {
             # The list of one element binds the lines to a variable, so that the text is split once.
             "text": F.when(removed_lines.isNull(), F.col("text")).otherwise(F.transform(F.array(lines), staying)[0]),
