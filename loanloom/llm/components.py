@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.sources.storage import Stage, workspace
+from loanloom.sources.storage import Stage
 
 
-def connected_components(edges: DataFrame, store: Stage) -> DataFrame:
+def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
     """Each ``node`` of a two-column edge table that reaches a smaller one, with the smallest as its ``component``.
 
     Every edge points to its smaller end. In each round a node keeps only its smallest parent and hands the others
     to that one, and then every edge skips ahead to its target's smallest parent (Kiveris et al. 2014; Liu and
     Tarjan 2019). Paths halve, so the rounds grow with the logarithm of a component. A hub's edges are reduced
     before they are shuffled, and split when they are joined. Loops and edges with a null end are ignored.
+    ``edges`` is read twice, so it should be stored.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    with workspace(edges.sparkSession) as stage:
-        links = stage(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")))
-        while True:
-            forked = F.min("parent") != F.max("parent")
-            best = stage(links.groupBy("node").agg(F.min("parent").alias("best"), forked.alias("forked")))
-            ahead = best.select(F.col("node").alias("best"), F.col("best").alias("ahead"))
-            unsettled = best.join(ahead, "best", "left").where(F.col("forked") | F.col("ahead").isNotNull())
-            if unsettled.count() == 0:
-                return store(best.select("node", F.col("best").alias("component")))
-            child = F.when(F.col("parent") == F.col("best"), F.col("node")).otherwise(F.col("parent"))
-            moved = links.join(best, "node").join(ahead, "best", "left")
-            links = stage(moved.select(child.alias("node"), F.coalesce("ahead", "best").alias("parent")).distinct())
+    links = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+    while True:
+        forked = F.min("parent") != F.max("parent")
+        best = stage(links.groupBy("node").agg(F.min("parent").alias("best"), forked.alias("forked")))
+        ahead = best.select(F.col("node").alias("best"), F.col("best").alias("ahead"))
+        unsettled = best.join(ahead, "best", "left").where(F.col("forked") | F.col("ahead").isNotNull())
+        if unsettled.count() == 0:
+            return best.select("node", F.col("best").alias("component"))
+        child = F.when(F.col("parent") == F.col("best"), F.col("node")).otherwise(F.col("parent"))
+        moved = links.join(best, "node").join(ahead, "best", "left")
+        links = stage(moved.select(child.alias("node"), F.coalesce("ahead", "best").alias("parent")).distinct())

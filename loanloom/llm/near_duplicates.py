@@ -152,23 +152,28 @@ def _link_in_turns(
 ) -> DataFrame:
     """The components of all links. Pairs that earlier turns have connected are never formed."""
     members = members.withColumn("reach", reach(F.col("size"), F.col("position"), similarity.percent))
-    components = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).where(F.lit(False))
+    members = members.withColumn("component", F.col("doc_id"))
+    components = members.select(F.col("doc_id").alias("node"), "component").where(F.lit(False))
     for number in range(1 + (members.agg(F.max("turn")).first()[0] or 0)):
-        waiting = members.where(F.col("turn") >= number).join(components.toDF("doc_id", "component"), "doc_id", "left")
-        pairs = _open_pairs(stage, stage(waiting.withColumn("component", F.coalesce("component", "doc_id"))), number)
+        pairs = _open_pairs(stage, members.where(F.col("turn") >= number), number)
         plausible = _where_pair(pairs, sketches.select("doc_id", "registers", "size"), similarity.are_plausible)
-        links = stage(_where_pair(plausible, texts, similarity.are_linked))
-        if not links.isEmpty():
+        links = stage(_where_pair(plausible.select("other", "one"), texts, similarity.are_linked))
+        if links.count():
             components = connected_components(components.union(links), stage)
+            placed = members.drop("component").join(components.toDF("doc_id", "component"), "doc_id", "left")
+            placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+            members = stage(placed.where(F.col("turn") > number))
     return components
 
 
 def _open_pairs(stage: Stage, members: DataFrame, number: int) -> DataFrame:
     """Pair the members whose turn it is with those of other components in their buckets, if their sizes allow."""
     parts = members.groupBy("bucket", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    # Before the first turn, each member is a component of its own.
+    parts = stage(parts) if number else members.select(parts.columns)
     acting = members.where(F.col("turn") == number).select("bucket", F.struct("*").alias("own"))
     fits = (F.col("own.size") <= F.col("reach")) & (F.col("size") <= F.col("own.reach"))
-    others = acting.join(stage(parts), "bucket").where(fits & (F.col("own.component") != F.col("component")))
+    others = acting.join(parts, "bucket").where(fits & (F.col("own.component") != F.col("component")))
     met = others.select("bucket", "component", "own").join(members, ["bucket", "component"]).where(fits)
     ends = "own.doc_id", "doc_id"
     return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
