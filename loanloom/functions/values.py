@@ -1,5 +1,6 @@
 """Missing values, flags, ratios and calendar dates."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from loanloom.schema import MISSING_MARKERS
 
 SHOWN_DECIMALS = 4
+
+# Means are rounded to this many decimals before they are ranked, so that the order of addition breaks no tie.
+COMPARED_DECIMALS = 6
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -37,9 +42,14 @@ def rounded(value: Column, decimals: int = SHOWN_DECIMALS) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def text_list(texts: Sequence[str]) -> Column:
+    """The texts as one constant array. ``lit`` would build and plan an expression for each."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a position counted from 0."""
-    return F.get(F.lit(list(names)), position)
+    return F.get(text_list(names), position)
 
 
 def feature_at(columns: Iterable[str], position: Column | str) -> Column:

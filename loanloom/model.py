@@ -5,14 +5,15 @@ from datetime import date
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from loanloom.schema import MODEL_HISTORY
 
 # A model is shipped to every executor, so loading or fitting a larger one fails.
 MAX_NODES = 65_536
 MAX_DEPTH = 8
-MAX_LEVELS = 4_096
+MAX_FEATURE_BYTES = 2**26
 
 
 class ModelError(ValueError):
@@ -76,6 +77,14 @@ class Metrics(NamedTuple):
     split_seed: int
 
 
+def collect_features(features: DataFrame) -> list[Row]:
+    """A table with a row per feature or category level, after a check of its size."""
+    size = features.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > MAX_FEATURE_BYTES:
+        raise ModelError(f"the features take {size} bytes, over {MAX_FEATURE_BYTES}; is a category free text?")
+    return features.collect()
+
+
 def collect_trees(nodes: DataFrame) -> tuple[Tree, ...]:
     """Trees from a table with one row per node: ``tree_id``, ``place`` and the fields of ``Node``."""
     rows = nodes.select("tree_id", "place", *Node._fields).take(MAX_NODES + 1)

@@ -5,8 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import feature_at, flag
-from loanloom.model import MAX_LEVELS, Manifest, ModelError
+from loanloom.functions.values import feature_at, text_list
+from loanloom.model import Manifest, collect_features
 from loanloom.operators.cleaning import not_employed, observed
 from loanloom.operators.ordering import stack, with_rank
 from loanloom.schema import CATEGORIES, NOT_EMPLOYED_FLAG, NUMERICS, UNKNOWN_LEVEL
@@ -31,10 +31,8 @@ def vocabulary(
 
 
 def fit_levels(cleaned: DataFrame, categories: Sequence[str] = CATEGORIES) -> Levels:
-    """Each category's levels in ``vocabulary``'s order. Fails if they are too many for a dense vector."""
-    found = stack(cleaned, categories).distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ModelError(f"the categories have over {MAX_LEVELS} levels; is one of them free text?")
+    """Each category's levels in ``vocabulary``'s order. None is dropped or merged."""
+    found = collect_features(stack(cleaned, categories).distinct())
     return {
         column: tuple(sorted(row.value for row in found if row.position == position))
         for position, column in enumerate(categories)
@@ -43,11 +41,13 @@ def fit_levels(cleaned: DataFrame, categories: Sequence[str] = CATEGORIES) -> Le
 
 def assemble(numerics: Sequence[Column | str], levels: Levels) -> Column:
     """The numerics, then one 0/1 entry per level. Null counts as ``Unknown``; an unseen value gives zeros."""
-    one_hot = []
+    parts = [F.array(*numerics).cast("array<double>")]
     for column, known in levels.items():
-        value = F.coalesce(F.col(column), F.lit(UNKNOWN_LEVEL))
-        one_hot += [flag(value == level) for level in known]
-    return F.array(*numerics, *one_hot).cast("array<double>")
+        place = F.array_position(text_list(known), F.coalesce(F.col(column), F.lit(UNKNOWN_LEVEL))).cast("int")
+        # The entries are a window on zeros with a 1 in their middle. Place 0, of an unseen value, just misses it.
+        zeros = F.array_repeat(F.lit(0.0), len(known))
+        parts.append(F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(known) + 2 - place, len(known)))
+    return F.concat(*parts)
 
 
 def feature_vector(manifest: Manifest, columns: Collection[str], *, fill_with_medians: bool = False) -> Column:

@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import small_table
-from loanloom.model import MAX_LEVELS, ModelError
+from loanloom.model import collect_features
 from loanloom.sources.storage import overwrite_table
 
 _MANIFEST_COLUMNS = "position int, feature string, role string, median_value double"
@@ -37,7 +37,7 @@ def read_training_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def load_feature_list(spark: SparkSession, table_dir: str) -> FeatureList:
     manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{table_dir}/feature_manifest.parquet")
     by_role: dict[str, dict[str, float | None]] = {"numeric": {}, "category": {}, "label": {}}
-    for row in sorted(_feature_rows(manifest)):
+    for row in sorted(collect_features(manifest)):
         by_role[row.role][row.feature.lower()] = row.median_value
     (label,) = by_role["label"]
     return FeatureList(by_role["numeric"], tuple(by_role["category"]), label)
@@ -46,20 +46,13 @@ def load_feature_list(spark: SparkSession, table_dir: str) -> FeatureList:
 def load_medians(spark: SparkSession, path: str) -> dict[str, float]:
     """By column, the medians in a table with ``feature`` and ``median_value``. Null medians are left out."""
     medians = spark.read.parquet(path).select("feature", "median_value").dropna()
-    return {feature.lower(): median for feature, median in _feature_rows(medians)}
+    return {feature.lower(): median for feature, median in collect_features(medians)}
 
 
 def load_levels(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
     """By column, the levels of a saved vocabulary in feature order."""
     vocabulary = spark.read.parquet(path).select("feature_position", "category", "category_level")
     levels: dict[str, list[str]] = {}
-    for _, category, level in sorted(_feature_rows(vocabulary)):
+    for _, category, level in sorted(collect_features(vocabulary)):
         levels.setdefault(category.lower(), []).append(level)
     return {column: tuple(known) for column, known in levels.items()}
-
-
-def _feature_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ModelError(f"a table of features may have at most {MAX_LEVELS} rows")
-    return rows

@@ -3,8 +3,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom import model
 from loanloom.frames import small_table
-from loanloom.model import MAX_LEVELS, Manifest, ModelError
+from loanloom.model import Manifest, ModelError
 from loanloom.operators.cleaning import clean_applications
 from loanloom.operators.encoding import fit_levels, vocabulary, with_features
 from loanloom.operators.splitting import class_weights, validation_sizes, with_fold, with_split
@@ -71,11 +72,12 @@ def test_levels_are_ordered_by_code_point(spark):
     assert listed == [("KIND", level, f"KIND_{level}", 12 + place) for place, level in enumerate(levels)]
 
 
-def test_free_text_is_listed_whole_but_refused_as_model_input(spark):
-    rows = spark.range(MAX_LEVELS + 1).select(F.col("id").cast("string").alias("kind"))
-    assert vocabulary(rows, ["kind"]).count() == MAX_LEVELS + 1
-    with pytest.raises(ModelError, match="levels"):
-        fit_levels(rows, ["kind"])
+def test_a_vocabulary_is_refused_by_its_bytes_and_never_cut(spark, monkeypatch):
+    monkeypatch.setattr(model, "MAX_FEATURE_BYTES", 200_000)
+    rows = spark.range(5_000).select(F.col("id").cast("string").alias("kind"))
+    assert vocabulary(rows, ["kind"]).count() == len(fit_levels(rows, ["kind"])["kind"]) == 5_000
+    with pytest.raises(ModelError, match="free text"):
+        fit_levels(rows.limit(3).withColumn("kind", F.repeat("kind", 100_000)), ["kind"])
 
 
 def test_scoring_fills_with_zeros_or_medians_and_ignores_unseen_levels(spark):
