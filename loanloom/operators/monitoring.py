@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import feature_at, ratio, utc_date
+from loanloom.functions.decisions import APPROVE, REJECT, REVIEW
+from loanloom.functions.values import feature_at, flag, ratio, utc_date
 from loanloom.model import Manifest
 from loanloom.operators.ordering import stack
 from loanloom.operators.requests import expand_log
 from loanloom.operators.scoring import Scorer
-from loanloom.schema import PROBABILITY, UNKNOWN_LEVEL
+from loanloom.schema import MODEL_HISTORY, PROBABILITY, UNKNOWN_LEVEL
 
 INVALID = "INVALID"
 
+# What ``totals_by_history_source`` reads of an answered request.
+SERVED_HISTORY = ("received_at", "history_source", *MODEL_HISTORY, "decision", PROBABILITY)
+_DECISION_COUNTS = {"n_approve": APPROVE, "n_review": REVIEW, "n_reject": REJECT}
+
 
 def errors_by_day(checked: DataFrame) -> DataFrame:
     """Per UTC date and failing field, the refused requests and their share of the date's requests."""
@@ -74,3 +79,26 @@ def replay_log(log: DataFrame, scorer: Scorer) -> DataFrame:
         F.avg("logged_probability").alias("mean_logged_probability"),
         F.avg(PROBABILITY).alias("mean_new_probability"),
     )
+
+
+def totals_by_history_source(answered: DataFrame) -> DataFrame:
+    """Per UTC date and source of credit history, totals over ``SERVED_HISTORY`` that later ones can be added to."""
+    decisions = (F.count_if(F.col("decision") == band).alias(name) for name, band in _DECISION_COUNTS.items())
+    return answered.groupBy(utc_date("received_at").alias("request_date"), "history_source").agg(
+        F.count("*").alias("n_requests"),
+        F.sum(sum(flag(F.col(name).isNull()) for name in MODEL_HISTORY)).alias("n_filled"),
+        *decisions,
+        F.sum(PROBABILITY).alias("probability_sum"),
+    )
+
+
+def history_source_report(totals: DataFrame) -> DataFrame:
+    """``totals_by_history_source`` with the share of history features that were filled, and the mean probability."""
+    return totals.select(
+        "request_date",
+        "history_source",
+        "n_requests",
+        ratio("n_filled", F.col("n_requests") * len(MODEL_HISTORY)).alias("filled_share"),
+        *_DECISION_COUNTS,
+        ratio("probability_sum", "n_requests").alias("mean_probability"),
+    )

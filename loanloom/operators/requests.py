@@ -72,7 +72,7 @@ def refused_requests(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_valid")).select(*REQUESTS.columns, "bad_fields")
 
 
-def log_entries(scored_requests: DataFrame) -> DataFrame:
+def log_columns() -> list[Column | str]:
     """What the log keeps of an answer: its time, the uncleaned request and the unrounded probability."""
 
     def logged(name: str) -> Column:
@@ -81,12 +81,12 @@ def log_entries(scored_requests: DataFrame) -> DataFrame:
             value = F.coalesce(value.try_cast("bigint").cast("variant"), value.cast("variant"))
         return value.alias(name.upper())
 
-    return scored_requests.select(
+    return [
         F.col("request_id").alias("log_id"),
         F.col("received_at").alias("logged_at"),
         F.to_json(F.struct(*map(logged, FIELDS))).alias("features_json"),
         PROBABILITY,
-    )
+    ]
 
 
 def expand_log(

@@ -1,8 +1,9 @@
 """Scores, decisions and explanations. Nothing is shuffled, and no row's result depends on another row."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.decisions import Policy, logistic, risk_score, top_reasons
@@ -11,7 +12,7 @@ from loanloom.functions.values import rounded
 from loanloom.model import Model
 from loanloom.operators.cleaning import gap_count
 from loanloom.operators.encoding import feature_vector, with_features
-from loanloom.schema import PROBABILITY
+from loanloom.schema import HISTORY_FLAGS, MODEL_HISTORY, PROBABILITY
 
 
 class Scorer:
@@ -40,10 +41,25 @@ class Scorer:
         return self._decide(explained.select(*encoded.columns, "_explanation.*"))
 
     def answer(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns and what a caller is told. Score and decision use the unrounded probability."""
-        reasons = top_reasons(F.col("impacts"), F.col("ranking"), self.manifest.feature_names).alias("top_reasons")
+        """The ``keep`` columns and what a caller is told."""
+        return self.explain(rows).select(*keep, *self.answer_columns())
+
+    def answer_columns(self) -> list[Column | str]:
+        """What a caller is told about an explained row. Score and decision use the unrounded probability."""
         probability = rounded(F.col(PROBABILITY)).alias(PROBABILITY)
-        return self.explain(rows).select(*keep, probability, "risk_score", "decision", reasons, "model_version")
+        return [probability, "risk_score", "decision", self.reasons(), "model_version"]
+
+    def reasons(self) -> Column:
+        """The ``top_reasons`` of an explained row."""
+        return top_reasons(F.col("impacts"), F.col("ranking"), self.manifest.feature_names).alias("top_reasons")
+
+    def probability_without_history(self, columns: Sequence[str]) -> Column:
+        """The probability that a row with these columns would get as a new customer."""
+        medians = {name: 0.0 if name in HISTORY_FLAGS else median for name, median in self.manifest.medians.items()}
+        known = set(columns) - {*MODEL_HISTORY, *HISTORY_FLAGS}
+        manifest = replace(self.manifest, medians=medians)
+        vector = feature_vector(manifest, known, fill_with_medians=self._fill_with_medians)
+        return logistic(self.trees.log_odds(vector))
 
     def score_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """One row per input row and rising tree count ``n_trees``, with the ``log_odds`` of those trees."""

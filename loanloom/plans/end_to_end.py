@@ -37,6 +37,6 @@ def run_stages(
     if "model" in stages:
         train_model(spark, table_dir, model_dir, settings=settings)
     if "scoring" in stages:
-        score_requests(spark, table_path(spark, input_dir, REQUESTS), model_dir, scoring_dir)
+        score_requests(spark, table_path(spark, input_dir, REQUESTS), model_dir, scoring_dir, log_once=True)
     if "drift_report" in stages:
         check_drift(spark, table_dir, f"{scoring_dir}/{LOG}", report_dir)

@@ -16,7 +16,7 @@ from loanloom.operators.lookup import hot_keys, narrowed_to
 from loanloom.operators.requests import (
     STATED_HISTORY,
     check_requests,
-    log_entries,
+    log_columns,
     refused_requests,
     valid_requests,
 )
@@ -25,7 +25,7 @@ from loanloom.plans.feature_store import read_feature_store, with_history_for
 from loanloom.schema import APPLICANT, OPEN_APPLICATIONS, PROBABILITY, REQUESTS
 from loanloom.sources.extracts import read_extract, read_table
 from loanloom.sources.model_store import load_model
-from loanloom.sources.prediction_log import append_to_log
+from loanloom.sources.prediction_log import append_once, append_to_log
 from loanloom.sources.storage import overwrite_table, spread
 from loanloom.sources.training_folder import load_medians
 
@@ -34,11 +34,12 @@ ANSWERS, VALID, REFUSED, LOG = "answers", "valid", "refused", "prediction_log"
 
 
 class Outcome(NamedTuple):
-    """What becomes of a batch of requests."""
+    """What becomes of a batch of requests. ``details`` has a row per answer, with any columns that were asked for."""
 
     answers: DataFrame
     refused: DataFrame
     log_entries: DataFrame
+    details: DataFrame
 
 
 @contextmanager
@@ -54,11 +55,15 @@ def checked_once(requests: DataFrame, store: DataFrame | None = None) -> Iterato
         yield kept
 
 
-def answer_requests(checked: DataFrame, scorer: Scorer) -> Outcome:
-    """Answer and log the valid requests. Invalid ones are neither scored nor logged."""
-    valid = valid_requests(checked)
-    answers = scorer.answer(valid, "request_id", *([USED_HISTORY] if scorer.manifest.reads_history else []))
-    return Outcome(answers, refused_requests(checked), log_entries(scorer.score(valid)))
+@contextmanager
+def answered_once(checked: DataFrame, scorer: Scorer, *details: str) -> Iterator[Outcome]:
+    """The outcome, cached so that each valid request meets the model once. Invalid ones never do."""
+    told = ["request_id", *([USED_HISTORY] if scorer.manifest.reads_history else []), *scorer.answer_columns()]
+    parts = {"answer": told, "entry": log_columns(), "detail": ["request_id", *details]}
+    explained = scorer.explain(valid_requests(checked))
+    with cached(explained.select(*(F.struct(*columns).alias(name) for name, columns in parts.items()))) as kept:
+        answers, entries, detail_rows = (kept.select(f"{name}.*") for name in parts)
+        yield Outcome(answers, refused_requests(checked), entries, detail_rows)
 
 
 def store_for(spark: SparkSession, scorer: Scorer, store_dir: str | None) -> DataFrame | None:
@@ -92,6 +97,7 @@ def score_requests(
     log_dir: str | None = None,
     store_dir: str | None = None,
     run_id: str | None = None,
+    log_once: bool = False,
     policy: Policy = Policy(),
     fill_with_medians: bool = False,
 ) -> DataFrame:
@@ -99,13 +105,15 @@ def score_requests(
 
     The tables ``answers`` and ``refused`` are replaced. The log is appended to first, so no answer goes
     out unlogged. It lies in the output folder unless ``log_dir`` is given. A run that is retried under
-    the same ``run_id`` is logged once.
+    the same ``run_id`` is logged once, and other input under that id is an error. With ``log_once``, a run
+    needs no id: it is not logged if an earlier such run had just the same entries.
     """
     scorer = Scorer(spark, load_model(spark, model_dir), policy, fill_with_medians=fill_with_medians)
     requests = read_extract(spark, requests_dir, REQUESTS)
-    with checked_once(requests, store_for(spark, scorer, store_dir)) as checked:
-        outcome = answer_requests(checked, scorer)
-        append_to_log(outcome.log_entries, log_dir or f"{output_dir}/{LOG}", run_id)
+    append = append_once if run_id or log_once else append_to_log
+    store = store_for(spark, scorer, store_dir)
+    with checked_once(requests, store) as checked, answered_once(checked, scorer) as outcome:
+        append(outcome.log_entries, log_dir or f"{output_dir}/{LOG}", run_id)
         overwrite_table(outcome.refused, f"{output_dir}/{REFUSED}")
         return overwrite_table(outcome.answers, f"{output_dir}/{ANSWERS}")
 

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.decisions import Policy
-from loanloom.operators.enrichment import REQUEST_HISTORY
-from loanloom.operators.monitoring import outcomes_by_day
+from loanloom.operators.enrichment import REQUEST_HISTORY, attach_history
+from loanloom.operators.monitoring import (
+    SERVED_HISTORY,
+    history_source_report,
+    outcomes_by_day,
+    totals_by_history_source,
+)
 from loanloom.operators.requests import check_requests, refused_requests, valid_requests
 from loanloom.operators.scoring import Scorer
 from loanloom.plans.feature_store import read_feature_store
-from loanloom.plans.scoring import ANSWERS, LOG, REFUSED, answer_requests, checked_once, store_for, with_refusals
+from loanloom.plans.scoring import ANSWERS, LOG, REFUSED, Outcome, answered_once, checked_once, store_for, with_refusals
 from loanloom.schema import REQUESTS
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.model_store import load_model
 from loanloom.sources.prediction_log import append_to_log
 from loanloom.sources.storage import publish, read_parts
-from loanloom.streaming.runner import Pace, arriving_rows, start_batches, start_upserts
+from loanloom.streaming.runner import Batch, Pace, arriving_rows, start_batches, start_upserts
 
 _HISTORIES = "histories"
 
@@ -38,16 +43,51 @@ def start_scoring(
     """
     scorer = Scorer(spark, load_model(spark, model_dir), policy, fill_with_medians=fill_with_medians)
 
-    def answer(requests: DataFrame, batch: str) -> None:
-        with checked_once(requests, store_for(spark, scorer, store_dir)) as checked:
-            outcome = answer_requests(checked, scorer)
-            append_to_log(outcome.log_entries, log_dir or f"{output_dir}/{LOG}", batch)
-            publish(outcome.refused, f"{output_dir}/{REFUSED}", batch)
-            publish(with_refusals(outcome.answers, outcome.refused), f"{output_dir}/{ANSWERS}", batch)
+    def answer(requests: DataFrame, batch: Batch) -> None:
+        store = store_for(spark, scorer, store_dir)
+        with checked_once(requests, store) as checked, answered_once(checked, scorer) as outcome:
+            _publish(outcome, batch, output_dir, log_dir)
 
     return start_batches(arriving_rows(spark, requests_dir, REQUESTS, pace), answer, output_dir, pace)
 
 
+def start_history_monitor(
+    spark: SparkSession,
+    requests_dir: str,
+    model_dir: str,
+    store_dir: str,
+    output_dir: str,
+    *,
+    log_dir: str | None = None,
+    policy: Policy = Policy(),
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Answer requests like ``start_scoring``, and keep daily totals by where their credit history came from."""
+    scorer, totals = Scorer(spark, load_model(spark, model_dir), policy), _history_totals(spark, output_dir)
+
+    def answer(requests: DataFrame, batch: Batch) -> None:
+        store = read_feature_store(spark, store_dir)
+        with checked_once(requests, store) as checked, answered_once(checked, scorer, *SERVED_HISTORY) as outcome:
+            _publish(outcome, batch, output_dir, log_dir)
+            totals.add(totals_by_history_source(outcome.details), batch.number)
+
+    return start_batches(arriving_rows(spark, requests_dir, REQUESTS, pace), answer, output_dir, pace)
+
+
+def read_history_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
+    return history_source_report(_history_totals(spark, output_dir).read())
+
+
+def _history_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/history_totals", ["request_date", "history_source"])
+
+
+def _publish(outcome: Outcome, batch: Batch, output_dir: str, log_dir: str | None) -> None:
+    append_to_log(outcome.log_entries, log_dir or f"{output_dir}/{LOG}", batch.name)
+    publish(outcome.refused, f"{output_dir}/{REFUSED}", batch.name)
+    publish(with_refusals(outcome.answers, outcome.refused), f"{output_dir}/{ANSWERS}", batch.name)
+
+
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_parts(spark, f"{output_dir}/{ANSWERS}")
 
@@ -60,11 +100,11 @@ def start_history_lookup(
     The store is opened anew for each batch, so a refresh takes effect without a restart.
     """
 
-    def look_up(requests: DataFrame, batch: str) -> None:
+    def look_up(requests: DataFrame, batch: Batch) -> None:
         with checked_once(requests, read_feature_store(spark, store_dir)) as checked:
             histories = valid_requests(checked).select("request_id", *REQUEST_HISTORY)
-            publish(histories, f"{output_dir}/{_HISTORIES}", batch)
-            publish(refused_requests(checked), f"{output_dir}/{REFUSED}", batch)
+            publish(histories, f"{output_dir}/{_HISTORIES}", batch.name)
+            publish(refused_requests(checked), f"{output_dir}/{REFUSED}", batch.name)
 
     return start_batches(arriving_rows(spark, requests_dir, REQUESTS, pace), look_up, output_dir, pace)
 
@@ -79,15 +119,16 @@ def start_daily_totals(
     model_dir: str,
     output_dir: str,
     *,
+    store_dir: str | None = None,
     policy: Policy = Policy(),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep each UTC date's totals per outcome current. A late request corrects its own date."""
     scorer = Scorer(spark, load_model(spark, model_dir), policy)
-    if scorer.manifest.reads_history:
-        raise ValueError("daily totals need a model that reads no credit history")
-    totals = outcomes_by_day(check_requests(arriving_rows(spark, requests_dir, REQUESTS, pace)), scorer)
-    return start_upserts(totals, daily_totals(spark, output_dir), output_dir, pace)
+    checked = check_requests(arriving_rows(spark, requests_dir, REQUESTS, pace))
+    if (store := store_for(spark, scorer, store_dir)) is not None:
+        checked = attach_history(checked, store, hot_applicants=[])
+    return start_upserts(outcomes_by_day(checked, scorer), daily_totals(spark, output_dir), output_dir, pace)
 
 
 def daily_totals(spark: SparkSession, output_dir: str) -> KeyedTable:

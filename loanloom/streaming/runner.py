@@ -6,6 +6,7 @@ number, which makes the result exactly-once. No stream has a watermark: a row co
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,25 +40,26 @@ def arriving_rows(spark: SparkSession, folder: str, table: Table, pace: Pace) ->
     return reader.parquet(folder)
 
 
+class Batch(NamedTuple):
+    """A batch's number from 0, and a name that is unique among streams. Both are the same on a replay."""
+
+    number: int
+    name: str
+
+
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], output_dir: str, pace: Pace
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], output_dir: str, pace: Pace
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and a name that is the same on a replay and unique among streams."""
+    """Call ``handle`` with the rows of each batch."""
 
-    def named(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number:09d}")
+    def named(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, Batch(number, f"{stream_id}-{number:09d}"))
 
     return _start(stream, named, "append", output_dir, pace)
 
 
-def start_upserts(
-    totals: DataFrame,
-    table: KeyedTable,
-    output_dir: str,
-    pace: Pace,
-    after_batch: Callable[[], None] | None = None,
-) -> StreamingQuery:
+def start_upserts(totals: DataFrame, table: KeyedTable, output_dir: str, pace: Pace) -> StreamingQuery:
     """Upsert the groups of a streaming aggregate that each batch changes.
 
     The state has a row per group and never expires, so it is kept on disk unless the session has
@@ -68,8 +70,6 @@ def start_upserts(
         if not table.upsert(changes, number):
             # The state advances only if the batch is computed.
             changes.write.format("noop").mode("overwrite").save()
-        if after_batch:
-            after_batch()
 
     with preferring(totals.sparkSession, _STATE_STORE_SETTING, _DISK_STATE_STORE):
         return _start(totals, upsert, "update", output_dir, pace)

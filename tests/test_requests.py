@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators.requests import check_requests, expand_log, log_entries, valid_requests
+from loanloom.operators.requests import check_requests, expand_log, log_columns, valid_requests
 from loanloom.schema import FIELDS
 from tests.support import APPLICATION, body, column_of, log_of, requests_of
 
@@ -137,7 +137,7 @@ def test_the_log_keeps_exactly_the_fields_converted_but_uncleaned(spark):
     kept = {"DAYS_EMPLOYED": 365243, "NAME_EDUCATION_TYPE": ' N/A "夜間"\\\n', "DAYS_ID_PUBLISH": 1e30}
     sent = body(**kept, CNT_CHILDREN="2.0", credit_history={}, remark="dropped")
     valid = valid_requests(check_requests(requests_of(spark, [sent])))
-    entries = log_entries(valid.withColumn("probability_of_default", F.lit(0.123456789)))
+    entries = valid.withColumn("probability_of_default", F.lit(0.123456789)).select(*log_columns())
     logged = json.loads(entries.first().features_json)
     assert list(logged.items()) == list((APPLICATION | kept).items())
     assert [type(logged[name]) for name in ("DAYS_BIRTH", "DAYS_EMPLOYED", "CNT_CHILDREN")] == [int] * 3

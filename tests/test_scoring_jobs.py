@@ -1,12 +1,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.cli import COMMANDS, main
+from loanloom.functions.trees import TreeFunctions
 from loanloom.model import Manifest, Model, ModelError, Node
 from loanloom.operators.cleaning import clean_applications
 from loanloom.operators.scoring import Scorer
-from loanloom.plans.scoring import answer_requests, checked_once, score_applicants, score_requests, store_for
+from loanloom.plans.scoring import answered_once, checked_once, score_applicants, score_requests, store_for
 from loanloom.plans.training_table import save_medians
 from loanloom.queries.inputs import deployed_scorer, open_applicants
 from loanloom.sources.prediction_log import read_log
@@ -46,6 +48,25 @@ def test_the_log_only_grows_and_takes_a_named_run_once(spark, requests_dir, smal
     assert {path: path.stat().st_mtime_ns for path in older} == older
 
 
+def test_a_run_id_cannot_be_used_for_other_requests(spark, requests_dir, small_dir, tmp_path):
+    score_requests(spark, requests_dir, small_dir, f"{tmp_path}/out", run_id="monday")
+    requests_of(spark, [body(), body(CNT_CHILDREN=1), None]).write.parquet(f"{tmp_path}/others")
+    with pytest.raises(ValueError, match="monday"):
+        score_requests(spark, f"{tmp_path}/others", small_dir, f"{tmp_path}/out", run_id="monday")
+    assert read_log(spark, f"{tmp_path}/out/prediction_log").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/refused").count() == 2
+
+
+def test_each_valid_request_meets_the_model_once(spark, requests_dir, small_dir, tmp_path, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda features: calls.add(1) or features, "array<double>")
+    for name in ("explanation", "log_odds"):
+        function = getattr(TreeFunctions, name)
+        monkeypatch.setattr(TreeFunctions, name, lambda trees, features, call=function: call(trees, counted(features)))
+    assert score_requests(spark, requests_dir, small_dir, f"{tmp_path}/out", run_id="monday").count() == 2
+    assert calls.value == 2
+
+
 def test_scoring_without_a_model_fails_before_writing(spark, requests_dir, tmp_path):
     with pytest.raises(ModelError, match="model_manifest"):
         score_requests(spark, requests_dir, str(tmp_path), f"{tmp_path}/out")
@@ -57,8 +78,8 @@ def test_a_history_model_gives_new_customers_the_training_medians(spark):
     tree = (Node("BUREAU_COUNT", 2.0, 1, 2, None, 2.0), *leaves)
     scorer = Scorer(spark, Model(Manifest("v", {"bureau_count": 3.0}, {}), (tree,)))
     requests = requests_of(spark, [body(), body(credit_history={"BUREAU_COUNT": 0})])
-    with checked_once(requests, store_for(spark, scorer, None)) as checked:
-        answers = answer_requests(checked, scorer).answers
+    with checked_once(requests, store_for(spark, scorer, None)) as checked, answered_once(checked, scorer) as outcome:
+        answers = outcome.answers
         assert column_of(answers, "decision") == ["REJECT", "APPROVE"]
         assert column_of(answers, "used_credit_history") == [False, True]
 
@@ -78,7 +99,11 @@ def test_the_command_line_runs_all_stages_and_reruns_one(spark, small_dir, tmp_p
     assert len(spark.read.parquet(f"{tmp_path}/feature_store").columns) == 27
 
     main(["run", "no input needed", str(tmp_path), "--stages", "drift_report"])
-    assert spark.read.parquet(f"{tmp_path}/drift_report").count() == 11
+    report = spark.read.parquet(f"{tmp_path}/drift_report").toArrow()
+    assert report.num_rows == 11
+
+    main(["run", small_dir, str(tmp_path), "--stages", "scoring", "drift_report"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/drift_report"), report)
 
     main(["check-drift", f"{tmp_path}/training", f"{tmp_path}/scoring/prediction_log", f"{tmp_path}/again"])
     verdict = json.loads(capsys.readouterr().out)
