@@ -10,13 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import pin, small_table, union_all
+from loanloom.functions.chi_square import chi_square_tail
 from loanloom.functions.decisions import Policy
 from loanloom.functions.kolmogorov import ks_p_value
-from loanloom.functions.values import feature_at, flag, number, ratio, rounded, utc_month
+from loanloom.functions.values import SHOWN_DECIMALS, feature_at, flag, number, ratio, rounded, utc_month
 from loanloom.operators.evaluation import decision_rates
 from loanloom.operators.ordering import running_totals, slice_in_order, stack
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
 from loanloom.schema import NUMERICS, PROBABILITY, Table
+from loanloom.sources.storage import Stage
 
 DRIFTED, STABLE = "DRIFT DETECTED", "ok"
 MIN_LOGGED_ROWS = 30
@@ -31,6 +34,10 @@ REPORT = Table(
         "status": "string",
     },
 )
+_CATEGORY_REPORT = (
+    "category string, n_train bigint, n_live bigint, n_levels bigint, share_shift double, chi_square double,"
+    " p_value double, status string"
+)
 
 
 @dataclass(frozen=True)
@@ -52,10 +59,36 @@ class DriftTest:
         """One side's counts by feature ``position`` and ``value``. ``rows`` may be a stream."""
         return count_values(self._samples(rows, live), ["position"])
 
-    def report_from_counts(self, training_counts: DataFrame, live_counts: DataFrame) -> DataFrame:
-        """``report``, from what ``count_values`` gave for each side."""
-        both = training_counts.unionByName(live_counts).groupBy("position", "value")
-        return self._report(both.agg(F.sum("n_first").alias("n_first"), F.sum("n_second").alias("n_second")))
+    def report_from_counts(self, counts: DataFrame, store: Stage) -> DataFrame:
+        """``report``, from what ``count_values`` gave for both sides. ``store`` holds the sorted counts."""
+        both = counts.groupBy("position", "value")
+        return self._report(both.agg(F.sum("n_first").alias("n_first"), F.sum("n_second").alias("n_second")), store)
+
+    def report_on_categories(self, training: DataFrame, live: DataFrame) -> DataFrame:
+        """Like ``report``, for text columns: Pearson's chi-square test over all their levels, however rare.
+
+        ``share_shift`` is the share of one side that would have to change level to match the other.
+        """
+        tables = {False: training, True: live}
+        sides = (stack(rows, self.features, F.lit(is_live).alias("is_second")) for is_live, rows in tables.items())
+        counts, present = pin(count_values(union_all(sides), ["position"])), flag(F.col("value").isNotNull())
+        sizes = counts.groupBy("position").agg(
+            F.sum(F.col("n_first") * present).alias("n_train"),
+            F.sum(F.col("n_second") * present).alias("n_live"),
+            F.sum("n_second").alias("live_rows"),
+        )
+        gap = ratio("n_first", "n_train") - ratio("n_second", "n_live")
+        levels = counts.where(present == 1).join(F.broadcast(sizes.where(self._is_testable())), "position")
+        measured = levels.groupBy(self._feature_name(), "n_train", "n_live").agg(
+            F.count("*").alias("n_levels"),
+            F.sum(F.abs(gap)) / 2,
+            F.sum(gap * gap * F.col("n_train") * F.col("n_live") / F.expr("n_first + n_second")).alias("chi_square"),
+        )
+        rows = []
+        for category in measured.collect():
+            p_value = chi_square_tail(category.chi_square, category.n_levels - 1)
+            rows.append((*category, round(p_value, SHOWN_DECIMALS), DRIFTED if p_value < self.alpha else STABLE))
+        return small_table(training.sparkSession, rows, _CATEGORY_REPORT)
 
     def summary(self, training: DataFrame, live: DataFrame) -> DataFrame:
         """One row: both row counts, whether they allowed a test, and the drifted features in order."""
@@ -118,8 +151,8 @@ class DriftTest:
     def _both_samples(self, training: DataFrame, live: DataFrame) -> DataFrame:
         return self._samples(training, False).unionByName(self._samples(live, True))
 
-    def _report(self, counts: DataFrame) -> DataFrame:
-        gaps = _named_sides(compare(counts, ["position"]))
+    def _report(self, counts: DataFrame, store: Stage = pin) -> DataFrame:
+        gaps = _named_sides(compare(counts, ["position"], store=store))
         return self._with_status(gaps.where(self._is_testable())).select(
             *REPORT.columns,
             ratio("n_first_missing", "train_rows").alias("train_missing_share"),

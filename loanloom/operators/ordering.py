@@ -5,7 +5,7 @@ Spark's exact median holds all of a column's values in one buffer. The two tools
 running totals over the slices of a distributed sort, and selection by narrowing histograms.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -35,15 +35,17 @@ def with_every_position(stacked: DataFrame, count: int) -> DataFrame:
     return stacked.unionByName(blanks, allowMissingColumns=True)
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def slice_in_order(
+    rows: DataFrame, order: Sequence[Column | str], store: Callable[[DataFrame], DataFrame] = pin
+) -> DataFrame:
     """Sort the rows across the cluster and cut them into slices of bounded size, numbered in ``SLICE``.
 
-    Spark picks the borders of a sort from a random sample, so the result is pinned to give every later
+    Spark picks the borders of a sort from a random sample, so the result is stored to give every later
     reader the same slices. Rows that tie on ``order`` meet in one task; aggregate or break large ties first.
     """
     # The ids rise with the partition and within it, so their high bits name runs of neighbouring rows.
     run = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
-    return pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(SLICE, run))
+    return store(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(SLICE, run))
 
 
 def running_totals(

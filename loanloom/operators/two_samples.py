@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.frames import pin
 from loanloom.functions.values import flag
 from loanloom.operators.ordering import running_totals, slice_in_order
 from loanloom.operators.sketches import quantile_points, values_behind
+from loanloom.sources.storage import Stage
 
 _COUNTS = ("n_first", "n_second")
 
@@ -25,7 +27,7 @@ def count_values(samples: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def compare(counts: DataFrame, groups: Sequence[str], *extra: Column) -> DataFrame:
+def compare(counts: DataFrame, groups: Sequence[str], *extra: Column, store: Stage = pin) -> DataFrame:
     """One row per group of ``count_values``'s result, with exact measures.
 
     ``n_first`` and ``n_second`` count the values, ``n_first_missing`` and ``n_second_missing`` the
@@ -38,7 +40,7 @@ def compare(counts: DataFrame, groups: Sequence[str], *extra: Column) -> DataFra
         {count: F.when(missing, 0).otherwise(F.col(count)) for count in _COUNTS}
         | {f"{count}_missing": F.when(missing, F.col(count)).otherwise(0) for count in _COUNTS}
     )
-    running = running_totals(slice_in_order(counts, [*groups, "value"]), groups, ["value"], _COUNTS)
+    running = running_totals(slice_in_order(counts, [*groups, "value"], store), groups, ["value"], _COUNTS)
     summed = [*_COUNTS, *(f"{count}_missing" for count in _COUNTS)]
     sizes = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in summed]
     return running.groupBy(*groups).agg(*sizes, *_measures(), *extra)

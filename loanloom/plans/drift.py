@@ -1,14 +1,20 @@
-"""Test the whole prediction log for drift from the stored training table."""
+"""Test what is served for drift from what was trained on: numbers, categories and credit history."""
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.frames import small_table
+from loanloom.functions.values import COMPARED_DECIMALS, rounded
 from loanloom.operators.drift import DRIFTED, REPORT, DriftTest
-from loanloom.operators.requests import expand_log
-from loanloom.schema import NOT_EMPLOYED_FLAG
+from loanloom.operators.enrichment import enrich_applicants
+from loanloom.operators.requests import expand_log, valid_requests
+from loanloom.plans.feature_store import read_feature_store
+from loanloom.plans.scoring import checked_once
+from loanloom.schema import APPLICANT, MODEL_HISTORY, NOT_EMPLOYED_FLAG, REQUESTS
+from loanloom.sources.extracts import read_extract
 from loanloom.sources.prediction_log import read_log
 from loanloom.sources.storage import overwrite_table, spread
 from loanloom.sources.training_folder import load_feature_list, read_training_table
@@ -36,14 +42,50 @@ def check_drift(
     test = drift_test_for(spark, table_dir, alpha)
     training, log = read_training_table(spark, table_dir), read_log(spark, log_dir)
     logged_rows = log.count()
-    tested = logged_rows >= test.min_rows
+    tested = _has_enough_rows(test, logged_rows, log_dir)
     if tested:
         report = test.report(training, expand_log(spread(log), test.features, ())).select(*REPORT.columns)
     else:
-        logger.warning("nothing tested: %s has %d rows, and a test needs %d", log_dir, logged_rows, test.min_rows)
         report = small_table(spark, [], REPORT.ddl)
     status = dict(overwrite_table(report, report_dir).select("feature", "status").collect())
     flagged = [name for name in map(str.upper, test.features) if status.get(name) == DRIFTED]
     if flagged:
         logger.warning("drift in %s", ", ".join(flagged))
     return DriftVerdict(training.count(), logged_rows, tested, flagged)
+
+
+def check_category_drift(
+    spark: SparkSession, table_dir: str, log_dir: str, report_dir: str, *, alpha: float = DriftTest.alpha
+) -> DataFrame:
+    """Test each category of the log for drift. Replaces the report and returns it; a short log gives an empty one."""
+    test, log = DriftTest(load_feature_list(spark, table_dir).categories, alpha), read_log(spark, log_dir)
+    live = expand_log(spread(log), (), test.features).where(F.lit(_has_enough_rows(test, log.count(), log_dir)))
+    return overwrite_table(test.report_on_categories(read_training_table(spark, table_dir), live), report_dir)
+
+
+def check_history_drift(
+    spark: SparkSession,
+    table_dir: str,
+    requests_dir: str,
+    store_dir: str,
+    report_dir: str,
+    *,
+    alpha: float = DriftTest.alpha,
+) -> DataFrame:
+    """Test the credit history of valid requests, stated or stored, for drift from that of the training applicants.
+
+    Nothing is filled; the share of gaps on each side is reported instead. Replaces the report and returns it.
+    """
+    test, store = DriftTest(MODEL_HISTORY, alpha), read_feature_store(spark, store_dir)
+    values = [rounded(F.col(name), COMPARED_DECIMALS).alias(name) for name in MODEL_HISTORY]
+    training = enrich_applicants(read_training_table(spark, table_dir).select(APPLICANT), store).select(*values)
+    with checked_once(read_extract(spark, requests_dir, REQUESTS), store) as checked:
+        live = valid_requests(checked).select(*values)
+        report = test.report(training, live.where(F.lit(_has_enough_rows(test, live.count(), requests_dir))))
+        return overwrite_table(report, report_dir)
+
+
+def _has_enough_rows(test: DriftTest, rows: int, source: str) -> bool:
+    if rows < test.min_rows:
+        logger.warning("nothing tested: %s has %d usable rows, and a test needs %d", source, rows, test.min_rows)
+    return rows >= test.min_rows

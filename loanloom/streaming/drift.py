@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.frames import pin
+from loanloom.frames import cached
 from loanloom.operators.drift import REPORT
+from loanloom.operators.drift_buckets import TrainingBuckets
 from loanloom.operators.requests import expand_log
 from loanloom.plans.drift import drift_test_for
 from loanloom.schema import PREDICTION_LOG
 from loanloom.sources.keyed_table import KeyedTable
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import overwrite_table, workspace
 from loanloom.sources.training_folder import read_training_table
-from loanloom.streaming.runner import Pace, arriving_rows, start_upserts
+from loanloom.streaming.runner import Batch, Pace, arriving_rows, start_batches
 
 
 def start_drift_monitor(
@@ -19,19 +20,21 @@ def start_drift_monitor(
 ) -> StreamingQuery:
     """Follow the log, and after each batch replace the drift report by one on all rows so far.
 
-    Both sides are kept as counts per distinct value, so a batch parses only its own log rows and never
-    reads the training table again.
+    The training side is counted and cut into buckets once per start. A batch parses only its own log rows and
+    adds them to the stored counts, and its report sorts only the few buckets that can hold the largest gap.
     """
     test = drift_test_for(spark, table_dir)
-    training_counts = pin(test.count_values(read_training_table(spark, table_dir), live=False))
+    training = TrainingBuckets(test.count_values(read_training_table(spark, table_dir), live=False))
     live_counts = KeyedTable(spark, f"{output_dir}/logged_values", ["position", "value"])
 
-    def replace_report() -> None:
-        report = test.report_from_counts(training_counts, live_counts.read())
-        overwrite_table(report.select(*REPORT.columns), f"{output_dir}/{REPORT.name}")
+    def replace_report(log: DataFrame, batch: Batch) -> None:
+        with cached(expand_log(log, test.features, ())) as logged:
+            live_counts.add(test.count_values(logged, live=True), batch.number)
+        with workspace(spark) as stage:
+            report = test.report_from_counts(training.beside(live_counts.read()), stage)
+            overwrite_table(report.select(*REPORT.columns), f"{output_dir}/{REPORT.name}")
 
-    logged = expand_log(arriving_rows(spark, log_dir, PREDICTION_LOG, pace), test.features, ())
-    return start_upserts(test.count_values(logged, live=True), live_counts, output_dir, pace, replace_report)
+    return start_batches(arriving_rows(spark, log_dir, PREDICTION_LOG, pace), replace_report, output_dir, pace)
 
 
 def read_drift_report(spark: SparkSession, output_dir: str) -> DataFrame:

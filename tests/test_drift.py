@@ -3,14 +3,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.frames import small_table
+from loanloom.frames import pin, small_table
+from loanloom.functions.chi_square import chi_square_quantile, chi_square_tail
 from loanloom.operators.drift import REPORT, DriftTest
-from loanloom.plans.drift import check_drift
+from loanloom.operators.drift_buckets import TrainingBuckets
+from loanloom.operators.history import with_history_flags
+from loanloom.plans.drift import check_category_drift, check_drift, check_history_drift
 from loanloom.queries.monitoring import approx_drift_ks, drift_report, drift_summary
 from loanloom.queries.sql import load_sql
 from loanloom.schema import NUMERICS
+from loanloom.sources.extracts import SourceError
 from loanloom.sources.prediction_log import append_to_log
-from tests.support import assert_same_rows, body, log_of, run_sql
+from tests.support import assert_same_rows, body, log_of, requests_of, run_sql
 
 
 def sample(spark, rows):
@@ -73,3 +77,40 @@ def test_the_job_says_so_when_the_log_is_too_short(spark, table_dir, tmp_path, c
     verdict = check_drift(spark, table_dir, log_dir, report_dir)
     assert verdict.tested and "AMT_CREDIT" in verdict.flagged_features
     assert spark.read.parquet(report_dir).count() == len(NUMERICS)
+
+
+def test_buckets_leave_few_counts_to_sort_and_the_gaps_exact(spark, as_if_large):
+    draw, test = random.Random(3), DriftTest(["z", "a", "gap"])
+    training = sample(spark, [(draw.gauss(), float(draw.randrange(9)), draw.random()) for _ in range(6_000)])
+    live = sample(spark, [(draw.gauss(0.3), draw.choice([None, 2.5, 8.0]), 1 + draw.random()) for _ in range(6_000)])
+    counts = TrainingBuckets(test.count_values(training, live=False)).beside(test.count_values(live, live=True))
+    assert counts.count() < 4_000
+    assert_same_rows(test.report_from_counts(counts, pin), test.report(training, live))
+
+
+@pytest.mark.parametrize("freedom, critical", [(1, 3.841459), (2, 5.991465), (7, 14.06714), (1_000, 1074.679)])
+def test_chi_square_tails_match_the_printed_tables(freedom, critical):
+    assert chi_square_tail(critical, freedom) == pytest.approx(0.05, abs=1e-5)
+    assert chi_square_quantile(0.95, freedom) == pytest.approx(critical, rel=1e-6)
+
+
+def test_categories_are_tested_level_by_level(spark):
+    columns = "moved string, constant string, absent string"
+    training = small_table(spark, [("a", "x", "x")] * 30 + [("", "x", "x")] * 10, columns)
+    live = small_table(spark, [("a", "x", None)] * 20 + [("", None, None)] * 20, columns)
+    assert sorted(DriftTest(training.columns).report_on_categories(training, live).collect()) == [
+        ("CONSTANT", 40, 20, 1, 0, 0, 1, "ok"),
+        ("MOVED", 40, 40, 2, 0.25, pytest.approx(16 / 3), 0.0209, "DRIFT DETECTED"),
+    ]
+
+
+def test_short_inputs_are_reported_and_an_absent_store_is_an_error(spark, table_dir, tmp_path, caplog):
+    log_dir, requests_dir, store_dir = (f"{tmp_path}/{name}" for name in ("log", "requests", "store"))
+    append_to_log(log_of(spark, [body()] * 29), log_dir)
+    requests_of(spark, [body(credit_history={"BUREAU_COUNT": 1})] * 29 + [None]).write.parquet(requests_dir)
+    with pytest.raises(SourceError, match="no feature store"):
+        check_history_drift(spark, table_dir, requests_dir, store_dir, f"{tmp_path}/history")
+    with_history_flags(spark.range(10**6).selectExpr("id AS sk_id_curr", "1 AS bureau_count")).write.parquet(store_dir)
+    assert check_history_drift(spark, table_dir, requests_dir, store_dir, f"{tmp_path}/history").isEmpty()
+    assert check_category_drift(spark, table_dir, log_dir, f"{tmp_path}/categories").isEmpty()
+    assert caplog.text.count("has 29 usable rows") == 2

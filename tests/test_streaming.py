@@ -2,20 +2,15 @@
 Spark has recorded it. The restart replays that batch, and the result must still equal the batch job's.
 """
 
-import os
 from functools import partial
 from pathlib import Path
 
-import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
-
 from loanloom.operators.monitoring import outcomes_by_day
 from loanloom.operators.requests import check_requests
 from loanloom.plans.drift import check_drift
 from loanloom.queries.inputs import deployed_scorer, new_store_folder
 from loanloom.queries.sql import load_sql
+from loanloom.session import shared_folder
 from loanloom.sources.prediction_log import read_log
 from loanloom.sources.storage import read_parts
 from loanloom.streaming import drift, payments, requests
@@ -23,39 +18,6 @@ from loanloom.streaming.runner import Pace
 from tests.support import assert_same_rows, body, requests_of, run_sql
 
 
-@pytest.fixture
-def run_stream(tmp_path, monkeypatch):
-    inbox, output_dir = tmp_path / "inbox", f"{tmp_path}/output"
-    inbox.mkdir()
-    attach = DataStreamWriter.foreachBatch
-
-    def attach_then_fail(writer, handle):
-        def handle_then_fail(batch, number):
-            handle(batch, number)
-            raise RuntimeError("power cut")
-
-        return attach(writer, handle_then_fail)
-
-    def deliver(table_file: str, wave: int) -> Path:
-        table = pq.read_table(table_file)
-        pq.write_table(table.take(list(range(wave, table.num_rows, 3))), inbox / f"{wave}.parquet")
-        return inbox / f"{wave}.parquet"
-
-    def run(table_file: str, start) -> str:
-        start = partial(start, str(inbox), output_dir=output_dir, pace=Pace(max_files=1))
-        deliver(table_file, 0)
-        start().awaitTermination()
-        deliver(table_file, 1)
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-            patched.setattr(DataStreamWriter, "foreachBatch", attach_then_fail)
-            start().awaitTermination()
-        os.utime(deliver(table_file, 2), (1e9, 1e9))
-        start().awaitTermination()
-        return output_dir
-
-    return run
-
-
 def test_scoring(spark, odd_dir, run_stream):
     start = partial(requests.start_scoring, spark, model_dir=odd_dir)
     output_dir = run_stream(f"{odd_dir}/scoring_requests.parquet", start)
@@ -108,8 +70,10 @@ def test_a_running_monitor_follows_two_streams_that_share_a_log(spark, small_dir
     try:
         monitor.processAllAvailable()
         assert drift.read_drift_report(spark, f"{tmp_path}/drift").isEmpty()
+        scratch = set(Path(shared_folder(spark).removeprefix("file:")).parent.glob("*/*"))
         requests.start_scoring(spark, inbox, small_dir, f"{tmp_path}/south", log_dir=log_dir).awaitTermination()
         monitor.processAllAvailable()
+        assert scratch >= set(Path(shared_folder(spark).removeprefix("file:")).parent.glob("*/*")) != set()
     finally:
         monitor.stop()
     assert [row.n_live for row in drift.read_drift_report(spark, f"{tmp_path}/drift").collect()] == [40] * 11
