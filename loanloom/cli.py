@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.plans.calibration import calibrate_model
-from loanloom.plans.drift import check_drift
+from loanloom.plans.drift import check_category_drift, check_drift, check_history_drift
 from loanloom.plans.end_to_end import STAGES, run_stages
+from loanloom.plans.evaluation import evaluate_history_model, report_live_performance
 from loanloom.plans.extract_load import load_extracts
 from loanloom.plans.feature_store import build_feature_store
 from loanloom.plans.retraining import retrain_if_drifted
@@ -26,7 +27,7 @@ from loanloom.session import start_session
 from loanloom.sources.storage import overwrite_table
 from loanloom.streaming.drift import start_drift_monitor
 from loanloom.streaming.payments import start_payment_features
-from loanloom.streaming.requests import start_daily_totals, start_history_lookup, start_scoring
+from loanloom.streaming.requests import start_daily_totals, start_history_lookup, start_history_monitor, start_scoring
 
 QUERIES = {
     name: query
@@ -51,15 +52,20 @@ COMMANDS: dict[str, Callable] = {
     "fit-vocabulary": save_vocabulary,
     "train": train_model,
     "model-info": describe_model,
+    "evaluate-history-model": evaluate_history_model,
     "calibrate": calibrate_model,
     "validate": validate_requests,
     "score": score_requests,
     "score-applicants": score_applicants,
     "check-drift": check_drift,
+    "check-category-drift": check_category_drift,
+    "check-history-drift": check_history_drift,
+    "live-performance": report_live_performance,
     "retrain": retrain_if_drifted,
     "run": run_stages,
     "stream-scoring": start_scoring,
     "stream-history": start_history_lookup,
+    "stream-history-monitor": start_history_monitor,
     "stream-daily-totals": start_daily_totals,
     "stream-payments": start_payment_features,
     "stream-drift": start_drift_monitor,

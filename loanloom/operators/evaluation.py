@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.frames import pin
 from loanloom.functions.decisions import APPROVE, REJECT, Policy
-from loanloom.functions.values import feature_at, flag, number, ratio
+from loanloom.functions.values import feature_at, flag, number, ratio, utc_month
 from loanloom.operators.ordering import stack, with_every_position, with_rank
 from loanloom.operators.two_samples import compare, compare_sketches, count_values
 from loanloom.schema import APPLICANT, CATEGORIES, LABEL, PROBABILITY
@@ -66,6 +66,31 @@ def decision_rates(probability: Column, count: Column, policy: Policy) -> list[C
     ]
 
 
+def performance_by_month(log: DataFrame, outcomes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Per UTC month of the log, the default rates and accuracy of the requests whose outcome was reported.
+
+    A request counts once however often it is reported, and a reported default outweighs any other report.
+    """
+    labels = outcomes.where(F.col(LABEL).isin(0, 1)).groupBy("log_id").agg(F.max(LABEL).alias(LABEL))
+    samples = log.join(labels, "log_id", "left").select(
+        utc_month("logged_at").alias("log_month"),
+        F.when(F.col(LABEL).isNotNull(), F.col(PROBABILITY)).alias("value"),
+        F.col(LABEL).eqNullSafe(1).alias("is_second"),
+    )
+    count, approved = F.col("n_first") + F.col("n_second"), flag(policy.decide(F.col("value")) == APPROVE)
+    mean = ratio(F.sum(F.col("value") * count), F.sum(count)).alias("mean_probability")
+    approved_rate = ratio(F.sum(approved * F.col("n_second")), F.sum(approved * count)).alias("approved_default_rate")
+    return compare(count_values(samples, ["log_month"]), ["log_month"], mean, approved_rate).select(
+        "log_month",
+        (count + F.col("n_first_missing")).alias("n_requests"),
+        *_sizes("n_labelled"),
+        ratio("n_second", count).alias("default_rate"),
+        "mean_probability",
+        "approved_default_rate",
+        *_quality(),
+    )
+
+
 def quality_by_tree_count(staged: DataFrame) -> DataFrame:
     """AUC and KS per stage of ``Scorer.score_in_stages``. The best has the highest AUC, then fewest trees."""
     quality = separation(staged, "log_odds", ["n_trees"]).select("n_trees", "auc", "ks_statistic")

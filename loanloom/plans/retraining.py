@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.frames import small_table
 from loanloom.model import ModelError
 from loanloom.operators.boosting import Boosting
+from loanloom.operators.cleaning import fill_categories
 from loanloom.operators.splitting import VALIDATION, with_split
 from loanloom.operators.training import evaluate
 from loanloom.plans.drift import check_drift
 from loanloom.plans.feature_store import with_history_for
 from loanloom.plans.training import train_model
-from loanloom.schema import Table
+from loanloom.schema import APPLICANT, LABELLED_APPLICATIONS, Table
+from loanloom.sources.extracts import read_table
 from loanloom.sources.model_store import load_model, load_training_run, save_model
-from loanloom.sources.storage import overwrite_table
+from loanloom.sources.storage import materialize, overwrite_table
 from loanloom.sources.training_folder import read_training_table
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ RECORD = Table(
 
 def retrain_if_drifted(
     spark: SparkSession,
+    input_dir: str,
     table_dir: str,
     log_dir: str,
     model_dir: str,
@@ -47,14 +50,15 @@ def retrain_if_drifted(
     store_dir: str | None = None,
     promote_to: str | None = None,
     min_gain: float = 0.0,
+    fill_with_medians: bool = False,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Retrain if the log has drifted. Returns the stored one-row record of what was done.
 
-    Both models are measured on the candidate's validation rows. The candidate replaces the model in
-    ``model_dir``, or goes to ``promote_to``, if its AUC is higher by more than ``min_gain``. The drift
-    report and the candidate stay in the output folder either way. With ``store_dir`` the candidate reads
-    credit history.
+    Both models are measured as they are served: on the raw applications in ``input_dir`` that the candidate held
+    out, with gaps as zeros unless ``fill_with_medians`` is set. The candidate replaces the model in ``model_dir``,
+    or goes to ``promote_to``, if its AUC is higher by more than ``min_gain``. The drift report and the candidate
+    stay in the output folder either way. With ``store_dir`` the candidate reads credit history.
     """
     deployed = load_model(spark, model_dir)
     if deployed.manifest.reads_history and store_dir is None:
@@ -71,9 +75,11 @@ def retrain_if_drifted(
         train_model(spark, table_dir, f"{output_dir}/candidate", store_dir=store_dir, settings=settings)
         candidate, metrics = load_training_run(spark, f"{output_dir}/candidate")
         split = with_split(read_training_table(spark, table_dir), seed=metrics.split_seed)
-        held_out = split.where(split.split_name == VALIDATION)
+        applications = fill_categories(read_table(spark, input_dir, LABELLED_APPLICATIONS))
+        held_out = materialize(applications.join(split.where(split.split_name == VALIDATION), APPLICANT, "left_semi"))
         old, new = (
-            evaluate(model, with_history_for(model.manifest, held_out, store_dir)) for model in (deployed, candidate)
+            evaluate(model, with_history_for(model.manifest, held_out, store_dir), fill_with_medians=fill_with_medians)
+            for model in (deployed, candidate)
         )
         record |= {
             "n_val": metrics.n_val,

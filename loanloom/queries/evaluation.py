@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators import evaluation
 from loanloom.operators.cleaning import observed
 from loanloom.plans.calibration import calibrate_model
-from loanloom.queries.inputs import deployed_scorer, labelled_applicants
+from loanloom.queries.inputs import as_served, deployed_scorer, labelled_applicants
 from loanloom.schema import NUMERICS
 from loanloom.session import scratch_folder
 
@@ -51,7 +51,8 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS after every 25 trees, which shows where more trees stop helping."""
     scorer = deployed_scorer(spark, data_dir)
     tree_counts = [*range(_TREES_PER_STEP, scorer.trees.count, _TREES_PER_STEP), scorer.trees.count]
-    return evaluation.quality_by_tree_count(scorer.score_in_stages(labelled_applicants(spark, data_dir), tree_counts))
+    applicants = as_served(scorer, labelled_applicants(spark, data_dir), data_dir)
+    return evaluation.quality_by_tree_count(scorer.score_in_stages(applicants, tree_counts))
 
 
 def application_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,5 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deployed_scorer(spark, data_dir).score(labelled_applicants(spark, data_dir))
+    scorer = deployed_scorer(spark, data_dir)
+    return scorer.score(as_served(scorer, labelled_applicants(spark, data_dir), data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
-from loanloom.functions.values import rounded
+from loanloom.functions.values import COMPARED_DECIMALS, rounded
 from loanloom.operators import enrichment, history, profiling
 from loanloom.operators.evaluation import feature_separation
 from loanloom.operators.lookup import hot_keys
@@ -32,9 +32,6 @@ from loanloom.schema import (
 )
 from loanloom.sources.extracts import read_delivered, read_table
 
-# Means that differ only by the order of addition should tie when they are ranked.
-_RANKED_DECIMALS = 6
-
 
 def credit_delinquency_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of reported months in which each outside credit was past due."""
@@ -97,8 +94,8 @@ def feature_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the training table and the feature store, and the default rate."""
-    # Bureau months add neither a row nor a column to the store.
-    return profiling.build_summary(_labels(spark, data_dir), _store_without_months(spark, data_dir))
+    store = history.feature_store(read_delivered(spark, data_dir, HISTORIES))
+    return profiling.build_summary(_labels(spark, data_dir), store)
 
 
 def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +128,7 @@ def history_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates = store.drop(APPLICANT, *HISTORY_FLAGS).columns
     enriched = enrichment.enrich_applicants(_labels(spark, data_dir), store, aggregates)
     names = [*aggregates, *HISTORY_FLAGS]
-    return feature_separation(enriched, {name: rounded(F.col(name), _RANKED_DECIMALS) for name in names})
+    return feature_separation(enriched, {name: rounded(F.col(name), COMPARED_DECIMALS) for name in names})
 
 
 def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

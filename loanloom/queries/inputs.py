@@ -5,21 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.cleaning import fill_categories
-from loanloom.operators.requests import check_requests, valid_requests
+from loanloom.operators.enrichment import attach_history, enrich_applicants
+from loanloom.operators.requests import STATED_HISTORY, check_requests, valid_requests
 from loanloom.operators.scoring import Scorer
-from loanloom.plans.feature_store import build_feature_store
+from loanloom.plans.feature_store import build_feature_store, read_feature_store
+from loanloom.plans.training import train_model
 from loanloom.plans.training_table import build_training_table
 from loanloom.schema import APPLICANT_HISTORIES, LABELLED_APPLICATIONS, OPEN_APPLICATIONS, REQUESTS, Table
-from loanloom.session import scratch_folder
+from loanloom.session import scratch_folder, shared_folder
 from loanloom.sources.extracts import read_table
-from loanloom.sources.model_store import load_model
-from loanloom.sources.storage import spread
+from loanloom.sources.model_store import has_trained_model, load_model
+from loanloom.sources.storage import fingerprint, spread
+
+APPLICATION_ONLY, WITH_HISTORY = "application", "with_history"
 
 
 def deployed_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(spark, load_model(spark, data_dir))
 
 
+def as_served(scorer: Scorer, rows: DataFrame, data_dir: str) -> DataFrame:
+    """Applicants or checked requests, with their credit history from the folder if the model reads it."""
+    if not scorer.manifest.reads_history:
+        return rows
+    store = read_feature_store(rows.sparkSession, new_store_folder(rows.sparkSession, data_dir))
+    return attach_history(rows, store) if STATED_HISTORY in rows.columns else enrich_applicants(rows, store)
+
+
 def labelled_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants whose outcome is known, with missing categories as ``Unknown``."""
     return fill_categories(spread(read_table(spark, data_dir, LABELLED_APPLICATIONS)))
@@ -52,3 +64,16 @@ def new_store_folder(spark: SparkSession, data_dir: str, sources: Sequence[Table
     store_dir = scratch_folder(spark, "feature-store")
     build_feature_store(spark, data_dir, store_dir, sources)
     return store_dir
+
+
+def model_folder(spark: SparkSession, data_dir: str, feature_set: str) -> str:
+    """Where this Spark application keeps the model that it trains on the data folder as it is now."""
+    return f"{shared_folder(spark)}/model-{feature_set}-{fingerprint(spark, data_dir)}"
+
+
+def history_model_folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folders of the history model, which is trained only if there is none, and of a new feature store."""
+    model_dir, store_dir = model_folder(spark, data_dir, WITH_HISTORY), new_store_folder(spark, data_dir)
+    if not has_trained_model(spark, model_dir):
+        train_model(spark, new_training_folder(spark, data_dir), model_dir, store_dir=store_dir)
+    return model_dir, store_dir

@@ -9,9 +9,10 @@ from loanloom.operators import drift, monitoring
 from loanloom.operators.cleaning import clean_applications, observed
 from loanloom.operators.drift import DriftTest
 from loanloom.operators.requests import expand_log
-from loanloom.plans.drift import check_drift
-from loanloom.queries.inputs import checked_requests, deployed_scorer, new_training_folder
-from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS, PREDICTION_LOG, PROBABILITY
+from loanloom.plans.drift import check_category_drift, check_drift, check_history_drift
+from loanloom.plans.evaluation import report_live_performance
+from loanloom.queries.inputs import checked_requests, deployed_scorer, new_store_folder, new_training_folder
+from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS, OUTCOMES, PREDICTION_LOG, PROBABILITY, REQUESTS
 from loanloom.session import scratch_folder
 from loanloom.sources.extracts import read_table, table_path
 from loanloom.sources.model_store import load_manifest
@@ -32,7 +33,7 @@ def logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How decisions move when the logged requests are put to the deployed model."""
+    """How decisions move when the logged requests are put to the deployed model. They carry no credit history."""
     return monitoring.replay_log(spread(_log(spark, data_dir)), deployed_scorer(spark, data_dir))
 
 
@@ -53,6 +54,25 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(drift.REPORT.ddl).parquet(report_dir)
 
 
+def category_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training table, test the categories of the whole log against it, and return the stored report."""
+    table_dir, log_dir = new_training_folder(spark, data_dir), table_path(spark, data_dir, PREDICTION_LOG)
+    return check_category_drift(spark, table_dir, log_dir, scratch_folder(spark, "drift-report"))
+
+
+def history_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the credit history that requests are served with against the history that was trained on."""
+    table_dir, requests_dir = new_training_folder(spark, data_dir), table_path(spark, data_dir, REQUESTS)
+    store_dir = new_store_folder(spark, data_dir)
+    return check_history_drift(spark, table_dir, requests_dir, store_dir, scratch_folder(spark, "drift-report"))
+
+
+def live_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the logged answers lost accuracy or the default rate crept up."""
+    log_dir, outcomes_dir = (table_path(spark, data_dir, table) for table in (PREDICTION_LOG, OUTCOMES))
+    return report_live_performance(spark, log_dir, outcomes_dir, scratch_folder(spark, "performance"))
+
+
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether enough requests were logged for a drift test, and which features drifted."""
     return DriftTest().summary(_cleaned(spark, data_dir), _logged_numerics(spark, data_dir))

@@ -7,7 +7,7 @@ from loanloom.operators import reasons
 from loanloom.operators.encoding import with_features
 from loanloom.plans.calibration import calibrate_model
 from loanloom.plans.scoring import score_applicants, score_requests, validate_requests
-from loanloom.queries.inputs import accepted_requests, deployed_scorer, labelled_applicants, open_applicants
+from loanloom.queries.inputs import accepted_requests, as_served, deployed_scorer, labelled_applicants, open_applicants
 from loanloom.schema import APPLICANT, REQUESTS
 from loanloom.session import scratch_folder
 from loanloom.sources.extracts import table_path
@@ -50,13 +50,14 @@ def applicant_scoring_with_medians(spark: SparkSession, data_dir: str) -> DataFr
 
 def fill_skew_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions change because scoring fills gaps with zeros while training used medians."""
-    return deployed_scorer(spark, data_dir).compare_fills(open_applicants(spark, data_dir))
+    scorer = deployed_scorer(spark, data_dir)
+    return scorer.compare_fills(as_served(scorer, open_applicants(spark, data_dir), data_dir))
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's Shapley contribution to each valid request's log-odds of default."""
     scorer = deployed_scorer(spark, data_dir)
-    explained = scorer.explain(accepted_requests(spark, data_dir))
+    explained = scorer.explain(as_served(scorer, accepted_requests(spark, data_dir), data_dir))
     impacts = reasons.list_impacts(explained, scorer.manifest.feature_names, "request_id")
     return impacts.withColumn("base_value", F.lit(scorer.trees.base_value))
 
@@ -64,17 +65,19 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five main reasons behind each unlabelled applicant's decision."""
     scorer = deployed_scorer(spark, data_dir)
-    explained = scorer.explain(open_applicants(spark, data_dir))
+    explained = scorer.explain(as_served(scorer, open_applicants(spark, data_dir), data_dir))
     return reasons.list_reasons(explained, scorer.manifest.feature_names, APPLICANT)
 
 
 def decision_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive approvals, reviews and rejections across all requests."""
     scorer = deployed_scorer(spark, data_dir)
-    return reasons.count_reasons(scorer.explain(accepted_requests(spark, data_dir)), scorer.manifest.feature_names)
+    explained = scorer.explain(as_served(scorer, accepted_requests(spark, data_dir), data_dir))
+    return reasons.count_reasons(explained, scorer.manifest.feature_names)
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's features, ranked by their mean influence on all labelled applicants."""
     scorer = deployed_scorer(spark, data_dir)
-    return reasons.rank_features(scorer.explain(labelled_applicants(spark, data_dir)), scorer.manifest.feature_names)
+    explained = scorer.explain(as_served(scorer, labelled_applicants(spark, data_dir), data_dir))
+    return reasons.rank_features(explained, scorer.manifest.feature_names)

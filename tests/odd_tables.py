@@ -14,6 +14,7 @@ _ALWAYS_FILLED = {
     "application_test": ("sk_id_curr",),
     "scoring_requests": ("request_id", "received_at"),
     "prediction_log": ("log_id", "logged_at", "probability_of_default"),
+    "log_outcomes": (),
 }
 
 

@@ -53,12 +53,15 @@ WHOLE_RESULTS = {
     monitoring.unseen_category_report: "unseen_category_report",
     monitoring.request_error_summary: "request_error_summary",
     monitoring.score_drift_by_month: "score_drift_by_month",
+    monitoring.live_performance_report: "live_performance_report",
 }
 
 WITHOUT_P_VALUES = {
     monitoring.drift_report: "drift_gaps",
     monitoring.drift_by_month: "monthly_drift_gaps",
     monitoring.drift_like_for_like: "observed_drift_gaps",
+    monitoring.category_drift_report: "category_drift_gaps",
+    monitoring.history_drift_report: "history_drift_gaps",
 }
 
 

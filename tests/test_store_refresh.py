@@ -77,13 +77,11 @@ def test_three_deliveries_add_up_to_a_whole_build(spark, odd_dir, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_untouched_applicants_and_credits_reach_no_shuffle(spark, tmp_path):
-    shuffled = []
-    for others in (range(0), range(100, 5_100)):
-        store = RefreshedStore(spark, f"{tmp_path}/{len(others)}")
-        store.merge(delivery(spark, [(n, n) for n in others], [(n, "1") for n in others]), "older")
-        store.merge(first(spark), "january")
-        shuffled.append(shuffled_rows(spark, partial(store.merge, second(spark), "february")))
-    assert 0 < shuffled[0] == shuffled[1]
+    store, untouched = RefreshedStore(spark, str(tmp_path)), range(100, 5_100)
+    store.merge(delivery(spark, [(n, n) for n in untouched], [(n, "1") for n in untouched]), "older")
+    store.merge(first(spark), "january")
+    assert 0 < shuffled_rows(spark, partial(store.merge, second(spark), "february")) < 50
+    assert rates(store)[:4] == AFTER_BOTH
 
 
 def test_a_store_without_totals_cannot_be_refreshed(spark, tmp_path):

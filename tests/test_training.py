@@ -6,21 +6,26 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from loanloom.model import Model, ModelError, Node
+from loanloom.model import Manifest, Model, ModelError, Node
 from loanloom.operators import training
 from loanloom.operators.boosting import Boosting, export_trees, fit_classifier, fit_model
 from loanloom.operators.evaluation import separation
 from loanloom.operators.scoring import Scorer
 from loanloom.operators.splitting import with_split
+from loanloom.plans import retraining
+from loanloom.plans.calibration import calibrate_model
 from loanloom.plans.retraining import retrain_if_drifted
 from loanloom.plans.scoring import score_applicants
 from loanloom.plans.training import audit_predictions, describe_model, train_model
 from loanloom.plans.training_table import save_vocabulary
 from loanloom.queries import training as queries
+from loanloom.queries.evaluation import probability_calibration
 from loanloom.queries.history import request_history_lookup
-from loanloom.queries.inputs import new_store_folder
+from loanloom.queries.inputs import accepted_requests, new_store_folder, new_training_folder
+from loanloom.queries.preparation import category_vocabulary, design_matrix
 from loanloom.queries.sql import load_sql
 from loanloom.schema import LABELLED_APPLICATIONS, NUMERICS
+from loanloom.sources import model_store
 from loanloom.sources.model_store import load_manifest, load_model, load_training_run, save_model
 from loanloom.sources.prediction_log import append_to_log
 from loanloom.sources.training_folder import read_training_table
@@ -83,11 +88,11 @@ def test_a_model_that_would_be_too_large_is_refused():
 
 @pytest.mark.parametrize("part", ["model_manifest", "model_trees", "model_metrics"])
 def test_an_incomplete_or_half_replaced_folder_is_refused(spark, model_dir, tmp_path, part):
-    shutil.copytree(model_dir, tmp_path / "mixed", ignore=shutil.ignore_patterns(f"{part}.parquet"))
+    shutil.copytree(f"{model_dir}/saves/1", tmp_path / "mixed", ignore=shutil.ignore_patterns(f"{part}.parquet"))
     with pytest.raises(ModelError, match=part):
         describe_model(spark, f"{tmp_path}/mixed")
     save_model(spark, *load_training_run(spark, model_dir), f"{tmp_path}/newer")
-    shutil.copytree(tmp_path / "newer" / f"{part}.parquet", tmp_path / "mixed" / f"{part}.parquet")
+    shutil.copytree(tmp_path / "newer/saves/1" / f"{part}.parquet", tmp_path / "mixed" / f"{part}.parquet")
     with pytest.raises(ModelError, match="belong"):
         describe_model(spark, f"{tmp_path}/mixed")
 
@@ -109,7 +114,7 @@ def test_a_history_model_is_applied_to_applicants_only_with_a_store(spark, mediu
     with pytest.raises(ModelError, match="store_dir"):
         score_applicants(spark, medium_dir, folder, f"{tmp_path}/scores")
     with pytest.raises(ModelError, match="store_dir"):
-        retrain_if_drifted(spark, table_dir, f"{medium_dir}/prediction_log.parquet", folder, f"{tmp_path}/out")
+        retrain_if_drifted(spark, medium_dir, table_dir, f"{tmp_path}/log", folder, f"{tmp_path}/out")
 
 
 def test_a_saved_vocabulary_fixes_the_features(spark, small_dir, table_dir, tmp_path):
@@ -140,20 +145,114 @@ def test_a_fold_leaks_into_neither_its_medians_nor_its_vocabulary(spark, monkeyp
     "logged, min_gain, expected", [(5, 0.0, (False, False)), (40, 0.9, (True, False)), (40, 0.0, (True, True))]
 )
 def test_only_drift_and_a_better_model_replace_the_deployed_one(
-    spark, table_dir, model_dir, tmp_path, logged, min_gain, expected
+    spark, medium_dir, table_dir, model_dir, tmp_path, logged, min_gain, expected
 ):
     trained, metrics = load_training_run(spark, model_dir)
     coin_toss = Model(replace(trained.manifest, version="old"), ((Node(None, None, None, None, 0.0, 1.0),),))
     save_model(spark, coin_toss, metrics, f"{tmp_path}/model")
     append_to_log(log_of(spark, [body()] * logged), f"{tmp_path}/log")
     folders = (f"{tmp_path}/{name}" for name in ("log", "model", "out"))
-    record = retrain_if_drifted(spark, table_dir, *folders, min_gain=min_gain, settings=FEW_TREES).first()
+    record = retrain_if_drifted(spark, medium_dir, table_dir, *folders, min_gain=min_gain, settings=FEW_TREES).first()
     serving = load_model(spark, f"{tmp_path}/model")
     assert (record.retrained, record.replaced) == expected
     assert serving.trees == (trained if record.replaced else coin_toss).trees
     assert serving.manifest.version == record.serving_version
 
 
+def folder_of_applications(spark, folder, rows) -> str:
+    table_of(spark, LABELLED_APPLICATIONS, rows).write.parquet(f"{folder}/application_train.parquet")
+    return str(folder)
+
+
+def risky_below(version: str, feature: str, threshold: float) -> Model:
+    leaves = Node(None, None, None, None, 1.0, 1.0), Node(None, None, None, None, -1.0, 1.0)
+    manifest = Manifest(version, {"ext_source_1": 0.5, "ext_source_2": 0.5}, {})
+    return Model(manifest, ((Node(feature, threshold, 1, 2, None, 2.0), *leaves),))
+
+
+@pytest.mark.parametrize("fill_with_medians, serving", [(False, "new"), (True, "old")])
+def test_models_are_compared_with_the_fill_that_serves(
+    spark, model_dir, tmp_path, monkeypatch, fill_with_medians, serving
+):
+    # Only defaulters lack the first score, so the new model is perfect on zeros and blind on medians.
+    sound = [{"sk_id_curr": n, "target": 0, "ext_source_1": 0.5, "ext_source_2": 0.5} for n in range(100)]
+    defaulters = [{"sk_id_curr": n, "target": 1, "ext_source_2": n % 2 / 2} for n in range(100, 200)]
+    input_dir = folder_of_applications(spark, tmp_path / "input", sound + defaulters)
+    _, metrics = load_training_run(spark, model_dir)
+    save_model(spark, risky_below("old", "EXT_SOURCE_2", 0.1), metrics, f"{tmp_path}/model")
+    save_model(spark, risky_below("new", "EXT_SOURCE_1", 0.1), metrics, f"{tmp_path}/out/candidate")
+    monkeypatch.setattr(retraining, "train_model", lambda *_, **__: metrics)
+    append_to_log(log_of(spark, [body()] * 40), f"{tmp_path}/log")
+    folders = new_training_folder(spark, input_dir), *(f"{tmp_path}/{name}" for name in ("log", "model", "out"))
+    retrain_if_drifted(spark, input_dir, *folders, fill_with_medians=fill_with_medians)
+    assert load_manifest(spark, f"{tmp_path}/model").version == serving
+
+
+def test_a_promotion_that_stops_halfway_leaves_the_earlier_model(spark, model_dir, tmp_path, monkeypatch):
+    earlier, metrics = load_training_run(spark, model_dir)
+    newer, as_table = risky_below("new", "EXT_SOURCE_1", 0.1), model_store.small_table
+    save_model(spark, earlier, metrics, str(tmp_path))
+
+    def fail_after_the_trees(session, rows, ddl):
+        if ddl != model_store.TREES.ddl:
+            raise OSError("power cut")
+        return as_table(session, rows, ddl)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(model_store, "small_table", fail_after_the_trees)
+        save_model(spark, newer, metrics, str(tmp_path))
+    assert load_training_run(spark, str(tmp_path)) == (earlier, metrics)
+    save_model(spark, newer, metrics, str(tmp_path))
+    assert (load_model(spark, str(tmp_path)), load_model(spark, f"{tmp_path}/saves/1")) == (newer, earlier)
+
+
+def test_thousands_of_levels_are_encoded_and_fitted(spark, tmp_path):
+    rows = [{"sk_id_curr": n, "target": n % 2, "name_education_type": f"school {n}"} for n in range(5_000)]
+    rows = [row | {"flag_own_car": "YN"[row["target"]]} for row in rows]
+    input_dir = folder_of_applications(spark, tmp_path, [row | dict.fromkeys(NUMERICS, 0.0) for row in rows])
+    place = dict(category_vocabulary(spark, input_dir).select("category_level", "feature_position").collect())
+    ones = F.array_compact(F.transform("features", lambda value, position: F.when(value == 1, position)))
+    encoded = dict(design_matrix(spark, input_dir).select("sk_id_curr", ones).collect())
+    assert encoded == {n: [12, place["YN"[n % 2]], 15, place[f"school {n}"]] for n in range(5_000)}
+    metrics = queries.model_training(spark, input_dir, Boosting(trees=2, feature_sample=1.0)).first()
+    assert (len(metrics.feature_names), metrics.auc) == (5_016, 1.0)
+
+
+def test_calibration_matches_the_default_rate_or_leaves_the_model_as_it_is(spark, medium_dir, tmp_path):
+    mean = probability_calibration(spark, medium_dir).agg(F.avg("calibrated_probability")).first()[0]
+    assert mean == pytest.approx(run_sql("SELECT avg(target) FROM application_train", medium_dir)[0][0].as_py())
+    save_model(spark, risky_below("stale", "EXT_SOURCE_1", 0.1), None, f"{tmp_path}/calibrated")
+    one_class = folder_of_applications(spark, tmp_path, [{"sk_id_curr": n, "target": 0} for n in range(5)])
+    calibrate_model(spark, one_class, medium_dir, f"{tmp_path}/calibrated")
+    assert load_model(spark, f"{tmp_path}/calibrated") == load_model(spark, medium_dir)
+
+
+def test_drift_in_the_stored_log_leads_to_a_fair_comparison(spark, medium_dir):
+    record = queries.drift_triggered_retraining(spark, medium_dir, FEW_TREES).first()
+    assert record.flagged_features and record.retrained and record.n_val == 400
+    assert record.replaced == (record.candidate_auc > record.deployed_auc)
+    assert record.serving_version == (record.candidate_version if record.replaced else record.deployed_version)
+
+
+@pytest.mark.slow
+def test_five_full_folds_are_accurate(spark, large_dir):
+    folds = queries.cross_validation(spark, large_dir, Boosting(partitions=2)).collect()
+    assert [(row.fold, row.n_train, row.n_val) for row in folds] == [(fold, 16_000, 4_000) for fold in range(1, 6)]
+    assert 0.72 < sum(row.auc for row in folds) / 5 < 0.85 and len({row.auc for row in folds}) == 5
+
+
+def test_a_whole_run_answers_with_the_model_that_it_trained(spark, large_dir):
+    answers = queries.build_train_score_run(spark, large_dir, Boosting(trees=20))
+    joined = answers.join(accepted_requests(spark, large_dir), "request_id", "full").toPandas()
+    outside_scores = joined.ext_source_1 + joined.ext_source_2 + joined.ext_source_3
+    assert len(joined) == answers.count() == outside_scores.count()
+    assert joined.probability_of_default.corr(outside_scores) < -0.5
+    assert (joined.risk_score - (300 + (1 - joined.probability_of_default) * 550)).between(-1.03, 0.03).all()
+    assert all(len({reason["feature"] for reason in reasons}) == 5 for reasons in joined.top_reasons)
+    (version,) = set(joined.model_version)
+    assert abs((date.fromisoformat(version) - date.today()).days) <= 1
+
+
 def test_queries_report_the_latest_training_run(spark, small_dir):
     for trees in (1, 3):
         metrics = queries.model_training(spark, small_dir, Boosting(trees=trees)).first()
@@ -185,3 +284,7 @@ def test_the_full_models_are_accurate_on_held_out_rows(spark, large_dir):
         for condition in ("> 0.25", "< 0.05")
     )
     assert late > punctual
+
+    evaluated = queries.history_model_evaluation(spark, large_dir).where("split_name = 'validation'")
+    served, blind = evaluated.first(), separation(evaluated, "no_history_probability").first()
+    assert round(served.auc, 4) == with_history.auc and served.auc > blind.auc
