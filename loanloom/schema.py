@@ -114,3 +114,4 @@ PREDICTION_LOG = Table(
     "prediction_log",
     {"log_id": "bigint", "logged_at": "timestamp", "features_json": "string", PROBABILITY: "double"},
 )
+OUTCOMES = Table("log_outcomes", {"log_id": "bigint", LABEL: "int"})

@@ -10,13 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.schema import PREDICTION_LOG
-from loanloom.sources.storage import publish, read_parts
+from loanloom.sources.storage import list_names, publish, read_parts
 
 
 def append_to_log(entries: DataFrame, log_dir: str, run_id: str | None = None) -> bool:
     """Append one run's entries, creating the log if need be. A ``run_id`` is appended only once."""
-    rows = entries.select(*PREDICTION_LOG.columns, F.lit("request").alias("origin"))
-    return publish(rows, log_dir, f"run-{run_id or uuid.uuid4().hex}")
+    return publish(_as_logged(entries), log_dir, f"run-{run_id or uuid.uuid4().hex}")
+
+
+def append_once(entries: DataFrame, log_dir: str, run_id: str | None = None) -> None:
+    """Append a run unless the log has it already. Fails if its ``run_id`` was used for other entries.
+
+    A run is stored under a fingerprint of its entries. Without an id, that fingerprint is its id.
+    """
+    hashes = F.xxhash64(*PREDICTION_LOG.columns).cast("decimal(38, 0)")
+    content = "rows-{}-sum-{}".format(*entries.agg(F.count("*"), F.sum(hashes)).first())
+    run_dir = f"{log_dir}/run-{run_id or content}"
+    if any(name != content and not name.startswith("_") for name in list_names(entries.sparkSession, run_dir)):
+        raise ValueError(f"run {run_id} is already logged with other requests or probabilities")
+    publish(_as_logged(entries), run_dir, content)
+
+
+def _as_logged(entries: DataFrame) -> DataFrame:
+    return entries.select(*PREDICTION_LOG.columns, F.lit("request").alias("origin"))
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
