@@ -7,7 +7,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
 from loanloom.llm.texts import run_starts
 
@@ -64,11 +63,6 @@ def split_by(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[places[0]]), places
 
 
-def dealt(blocks: DataFrame, tasks: int, *order: str) -> DataFrame:
-    """Bring the blocks of each shard together, for ``shard_rows`` to read."""
-    return blocks.repartition(tasks, "shard").sortWithinPartitions("shard", *order)
-
-
-def shard_rows(batches: Iterator[pa.RecordBatch], *more_keys: str) -> Iterator[tuple]:
-    """A task's rows as dictionaries, streamed in groups by shard and any further keys."""
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard", *more_keys))
+def grouped_rows(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    """A task's sorted rows as dictionaries, streamed in groups."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))

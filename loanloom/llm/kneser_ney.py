@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
-from loanloom.llm.count_shards import ID_BITS, ID_MASK, dealt, pack, shard_rows, split_by, summed, unpack
+from loanloom.llm.count_shards import ID_BITS, ID_MASK, grouped_rows, pack, split_by, summed, unpack
 from loanloom.llm.documents import heaviest, task_count
 from loanloom.llm.texts import Spans, TextBlock, bound_batches, mix, offsets_of, run_starts, whole_text
 from loanloom.sources.storage import Stage, materialize, workspace
@@ -29,9 +29,11 @@ Batches = Iterator[pa.RecordBatch]
 # The ids of any word outside the vocabulary, and of the mark before and after a text.
 _UNKNOWN, _BORDER = 0, 1
 
+_MIN_SHARDS = 48
 _MAX_SHARD_WORDS = 2**20
 _BLOCKS = "shard long, block binary"
 _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
+_PLACE = ("shard", "lane", "kind")
 
 # For counts of 0, 1, 2 and more, where too few n-grams were seen to estimate the discounts.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -68,7 +70,8 @@ def fit_kneser_ney(trusted: DataFrame, max_words: int = 500_000) -> KneserNeyMod
             return rows.mapInArrow(lambda batches: step(batches, _Vocabulary(*vocabulary.value)), _BLOCKS)
 
         def totals(rows: DataFrame) -> DataFrame:
-            return dealt(rows, layout.n_shards).mapInArrow(_sum_shards, f"{_BLOCKS}, seen array<long>")
+            dealt = rows.repartition(layout.n_shards, "shard").sortWithinPartitions("shard")
+            return dealt.mapInArrow(_sum_shards, f"{_BLOCKS}, seen array<long>")
 
         trigrams = materialize(totals(blocks(texts, _count_trigrams)))
         bigrams = stage(totals(blocks(trigrams, _count_continuations)))
@@ -88,19 +91,24 @@ def perplexities(texts: DataFrame, model: KneserNeyModel, waves: int = 3) -> Dat
 
     An unknown word gets an equal part of the unknown word's probability. Each batch's trigrams are counted, sent to
     their shards and joined to the counts there. The shards are visited in ``waves``, each of which reads the texts
-    again, so that only that part of the shuffle is on disk at a time.
+    again, so that only that part of the shuffle is on disk at a time. A model with fewer shards than the session
+    has tasks is copied into lanes, among which the texts are divided.
     """
     spark, vocabulary = texts.sparkSession, model.vocabulary
     bound_batches(spark)
     texts = texts.select("key", whole_text().alias("text"))
     score = partial(_score_shards, unigrams=model.unigrams, discounts=model.discounts, n_unknown=model.n_unknown_words)
+    lanes = max(1, task_count(spark) // model.n_shards)
+    counts = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     with workspace(spark) as stage:
         sums = []
         for wave in range(waves):
             ask = partial(_ask, vocabulary=vocabulary, wave=wave, waves=waves)
-            questions = texts.mapInArrow(ask, f"{_BLOCKS}, keys binary").withColumn("kind", F.lit(_QUESTIONS))
-            both = union_all([questions, model.counts.where(F.col("shard") % waves == wave)])
-            answers = dealt(both, model.n_shards, "kind").mapInArrow(score, "key long, log double, n double")
+            questions = texts.mapInArrow(ask, f"{_BLOCKS}, keys binary")
+            questions = questions.withColumns({"kind": F.lit(_QUESTIONS), "lane": F.spark_partition_id() % lanes})
+            both = union_all([questions, counts.where(F.col("shard") % waves == wave)])
+            dealt = both.repartition(model.n_shards * lanes, "shard", "lane").sortWithinPartitions(*_PLACE)
+            answers = dealt.mapInArrow(score, "key long, log double, n double")
             sums.append(stage(answers.groupBy("key").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))))
         return materialize(union_all(sums).groupBy("key").agg(F.exp(-F.sum("log") / F.sum("n")).alias("perplexity")))
 
@@ -124,7 +132,7 @@ def _fit_vocabulary(stage: Stage, texts: DataFrame, max_words: int) -> tuple[tup
     known = known.sort_by([("n", "descending"), ("word", "ascending")])
     words, counts = known["word"].to_numpy(), known["n"].to_numpy()
     counts = np.maximum(np.concatenate([[n_words - counts.sum(), texts.count()], counts]), 1)
-    shard_words = min(_MAX_SHARD_WORDS, math.ceil(counts.sum() / task_count(texts.sparkSession)))
+    shard_words = min(_MAX_SHARD_WORDS, math.ceil(counts.sum() / _MIN_SHARDS))
     return (words, counts, shard_words), n_different - len(words)
 
 
@@ -188,7 +196,7 @@ def _copy_to_parts(batches: Batches, vocabulary: _Vocabulary) -> Batches:
 
 
 def _sum_shards(batches: Batches) -> Batches:
-    for shard, rows in shard_rows(batches):
+    for shard, rows in grouped_rows(batches, "shard"):
         keys, counts = summed(row["block"] for row in rows)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "block": pack(keys, counts), "seen": _seen(counts)}])
 
@@ -264,7 +272,7 @@ def _joined(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, absent: fl
 def _score_shards(batches: Batches, unigrams: Broadcast, discounts: dict, n_unknown: int) -> Batches:
     """Load a shard's counts, which come first, and stream its questions past them."""
     orders, loaded = {}, None
-    for (shard, kind), rows in shard_rows(batches, "kind"):
+    for (shard, _, kind), rows in grouped_rows(batches, *_PLACE):
         if shard != loaded:
             orders, loaded = {}, shard
         if kind != _QUESTIONS:

@@ -9,6 +9,7 @@ from loanloom.llm.kneser_ney import fit_kneser_ney
 from loanloom.llm.perplexity_filter import filter_by_perplexity
 from loanloom.llm.queries import perplexity_verdicts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_rows, with_clashes
+from tests.support import session_settings
 
 
 class PlainModel:
@@ -57,7 +58,7 @@ def zipf_texts(seed: int, count: int, longest: int = 120) -> list[str]:
     return [" ".join(draw.choices(words, weights, k=draw.randint(longest // 4, longest))) for _ in range(count)]
 
 
-def test_perplexities_and_limits_equal_the_textbook_model(spark, as_if_large):
+def test_perplexities_and_limits_equal_the_textbook_model(spark):
     trusted = [*zipf_texts(1, 300), *[" ".join(prose(9, 100))] * 2, *ODD_TEXTS]
     texts = [*trusted[:20], *zipf_texts(2, 80), *zipf_texts(3, 1, 100_000), trusted[0].upper(), *ODD_TEXTS]
     plain = PlainModel(trusted)
@@ -66,7 +67,8 @@ def test_perplexities_and_limits_equal_the_textbook_model(spark, as_if_large):
     )
     documents = documents_of(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 3 > 0, "en"))
     model = fit_kneser_ney(documents_of(spark, trusted))
-    found = by_id(filter_by_perplexity(with_clashes(documents, "perplexity", "step", "kept"), model))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(2 * model.n_shards)}):
+        found = by_id(filter_by_perplexity(with_clashes(documents, "perplexity", "step", "kept"), model))
     assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(list(map(plain.perplexity, texts)))
     for lang in ("en", None):
         scored = [row for row in found.values() if row.lang == lang and row.perplexity]
