@@ -8,10 +8,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.frames import union_all
 from loanloom.llm.documents import attach, one_row_per_id
 from loanloom.llm.expressions import prefix_length, reach, turn
-from loanloom.llm.texts import whole_text
 from loanloom.operators.lookup import sieve
 from loanloom.session import preferring
 from loanloom.sources.storage import Stage, materialize, workspace
@@ -21,6 +19,7 @@ _LINE = ["doc_id", "line_no"]
 # Words are counted in 2^20 hash slots, so the table of their rarities has a fixed size of 1 MB.
 _SLOT_BITS = 20
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_FLAT_LISTS = "spark.sql.parquet.writeLegacyFormat"
 
 # Each word flips one of 256 bits. Two lines differ in at least as many words as bits (Sandes et al. 2020).
 _PARITIES = [f"parity_{quarter}" for quarter in range(4)]
@@ -39,7 +38,7 @@ def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     names above are replaced, and all others pass through.
     """
     documents = one_row_per_id(documents)
-    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
+    texts = documents.select("doc_id", "text").dropna()
     with workspace(documents.sparkSession) as stage:
         originals, copies = _originals_and_copies(stage, _lines(texts), percent)
         removed = copies.union(_later_matches(stage, _promising_entries(stage, originals, percent), texts, percent))
@@ -94,15 +93,14 @@ def _token_sets(lines: DataFrame) -> DataFrame:
         }
     )
     places = (F.col("borders")[number] for number in range(len(borders)))
-    quarters = [F.slice("tokens", low + 1, high - low - 1) for low, high in pairwise(places)]
-    parities = (F.aggregate(quarter, F.lit(0).cast("long"), flip) for quarter in quarters)
-    return bordered.select(
+    quarters = (F.slice("tokens", low + 1, high - low - 1) for low, high in pairwise(places))
+    return bordered.withColumns(dict(zip(_PARITIES, quarters, strict=True))).select(
         *_LINE,
         F.xxhash64("hashes").alias("digest"),
         F.xxhash64(F.lit(1), "hashes").alias("check"),
         (F.size("hashes") - len(_QUARTER_BORDERS)).alias("size"),
-        *(parity.alias(name) for parity, name in zip(parities, _PARITIES, strict=True)),
-        F.concat(*quarters).alias("tokens"),
+        *(F.aggregate(name, F.lit(0).cast("long"), flip).alias(name) for name in _PARITIES),
+        F.concat(*_PARITIES).alias("tokens"),
     )
 
 
@@ -124,24 +122,29 @@ def _cell(token: Column) -> Column:
     return F.shiftrightunsigned(token, 32 - (_SLOT_BITS - 3))
 
 
-def _prefix(commonness: Column, percent: int) -> Column:
-    """The rarest of a line's tokens. Each is sorted by a number whose top byte is that of its slot."""
+def _with_prefix(sets: DataFrame, percent: int) -> DataFrame:
+    """Add the rarest of each line's tokens. Each is sorted by a number whose top byte is that of its slot."""
+    commonness = _commonness(sets)
 
-    def ranked(token: Column) -> Column:
-        return F.call_function("shiftleft", commonness[_cell(token)], F.shiftleft(token, 3)) + token
+    def rank(token: Column) -> Column:
+        shifted = F.call_function("shiftleft", commonness[_cell(token)], F.shiftleft(token, 3))
+        # Numbers that are known not to be null are sorted without boxing.
+        return F.coalesce(shifted + token, F.lit(0))
 
-    rarest = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_length(F.col("size"), percent))
-    return F.transform(rarest, lambda rank: F.hash(rank))
+    ranked = sets.withColumn("ranks", F.sort_array(F.transform("tokens", rank)))
+    rarest = F.slice("ranks", 1, prefix_length(F.size("ranks"), percent))
+    return ranked.withColumn("prefix", F.transform(rarest, lambda rare: F.hash(rare)))
 
 
 def _originals_and_copies(store: Stage, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The size, parities and prefix of the first line with each word set, and the places of the other lines."""
     with workspace(lines.sparkSession) as stage:
-        sets = stage(_token_sets(lines)).where("size > 0")
+        with preferring(lines.sparkSession, _FLAT_LISTS, "true"):
+            sets = stage(_token_sets(lines)).where("size > 0")
         repeated = stage(sets.groupBy("digest", "check").agg(*_first_and_count()).where("n > 1"))
         members = sieve(sets, repeated, "digest").join(repeated, ["digest", "check"])
         copies = store(members.where(F.col("first") != F.struct(*_LINE)).select(*_LINE))
-        profiles = sets.select(*_LINE, "size", *_PARITIES, _prefix(_commonness(sets), percent).alias("prefix"))
+        profiles = _with_prefix(sets, percent).select(*_LINE, "size", *_PARITIES, "prefix")
         # An anti-join would be planned before the projection, and shuffle every token.
         marked = profiles.join(copies.withColumn("is_copy", F.lit(True)), _LINE, "left")
         return store(marked.where(F.col("is_copy").isNull()).drop("is_copy")), copies
@@ -182,9 +185,9 @@ def _promising_entries(stage: Stage, profiles: DataFrame, percent: int) -> DataF
     def with_partner(some: DataFrame, among: DataFrame) -> DataFrame:
         return some.alias("one").join(among.alias("other"), partners, "left_semi")
 
-    # These few are needed twice, and a shuffle lets Spark compute them once.
-    late = with_partner(late, early).repartition(*_LINE)
-    return stage(union_all([with_partner(early, early), late, with_partner(early, late)]).distinct())
+    found = stage(with_partner(early, early).union(with_partner(late, early)))
+    late = found.where("reach < size")
+    return stage(found.union(with_partner(sieve(early, late, "token"), late)).distinct())
 
 
 def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
