@@ -142,3 +142,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_quality_rules(read_documents(spark, data_dir))
     return judged.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the span of each turn and its loss mask."""
+    return format_conversations(read(spark, data_dir, "conversations"))
+
+
+REPORTS = (
+    near_duplicate_classes,
+    deduplicated_lines,
+    repeated_substrings,
+    benchmark_contamination,
+    predicted_languages,
+    perplexity_verdicts,
+    quality_verdicts,
+    page_verdicts,
+    formatted_conversations,
+    token_round_trip,
+)
