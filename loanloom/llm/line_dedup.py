@@ -18,6 +18,7 @@ _LINE = ["doc_id", "line_no"]
 
 # Words are counted in 2^20 hash slots, so the table of their rarities has a fixed size of 1 MB.
 _SLOT_BITS = 20
+_PAGES = 64
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _FLAT_LISTS = "spark.sql.parquet.writeLegacyFormat"
 
@@ -113,9 +114,15 @@ def _commonness(sets: DataFrame) -> Column:
     slot = (_cell(token) * 8 + token.bitwiseAND(7)).alias("slot")
     slots = sets.select(F.explode("tokens").alias("token")).groupBy(slot)
     byte = F.expr("shiftleft(floor(2 * log2(count)), 56 - 8 * (slot & 7))")
+    cells = slots.count().groupBy(F.shiftright("slot", 3).alias("cell")).agg(F.bit_or(byte).alias("bytes"))
+    # A few pages of text take far less memory to fetch than a row for each cell.
+    pages = cells.groupBy(F.col("cell") % _PAGES).agg(F.to_json(F.collect_list(F.array("cell", "bytes"))))
+    table = [0] * (2**_SLOT_BITS // 8)
     with preferring(sets.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS)):
-        cells = dict(slots.count().groupBy(F.shiftright("slot", 3)).agg(F.bit_or(byte)).collect())
-    return F.from_json(F.lit(json.dumps([cells.get(cell, 0) for cell in range(2**_SLOT_BITS // 8)])), "array<bigint>")
+        for _, page in pages.collect():
+            for cell, content in json.loads(page):
+                table[cell] = content
+    return F.from_json(F.lit(json.dumps(table)), "array<bigint>")
 
 
 def _cell(token: Column) -> Column:
