@@ -1,6 +1,7 @@
 """From raw documents to token ids: language filter, line and document dedup, decontamination and BPE.
 
-Each stage takes what the one before it kept. All but the last return the columns that they were given.
+Each stage takes what the one before it kept. All but the last return the columns that they were given, extra
+ones included, and an empty table stays empty. Texts are taken whole, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,32 +23,43 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that no language explains as well as all others together."""
+    """Drop the documents without a letter, and those that no language explains as well as all others together.
+
+    The languages are learned from the rows that have a ``lang``; if none has, no document is accepted. Null and
+    empty texts go. Each row is judged on its own, so repeated rows stay repeated.
+    """
     identified = identify_language(_shielded(docs), fit_language_profiles(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.where(accepted).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that resemble earlier ones, and drop the documents that this leaves without a word."""
+    """Take out lines that resemble earlier ones, and drop the documents that this leaves without a word.
+
+    Null and empty texts, and rows without an id, stay as they are. Rows that share an id become one.
+    """
     cleaned = deduplicate_lines(_shielded(docs)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts, and rows without an id, stay. Rows that share an id become one.
+    """
     return drop_near_duplicates(_shielded(docs)).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark. Null and empty texts and repeats stay."""
     scanned = find_benchmark_passages(_shielded(docs), read(spark, sf_dir, "benchmark"))
     return scanned.where(~F.col("contaminated")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text. A null text has none."""
+    """Each row's token ids, and whether they decode to its text. A null or empty text has none."""
     codec = default_codec(spark)
     return codec.decode(codec.encode(docs)).select(
         "doc_id",
