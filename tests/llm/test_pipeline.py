@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from loanloom.frames import small_table
 from loanloom.sources.storage import materialize
@@ -35,6 +38,23 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     assert len(tokens) == 2 and all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, None]),
+        ("near_dedup", [1, 2, 3, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("bpe", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeats(spark, tmp_path, name, staying):
+    docs = documents_of(spark, [None, "", *["same words"] * 4], [1, 2, 3, 3, 4, None])
+    docs = docs.withColumns({gap: F.when(F.col("doc_id") == 4, F.col(gap)) for gap in ("lang", "source", "n_chars")})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder_with_benchmark(spark, tmp_path))
+    assert sorted((row.doc_id for row in result.collect()), key=str) == staying
+
+
 def test_a_run_on_no_documents_gives_no_tokens(spark, tmp_path):
     documents_of(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, folder_with_benchmark(spark, tmp_path)).collect() == []
