@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str) -> list[DataFrame]:
 
     Files are split among tasks unless a field spans lines, which takes a scan of the raw lines to rule out.
     """
-    with cached(_survey(spark, path)) as files:
+    with cached(_inspect_files(spark, path)) as files:
         unclosed = F.min(F.when(F.col("ends_inside"), F.col("file")))
         layouts = files.groupBy("header").agg(F.bool_or("spans_lines"), unclosed).collect()
         tables = []
@@ -56,7 +56,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def _survey(spark: SparkSession, path: str) -> DataFrame:
+def _inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Per ``file`` that is not blank: its ``header``'s hash, and whether it ``spans_lines`` or ``ends_inside`` a field.
 
     Read from outside or inside a quoted field, a line ends always Inside, always Outside, Swapped, or unchanged.

@@ -234,9 +234,8 @@ def test_drift_in_the_stored_log_leads_to_a_fair_comparison(spark, medium_dir):
     assert record.serving_version == (record.candidate_version if record.replaced else record.deployed_version)
 
 
-@pytest.mark.slow
-def test_five_full_folds_are_accurate(spark, large_dir):
-    folds = queries.cross_validation(spark, large_dir, Boosting(partitions=2)).collect()
+def test_five_fitted_folds_are_accurate(spark, large_dir):
+    folds = queries.cross_validation(spark, large_dir, Boosting(trees=60, partitions=2)).collect()
     assert [(row.fold, row.n_train, row.n_val) for row in folds] == [(fold, 16_000, 4_000) for fold in range(1, 6)]
     assert 0.72 < sum(row.auc for row in folds) / 5 < 0.85 and len({row.auc for row in folds}) == 5
 
