@@ -28,6 +28,7 @@ from loanloom.llm.texts import (
     offsets_of,
     run_starts,
     struct_of,
+    whole_groups,
     whole_text,
 )
 from loanloom.operators.lookup import sieve
@@ -152,7 +153,7 @@ def _compare(pieces: DataFrame, window: int) -> DataFrame:
     """Repeated spans, with a null ``piece``, and the windows of split anchors that are not repeats so far."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shards in _whole_shards(batches):
+        for shards in whole_groups(batches, "shard"):
             yield from _findings(shards.sort_by([("doc_id", "ascending"), ("start", "ascending")]), window)
 
     dealt = pieces.select("shard", "is_split", "doc_id", "start", "piece")
@@ -160,17 +161,6 @@ def _compare(pieces: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(compare, "doc_id bigint, start int, end int, piece binary")
 
 
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by shard anew, so that none ends inside a shard."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        if last := run_starts(rows["shard"].to_numpy())[-1]:
-            yield rows.slice(0, last)
-        held = [rows.slice(last)]
-    yield from held
-
-
 def _findings(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     block = TextBlock(pieces["piece"])
     n_windows = np.diff(block.offsets) - window + 1
@@ -203,12 +193,16 @@ def _findings(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
 
 
 def _collections(rows: np.ndarray, shards: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Pack whole shards into collections that fit a CPU's cache. Like lengths go together and finish together."""
-    _, shard_of = np.unique(shards, return_inverse=True)
-    sizes, longest = np.bincount(shard_of, lengths), np.zeros(shard_of.max() + 1, np.int64)
+    """Pack whole shards into collections that fit a CPU's cache. Like lengths go together and finish together.
+
+    A shard with just one distinct piece has nothing to compare it with.
+    """
+    _, shard_of, n_pieces = np.unique(shards, return_inverse=True, return_counts=True)
+    sizes, longest = np.bincount(shard_of, lengths) * (n_pieces > 1), np.zeros(len(n_pieces), np.int64)
     np.maximum.at(longest, shard_of, lengths)
-    order = np.argsort(longest)
-    collection_of = (np.cumsum(sizes[order]) // _COLLECTION_BYTES)[np.argsort(order)][shard_of]
+    order, compared = np.argsort(longest), n_pieces[shard_of] > 1
+    rows, collection_of = rows[compared], np.cumsum(sizes[order]) // _COLLECTION_BYTES
+    collection_of = collection_of[np.argsort(order)][shard_of[compared]]
     return [rows[collection_of == number] for number in np.unique(collection_of)]
 
 

@@ -75,6 +75,17 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by a key anew, so that none ends inside a group. Groups must be bounded."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        if last := run_starts(rows[key].to_numpy())[-1]:
+            yield rows.slice(0, last)
+        held = [rows.slice(last)]
+    yield from held
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover. Spans that touch are joined."""
     starts, ends = np.sort(starts), np.sort(ends)
