@@ -1,106 +1,98 @@
 """Groups of near-duplicate documents: banded HyperMinHash, an estimate, an exact check, and connected components."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import connected_components
 from loanloom.llm.documents import one_row_per_id
-from loanloom.llm.expressions import prefix_length, reach, turn
+from loanloom.llm.expressions import prefix_length, reach
 from loanloom.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, shingle_sets, sketch
-from loanloom.llm.texts import TextBlock, batch_function, lists_of, offsets_of, struct_of, whole_text
+from loanloom.llm.texts import (
+    TextBlock,
+    batch_function,
+    lists_of,
+    offsets_of,
+    run_starts,
+    struct_of,
+    whole_groups,
+    whole_text,
+)
 from loanloom.operators.lookup import sieve
 from loanloom.sources.storage import Stage, materialize, workspace
 
 # A pair is checked in full unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
+# A document takes the room of one more in a tile for every so many shingles.
+_SHINGLES_PER_PLACE = 256
+
 _SKETCH = "struct<size: bigint, digest: binary, registers: binary>"
 
 
 @dataclass(frozen=True)
-class Similarity:
+class Search:
     """Texts are linked if the Jaccard similarity of their sets of word shingles is at least ``percent``.
 
-    Words are split at ASCII white space, with A to Z lower-cased. The methods work on Arrow batches.
+    Words are split at ASCII white space, with A to Z lower-cased, and shingles are compared by 64-bit hashes.
+    The other two settings only divide the work. A band that more than ``crowd`` documents share is mostly
+    boilerplate, so those documents meet by their rarest shingles instead, which misses no pair. A task compares
+    about ``tile`` short documents at a time, or fewer long ones.
     """
 
     shingle_words: int = 5
     percent: int = 75
+    crowd: int = 32
+    tile: int = 2048
 
-    def sketches(self, texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, self.shingle_words)
-        return struct_of(
-            size=pa.array([len(one) for one in sets], pa.int64()),
-            digest=pa.array([xxhash.xxh3_128_digest(one) for one in sets]),
-            registers=pa.array([row.tobytes() for row in sketch(sets)]),
-        )
-
-    def shingles(self, texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, self.shingle_words)
-        return lists_of(offsets_of([len(one) for one in sets]), np.concatenate(sets).view(np.int64))
 
-    def are_plausible(self, pairs: pa.StructArray) -> pa.Array:
-        one, size, other, other_size = pairs.flatten()
-        estimate, used = estimate_jaccard(_registers(one), _registers(other), size.to_numpy(), other_size.to_numpy())
-        wanted = self.percent / 100
-        return pa.array(estimate >= wanted - _STANDARD_ERRORS * np.sqrt(wanted * (1 - wanted) / used) - 1 / used)
-
-    def are_linked(self, pairs: pa.StructArray) -> pa.Array:
-        @lru_cache(maxsize=2)
-        def full_set(text: bytes) -> set:
-            words = text.lower().split()
-            return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words)))), strict=False))
-
-        def is_linked(one: set, other: set) -> bool:
-            shared = len(one & other)
-            return 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
-        sides = (map(full_set, side.cast(pa.binary()).to_pylist()) for side in pairs.flatten())
-        return pa.array(list(map(is_linked, *sides)), pa.bool_())
-
-
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity(), crowd: int = 32) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, the smallest id that links reach as ``component_id``, and ``kept``.
 
-    Documents with equal sets are reduced to one. Those that share a band of their sketches are candidates; a pair
-    is dropped if its estimate is hopeless, and else checked on the full sets. A band that more than ``crowd``
-    documents share is mostly boilerplate. Its documents meet by their rarest shingles instead, which misses no pair.
+    Documents with equal sets are reduced to one. Those that share a band of their sketches are candidates. A pair
+    is skipped if it is connected already or its estimate is hopeless, and else checked on the full sets.
 
     A null or empty text has no shingles and no links. Rows that share an id are one document, with the greatest of
     their texts. A row without an id is kept, with no links and a null component. Other columns are ignored.
     """
-    return _groups(one_row_per_id(documents.select("doc_id", "text")), similarity, crowd)
+    return _groups(one_row_per_id(documents.select("doc_id", "text")), search)
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), crowd: int = 32) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns."""
     documents = one_row_per_id(documents)
-    return documents.join(_groups(documents, similarity, crowd).where(~F.col("kept")), "doc_id", "left_anti")
+    return documents.join(_groups(documents, search).where(~F.col("kept")), "doc_id", "left_anti")
+
 
+def _groups(documents: DataFrame, search: Search) -> DataFrame:
+    def sketch_all(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(batch, search.shingle_words)
+        return struct_of(
+            size=pa.array([len(one) for one in sets], pa.int64()),
+            digest=pa.array([xxhash.xxh3_128_digest(one) for one in sets]),
+            registers=pa.array([row.tobytes() for row in sketch(sets)]),
+        )
 
-def _groups(documents: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
-    spark, texts = documents.sparkSession, documents.select("doc_id", whole_text().alias("text"))
-    sketches = batch_function(spark, _SKETCH, lambda: similarity.sketches)
+    spark, texts = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sketches = batch_function(spark, _SKETCH, lambda: sketch_all)
     with workspace(spark) as stage:
         sketched = stage(texts.select("doc_id", sketches("text").alias("sketch")).select("doc_id", "sketch.*"))
         comparable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
         copies = sketched.where(comparable).groupBy("digest", "size", "registers")
         originals = stage(copies.agg(F.min("doc_id").alias("doc_id")))
 
-        banded = _shared_buckets(stage, _bands(originals))
+        banded = stage(_shared_buckets(stage, _bands(originals), search))
         candidates = stage(sieve(texts, banded, "doc_id").join(banded, "doc_id", "left_semi"))
-        members, crowded = banded.where(F.col("n_members") <= crowd), banded.where(F.col("n_members") > crowd)
-        if not crowded.isEmpty():
-            rarest = _rarest_shingles(stage, candidates.join(crowded, "doc_id", "left_semi"), similarity)
-            members = members.unionByName(_shared_buckets(stage, rarest))
-        components = _link_in_turns(stage, members, originals, candidates, similarity)
+        is_crowded = F.col("n_members") > search.crowd
+        rarest = _rarest_shingles(stage, candidates.join(banded.where(is_crowded), "doc_id", "left_semi"), search)
+        met_again = _shared_buckets(stage, rarest, search).where("in_reach")
+        components = _link(stage, banded.where(~is_crowded).unionByName(met_again), candidates, search)
 
         classes = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
         component = F.when(comparable, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
@@ -114,13 +106,9 @@ def _groups(documents: DataFrame, similarity: Similarity, crowd: int) -> DataFra
         )
 
 
-def _registers(packed: pa.Array) -> np.ndarray:
-    return TextBlock(packed).data.view(np.uint16).reshape(-1, BUCKETS)
-
-
 def _bands(sketches: DataFrame) -> DataFrame:
     def keys_of(packed: pa.Array) -> pa.Array:
-        keys = band_keys(_registers(packed))
+        keys = band_keys(TextBlock(packed).data.view(np.uint16).reshape(-1, BUCKETS))
         return lists_of(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     keys = batch_function(sketches.sparkSession, "array<bigint>", lambda: keys_of)("registers")
@@ -128,62 +116,100 @@ def _bands(sketches: DataFrame) -> DataFrame:
     return banded.select(F.explode("keys").alias("bucket"), "doc_id", "size", F.lit(0).alias("position"))
 
 
-def _rarest_shingles(stage: Stage, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_shingles(stage: Stage, texts: DataFrame, search: Search) -> DataFrame:
     """The prefix of each set in the order of rarity, without the shingles that no other of these texts has."""
-    shingles = batch_function(texts.sparkSession, "array<bigint>", lambda: similarity.shingles)("text")
-    sets = stage(texts.select("doc_id", shingles.alias("set")).withColumn("size", F.size("set").cast("long")))
-    entries = sets.select(F.explode("set").alias("bucket"), "doc_id", "size")
+
+    def listed(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(batch, search.shingle_words)
+        return lists_of(offsets_of([len(one) for one in sets]), np.concatenate(sets).view(np.int64))
+
+    shingles = batch_function(texts.sparkSession, "array<bigint>", lambda: listed)("text")
+    stored = stage(texts.select("doc_id", shingles.alias("set")).withColumn("size", F.size("set").cast("long")))
+    entries = stored.select(F.explode("set").alias("bucket"), "doc_id", "size")
     shared = stage(entries.groupBy("bucket").count().where("count > 1"))
     from_the_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
     ranked = entries.join(shared, "bucket").withColumn("position", F.col("size") - from_the_end)
-    return stage(ranked.where(F.col("position") < prefix_length(F.col("size"), similarity.percent)).drop("count"))
-
-
-def _shared_buckets(stage: Stage, entries: DataFrame) -> DataFrame:
-    """The entries of buckets that have several, each with its turn. The smallest set goes first, alone."""
-    facts = entries.groupBy("bucket").agg(F.count("*").alias("n_members"), F.min_by("doc_id", "size").alias("leader"))
-    joined = entries.join(stage(facts.where("n_members > 1")), "bucket")
-    own_turn = F.when(F.col("doc_id") == F.col("leader"), 0).otherwise(turn(F.col("n_members"), "doc_id"))
-    return stage(joined.withColumn("turn", own_turn).drop("leader"))
-
-
-def _link_in_turns(
-    stage: Stage, members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The components of all links. Pairs that earlier turns have connected are never formed."""
-    members = members.withColumn("reach", reach(F.col("size"), F.col("position"), similarity.percent))
-    members = members.withColumn("component", F.col("doc_id"))
-    components = members.select(F.col("doc_id").alias("node"), "component").where(F.lit(False))
-    for number in range(1 + (members.agg(F.max("turn")).first()[0] or 0)):
-        pairs = _open_pairs(stage, members.where(F.col("turn") >= number), number)
-        plausible = _where_pair(pairs, sketches.select("doc_id", "registers", "size"), similarity.are_plausible)
-        links = stage(_where_pair(plausible.select("other", "one"), texts, similarity.are_linked))
-        if links.count():
-            components = connected_components(components.union(links), stage)
-            placed = members.drop("component").join(components.toDF("doc_id", "component"), "doc_id", "left")
-            placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-            members = stage(placed.where(F.col("turn") > number))
-    return components
-
-
-def _open_pairs(stage: Stage, members: DataFrame, number: int) -> DataFrame:
-    """Pair the members whose turn it is with those of other components in their buckets, if their sizes allow."""
-    parts = members.groupBy("bucket", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    # Before the first turn, each member is a component of its own.
-    parts = stage(parts) if number else members.select(parts.columns)
-    acting = members.where(F.col("turn") == number).select("bucket", F.struct("*").alias("own"))
-    fits = (F.col("own.size") <= F.col("reach")) & (F.col("size") <= F.col("own.reach"))
-    others = acting.join(parts, "bucket").where(fits & (F.col("own.component") != F.col("component")))
-    met = others.select("bucket", "component", "own").join(members, ["bucket", "component"]).where(fits)
-    ends = "own.doc_id", "doc_id"
-    return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
-
-
-def _where_pair(pairs: DataFrame, facts: DataFrame, test: Callable[[pa.StructArray], pa.Array]) -> DataFrame:
-    """The pairs that pass a batch ``test`` of the facts about one document followed by those about the other."""
-    joined, names = pairs, []
-    for side in pairs.columns:
-        own = [f"{side}_{name}" for name in facts.columns[1:]]
-        joined, names = joined.join(facts.toDF(side, *own), side), names + own
-    passes = batch_function(pairs.sparkSession, "boolean", lambda: test)(F.struct(*names))
-    return joined.where(passes).select(*pairs.columns)
+    return stage(ranked.where(F.col("position") < prefix_length(F.col("size"), search.percent)).drop("count"))
+
+
+def _shared_buckets(stage: Stage, entries: DataFrame, search: Search) -> DataFrame:
+    """The entries of buckets that have several, each with the bucket's smallest set as its ``leader``."""
+    smallest = F.min(F.struct("size", "doc_id")).alias("smallest")
+    facts = stage(entries.groupBy("bucket").agg(F.count("*").alias("n_members"), smallest).where("n_members > 1"))
+    in_reach = F.col("smallest.size") <= reach(F.col("size"), F.col("position"), search.percent)
+    leader = F.col("smallest.doc_id").alias("leader")
+    return entries.join(facts, "bucket").select(leader, "doc_id", "size", "n_members", in_reach.alias("in_reach"))
+
+
+def _link(stage: Stage, entries: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """The components of all links within groups. A group joins the buckets of one leader, so a text travels rarely.
+
+    A large group is cut into tiles that each hold the leader, which connects nearly all of a group of near copies.
+    Only the documents that this leaves outside the group's largest component then meet the other tiles.
+    """
+    weight = F.least(1 + F.col("size") / _SHINGLES_PER_PLACE, F.lit(search.tile / 4)) / search.tile
+    members = stage(entries.select("leader", "doc_id", weight.alias("weight")).distinct())
+    groups = stage(members.groupBy("leader").agg(F.ceil(F.sum("weight")).alias("n_tiles")))
+    tiles = F.when(F.col("doc_id") == F.col("leader"), _all_of("n_tiles")).otherwise(F.array(_one_of("n_tiles")))
+    dealt = members.join(groups, "leader").withColumns({"tiles": tiles, "component": F.col("doc_id")})
+    components = connected_components(stage(_links_in_tiles(dealt, texts, search)), stage)
+
+    large = groups.where("n_tiles > 1")
+    if large.count() == 0:
+        return components
+    placed = members.join(large, "leader").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = stage(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    parts = placed.groupBy("leader", "component").agg(F.sum("weight").alias("weight")).groupBy("leader")
+    n_loose = F.ceil(F.sum("weight") - F.max("weight")).alias("n_loose")
+    unsettled = stage(parts.agg(F.max_by("component", "weight").alias("largest"), n_loose).where("n_loose > 0"))
+    if unsettled.count() == 0:
+        return components
+    as_host = F.transform(_all_of("n_loose"), lambda loose: loose * F.col("n_tiles") + _one_of("n_tiles"))
+    as_guest = F.transform(_all_of("n_tiles"), lambda tile: _one_of("n_loose") * F.col("n_tiles") + tile)
+    tiles = F.when(F.col("component") == F.col("largest"), as_host).otherwise(F.array_union(as_host, as_guest))
+    links = stage(_links_in_tiles(placed.join(unsettled, "leader").withColumn("tiles", tiles), texts, search))
+    return connected_components(components.union(links), stage)
+
+
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+
+
+def _links_in_tiles(dealt: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Send each document to its ``tiles``. Returns at most one link between components for each of those rows."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            sets, before = shingle_sets(batch["text"], search.shingle_words), batch["component"].to_numpy()
+            registers, after = sketch(sets), before.copy()
+            for first, end in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]):
+                _merge_components(after[first:end], sets[first:end], registers[first:end], search.percent)
+            yield pa.record_batch([before[before != after], after[before != after]], ["node", "component"])
+
+    visits = dealt.withColumn("tile", F.explode("tiles")).join(texts, "doc_id")
+    visits = visits.select(F.xxhash64("leader", "tile").alias("tile"), "component", "text")
+    return visits.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "node long, component long")
+
+
+def _merge_components(components: np.ndarray, sets: list[np.ndarray], registers: np.ndarray, percent: int) -> None:
+    """Give linked sets the smaller of their components. Each set tries a few earlier ones first, then ever more."""
+    sizes, wanted = np.array([len(one) for one in sets]), percent / 100
+    for row, own in enumerate(sets):
+        waiting, count = np.arange(row), 8
+        while len(waiting := waiting[components[waiting] != components[row]]):
+            others, waiting, count = waiting[:count], waiting[count:], 8 * count
+            estimates, used = estimate_jaccard(registers[[row]], registers[others], sizes[[row]], sizes[others])
+            slack = _STANDARD_ERRORS * np.sqrt(wanted * (1 - wanted) / used) + 1 / used
+            for other in others[estimates >= wanted - slack]:
+                low, high = sorted((components[row], components[other]))
+                if low != high and _are_similar(own, sets[other], percent):
+                    components[components == high] = low
+
+
+def _are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+    return 100 * shared >= percent * (len(one) + len(other) - shared)

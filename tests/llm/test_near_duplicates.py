@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loanloom.llm import hyperminhash
-from loanloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from loanloom.llm.near_duplicates import Search, drop_near_duplicates, near_duplicate_groups
 from loanloom.llm.queries import near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, smallest_reachable, stored_texts, with_clashes
 
@@ -30,7 +30,8 @@ def test_the_report_equals_brute_force(spark, small_dir):
     assert set(map(tuple, near_duplicate_classes(spark, small_dir).collect())) == brute_force(stored_texts(small_dir))
 
 
-def test_crowds_chains_borders_and_odd_texts_equal_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("search", [Search(), Search(tile=16)], ids=["whole groups", "tiled groups"])
+def test_crowds_chains_borders_and_odd_texts_equal_brute_force(spark, as_if_large, search):
     page, notice, chain, long = prose(1, 120), prose(2, 16), prose(3, 300), prose(4, 150_000)
     word_lists = [
         *(edited(page, seed, 1 + seed % 4) for seed in range(150)),
@@ -47,7 +48,7 @@ def test_crowds_chains_borders_and_odd_texts_equal_brute_force(spark, as_if_larg
         ["é"],
     ]
     texts = [*map(" ".join, word_lists), *ODD_TEXTS]
-    found = near_duplicate_groups(with_clashes(documents_of(spark, texts), "size", "digest", "kept"))
+    found = near_duplicate_groups(with_clashes(documents_of(spark, texts), "size", "digest", "kept"), search)
     assert set(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)))
 
 
