@@ -5,9 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How many times more members of a group act as partners in each turn than in the one before.
-TURN_GROWTH = 64
-
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -26,13 +23,3 @@ def reach(size: Column, position: Column, percent: int) -> Column:
 def prefix_length(size: Column, percent: int) -> Column:
     """How many of a sorted set's first elements must hold one of any set that is ``percent`` similar."""
     return (F.floor(size.cast("long") * (100 - percent) / 100) + 1).cast("int")
-
-
-def turn(group_size: Column, *member: Column | str) -> Column:
-    """A turn from 1 on for a member of a group, drawn by hash: about 64 have the first, 4,096 the second, ...
-
-    Comparing a group with its members turn by turn, and leaving out what is settled, is exact. Yet in a large
-    group of near copies nearly everything is settled early, so the work stays linear.
-    """
-    place = F.floor(F.shiftrightunsigned(F.xxhash64(*member), 11) / 2**53 * group_size) + 1
-    return F.greatest(F.ceil(F.log(float(TURN_GROWTH), place)), F.lit(1)).cast("int")

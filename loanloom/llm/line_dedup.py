@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.documents import attach, one_row_per_id
-from loanloom.llm.expressions import prefix_length, reach, turn
+from loanloom.llm.expressions import prefix_length, reach
 from loanloom.operators.lookup import sieve
 from loanloom.session import preferring
 from loanloom.sources.storage import Stage, materialize, workspace
@@ -26,6 +26,9 @@ _FLAT_LISTS = "spark.sql.parquet.writeLegacyFormat"
 _PARITIES = [f"parity_{quarter}" for quarter in range(4)]
 _QUARTER_BORDERS = [-(2**62), 0, 2**62]
 
+# How many times more lines of a token act as partners in each turn than in the one before.
+_TURN_GROWTH = 64
+
 
 def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Take out of ``text`` each line whose word set is at least ``percent`` similar to that of an earlier line.
@@ -200,7 +203,7 @@ def _promising_entries(stage: Stage, profiles: DataFrame, percent: int) -> DataF
 def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The lines that have an earlier match. A token's first line acts first, and a matched line stops looking."""
     lists = stage(entries.groupBy("token").agg(*_first_and_count()))
-    own_turn = F.when(F.col("first") == F.struct(*_LINE), 0).otherwise(turn(F.col("n"), *_LINE))
+    own_turn = F.when(F.col("first") == F.struct(*_LINE), 0).otherwise(_turn(F.col("n")))
     acting = stage(entries.join(lists, "token").withColumn("turn", own_turn).drop("n", "first"))
     lines = stage(_lines(sieve(texts, entries, "doc_id")).join(entries, _LINE, "left_semi"))
 
@@ -213,6 +216,16 @@ def _later_matches(stage: Stage, entries: DataFrame, texts: DataFrame, percent:
     return matched
 
 
+def _turn(group_size: Column) -> Column:
+    """A turn from 1 on for a line of a group, drawn by hash: about 64 have the first, 4,096 the second.
+
+    Comparing a group with its members turn by turn, and leaving out what is settled, is exact. Yet in a large
+    group of near copies nearly everything is settled early, so the work stays linear.
+    """
+    place = F.floor(F.shiftrightunsigned(F.xxhash64(*_LINE), 11) / 2**53 * group_size) + 1
+    return F.greatest(F.ceil(F.log(float(_TURN_GROWTH), place)), F.lit(1)).cast("int")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The lines ``one`` whose words, as strings, are similar enough to those of an ``other``."""
     earlier, both_sizes = [f"earlier_{name}" for name in _LINE], F.col("one.size").cast("long") + F.col("other.size")
