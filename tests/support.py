@@ -100,7 +100,9 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     first_stage = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
+    # In a long session, Spark soon forgets the stages that it skipped.
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    stages = filter(is_known, range(first_stage, context.dagScheduler().nextStageId()))
     return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 

@@ -282,7 +282,7 @@ def test_the_full_models_are_accurate_on_held_out_rows(spark, large_dir):
         answers.where(f"installments_late_rate {condition}").agg(F.avg("probability_of_default")).first()[0]
         for condition in ("> 0.25", "< 0.05")
     )
-    assert late > punctual
+    assert late > punctual and 0.15 < answers.agg(F.avg("probability_of_default")).first()[0] < 0.60
 
     evaluated = queries.history_model_evaluation(spark, large_dir).where("split_name = 'validation'")
     served, blind = evaluated.first(), separation(evaluated, "no_history_probability").first()
