@@ -5,22 +5,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 
 from loanloom.llm.texts import run_starts
 
-# Up to three word ids make one 64-bit key.
-ID_BITS = 21
-ID_MASK = 2**ID_BITS - 1
-
 _ENTRIES_BEFORE_SUMMING = 2**21
 
 
-def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    """Keys and as many numbers per column. Each byte position of each word id and column is compressed on its own."""
-    fields = [keys >> 2 * ID_BITS, keys >> ID_BITS & ID_MASK, keys & ID_MASK, *columns]
-    fields = [field.astype(np.min_scalar_type(field.max(initial=0))) for field in fields]
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of as many numbers, none negative. Each byte position of each column is compressed on its own."""
+    fields = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in columns]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [bytes([len(fields), *(field.itemsize for field in fields)])]
     for field in fields:
@@ -30,24 +26,45 @@ def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
-    """The keys, then the columns."""
     widths = list(block[1 : 1 + block[0]])
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(block[1 + block[0] :]), np.uint8)
     fields = np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1])
-    high, middle, low, *columns = (field.T.copy().view(f"<u{len(field)}").ravel().astype(np.int64) for field in fields)
-    return [high << 2 * ID_BITS | middle << ID_BITS | low, *columns]
+    return [field.T.copy().view(f"<u{len(field)}").ravel().astype(np.int64) for field in fields]
+
+
+def _sort_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """A number per row that sorts and ties as the row does. Values too wide to share one are replaced by ranks."""
+
+    def bits(values: np.ndarray) -> int:
+        return int(values.max(initial=0)).bit_length()
+
+    keys = columns[0]
+    for column in columns[1:]:
+        if bits(keys) + bits(column) > 63:
+            keys, column = (pd.factorize(values, sort=True)[0] for values in (keys, column))
+        keys = keys << bits(column) | column
+    return keys
+
+
+def tallied(ids: list[np.ndarray], *rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place that holds each distinct row, in sorted order, and how many do. ``rising`` are its last columns."""
+    keys = _sort_keys(ids)
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(*(column[order] for column in (keys, *rising)))
+    return order[starts], np.diff(starts, append=len(order))
 
 
-def summed(blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of some blocks of counts, with their total counts."""
+def summed(blocks: Iterable[bytes]) -> list[np.ndarray]:
+    """The sorted distinct n-grams of at least one block of ids and counts, with their total counts."""
 
-    def total(tables: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*tables, strict=True))
+    def total(tables: list) -> list[np.ndarray]:
+        *ids, counts = map(np.concatenate, zip(*tables, strict=True))
+        keys = _sort_keys(ids)
         order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
-        return keys[order[starts]], np.add.reduceat(counts[order], starts)
+        return [*(column[order[starts]] for column in ids), np.add.reduceat(counts[order], starts)]
 
-    tables, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    tables, waiting = [], 0
     for block in blocks:
         tables.append(unpack(block))
         waiting += len(tables[-1][0])

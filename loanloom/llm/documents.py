@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.frames import unused_name
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import Stage, materialize, workspace
 
 _BANDS_PER_DOUBLING = 16
 
@@ -43,6 +43,22 @@ def attach(documents: DataFrame, findings: DataFrame, key: str = "doc_id") -> Da
     return documents.drop(*(name for name in findings.columns if name != key)).join(findings, key, "left")
 
 
+def look_up(stage: Stage, parcels: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Replace each parcel's array of ``wanted`` keys by the rows of ``table`` that were ``found`` under them.
+
+    Instead of its key, a found row has that key's ``place`` in the array. A parcel stands for a batch of texts and
+    wants a key once, so a common key costs one row per batch.
+    """
+    with workspace(parcels.sparkSession) as draft:
+        numbered = draft(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+        wanted = numbered.select("parcel", F.posexplode("wanted").alias("place", key))
+        # Arrays are far larger in memory than their files suggest, so neither join may broadcast.
+        matches, row = wanted.join(table.hint("merge"), key), F.struct("place", *table.drop(key).columns)
+        found = draft(matches.groupBy("parcel").agg(F.collect_list(row).alias("found")))
+        joined = numbered.drop("wanted").join(found.hint("merge"), "parcel", "left")
+        return stage(joined.withColumn("found", F.coalesce("found", F.array())).drop("parcel"))
+
+
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct expression, which is evaluated once. They replace columns of the same name."""
     holder = unused_name(rows)

@@ -3,25 +3,29 @@
 Above the unigrams, every count behind P(w | u, v) belongs to an n-gram whose last context word is v. So the counts
 are sharded by v, and a trigram is scored in one place. Each word owns a stretch of the shards in proportion to its
 frequency: a common v is split by u, and its bigrams, at most one per word of the vocabulary, are copied to each part.
+
+Only the common words are broadcast. A trigram with any other word waits in its batch's parcel, until a join with the
+table of rare words has named its ids. The rare words share one stretch of the shards.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.frames import union_all
-from loanloom.llm.count_shards import ID_BITS, ID_MASK, grouped_rows, pack, split_by, summed, unpack
-from loanloom.llm.documents import heaviest, task_count
-from loanloom.llm.texts import Spans, TextBlock, bound_batches, mix, offsets_of, run_starts, whole_text
+from loanloom.llm.count_shards import grouped_rows, pack, split_by, summed, tallied, unpack
+from loanloom.llm.documents import heaviest, look_up, task_count
+from loanloom.llm.texts import Spans, TextBlock, bound_batches, lists_of, mix, offsets_of, run_starts, whole_text
 from loanloom.sources.storage import Stage, materialize, workspace
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,6 +33,9 @@ Batches = Iterator[pa.RecordBatch]
 # The ids of any word outside the vocabulary, and of the mark before and after a text.
 _UNKNOWN, _BORDER = 0, 1
 
+# Rare words are numbered side by side in so many interleaved series.
+_ID_SERIES = 2**12
+
 _MIN_SHARDS = 48
 _MAX_SHARD_WORDS = 2**20
 _BLOCKS = "shard long, block binary"
@@ -41,29 +48,32 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``counts`` holds the blocks of all shards. What is broadcast has one entry per word of the vocabulary."""
+    """``counts`` holds the blocks of all shards. What is broadcast has one entry per common word.
+
+    ``rare_words`` has the rest of the vocabulary, if any: the hash ``word``, its ``id`` and its ``unigram`` count.
+    """
 
     counts: DataFrame
     n_shards: int
     vocabulary: Broadcast
     unigrams: Broadcast
+    rare_words: DataFrame | None
     discounts: dict[int, np.ndarray]
     n_unknown_words: int
 
 
-def fit_kneser_ney(trusted: DataFrame, max_words: int = 500_000) -> KneserNeyModel:
+def fit_kneser_ney(trusted: DataFrame, broadcast_words: int = 500_000) -> KneserNeyModel:
     """Count every trigram of every trusted ``text``. None is pruned.
 
-    Words are split at ASCII white space, with A to Z lower-cased. The vocabulary holds at most ``max_words`` of the
-    most frequent words that occur at least twice; the others share the counts of one unknown word.
+    Words are split at ASCII white space, with A to Z lower-cased. The vocabulary holds every word that occurs at least
+    twice; those that occur once are what the unknown word is learned from. Up to ``broadcast_words`` of the most
+    frequent are broadcast and the others joined, which changes the cost but no result.
     """
-    if max_words > ID_MASK - 1:
-        raise ValueError(f"the vocabulary can hold at most {ID_MASK - 1} words")
     spark = trusted.sparkSession
     bound_batches(spark)
     with workspace(spark) as stage:
-        texts = stage(trusted.select(whole_text().alias("text")))
-        fitted, n_unknown_words = _fit_vocabulary(stage, texts, max_words)
+        texts = stage(trusted.select(F.lit(0).cast("long").alias("key"), whole_text().alias("text")))
+        fitted, rare_words, n_known_words, n_unknown_words = _fit_vocabulary(stage, texts, broadcast_words)
         vocabulary, layout = spark.sparkContext.broadcast(fitted), _Vocabulary(*fitted)
 
         def blocks(rows: DataFrame, step: Callable) -> DataFrame:
@@ -73,14 +83,17 @@ def fit_kneser_ney(trusted: DataFrame, max_words: int = 500_000) -> KneserNeyMod
             dealt = rows.repartition(layout.n_shards, "shard").sortWithinPartitions("shard")
             return dealt.mapInArrow(_sum_shards, f"{_BLOCKS}, seen array<long>")
 
-        trigrams = materialize(totals(blocks(texts, _count_trigrams)))
+        sources = _trigram_sources(stage, texts, vocabulary, rare_words)
+        trigrams = materialize(totals(union_all(blocks(rows, _count_trigrams) for rows in sources)))
         bigrams = stage(totals(blocks(trigrams, _count_continuations)))
+        unigrams = stage(_count_unigrams(bigrams))
         kinds = {_BIGRAMS: materialize(blocks(bigrams, _copy_to_parts)), _TRIGRAMS: trigrams}
         return KneserNeyModel(
             counts=union_all(rows.select("shard", "block", F.lit(kind).alias("kind")) for kind, rows in kinds.items()),
             n_shards=layout.n_shards,
             vocabulary=vocabulary,
-            unigrams=spark.sparkContext.broadcast(_unigram_probabilities(bigrams, len(layout.counts))),
+            unigrams=spark.sparkContext.broadcast(_Unigrams(unigrams, layout.first_rare, n_known_words + 2)),
+            rare_words=None if rare_words is None else materialize(rare_words.drop("unigram").join(unigrams, "id")),
             discounts={_BIGRAMS: _discounts_of(bigrams), _TRIGRAMS: _discounts_of(trigrams)},
             n_unknown_words=n_unknown_words,
         )
@@ -101,10 +114,10 @@ def perplexities(texts: DataFrame, model: KneserNeyModel, waves: int = 3) -> Dat
     lanes = max(1, task_count(spark) // model.n_shards)
     counts = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     with workspace(spark) as stage:
-        sums = []
+        sources, sums = _trigram_sources(stage, texts, vocabulary, model.rare_words), []
         for wave in range(waves):
             ask = partial(_ask, vocabulary=vocabulary, wave=wave, waves=waves)
-            questions = texts.mapInArrow(ask, f"{_BLOCKS}, keys binary")
+            questions = union_all(rows.mapInArrow(ask, f"{_BLOCKS}, keys binary") for rows in sources)
             questions = questions.withColumns({"kind": F.lit(_QUESTIONS), "lane": F.spark_partition_id() % lanes})
             both = union_all([questions, counts.where(F.col("shard") % waves == wave)])
             dealt = both.repartition(model.n_shards * lanes, "shard", "lane").sortWithinPartitions(*_PLACE)
@@ -119,54 +132,123 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Spans]:
     return block.hashes(words.starts, words.ends).view(np.int64), words
 
 
-def _fit_vocabulary(stage: Stage, texts: DataFrame, max_words: int) -> tuple[tuple, int]:
-    """The arguments of ``_Vocabulary``, and the number of different words left out of it."""
+def _fit_vocabulary(stage: Stage, texts: DataFrame, broadcast_words: int) -> tuple[tuple, DataFrame | None, int, int]:
+    """The arguments of ``_Vocabulary``, the rare words, and how many words occur more than once and just once."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(list(np.unique(_hashed_words(batch["text"])[0], return_counts=True)), ["word", "n"])
 
     counted = stage(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    n_different, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    known = heaviest(counted.where("n > 1"), F.col("n"), max_words).toArrow()
-    known = known.sort_by([("n", "descending"), ("word", "ascending")])
-    words, counts = known["word"].to_numpy(), known["n"].to_numpy()
-    counts = np.maximum(np.concatenate([[n_words - counts.sum(), texts.count()], counts]), 1)
+    n_different, n_single, n_words = counted.agg(
+        F.count("*"), F.count_if(F.col("n") == 1), F.coalesce(F.sum("n"), F.lit(0))
+    ).first()
+    known = counted.where("n > 1")
+    common = heaviest(known, F.col("n"), broadcast_words).toArrow()
+    common = common.sort_by([("n", "descending"), ("word", "ascending")])
+    words, counts = common["word"].to_numpy(), common["n"].to_numpy()
+    n_rare, rare_words = int(n_words - n_single - counts.sum()), None
+    if n_rare:
+        # Words with equal counts are all common or all rare.
+        rare = known.where(F.col("n") < int(counts[-1])) if len(counts) else known
+        series = F.pmod("word", F.lit(_ID_SERIES))
+        place = F.row_number().over(Window.partitionBy(series).orderBy("word")).cast("long") - 1
+        ids = len(words) + 2 + place * _ID_SERIES + series
+        rare_words = stage(rare.select("word", ids.alias("id"), F.lit(0).alias("unigram")))
+    counts = np.append(np.maximum(np.concatenate([[n_single, texts.count()], counts]), 1), n_rare)
     shard_words = min(_MAX_SHARD_WORDS, math.ceil(counts.sum() / _MIN_SHARDS))
-    return (words, counts, shard_words), n_different - len(words)
+    return (words, counts, shard_words), rare_words, n_different - n_single, n_single
+
+
+class _Trigrams(NamedTuple):
+    """Per trigram u v w: the ``ids`` v, u and w, the unigram count of w if rare, and its text's place in ``keys``."""
+
+    ids: list[np.ndarray]
+    rare_unigrams: np.ndarray
+    owners: np.ndarray
+    keys: np.ndarray
 
 
 class _Vocabulary:
-    """Word ids and shards. The key of the trigram u v w holds v, u and w, and that of a bigram v and w."""
+    """Word ids and shards. ``counts`` has an entry per id below ``first_rare``, and then one for all rare words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, shard_words: int):
         self.words, self.counts, self.shard_words = pd.Index(words), counts, shard_words
-        self.stretches = offsets_of(counts)
+        self.first_rare, self.stretches = len(words) + 2, offsets_of(counts)
         self.n_shards = math.ceil(self.stretches[-1] / shard_words)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the trigram that ends at each word or end of text, and the text that it is in."""
+    def _read(self, texts: pa.Array, waiting: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The ids and texts of the trigrams that have to wait, or of the others, and the words that are waited for.
+
+        A trigram ends at each word or end of text. The words waited for are numbered from ``first_rare`` for now.
+        """
         hashes, words = _hashed_words(texts)
-        found = self.words.get_indexer(hashes)
+        found = self.words.get_indexer(hashes) + 2
+        absent = np.flatnonzero(found < 2)
+        places, wanted = pd.factorize(hashes[absent])
+        found[absent] = self.first_rare + places if self.counts[-1] else _UNKNOWN
         ids = np.full(len(found) + len(texts) + 2, _BORDER)
-        ids[np.arange(len(found)) + words.owners + 2] = np.where(found < 0, _UNKNOWN, found + 2)
+        ids[np.arange(len(found)) + words.owners + 2] = found
         last, word = ids[1:-1], ids[2:]
-        keys = last << 2 * ID_BITS | np.where(last == _BORDER, _BORDER, ids[:-2]) << ID_BITS | word
-        has_words = (last != _BORDER) | (word != _BORDER)
-        return keys[has_words], np.repeat(np.arange(len(texts)), words.counts + 1)[has_words]
-
-    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        last, scattered = trigrams >> 2 * ID_BITS, (mix((trigrams >> ID_BITS).view(np.uint64)) >> 1).view(np.int64)
-        return (self.stretches[last] + scattered % self.counts[last]) // self.shard_words
-
-    def parts_of(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard that needs each bigram, and how many do."""
-        first = self.stretches[bigrams >> ID_BITS] // self.shard_words
-        return first, (self.stretches[(bigrams >> ID_BITS) + 1] - 1) // self.shard_words - first + 1
+        first = np.where(last == _BORDER, _BORDER, ids[:-2])
+        waits = np.maximum(np.maximum(first, last), word) >= self.first_rare
+        chosen = np.flatnonzero(((last != _BORDER) | (word != _BORDER)) & (waits == waiting))
+        owners = np.repeat(np.arange(len(texts)), words.counts + 1)
+        return [last[chosen], first[chosen], word[chosen]], owners[chosen], wanted
 
+    def parcels(self, batches: Batches) -> Batches:
+        for batch in batches:
+            ids, owners, wanted = self._read(batch["text"], waiting=True)
+            if len(wanted):
+                keys, wanted = batch["key"].to_numpy().tobytes(), lists_of(offsets_of([len(wanted)]), wanted)
+                yield pa.record_batch({"block": [pack(*ids, owners)], "keys": [keys], "wanted": wanted})
 
-def _as_blocks(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Batches:
-    if rows := [{"shard": shard, "block": pack(keys[own], counts[own])} for shard, own in split_by(shards)]:
+    def trigrams(self, batches: Batches) -> Iterator[_Trigrams]:
+        """Those of texts that need no join, or those of parcels that have been through it."""
+        for batch in batches:
+            if "text" in batch.schema.names:
+                ids, owners, _ = self._read(batch["text"], waiting=False)
+                yield _Trigrams(ids, np.zeros(len(owners), np.uint8), owners, batch["key"].to_numpy())
+            else:
+                yield from map(self._opened, batch["block"], batch["keys"], batch["found"])
+
+    def _opened(self, block: pa.Scalar, keys: pa.Scalar, found: pa.ListScalar) -> _Trigrams:
+        *ids, owners = unpack(block.as_py())
+        places = self.first_rare + found.values.field("place").to_numpy()
+        true_ids = np.arange(ids[-1].max() + 1)
+        true_ids[self.first_rare :], unigrams = _UNKNOWN, np.zeros_like(true_ids)
+        true_ids[places], unigrams[places] = (found.values.field(name).to_numpy() for name in ("id", "unigram"))
+        keys = np.frombuffer(keys.as_py(), np.int64)
+        return _Trigrams([true_ids[column] for column in ids], unigrams[ids[-1]], owners, keys)
+
+    def shards_of(self, last: np.ndarray, first: np.ndarray) -> np.ndarray:
+        stretch = np.minimum(last, self.first_rare)
+        split = np.where(last < self.first_rare, last << 32 ^ first, last)
+        scattered = (mix(split.view(np.uint64)) >> 1).view(np.int64)
+        return (self.stretches[stretch] + scattered % self.counts[stretch]) // self.shard_words
+
+    def parts_of(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard that needs the bigrams after each word, and how many do."""
+        stretch, rare = np.minimum(last, self.first_rare), last >= self.first_rare
+        first = np.where(rare, self.shards_of(last, last), self.stretches[stretch] // self.shard_words)
+        return first, np.where(rare, 1, (self.stretches[stretch + 1] - 1) // self.shard_words - first + 1)
+
+
+def _trigram_sources(
+    stage: Stage, texts: DataFrame, vocabulary: Broadcast, rare_words: DataFrame | None
+) -> list[DataFrame]:
+    """Tables from which ``_Vocabulary.trigrams`` reads every trigram of the texts once."""
+    if rare_words is None:
+        return [texts]
+    parcels = texts.mapInArrow(
+        lambda batches: _Vocabulary(*vocabulary.value).parcels(batches), "block binary, keys binary, wanted array<long>"
+    )
+    return [texts, look_up(stage, parcels, rare_words, "word")]
+
+
+def _as_blocks(shards: np.ndarray, *columns: np.ndarray) -> Batches:
+    rows = [{"shard": shard, "block": pack(*(column[own] for column in columns))} for shard, own in split_by(shards)]
+    if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -175,30 +257,31 @@ def _tables(batches: Batches) -> Iterator[list[np.ndarray]]:
 
 
 def _count_trigrams(batches: Batches, vocabulary: _Vocabulary) -> Batches:
-    for batch in batches:
-        keys, counts = np.unique(vocabulary.trigrams(batch["text"])[0], return_counts=True)
-        yield from _as_blocks(vocabulary.shards_of(keys), keys, counts)
+    for trigrams in vocabulary.trigrams(batches):
+        places, counts = tallied(trigrams.ids)
+        last, first, word = (column[places] for column in trigrams.ids)
+        yield from _as_blocks(vocabulary.shards_of(last, first), last, first, word, counts)
 
 
 def _count_continuations(batches: Batches, vocabulary: _Vocabulary) -> Batches:
     """A bigram counts the different words that were seen before it."""
-    for trigrams, _ in _tables(batches):
-        keys, counts = np.unique(trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK, return_counts=True)
-        yield from _as_blocks(vocabulary.parts_of(keys)[0], keys, counts)
+    for last, _, word, _ in _tables(batches):
+        places, counts = tallied([last, word])
+        yield from _as_blocks(vocabulary.parts_of(last[places])[0], last[places], word[places], counts)
 
 
 def _copy_to_parts(batches: Batches, vocabulary: _Vocabulary) -> Batches:
-    for keys, counts in _tables(batches):
-        first, parts = vocabulary.parts_of(keys)
+    for last, word, counts in _tables(batches):
+        first, parts = vocabulary.parts_of(last)
         for part in range(parts.max()):
             own = parts > part
-            yield from _as_blocks(first[own] + part, keys[own], counts[own])
+            yield from _as_blocks(first[own] + part, last[own], word[own], counts[own])
 
 
 def _sum_shards(batches: Batches) -> Batches:
     for shard, rows in grouped_rows(batches, "shard"):
-        keys, counts = summed(row["block"] for row in rows)
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "block": pack(keys, counts), "seen": _seen(counts)}])
+        table = summed(row["block"] for row in rows)
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "block": pack(*table), "seen": _seen(table[-1])}])
 
 
 def _seen(counts: np.ndarray) -> list[int]:
@@ -219,54 +302,74 @@ def _discounts_of(shards: DataFrame) -> np.ndarray:
     return _discounts(list(shards.agg(*(F.sum(F.col("seen")[times]) for times in range(4))).first()))
 
 
-def _unigram_probabilities(bigrams: DataFrame, n_ids: int) -> np.ndarray:
-    """From the number of different words before each word, interpolated with the uniform distribution."""
+def _count_unigrams(bigrams: DataFrame) -> DataFrame:
+    """The ``unigram`` count of an ``id`` is the number of different words before it."""
 
     def count(batches: Batches) -> Batches:
-        for keys, _ in _tables(batches):
-            yield pa.record_batch(list(np.unique(keys & ID_MASK, return_counts=True)), ["word", "n"])
+        for _, word, _ in _tables(batches):
+            yield pa.record_batch(list(np.unique(word, return_counts=True)), ["id", "n"])
+
+    return bigrams.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("unigram"))
+
+
+class _Unigrams:
+    """The lowest order, interpolated with the uniform distribution. It holds the counts of the common words only."""
 
-    found = bigrams.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_ids, np.int64)
-    counts[found["word"].to_numpy()] = found["n"].to_numpy()
-    taken = _discounts(_seen(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.sum() / n_ids) / counts.sum() if counts.any() else np.full(n_ids, 1 / n_ids)
+    def __init__(self, unigrams: DataFrame, first_rare: int, n_ids: int):
+        common = unigrams.where(F.col("id") < first_rare).toArrow()
+        self.counts = np.zeros(first_rare + 1, np.int64)
+        self.counts[common["id"].to_numpy()] = common["unigram"].to_numpy()
+        times = (F.count_if(F.col("unigram") == times) for times in range(1, 5))
+        total, n_seen, *seen = unigrams.agg(F.sum("unigram"), F.count("*"), *times).first()
+        self.discounts, self.total = _discounts(seen), total or 1
+        taken = self.discounts[1:] @ [seen[0], seen[1], n_seen - seen[0] - seen[1]] if total else 1
+        self.uniform = taken / n_ids
+
+    def probabilities(self, words: np.ndarray, rare_unigrams: np.ndarray) -> np.ndarray:
+        counts = self.counts.take(words, mode="clip") + rare_unigrams
+        return (counts - self.discounts[np.minimum(counts, 3)] + self.uniform) / self.total
 
 
 def _ask(batches: Batches, vocabulary: Broadcast, wave: int, waves: int) -> Batches:
-    """Per batch and shard: the keys of some texts, and a block of trigram, place among those keys, and count."""
+    """Per batch and shard: the keys of some texts, and a block of trigram, rare unigram, place of key, and count."""
     layout = _Vocabulary(*vocabulary.value)
-    for batch in batches:
-        trigrams, owners = layout.trigrams(batch["text"])
-        shards, rows = layout.shards_of(trigrams), []
+    for ids, rare_unigrams, owners, keys in layout.trigrams(batches):
+        shards, rows = layout.shards_of(*ids[:2]), []
         wanted = np.flatnonzero(shards % waves == wave)
-        wanted = wanted[np.argsort(trigrams[wanted], kind="stable")]
-        starts = run_starts(trigrams[wanted], owners[wanted])
-        wanted, counts = wanted[starts], np.diff(starts, append=len(wanted))
+        distinct, counts = tallied([column[wanted] for column in ids], owners[wanted])
+        wanted = wanted[distinct]
         for shard, own in split_by(shards[wanted]):
-            places, present = pd.factorize(owners[wanted[own]], sort=True)
-            block = pack(trigrams[wanted[own]], places, counts[own])
-            rows.append({"shard": shard, "block": block, "keys": batch["key"].to_numpy()[present].tobytes()})
+            asked = wanted[own]
+            places, present = pd.factorize(owners[asked], sort=True)
+            block = pack(*(column[asked] for column in ids), rare_unigrams[asked], places, counts[own])
+            rows.append({"shard": shard, "block": block, "keys": keys[present].tobytes()})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
 class _Order:
-    """One order's counts in one shard."""
+    """One order's sorted counts in one shard, as a trie with a level per id, so that ids may have any width."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        taken, starts = discounts[np.minimum(counts, 3)], run_starts(keys >> ID_BITS)
+    def __init__(self, table: list[np.ndarray], discounts: np.ndarray):
+        *ids, counts = table
+        taken, starts = discounts[np.minimum(counts, 3)], run_starts(*ids[:-1])
         totals = np.add.reduceat(counts, starts)
-        self.own = keys, (counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        self.passed_down = keys[starts] >> ID_BITS, np.add.reduceat(taken, starts) / totals
-
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        return _joined(keys, *self.own, absent=0) + _joined(keys >> ID_BITS, *self.passed_down, absent=1) * lower
-
-
-def _joined(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, absent: float) -> np.ndarray:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], absent)
+        # The last entries are for an n-gram and a context that were never seen.
+        self.own = np.append((counts - taken) / np.repeat(totals, np.diff(starts, append=len(counts))), 0)
+        self.passed_down = np.append(np.add.reduceat(taken, starts) / totals, 1)
+        nodes, roots = pd.factorize(ids[0])
+        self.roots, self.levels = pd.Index(roots), []
+        for column in ids[1:]:
+            places, words = pd.factorize(column)
+            nodes, edges = pd.factorize(nodes * len(words) + places)
+            self.levels.append((pd.Index(words), pd.Index(edges)))
+
+    def interpolate(self, ids: list[np.ndarray], lower: np.ndarray) -> np.ndarray:
+        nodes = self.roots.get_indexer(ids[0])
+        for column, (words, edges) in zip(ids[1:], self.levels, strict=True):
+            places = words.get_indexer(column)
+            contexts, nodes = nodes, edges.get_indexer(np.where(places < 0, -1, nodes * len(words) + places))
+        return self.own[nodes] + self.passed_down[contexts] * lower
 
 
 def _score_shards(batches: Batches, unigrams: Broadcast, discounts: dict, n_unknown: int) -> Batches:
@@ -276,15 +379,14 @@ def _score_shards(batches: Batches, unigrams: Broadcast, discounts: dict, n_unkn
         if shard != loaded:
             orders, loaded = {}, shard
         if kind != _QUESTIONS:
-            orders[kind] = _Order(*summed(row["block"] for row in rows), discounts[kind])
+            orders[kind] = _Order(summed(row["block"] for row in rows), discounts[kind])
             continue
         for row in rows:
-            trigrams, places, counts = unpack(row["block"])
-            words = trigrams & ID_MASK
-            keys = {_BIGRAMS: trigrams >> 2 * ID_BITS << ID_BITS | words, _TRIGRAMS: trigrams}
-            probabilities = unigrams.value[words]
+            last, first, words, rare_unigrams, places, counts = unpack(row["block"])
+            ids = {_BIGRAMS: [last, words], _TRIGRAMS: [last, first, words]}
+            probabilities = unigrams.value.probabilities(words, rare_unigrams)
             for level, order in orders.items():
-                probabilities = order.interpolate(keys[level], probabilities)
+                probabilities = order.interpolate(ids[level], probabilities)
             logs = np.log(probabilities) - (words == _UNKNOWN) * math.log(1 + n_unknown)
             sums = [np.bincount(places, logs * counts), np.bincount(places, counts)]
             yield pa.record_batch([np.frombuffer(row["keys"], np.int64), *sums], ["key", "log", "n"])

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm.kneser_ney import fit_kneser_ney
+from loanloom.llm import kneser_ney
+from loanloom.llm.kneser_ney import fit_kneser_ney, perplexities
 from loanloom.llm.perplexity_filter import filter_by_perplexity
 from loanloom.llm.queries import perplexity_verdicts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_rows, with_clashes
@@ -78,6 +79,28 @@ def test_perplexities_and_limits_equal_the_textbook_model(spark):
     assert not any(row.kept for row in found.values() if row.perplexity is None)
 
 
+def perplexities_of(spark, texts: list[str | None], model) -> list[float | None]:
+    found = dict(perplexities(documents_of(spark, texts).withColumnRenamed("doc_id", "key"), model).collect())
+    return [found.get(number) for number in range(len(texts))]
+
+
+@pytest.mark.parametrize(("broadcast_words", "id_series"), [(0, 4), (20, 2**50)])
+def test_joined_words_and_wide_ids_give_the_textbook_perplexities(spark, monkeypatch, broadcast_words, id_series):
+    monkeypatch.setattr(kneser_ney, "_ID_SERIES", id_series)
+    trusted = [*zipf_texts(1, 300), *[" ".join(prose(9, 100))] * 2, *ODD_TEXTS]
+    texts = [*trusted[-30:], *zipf_texts(2, 80), " ".join(prose(10, 100))]
+    model = fit_kneser_ney(documents_of(spark, trusted).repartition(3), broadcast_words)
+    assert len(model.vocabulary.value[0]) <= broadcast_words
+    assert perplexities_of(spark, texts, model) == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)))
+
+
+def test_more_repeated_words_than_are_broadcast_still_beat_gibberish(spark):
+    # Made-up words: 510,000 that occur twice, and 1,000 that never do.
+    *seen, unseen = (" ".join(f"w{text}x{word}" for word in range(1000)) for text in range(511))
+    familiar, gibberish = perplexities_of(spark, [seen[0], unseen], fit_kneser_ney(documents_of(spark, seen * 2)))
+    assert familiar < 2 and gibberish > 500_000
+
+
 def test_the_report_rejects_mostly_junk(spark, medium_dir):
     found, labels = by_id(perplexity_verdicts(spark, medium_dir)), stored_rows(medium_dir, "labels")
     junk = [found[row["doc_id"]].kept for row in labels if row["quality"] == 0]
