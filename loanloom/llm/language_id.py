@@ -8,42 +8,56 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.documents import heaviest, with_fields
+from loanloom.frames import unused_name
+from loanloom.llm.count_shards import pack, unpack
+from loanloom.llm.documents import attach, heaviest, look_up, with_fields
 from loanloom.llm.texts import (
     Spans,
     TextBlock,
     batch_function,
     binaries_of,
     bound_batches,
+    lists_of,
     offsets_of,
     positions_in,
     struct_of,
     whole_text,
 )
-from loanloom.sources.storage import workspace
+from loanloom.sources.storage import materialize, workspace
 
 UNDETERMINED = "und"
 
 # The length under which whole words are listed beside the n-grams.
 _WHOLE_WORD = 0
 
+_VERDICT = "lang_pred string, score double"
+_PARCEL = """
+    digests array<binary>, totals array<double>, n_words array<long>, wanted array<long>, words string, uses binary
+"""
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``entries`` has ``lang``, n-gram ``length``, the hash ``feature`` and its ``log_frequency`` in the language."""
+    """An entry has ``lang``, n-gram ``length``, the hash ``feature`` and its ``log_frequency`` in the language.
+
+    ``entries`` has those of the common features, and ``rare_entries`` all others, if there are any.
+    """
 
     entries: pa.Table
+    rare_entries: DataFrame | None
+    languages: pa.Array
     longest_gram: int
 
 
 def fit_language_profiles(labelled: DataFrame, longest_gram: int = 4, max_entries: int = 500_000) -> LanguageProfiles:
     """Count the words and character n-grams of every ``text`` by its ``lang``. Rows that lack either add nothing.
 
-    The counts cover all rows, repeated ones each time. The profiles keep at most ``max_entries`` entries, those
-    with the highest relative frequencies, and so have a bounded size for broadcasting.
+    The counts cover all rows, repeated ones each time. No entry is dropped. The features with the highest relative
+    frequency in any language are broadcast, up to ``max_entries`` entries, and the others are joined. That bound
+    changes the cost but no result.
     """
     spark = labelled.sparkSession
     bound_batches(spark)
@@ -57,9 +71,17 @@ def fit_language_profiles(labelled: DataFrame, longest_gram: int = 4, max_entrie
         counts = stage(features.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")))
         totals = stage(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
         share = F.col("n") / F.col("total")
-        kept = heaviest(counts.join(totals, ["lang", "length"]), share, max_entries)
-        entries = kept.select("lang", "length", "feature", F.log(share).alias("log_frequency")).toArrow()
-    return LanguageProfiles(entries, longest_gram)
+        entry = ("lang", "length", "feature", F.log(share).alias("log_frequency"))
+        weight = F.max(share).over(Window.partitionBy("feature")).alias("weight")
+        entries = stage(counts.join(F.broadcast(totals), ["lang", "length"]).select(*entry, weight))
+        common = heaviest(entries, F.col("weight"), max_entries).toArrow()
+        rare = entries.where(F.col("weight") < pc.min(common["weight"]).as_py()) if len(common) else entries
+        return LanguageProfiles(
+            entries=common.drop_columns("weight"),
+            rare_entries=None if rare.isEmpty() else materialize(rare.drop("weight")),
+            languages=pc.unique(totals.toArrow()["lang"]).sort(),
+            longest_gram=longest_gram,
+        )
 
 
 def identify_language(documents: DataFrame, profiles: LanguageProfiles, unseen_frequency: float = 1e-7) -> DataFrame:
@@ -73,13 +95,25 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles, unseen_f
     Rows are judged on their own, so repeated rows stay repeated. Columns with those two names are replaced.
     """
     spark = documents.sparkSession
-    entries, longest_gram = spark.sparkContext.broadcast(profiles.entries), profiles.longest_gram
-    identify = batch_function(
-        spark,
-        "struct<lang_pred: string, score: double>",
-        lambda: _Identifier(entries.value, longest_gram, unseen_frequency),
-    )
-    return with_fields(documents, identify(whole_text()), "lang_pred", "score")
+    bound_batches(spark)
+    common = spark.sparkContext.broadcast((profiles.entries, profiles.languages, profiles.longest_gram))
+
+    def identifier() -> _Identifier:
+        return _Identifier(*common.value, unseen_frequency)
+
+    if profiles.rare_entries is None:
+        identify = batch_function(spark, f"struct<{_VERDICT}>", identifier)
+        return with_fields(documents, identify(whole_text()), "lang_pred", "score")
+
+    # Rows need not have an id, so a verdict finds its rows again by a digest of their text.
+    key, digest = unused_name(documents), F.unhex(F.sha2(whole_text(), 256))
+    texts = documents.select(digest.alias("digest"), whole_text().alias("text"))
+    with workspace(spark) as stage:
+        parcels = texts.mapInArrow(lambda batches: map(identifier().begin, batches), _PARCEL)
+        parcels = look_up(stage, parcels, profiles.rare_entries.withColumn("key", F.col("feature")), "key")
+        verdicts = parcels.mapInArrow(lambda batches: identifier().finish(batches), f"digest binary, {_VERDICT}")
+        verdicts = materialize(verdicts.dropDuplicates(["digest"]))
+    return attach(documents.withColumn(key, digest), verdicts.withColumnRenamed("digest", key), key).drop(key)
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, Spans]:
@@ -129,41 +163,106 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Ite
 
 
 class _Identifier:
-    """Scores a batch. An entry is kept as its gain over an unseen feature, so absent entries take no room."""
+    """Scores a batch. An entry is kept as its gain over an unseen feature, so absent entries take no room.
+
+    If there are rare entries, ``begin`` scores the common words, and ``finish`` the others after the join.
+    """
 
-    def __init__(self, entries: pa.Table, longest_gram: int, unseen_frequency: float):
-        entries = entries.sort_by("feature")
-        self.languages = pc.unique(entries["lang"]).sort()
-        self.backoff = []
-        for length in (_WHOLE_WORD, *range(longest_gram, 0, -1)):
+    def __init__(self, entries: pa.Table, languages: pa.Array, longest_gram: int, unseen_frequency: float):
+        self.languages, self.unseen_frequency = languages, unseen_frequency
+        self.lengths = (_WHOLE_WORD, *range(longest_gram, 0, -1))
+        self.common = self._indexed(entries)
+
+    def _indexed(self, entries: pa.Table) -> dict[int, tuple]:
+        entries, by_length = entries.sort_by("feature"), {}
+        for length in self.lengths:
             own = entries.filter(pc.equal(entries["length"], length))
             features, counts = np.unique(own["feature"].to_numpy(), return_counts=True)
             languages = pc.index_in(own["lang"], self.languages).to_numpy()
-            gains = np.maximum(own["log_frequency"].to_numpy() - np.log(unseen_frequency), 0)
-            self.backoff.append((length, pd.Index(features), offsets_of(counts), languages, gains))
+            gains = np.maximum(own["log_frequency"].to_numpy() - np.log(self.unseen_frequency), 0)
+            by_length[length] = pd.Index(features), offsets_of(counts), languages, gains
+        return by_length
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not len(self.languages):
             return struct_of(lang_pred=pa.array([UNDETERMINED] * len(texts)), score=np.zeros(len(texts)))
         words, spans = _words(texts)
+        scores = self._word_scores(words.dictionary, self.common)
+        totals = _totals(scores, spans.owners, words.indices.to_numpy(), len(texts))
+        return self._verdicts(totals, spans.counts * _has_letter(texts))
+
+    def begin(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """One parcel: the totals so far, the other words with their uses, and the features that those may need."""
+        words, spans = _words(batch["text"])
         owners, which = spans.owners, words.indices.to_numpy()
-        totals = [np.bincount(owners, scores[which], len(texts)) for scores in self._word_scores(words.dictionary)]
-        means = np.array(totals) / np.maximum(spans.counts, 1)
-        has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
+        waits = self.common[_WHOLE_WORD][0].get_indexer(_features(words.dictionary, _WHOLE_WORD)[1]) < 0
+        scores, waiting = np.zeros((len(self.languages), len(waits))), words.dictionary.filter(waits)
+        scores[:, ~waits] = self._word_scores(words.dictionary.filter(~waits), self.common)
+        uses = np.flatnonzero(waits[which])
+        parcel = {
+            "digests": _one_list(batch["digest"]),
+            "totals": _one_list(_totals(scores, owners, which, len(batch)).ravel()),
+            "n_words": _one_list(spans.counts * _has_letter(batch["text"])),
+            "wanted": _one_list(self._wanted(waiting)),
+            "words": pc.binary_join(_one_list(waiting), " "),
+            "uses": [pack(owners[uses], np.cumsum(waits)[which[uses]] - 1) if len(uses) else b""],
+        }
+        return pa.record_batch(parcel)
+
+    def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch.to_struct_array()):
+            n_words = parcel["n_words"].values.to_numpy()
+            totals = parcel["totals"].values.to_numpy().reshape(len(self.languages), len(n_words))
+            if words := parcel["words"].as_py():
+                rare = self._indexed(pa.Table.from_struct_array(parcel["found"].values))
+                scores = self._word_scores(pa.array(words.split(" ")), self.common, rare)
+                totals = totals + _totals(scores, *unpack(parcel["uses"].as_py()), len(n_words))
+            columns = [parcel["digests"].values, *self._verdicts(totals, n_words).flatten()]
+            yield pa.record_batch(columns, ["digest", "lang_pred", "score"])
+
+    def _verdicts(self, totals: np.ndarray, n_words: np.ndarray) -> pa.StructArray:
+        means = totals / np.maximum(n_words, 1)
         return struct_of(
-            lang_pred=pc.if_else(has_letter, self.languages.take(means.argmax(axis=0)), UNDETERMINED),
-            score=has_letter / np.exp(means - means.max(axis=0)).sum(axis=0),
+            lang_pred=pc.if_else(n_words > 0, self.languages.take(means.argmax(axis=0)), UNDETERMINED),
+            score=(n_words > 0) / np.exp(means - means.max(axis=0)).sum(axis=0),
         )
 
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """A row per language and a column per word."""
+    def _wanted(self, words: pa.Array) -> np.ndarray:
+        """The features that are not common, down to the length at which a common one ends each word's backoff."""
+        wanted = []
+        for length in self.lengths:
+            rows, features = _features(words, length)
+            is_common = self.common[length][0].get_indexer(features) >= 0
+            wanted.append(features[~is_common])
+            words = words.filter(np.bincount(rows[is_common], minlength=len(words)) == 0)
+        return pd.unique(np.concatenate(wanted))
+
+    def _word_scores(self, words: pa.Array, *tables: dict[int, tuple]) -> np.ndarray:
+        """A row per language and a column per word. No feature may be in two of the tables."""
         scores, unscored = np.zeros((len(self.languages), len(words))), np.arange(len(words))
-        for length, known, offsets, languages, gains in self.backoff:
-            rows, features = _features(words.take(unscored), length)
-            found = known.get_indexer(features)
-            rows, found = rows[found >= 0], found[found >= 0]
-            n_known, n_entries = np.bincount(rows, minlength=len(unscored)), offsets[found + 1] - offsets[found]
-            entries, rows = positions_in(offsets[found], n_entries), np.repeat(rows, n_entries)
-            np.add.at(scores, (languages[entries], unscored[rows]), gains[entries] / n_known[rows])
+        for length in self.lengths:
+            owners, features = _features(words.take(unscored), length)
+            n_known = np.zeros(len(unscored), np.int64)
+            for known, offsets, languages, gains in (table[length] for table in tables):
+                found = known.get_indexer(features)
+                rows, found = owners[found >= 0], found[found >= 0]
+                n_known += np.bincount(rows, minlength=len(unscored))
+                n_entries = offsets[found + 1] - offsets[found]
+                entries, rows = positions_in(offsets[found], n_entries), np.repeat(rows, n_entries)
+                np.add.at(scores, (languages[entries], unscored[rows]), gains[entries])
+            scores[:, unscored] /= np.maximum(n_known, 1)
             unscored = unscored[n_known == 0]
         return scores
+
+
+def _totals(word_scores: np.ndarray, owners: np.ndarray, words: np.ndarray, n_texts: int) -> np.ndarray:
+    """A row per language and a column per text."""
+    return np.array([np.bincount(owners, scores[words], n_texts) for scores in word_scores], float)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return lists_of(np.array([0, len(values)]), values)

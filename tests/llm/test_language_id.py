@@ -53,6 +53,25 @@ def test_scores_equal_the_plain_backoff(spark, labelled):
         assert row.score == pytest.approx(1 / sum(math.exp(mean - max(means)) for mean in means))
 
 
+@pytest.mark.parametrize("max_entries", [0, 200, 3000])
+def test_entries_beyond_the_broadcast_count_in_full(spark, labelled, as_if_large, max_entries):
+    texts = [
+        *(" ".join(prose(seed, 1 + seed % 9, letters)) for seed in range(20) for letters in ALPHABETS.values()),
+        *TRAINING.values(),
+        *["zazzz 漢字 hhq"] * 2,
+    ]
+    profiles = fit_language_profiles(labelled, max_entries=max_entries)
+    documents = documents_of(spark, texts, [None] * len(texts)).repartition(3).union(documents_of(spark, [None, "1"]))
+    found = identify_language(with_clashes(documents, "score", "digest"), profiles).collect()
+    assert profiles.entries.num_rows <= max_entries
+    assert Counter(row.text for row in found if row.lang_pred != "und") == Counter(texts)
+    assert [row.score for row in found if row.lang_pred == "und"] == [0, 0]
+    for row in (row for row in found if row.text in texts):
+        means = list(map(fmean, zip(*map(word_scores, row.text.split()), strict=True)))
+        assert row.lang_pred == list(TRAINING)[means.index(max(means))]
+        assert row.score == pytest.approx(1 / sum(math.exp(mean - max(means)) for mean in means))
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     found, documents = by_id(predicted_languages(spark, medium_dir)), stored_rows(medium_dir, "documents")
     assert all(row.held_out == (zlib.crc32(str(number).encode()) % 4 == 2) for number, row in found.items())
