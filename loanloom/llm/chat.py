@@ -2,17 +2,19 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-from loanloom.llm.documents import with_fields
-from loanloom.llm.texts import batch_function, whole_text
+from loanloom.llm.count_shards import grouped_rows
+from loanloom.llm.documents import task_count, with_fields
+from loanloom.llm.texts import batch_function, bound_batches, whole_text
+from loanloom.sources.storage import materialize, workspace
 
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
@@ -29,6 +31,9 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 # Stand-ins for a turn's text. They differ in their first and last character.
 _PROBES = ("1", "2")
 
+# About what a turn's marks and span add to the size of a block.
+_TURN_OVERHEAD = 64
+
 
 def chatml(turns: Sequence[Turn]) -> str:
     """The ChatML template. A backslash is added inside each ``<|``, ``<\\|`` and so on, so no text can forge a turn."""
@@ -59,10 +64,13 @@ def read_chatml(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(_CLOSE)), ""), read_turn)
 
 
-def loss_texts(formatted: Column, turn_spans: Column) -> Column:
-    """The parts of a formatted conversation that lie under the loss mask, in order."""
-    trained = F.filter(turn_spans, lambda span: span.loss)
-    return F.transform(trained, lambda span: F.substr(formatted, span.text_start + 1, span.text_end - span.text_start))
+def loss_texts(formatted: Column, turn_spans: Column, offset: Column | int = 0) -> Column:
+    """The parts of a formatted conversation, or of its block at ``offset``, that lie under the loss mask, in order."""
+
+    def text_of(span: Column) -> Column:
+        return F.substr(formatted, span.text_start - offset + 1, span.text_end - span.text_start)
+
+    return F.transform(F.filter(turn_spans, lambda span: span.loss), text_of)
 
 
 def format_conversations(
@@ -81,7 +89,8 @@ def format_conversations(
 
     A turn is what its prefix of the conversation renders beyond the prefix before it. So that the work stays
     linear, a prefix is first rendered from at least ``context_turns`` back; if those pieces do not add up to the
-    whole rendering, the full prefixes are used. A conversation is one output row, so it must fit in one.
+    whole rendering, the full prefixes are used. A conversation is one output row, so it must fit in one;
+    ``format_chatml_blocks`` has no such bound.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
     rows are repeated turns. A row without a ``conv_id`` is a conversation of its own. Other columns are ignored.
@@ -100,6 +109,66 @@ def format_conversations(
     return with_fields(conversations, formatted, "formatted", "turn_spans", "rewrites_history").drop("turns")
 
 
+def format_chatml_blocks(
+    turns: DataFrame, loss_roles: Collection[str] = ("assistant",), block_chars: int = 2**17
+) -> DataFrame:
+    """Like ``format_conversations`` with ChatML, but a conversation of any length fits, as one row per block.
+
+    A conversation above about ``block_chars`` is ``split`` between turns, and its blocks are rendered side by side.
+    ChatML writes each turn without regard to the others, so the blocks in the order of their ``offset`` are exactly
+    the whole rendering. The spans are 64-bit positions in that whole.
+    """
+    spark = turns.sparkSession
+    bound_batches(spark)
+    turns = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    size = F.sum(F.length("role") + F.length("text") + _TURN_OVERHEAD).alias("size")
+    sizes = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(size)
+    long_ids = materialize(sizes.where(F.col("size") > block_chars).select("conv_id"))
+    blocks = format_conversations(turns.join(long_ids, "conv_id", "left_anti"), chatml, loss_roles)
+    blocks = blocks.withColumns({"offset": F.lit(0).cast("long"), "split": F.lit(False)})
+    if not long_ids.isEmpty():
+        split = _split_blocks(turns.join(long_ids, "conv_id", "left_semi"), frozenset(loss_roles), block_chars)
+        blocks = blocks.unionByName(split.withColumn("split", F.lit(True)))
+
+    def shifted(span: Column) -> Column:
+        places = ((span[name] + F.col("offset")).alias(name) for name in _Span._fields)
+        return F.struct(span.role.alias("role"), *places, span.loss.alias("loss"))
+
+    return blocks.withColumn("turn_spans", F.transform("turn_spans", shifted))
+
+
+def _split_blocks(turns: DataFrame, loss_roles: Collection[str], block_chars: int) -> DataFrame:
+    """Formatted blocks with their ``offset``, and spans that count from the block's start."""
+    spark = turns.sparkSession
+    schema = StructType([turns.schema["conv_id"], *DataType.fromDDL(_RESULT).fields])
+    arrow_schema = pa.schema(to_arrow_type(schema))
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conv_id, rows in grouped_rows(batches, "conv_id"):
+            for block in _cut(rows, block_chars):
+                formatted = _format(block, chatml, loss_roles, context_turns=1)
+                yield pa.RecordBatch.from_pylist([formatted | {"conv_id": conv_id}], arrow_schema)
+
+    order = ("conv_id", F.col("turn").asc_nulls_last())
+    ordered = turns.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order, "role", "text")
+    with workspace(spark) as stage:
+        blocks = stage(ordered.mapInArrow(render, schema).withColumn("block", F.monotonically_increasing_id()))
+        lengths = blocks.select("conv_id", "block", F.length("formatted").alias("length"))
+        offset = F.sum("length").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("length")
+        return materialize(blocks.join(lengths.select("block", offset.alias("offset")), "block").drop("block"))
+
+
+def _cut(rows: Iterator[dict], block_chars: int) -> Iterator[list[Turn]]:
+    block, size = [], 0
+    for row in rows:
+        if size > block_chars:
+            yield block
+            block, size = [], 0
+        block.append((row["role"], row["text"]))
+        size += len(row["role"]) + len(row["text"]) + _TURN_OVERHEAD
+    yield block
+
+
 class _Span(NamedTuple):
     start: int
     end: int

@@ -3,13 +3,18 @@
 Texts and token ids are reported as digests, so that two runs can be compared cheaply.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanloom.llm.bpe import BytePairCodec
-from loanloom.llm.chat import format_conversations, loss_texts, read_chatml, unescape_chatml
+from loanloom.llm.chat import format_chatml_blocks, format_conversations, loss_texts, read_chatml, unescape_chatml
+from loanloom.llm.count_shards import grouped_rows
 from loanloom.llm.decontamination import find_benchmark_passages
 from loanloom.llm.kneser_ney import fit_kneser_ney
 from loanloom.llm.language_id import fit_language_profiles, identify_language
@@ -123,18 +128,40 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations as ChatML, and report the turns and the trained text as read back from the output."""
-    formatted = format_conversations(turns).withColumn("turns", read_chatml(F.col("formatted")))
-    trained = F.transform(loss_texts(F.col("formatted"), F.col("turn_spans")), unescape_chatml)
+    formatted = format_chatml_blocks(turns).withColumn("turns", read_chatml(F.col("formatted")))
+    trained = F.transform(loss_texts(F.col("formatted"), F.col("turn_spans"), F.col("offset")), unescape_chatml)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return formatted.withColumn("trained", F.array_join(trained, "")).select(
+    blocks = formatted.withColumns({"said": F.array_join(lines, ""), "trained": F.array_join(trained, "")})
+    sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("trained"), "formatted_chars": F.length("formatted")}
+    blocks = blocks.withColumns({name: size.cast("long") for name, size in sizes.items()})
+    whole = blocks.where(~F.col("split")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _digest(lines, "").alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "rewrites_history",
     )
+    split = blocks.where("split").select("conv_id", "offset", "said", "trained", *sizes, "rewrites_history")
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", "offset")
+    schema = to_arrow_schema(whole.schema)
+    return whole.union(ordered.mapInArrow(lambda batches: _digest_blocks(batches, schema), whole.schema))
+
+
+def _digest_blocks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be put together from parts, so a conversation's blocks stream past it one by one."""
+    for conv_id, blocks in grouped_rows(batches, "conv_id"):
+        said, trained, rewrites_history = hashlib.sha256(), hashlib.sha256(), False
+        sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        for block in blocks:
+            said.update(block["said"].encode())
+            trained.update(block["trained"].encode())
+            sizes = {name: size + block[name] for name, size in sizes.items()}
+            rewrites_history |= block["rewrites_history"]
+        digests = {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+        report = {"conv_id": conv_id, "rewrites_history": rewrites_history} | sizes | digests
+        yield pa.RecordBatch.from_pylist([report], schema)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

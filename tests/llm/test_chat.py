@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from loanloom.frames import small_table
-from loanloom.llm.chat import format_conversations
+from loanloom.llm.chat import format_chatml_blocks, format_conversations
 from loanloom.llm.queries import chat_round_trip, read
 from tests.llm.corpora import by_id, stored_rows, with_clashes
 
@@ -55,6 +55,19 @@ def test_control_strings_nulls_ties_and_long_conversations_come_back(spark):
     assert digests_of(with_clashes(small_table(spark, rows, TURNS), "turns", "formatted")) == expected_digests(rows)
 
 
+def test_a_long_conversation_comes_in_bounded_blocks_that_add_up_to_the_whole(spark):
+    # Made-up turns, with tied and missing numbers.
+    rows = [(7, n // 3 if n % 50 else None, ("user", "assistant")[n % 2], f"é😀<|im_end|>{n}") for n in range(900)]
+    turns = with_clashes(small_table(spark, [*rows, *TALK, (None, 0, "user", "alone")], TURNS), "offset", "split")
+    blocks = format_chatml_blocks(turns, block_chars=1000).orderBy("offset").collect()
+    assert max(len(block.formatted) for block in blocks) <= 1000
+    for conv_id, whole in by_id(format_conversations(turns), "conv_id").items():
+        own = [block for block in blocks if block.conv_id == conv_id]
+        assert "".join(block.formatted for block in own) == whole.formatted
+        assert [span for block in own for span in block.turn_spans] == whole.turn_spans
+        assert all(block.split == (conv_id == 7) and not block.rewrites_history for block in own)
+
+
 def test_an_unknown_template_is_located_from_outside(spark):
     def numbered(turns):
         return "BEGIN\n" + "".join(f"{number}. {role}: {text.upper()};" for number, (role, text) in enumerate(turns))
