@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
@@ -21,6 +22,9 @@ MAX_FILE_BYTES = 2**26
 # Scanning for the lowest rank is quadratic in a word's bytes. Longer words use a heap, to the same effect.
 SHORT_WORD = 64
 
+# A task stops remembering new words once they and their ids take this much. The others are merged in each batch.
+REMEMBERED_BYTES = 2**24
+
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGED_AWAY = -1
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -109,7 +113,7 @@ def _character_classes() -> np.ndarray:
 
 
 class _Encoder:
-    """Encodes a batch: cuts it into words, merges each distinct word once, and puts the ids together again."""
+    """Encodes a task's batches: cuts each into words, merges the new ones once, and puts the ids together again."""
 
     def __init__(self, tables: dict):
         self.byte_ids, self.merged_ids = tables["byte_ids"], tables["merged_ids"]
@@ -118,14 +122,28 @@ class _Encoder:
         self.rank_of = dict(zip(tables["pairs"].tolist(), range(len(self.pairs)), strict=True))
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         block = TextBlock(texts)
         cuts = self._word_cuts(block)
         words = binaries_of(cuts, block.data).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         return lists_of(encoded.offsets.to_numpy()[np.searchsorted(cuts, block.offsets)], encoded.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those of earlier batches are looked up."""
+        # Hashing the batch's words and probing with the known ones builds the smaller table.
+        found = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new], new_words = len(found) + np.arange(len(new)), words.take(new)
+        ids = pa.concat_arrays([self.known_ids, self._encode_words(new_words)])
+        if self.known_words.nbytes + self.known_ids.nbytes < REMEMBERED_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new_words]), ids
+        return ids.take(places)
+
     def _word_cuts(self, block: TextBlock) -> np.ndarray:
         """The bytes at which words start, and the block's length.
 

@@ -1,11 +1,14 @@
 import hashlib
 import os
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loanloom.frames import small_table
+from loanloom.llm import bpe
 from loanloom.llm.bpe import BytePairCodec
 from loanloom.llm.queries import VOCABULARY_FILE, default_codec, token_round_trip
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_texts, with_clashes
@@ -47,6 +50,17 @@ def test_awkward_texts_equal_the_library_and_come_back(spark, codec, library):
         assert found[number].decoded == (text or "")
 
 
+@pytest.mark.parametrize("room, expected", [(2**24, [3, 1, 0, 0]), (1, [3, 1, 0, 1])])
+def test_a_task_merges_a_word_once_while_it_has_room_to_remember_it(library, monkeypatch, room, expected):
+    encoder = bpe._Encoder(bpe._read_tables(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    merged, merge = [], encoder._encode_words
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", room)
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: merged.append(len(words)) or merge(words))
+    for text in (" qzx wvk<|endoftext|>", " wvk éjq qzx", "", "<|endoftext|> éjq wvk"):
+        assert encoder(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert merged == expected
+
+
 def test_any_ids_decode_as_in_the_library(spark, codec, library):
     draw = random.Random(1)
     lists = [draw.choices([*range(90, 256), 50256, 60000], k=6) for _ in range(500)]
