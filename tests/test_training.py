@@ -1,4 +1,5 @@
 import shutil
+import threading
 from dataclasses import replace
 from datetime import date
 
@@ -7,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from loanloom.model import Manifest, Model, ModelError, Node
-from loanloom.operators import training
+from loanloom.operators import boosting, training
 from loanloom.operators.boosting import Boosting, export_trees, fit_classifier, fit_model
 from loanloom.operators.evaluation import separation
 from loanloom.operators.scoring import Scorer
@@ -141,6 +142,21 @@ def test_a_fold_leaks_into_neither_its_medians_nor_its_vocabulary(spark, monkeyp
         assert manifest.medians["amt_credit"] == (ids[len(ids) // 2] + ids[(len(ids) - 1) // 2]) / 2
 
 
+def test_folds_that_would_not_fit_in_memory_together_are_fitted_in_turn(spark, monkeypatch):
+    applications = table_of(spark, LABELLED_APPLICATIONS, [{"sk_id_curr": n, "target": n % 2} for n in range(8)])
+    threads = []
+
+    def record_fit(_, manifest, __):
+        threads.append(threading.get_ident())
+        return Model(manifest, ((Node(None, None, None, None, 0.0, 1.0),),))
+
+    assert boosting.fits_at_once(applications) >= 5
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(training, "fit_model", record_fit)
+    assert training.cross_validate(applications, folds=2).collect() == [(fold, 4, 4, 0.5, 0.0) for fold in (1, 2)]
+    assert len(threads) == 2 and len(set(threads)) == 1
+
+
 @pytest.mark.parametrize(
     "logged, min_gain, expected", [(5, 0.0, (False, False)), (40, 0.9, (True, False)), (40, 0.0, (True, True))]
 )
