@@ -4,8 +4,9 @@ Above the unigrams, every count behind P(w | u, v) belongs to an n-gram whose la
 are sharded by v, and a trigram is scored in one place. Each word owns a stretch of the shards in proportion to its
 frequency: a common v is split by u, and its bigrams, at most one per word of the vocabulary, are copied to each part.
 
-Only the common words are broadcast. A trigram with any other word waits in its batch's parcel, until a join with the
-table of rare words has named its ids. The rare words share one stretch of the shards.
+Only the common words are broadcast, and a Bloom filter of the rare ones. A trigram with a word that may be rare waits
+in its batch's parcel, until a join with the table of rare words has named its ids. The rare words share one stretch of
+the shards.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from loanloom.frames import union_all
 from loanloom.llm.count_shards import grouped_rows, pack, split_by, summed, tallied, unpack
 from loanloom.llm.documents import heaviest, look_up, task_count
+from loanloom.llm.membership import bloom_filter, may_hold
 from loanloom.llm.texts import Spans, TextBlock, bound_batches, lists_of, mix, offsets_of, run_starts, whole_text
 from loanloom.sources.storage import Stage, materialize, workspace
 
@@ -147,7 +149,7 @@ def _fit_vocabulary(stage: Stage, texts: DataFrame, broadcast_words: int) -> tup
     common = heaviest(known, F.col("n"), broadcast_words).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words, counts = common["word"].to_numpy(), common["n"].to_numpy()
-    n_rare, rare_words = int(n_words - n_single - counts.sum()), None
+    n_rare, rare_words, rare_filter = int(n_words - n_single - counts.sum()), None, np.zeros(1, np.int64)
     if n_rare:
         # Words with equal counts are all common or all rare.
         rare = known.where(F.col("n") < int(counts[-1])) if len(counts) else known
@@ -155,9 +157,10 @@ def _fit_vocabulary(stage: Stage, texts: DataFrame, broadcast_words: int) -> tup
         place = F.row_number().over(Window.partitionBy(series).orderBy("word")).cast("long") - 1
         ids = len(words) + 2 + place * _ID_SERIES + series
         rare_words = stage(rare.select("word", ids.alias("id"), F.lit(0).alias("unigram")))
+        rare_filter = bloom_filter(rare_words, "word")
     counts = np.append(np.maximum(np.concatenate([[n_single, texts.count()], counts]), 1), n_rare)
     shard_words = min(_MAX_SHARD_WORDS, math.ceil(counts.sum() / _MIN_SHARDS))
-    return (words, counts, shard_words), rare_words, n_different - n_single, n_single
+    return (words, counts, shard_words, rare_filter), rare_words, n_different - n_single, n_single
 
 
 class _Trigrams(NamedTuple):
@@ -172,8 +175,8 @@ class _Trigrams(NamedTuple):
 class _Vocabulary:
     """Word ids and shards. ``counts`` has an entry per id below ``first_rare``, and then one for all rare words."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, shard_words: int):
-        self.words, self.counts, self.shard_words = pd.Index(words), counts, shard_words
+    def __init__(self, words: np.ndarray, counts: np.ndarray, shard_words: int, rare_filter: np.ndarray):
+        self.words, self.counts, self.shard_words, self.rare_filter = pd.Index(words), counts, shard_words, rare_filter
         self.first_rare, self.stretches = len(words) + 2, offsets_of(counts)
         self.n_shards = math.ceil(self.stretches[-1] / shard_words)
 
@@ -185,8 +188,10 @@ class _Vocabulary:
         hashes, words = _hashed_words(texts)
         found = self.words.get_indexer(hashes) + 2
         absent = np.flatnonzero(found < 2)
-        places, wanted = pd.factorize(hashes[absent])
-        found[absent] = self.first_rare + places if self.counts[-1] else _UNKNOWN
+        maybe_rare = absent[may_hold(self.rare_filter, hashes[absent])]
+        places, wanted = pd.factorize(hashes[maybe_rare])
+        found[absent] = _UNKNOWN
+        found[maybe_rare] = self.first_rare + places
         ids = np.full(len(found) + len(texts) + 2, _BORDER)
         ids[np.arange(len(found)) + words.owners + 2] = found
         last, word = ids[1:-1], ids[2:]

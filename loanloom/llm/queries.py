@@ -19,12 +19,12 @@ from loanloom.llm.decontamination import find_benchmark_passages
 from loanloom.llm.kneser_ney import fit_kneser_ney
 from loanloom.llm.language_id import fit_language_profiles, identify_language
 from loanloom.llm.line_dedup import deduplicate_lines
+from loanloom.llm.membership import named_in
 from loanloom.llm.near_duplicates import near_duplicate_groups
 from loanloom.llm.perplexity_filter import filter_by_perplexity
 from loanloom.llm.quality_rules import apply_quality_rules
 from loanloom.llm.substring_dedup import remove_repeated_substrings
 from loanloom.llm.url_filter import ALLOW, BLOCK, judge_pages
-from loanloom.operators.lookup import sieve
 from loanloom.sources.storage import spread
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -64,7 +64,7 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all documents that are labelled as good and not toxic."""
     documents = read_documents(spark, data_dir)
     approved = read(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    model = fit_kneser_ney(sieve(documents, approved, "doc_id").join(approved, "doc_id", "left_semi"))
+    model = fit_kneser_ney(named_in(documents, approved))
     return filter_by_perplexity(documents, model).select("doc_id", "lang", "perplexity", "perplexity_limit", "kept")
 
 

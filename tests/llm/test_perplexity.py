@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm import kneser_ney
+from loanloom.llm import kneser_ney, membership
+from loanloom.llm.documents import look_up
 from loanloom.llm.kneser_ney import fit_kneser_ney, perplexities
 from loanloom.llm.perplexity_filter import filter_by_perplexity
 from loanloom.llm.queries import perplexity_verdicts
@@ -94,6 +95,24 @@ def test_joined_words_and_wide_ids_give_the_textbook_perplexities(spark, monkeyp
     assert perplexities_of(spark, texts, model) == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)))
 
 
+@pytest.mark.parametrize(("slots", "fewest", "most"), [(2**20, 0, 50), (1, 5_000, 5_000)])
+def test_unknown_words_are_joined_only_if_the_filter_is_full(spark, monkeypatch, slots, fewest, most):
+    monkeypatch.setattr(membership, "_MAX_SLOTS", slots)
+    trusted, missed = [*zipf_texts(1, 300), *[" ".join(prose(9, 100))] * 2, *ODD_TEXTS], []
+    # Made-up words that no trusted text has.
+    texts = [" ".join([trusted[0], *(f"unseen{n}" for n in range(5_000)), trusted[300]])]
+    plain, model = PlainModel(trusted), fit_kneser_ney(documents_of(spark, trusted), broadcast_words=20)
+
+    def count_misses(stage, parcels, *table):
+        joined = look_up(stage, parcels.withColumn("n_wanted", F.size("wanted")), *table)
+        missed.extend(row.n_wanted - len(row.found) for row in joined.collect())
+        return joined
+
+    monkeypatch.setattr(kneser_ney, "look_up", count_misses)
+    assert perplexities_of(spark, texts, model) == pytest.approx(list(map(plain.perplexity, texts)))
+    assert fewest <= sum(missed) <= most + len(set(trusted[0].encode().split()) - plain.known)
+
+
 def test_more_repeated_words_than_are_broadcast_still_beat_gibberish(spark):
     # Made-up words: 510,000 that occur twice, and 1,000 that never do.
     *seen, unseen = (" ".join(f"w{text}x{word}" for word in range(1000)) for text in range(511))
