@@ -18,6 +18,7 @@ from loanloom.llm.texts import (
     TextBlock,
     batch_function,
     lists_of,
+    map_batches,
     offsets_of,
     run_starts,
     struct_of,
@@ -192,7 +193,7 @@ def _links_in_tiles(dealt: DataFrame, texts: DataFrame, search: Search) -> DataF
 
     visits = dealt.withColumn("tile", F.explode("tiles")).join(texts, "doc_id")
     visits = visits.select(F.xxhash64("leader", "tile").alias("tile"), "component", "text")
-    return visits.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "node long, component long")
+    return map_batches(visits.repartition("tile").sortWithinPartitions("tile"), link, "node long, component long")
 
 
 def _merge_components(components: np.ndarray, sets: list[np.ndarray], registers: np.ndarray, percent: int) -> None:
